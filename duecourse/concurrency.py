@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -14,6 +15,7 @@ _MOST_THREADS = 8
 
 def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """The steps' results in order. All steps have ended before the first failure is raised."""
+    in_same_job_group = inheritable_thread_target(spark)
     with ThreadPoolExecutor(_MOST_THREADS) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        running = [pool.submit(copy_context().run, in_same_job_group(step)) for step in steps]
     return [step.result() for step in running]

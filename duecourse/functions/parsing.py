@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import re
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -24,6 +27,7 @@ DATE_FORMS = {
     "compact": r"(?<year>\d{4})(?<month>\d\d)(?<day>\d\d)",
 }
 _CLOCK = r"(?<clock>(?:[ T]\d\d?:\d\d(?::\d\d(?:\.\d{1,6})?)?)?)"
+_GROUP_NAME = re.compile(r"\?<(\w+)>")
 
 # Possessive quantifiers keep matching linear, and off the stack, on very long notes.
 _CELL = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",][^,]*+|)'
@@ -68,29 +72,44 @@ def parse_long(text: Column) -> Column:
 
 
 def parse_time(text: Column) -> Column:
-    """A time in the first of ``DATE_FORMS`` that gives a real date; midnight without a clock."""
-    return F.coalesce(*(_read_form(text, form) for form in DATE_FORMS))
+    """A time in the first of ``DATE_FORMS`` that fits; midnight without a clock.
+
+    One match against all forms rewrites the text as ISO, and casting that involves no time zone.
+    The groups of the forms that did not match add nothing to the rewritten text.
+    """
+    pattern = rf"\A(?: *(?:{'|'.join(DATE_FORMS.values())}){_CLOCK} *|(?s:.*))\z"
+    parts = dict.fromkeys(["name", "year", "month", "day", "clock"], "")
+    for group, part in enumerate(_GROUP_NAME.findall(pattern), start=1):
+        parts[part] += f"${group}"
+    template = "{name}{year}-{month}-{day}{clock}".format(**parts)
+    return _using(F.regexp_replace(text, _GROUP_NAME.sub("", pattern), template), _from_iso)
+
+
+def _from_iso(text: Column) -> Column:
+    """Cast ``2024-3-25``, or ``Mar2024--25`` with the month's name in front."""
+    month = F.find_in_set(F.lower(text.substr(1, 3)), F.lit(",".join(MONTH_NAMES)))
+    spelt = F.concat(text.substr(4, 5), month.cast("string"), F.substr(text, F.lit(9)))
+    time = F.when(text >= "A", spelt).when(text != "--", text).try_cast("timestamp_ntz")
+    return _using(time, lambda parsed: F.when(F.year(parsed) > 0, parsed))
+
+
+def _using(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once, however often ``use`` refers to it."""
+    return F.transform(F.array(value), use)[0]
 
 
 def date_form(text: Column) -> Column:
     """The name of the form in which ``parse_time`` reads the text, or null if it cannot."""
-    return F.coalesce(*(F.when(_read_form(text, form).isNotNull(), form) for form in DATE_FORMS))
-
-
-def _read_form(text: Column, form: str) -> Column:
-    """Rewrite one form as ISO text and cast that, which involves no time zone."""
-    pattern = rf"\A *{DATE_FORMS[form]}{_CLOCK} *\z".replace("(?<year>", "(?<year>(?!0000)")
-    if "<name>" in pattern:
-        name = F.lower(F.regexp_replace(text, pattern, "${name}"))
-        month = F.find_in_set(name, F.lit(",".join(MONTH_NAMES))).cast("string")
-        template = F.concat(F.lit("${year}-"), month, F.lit("-${day}${clock}"))
-    else:
-        template = F.lit("${year}-${month}-${day}${clock}")
-    iso = F.regexp_replace(text, F.lit(pattern), template)
-    return F.when(text.rlike(pattern), iso.try_cast("timestamp_ntz"))
-
-
-def parse_as(text: Column, kind: str) -> Column:
-    """Read text as ``string``, ``bigint``, ``double`` or ``timestamp_ntz``."""
-    readers = {"bigint": parse_long, "double": parse_double, "timestamp_ntz": parse_time}
-    return text if kind == "string" else readers[kind](text)
+    fits = (
+        F.when(text.rlike(rf"\A *{shape}{_CLOCK} *\z"), form) for form, shape in DATE_FORMS.items()
+    )
+    return F.when(parse_time(text).isNotNull(), F.coalesce(*fits))
+
+
+READERS: dict[str, Callable[[Column], Column]] = {
+    "string": lambda text: text,
+    "bigint": parse_long,
+    "double": parse_double,
+    "timestamp_ntz": parse_time,
+}
+"""The function that reads text as each type."""

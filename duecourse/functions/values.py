@@ -57,6 +57,11 @@ def without_nan(df: DataFrame) -> DataFrame:
     return df.withColumns({name: number(name) for name, kind in df.dtypes if kind == "double"})
 
 
+def computed_once(df: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
+    """Add costly columns through a generator, so the optimizer cannot copy them into filters."""
+    return df.select("*", F.inline_outer(F.array(F.struct(*named(columns)))))
+
+
 def or_zero(column: ColumnOrName) -> Column:
     """The value, or a zero of the same type where it is null."""
     return F.coalesce(column, F.lit(0))
@@ -76,3 +81,8 @@ def clip(column: ColumnOrName, low: float, high: float) -> Column:
     """The value moved into ``[low, high]``. Null and NaN give null."""
     value = number(column)
     return F.when(value < low, low).when(value > high, high).otherwise(value)
+
+
+def array_sum(values: Column) -> Column:
+    """The sum of an array of numbers, as a double."""
+    return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)

@@ -21,11 +21,11 @@ EVENT = "_event"
 
 
 class Timed(NamedTuple):
-    """A table with the names of its time column and of the id that breaks ties in time."""
+    """A table with its time column and, if rows of equal time differ, the id that orders them."""
 
     df: DataFrame
     time: str
-    id: str
+    id: str | None = None
 
 
 def scan_timeline(
@@ -38,8 +38,8 @@ def scan_timeline(
     """
 
     def placed(side: Timed, comes_first: bool) -> list[Column]:
-        place = {"_time": F.col(side.time), "_side": F.lit(not comes_first), "_id": F.col(side.id)}
-        return named(place)
+        row_id = F.col(side.id) if side.id else F.lit(None).cast("long")
+        return named({"_time": F.col(side.time), "_side": F.lit(not comes_first), "_id": row_id})
 
     payload = F.struct(*(name for name in events.df.columns if name not in by)).alias(EVENT)
     usable = events.df.where(present(*by, events.time))
@@ -136,11 +136,16 @@ def with_history(
     delay = F.col("_delay")
     arrives = delay == timedelta(0)
     changes = {name: F.when(arrives, value) for name, value in latest.items()}
+    matters = arrives
     for name, (value, within) in totals.items():
-        changes[name] = F.when(arrives, value).when(delay == within, -value)
+        changes[name] = F.when(arrives, value)
+        if within is not None:
+            changes[name] = changes[name].when(delay == within, -value)
+            matters |= (delay == within) & (value != 0)
 
     delays = F.explode(F.lit([timedelta(0), *spans]))
-    ledger = events.df.withColumn("_delay", delays).select(
+    entries = events.df.withColumn("_delay", delays).where(matters)
+    ledger = entries.select(
         *by,
         (F.col(events.time) + delay).alias("_at"),
         F.col(events.id).alias("_entry"),

@@ -13,7 +13,7 @@ from duecourse.features.dues import enrich_dues
 from duecourse.features.profiles import profile_dues
 from duecourse.operators.month_windows import MonthWindow, WindowPlan, assign_windows
 from duecourse.storage.folder import Folder
-from duecourse.storage.scratch import fresh_folder
+from duecourse.storage.scratch import materialize, temporary_steps
 
 
 class WindowStore:
@@ -60,11 +60,12 @@ class WindowStore:
         stored = ((self._windows / name).path for name in self._windows.names())
         return [path for path in stored if path not in current]
 
+    @temporary_steps()
     def _write(self, dues: DataFrame, windows: list[MonthWindow], run_no: int) -> None:
         split = assign_windows(enrich_dues(dues), "due_date", windows)
         profiles = profile_dues(split, within=["window_key"])
         if len(windows) > 1:
-            profiles = fresh_folder(dues.sparkSession, "step").publish(profiles, ["window_key"])
+            profiles = materialize(profiles, ["window_key"])
 
         def write(window: MonthWindow) -> None:
             rows = profiles.where(F.col("window_key") == window.key).drop("window_key")

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from duecourse.functions.parsing import date_form, parse_as, parse_time
-from duecourse.functions.values import named
+from duecourse.functions.parsing import READERS, date_form, parse_time
+from duecourse.functions.values import computed_once
 from duecourse.sources.csv_export import CsvExport
 
 
@@ -16,17 +16,13 @@ def audit_date_forms(export: CsvExport, column: str) -> DataFrame:
     ``ambiguous`` counts the month-first cells that would be another valid date if read day-first.
     In a file that also has day-first cells, they are probably being misread.
     """
-    text, form, time = F.col(column), F.col("date_form"), F.col("time")
+    text, form, time = F.col("text"), F.col("date_form"), F.col("time")
     found = F.when(text.isNull(), "missing").otherwise(date_form(text))
+    readings = {"date_form": F.coalesce(found, F.lit("unreadable")), "time": parse_time(text)}
     swappable = (F.dayofmonth(time) <= 12) & (F.dayofmonth(time) != F.month(time))
+    loaded = export.lines.where(F.col("reason").isNull())
     return (
-        export.cells()
-        .where(F.col("reason").isNull())
-        .select(
-            "file_name",
-            F.coalesce(found, F.lit("unreadable")).alias("date_form"),
-            parse_time(text).alias("time"),
-        )
+        computed_once(loaded.withColumn("text", export.texts([column])[0]), readings)
         .groupBy("file_name", "date_form")
         .agg(
             F.count("*").alias("cells"),
@@ -39,28 +35,35 @@ def audit_date_forms(export: CsvExport, column: str) -> DataFrame:
 
 def audit_cells(export: CsvExport) -> DataFrame:
     """Per file and declared column, how many values loaded as null: missing, or unreadable."""
-    loaded = F.col("reason").isNull()
-    fates = {
-        name: F.when(F.col(name).isNull(), "missing").when(
-            parse_as(F.col(name), kind).isNull(), "unreadable"
-        )
-        for name, kind in export.fields.items()
-    }
-    counts = {"loaded_lines": F.count_if(loaded), "quarantined_lines": F.count_if(~loaded)}
-    for name in export.fields:
-        for fate in ("missing", "unreadable"):
-            counts[f"{fate}_{name}"] = F.count_if(loaded & (F.col(name) == fate))
-    per_file = export.cells().withColumns(fates).groupBy("file_name").agg(*named(counts))
+    by_type = export.fields_by_type()
+    names = [name for group in by_type.values() for name in group]
+
+    def readable(kind: str) -> Column:
+        """Per field of the type, whether its cell can be read; null if it is missing."""
+        texts, read = export.texts(by_type[kind]), READERS[kind]
+        return F.transform(texts, lambda text: F.when(text.isNotNull(), read(text).isNotNull()))
 
-    per_column = (
-        F.struct(
-            F.lit(name).alias("column_name"),
-            "loaded_lines",
-            "quarantined_lines",
-            F.col(f"missing_{name}").alias("missing_cells"),
-            F.col(f"unreadable_{name}").alias("unreadable_cells"),
+    def per_field(test: str) -> Column:
+        counts = (f"count_if(loaded AND readable[{index}] {test})" for index in range(len(names)))
+        return F.expr(f"array({', '.join(counts)})")
+
+    per_file = (
+        computed_once(export.lines, {"readable": F.concat(*map(readable, by_type))})
+        .select("file_name", "readable", F.col("reason").isNull().alias("loaded"))
+        .unionByName(export.files(), allowMissingColumns=True)
+        .groupBy("file_name")
+        .agg(
+            F.count_if("loaded").alias("loaded_lines"),
+            F.count_if(~F.col("loaded")).alias("quarantined_lines"),
+            per_field("IS NULL").alias("missing"),
+            per_field("IS FALSE").alias("unreadable"),
         )
-        for name in export.fields
     )
-    every_file = export.files().join(per_file, "file_name", "left").fillna(0)
-    return every_file.select("file_name", F.inline(F.array(*per_column)))
+    return per_file.select("*", F.posexplode(F.lit(names)).alias("field", "column_name")).select(
+        "file_name",
+        "column_name",
+        "loaded_lines",
+        "quarantined_lines",
+        F.get("missing", "field").alias("missing_cells"),
+        F.get("unreadable", "field").alias("unreadable_cells"),
+    )

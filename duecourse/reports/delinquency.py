@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from duecourse.features.dues import dated_dues, due_order, enrich_dues
 from duecourse.features.profiles import flag_rates
 from duecourse.functions.times import month_of
-from duecourse.functions.values import named, or_zero, present
+from duecourse.functions.values import array_sum, named, or_zero, present
 from duecourse.operators.ordered import OrderedGroups, first_after, running_sum
 from duecourse.operators.sequences import streak_position
 from duecourse.storage.scratch import materialize
@@ -61,18 +61,15 @@ def forecast_states(dues: DataFrame, steps: int = 12) -> DataFrame:
     def seen(origin: Column, destination: Column) -> Column:
         return or_zero(F.try_element_at("seen", F.array(origin, destination))).cast("double")
 
-    def total(values: Column) -> Column:
-        return F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + value)
-
     def chance(origin: Column, destination: Column) -> Column:
-        leaving = total(F.transform(states, lambda other: seen(origin, other)))
+        leaving = array_sum(F.transform(states, lambda other: seen(origin, other)))
         stays_put = (origin == destination).cast("double")
         return F.coalesce(F.try_divide(seen(origin, destination), leaving), stays_put)
 
     def step(path: Column, _: Column) -> Column:
         now = F.element_at(path, -1)
         arriving = F.transform(
-            states, lambda to: total(F.zip_with(states, now, lambda at, n: n * chance(at, to)))
+            states, lambda to: array_sum(F.zip_with(states, now, lambda at, n: n * chance(at, to)))
         )
         return F.concat(path, F.array(arriving))
 

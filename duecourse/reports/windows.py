@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from duecourse.functions.times import day_of, month_of, month_range
-from duecourse.functions.values import named, number, or_zero, present
+from duecourse.functions.values import array_sum, named, number, or_zero, present
 from duecourse.operators.grouping import with_empty_groups
 from duecourse.operators.month_windows import WindowPlan, assign_windows, expand_plans
 from duecourse.operators.ranks import exact_quantiles
@@ -110,7 +110,7 @@ def population_stability(dues: DataFrame, plan: WindowPlan) -> DataFrame:
         .fillna(0)
         .withColumn("first_shares", first_shares)
         .where(~is_baseline)
-        .select(*keys, "due_rows", F.aggregate(terms, F.lit(0.0), lambda a, b: a + b).alias("psi"))
+        .select(*keys, "due_rows", array_sum(terms).alias("psi"))
     )
 
 

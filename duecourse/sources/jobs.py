@@ -9,6 +9,7 @@ from duecourse.sources.csv_export import CsvExport
 from duecourse.sources.line_archive import LineArchive
 from duecourse.sources.tables import read_table
 from duecourse.storage.runs import open_run
+from duecourse.storage.scratch import temporary_steps
 
 
 def due_csv_load(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -22,6 +23,7 @@ def contact_csv_load(spark: SparkSession, data_dir: str, output: str | None = No
     return _load(archived, CONTACT_FIELDS, "contact_csv_load", output)
 
 
+@temporary_steps()
 def _load(archived: DataFrame, fields: Columns, job: str, output: str | None) -> DataFrame:
     run = open_run(output, job, [archived])
     lines = LineArchive(archived).through_files(run / "files")

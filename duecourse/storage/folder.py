@@ -12,6 +12,7 @@ import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -35,17 +36,17 @@ class Folder:
 
     def exists(self) -> bool:
         """Whether anything is stored at this path."""
-        return self._file_system().exists(self._hadoop_path())
+        return self.file_system().exists(self.hadoop_path())
 
     def names(self) -> list[str]:
         """The sorted names inside, without hidden ones; none if the folder does not exist."""
-        entries = self._file_system().listStatus(self._hadoop_path()) if self.exists() else []
+        entries = self.file_system().listStatus(self.hadoop_path()) if self.exists() else []
         names = (entry.getPath().getName() for entry in entries)
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
     def make(self) -> Folder:
         """Create the folder and its parents if they are missing."""
-        self._file_system().mkdirs(self._hadoop_path())
+        self.file_system().mkdirs(self.hadoop_path())
         return self
 
     def move_to(self, target: Folder) -> None:
@@ -53,7 +54,7 @@ class Folder:
         if target.exists():
             raise FileExistsError(target.path)
         target._parent().make()
-        if not self._file_system().rename(self._hadoop_path(), target._hadoop_path()):
+        if not self.file_system().rename(self.hadoop_path(), target.hadoop_path()):
             raise OSError(f"could not rename {self.path} to {target.path}")
 
     def create_once(self, write: Callable[[Folder], object]) -> Folder:
@@ -84,7 +85,7 @@ class Folder:
 
     def write_json(self, value: object) -> None:
         """Store a small JSON document as a new file at this path."""
-        stream = self._file_system().create(self._hadoop_path(), False)
+        stream = self.file_system().create(self.hadoop_path(), False)
         try:
             stream.write(json.dumps(value).encode())
         finally:
@@ -92,18 +93,20 @@ class Folder:
 
     def read_json(self) -> dict:
         """The JSON document at this path."""
-        stream = self._file_system().open(self._hadoop_path())
+        stream = self.file_system().open(self.hadoop_path())
         try:
             return json.loads(bytes(stream.readAllBytes()))
         finally:
             stream.close()
 
-    def _parent(self) -> Folder:
-        qualified = self._file_system().makeQualified(self._hadoop_path())
-        return Folder(self.spark, qualified.getParent().toString())
-
-    def _hadoop_path(self):
+    def hadoop_path(self) -> JavaObject:
+        """This path as the JVM knows it."""
         return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
 
-    def _file_system(self):
-        return self._hadoop_path().getFileSystem(self.spark._jsc.hadoopConfiguration())
+    def file_system(self) -> JavaObject:
+        """The Hadoop file system that holds this path."""
+        return self.hadoop_path().getFileSystem(self.spark._jsc.hadoopConfiguration())
+
+    def _parent(self) -> Folder:
+        qualified = self.file_system().makeQualified(self.hadoop_path())
+        return Folder(self.spark, qualified.getParent().toString())

@@ -4,11 +4,16 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from duecourse.storage.folder import Folder
 
+_open_scope: ContextVar[list[Folder]] = ContextVar("materialized steps")
+
 
 def shared_folder(spark: SparkSession) -> Folder:
     """The session's checkpoint folder. Only a local session may fall back on a temporary one."""
@@ -28,11 +33,25 @@ def fresh_folder(spark: SparkSession, purpose: str) -> Folder:
     return application / f"{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(df: DataFrame) -> DataFrame:
+def materialize(df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute ``df`` once into the shared folder and return it with its lineage cut.
 
     The copy survives the loss of any executor, and later steps read only the columns they need.
     """
     folder = fresh_folder(df.sparkSession, "step")
-    df.write.parquet(folder.path)
+    _open_scope.get([]).append(folder)
+    df.write.partitionBy(*partition_by).parquet(folder.path)
     return df.sparkSession.read.schema(df.schema).parquet(folder.pattern)
+
+
+@contextmanager
+def temporary_steps() -> Iterator[None]:
+    """On leaving the block, remove the copies that ``materialize`` made inside it."""
+    made_here: list[Folder] = []
+    outer = _open_scope.set(made_here)
+    try:
+        yield
+    finally:
+        _open_scope.reset(outer)
+        for step in made_here:
+            step.file_system().delete(step.hadoop_path(), True)

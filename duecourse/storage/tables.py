@@ -12,9 +12,10 @@ from collections.abc import Sequence
 from itertools import takewhile
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from duecourse.schema import Columns, ddl
 from duecourse.storage.folder import Folder
 
 
@@ -30,8 +31,10 @@ class Commit(NamedTuple):
 
 
 class _CommittedTable:
-    def __init__(self, folder: Folder):
+    def __init__(self, folder: Folder, columns: Columns | None = None):
+        """A table with declared ``columns`` reads as empty until its first commit."""
         self.folder = folder
+        self.columns = columns
 
     def commits(self, before: str | None = None) -> list[Commit]:
         """The complete commits in order, up to the one tagged ``before`` if there is one."""
@@ -46,6 +49,8 @@ class _CommittedTable:
         return (self.folder / str(by_tag.get(tag, Commit(len(by_tag), kind, tag)))).publish(rows)
 
     def _read(self, commits: Sequence[Commit]) -> DataFrame:
+        if not commits and self.columns:
+            return self.folder.spark.read.schema(ddl(self.columns)).parquet().limit(0)
         if not commits:
             raise FileNotFoundError(f"{self.folder.path} holds no table")
         folders = [self.folder / str(commit) for commit in commits]
@@ -68,8 +73,14 @@ class AppendTable(_CommittedTable):
 class KeyedTable(_CommittedTable):
     """A table of one row per non-null key: a snapshot, overlaid by the changes made since."""
 
-    def __init__(self, folder: Folder, keys: Sequence[str], changes_per_snapshot: int = 25):
-        super().__init__(folder)
+    def __init__(
+        self,
+        folder: Folder,
+        keys: Sequence[str],
+        columns: Columns | None = None,
+        changes_per_snapshot: int = 25,
+    ):
+        super().__init__(folder, columns)
         self.keys = list(keys)
         self._changes_per_snapshot = changes_per_snapshot
 
@@ -78,28 +89,31 @@ class KeyedTable(_CommittedTable):
         self._commit(rows, "snapshot", "_created")
         return self
 
-    def merge(self, upserts: DataFrame, tag: str, deletes: DataFrame | None = None) -> DataFrame:
-        """In one commit, remove the keys of ``deletes`` and then add or replace ``upserts``.
+    def merge(self, rows: DataFrame, tag: str, remove: Column | None = None) -> DataFrame:
+        """Upsert rows in one commit. Those for which ``remove`` holds delete their key instead.
 
-        Returns the upserts as stored. The first merge creates the table if need be.
+        Returns the upserted rows as stored. The first merge creates the table if need be.
         """
-        earlier = self.commits(before=tag)
-        if not earlier:
-            return self._commit(upserts, "snapshot", tag)
-        changes = upserts.withColumn("_live", F.lit(True))
-        if deletes is not None:
-            removals = deletes.select(*self.keys, F.lit(False).alias("_live"))
-            changes = changes.unionByName(removals, allowMissingColumns=True)
-        stored = self._commit(changes.withColumn("_commit", F.lit(len(earlier))), "changes", tag)
-        if len(self._since_snapshot()) > self._changes_per_snapshot:
-            self._commit(self.read(), "snapshot", f"_after-{len(self.commits())}")
-        return stored.where("_live").select(*upserts.columns)
+        live = F.lit(True) if remove is None else ~remove.eqNullSafe(True)
+        return self._apply(rows.select(*(self.columns or rows.columns), live.alias("_live")), tag)
+
+    def replace(self, old: DataFrame, new: DataFrame, tag: str) -> DataFrame:
+        """In one commit, delete the keys of ``old`` and then upsert ``new``."""
+        removals = old.select(*self.keys, F.lit(False).alias("_live"))
+        upserts = new.withColumn("_live", F.lit(True))
+        return self._apply(upserts.unionByName(removals, allowMissingColumns=True), tag)
+
+    def add_up(self, amounts: DataFrame, tag: str, remove: Column | None = None) -> DataFrame:
+        """Add amounts to the stored totals of their keys; ``remove`` sees the new totals."""
+        held = self.read(before=tag).join(amounts, self.keys, "left_semi")
+        sums = (F.sum(name).alias(name) for name in held.columns if name not in self.keys)
+        return self.merge(held.unionByName(amounts).groupBy(*self.keys).agg(*sums), tag, remove)
 
     def read(self, before: str | None = None) -> DataFrame:
         """The current rows, or the rows as they stood before the merge tagged ``before``."""
         commits = self._since_snapshot(before)
         snapshot = self._read(commits[:1])
-        if len(commits) == 1:
+        if len(commits) <= 1:
             return snapshot
         changes = self._read(commits[1:])
         # A key has at most one removal and one upsert per commit, so this window is bounded.
@@ -108,6 +122,15 @@ class KeyedTable(_CommittedTable):
         untouched = snapshot.join(changes.select(*self.keys), self.keys, "left_anti")
         return newest.where("_live").select(*snapshot.columns).unionByName(untouched)
 
+    def _apply(self, changes: DataFrame, tag: str) -> DataFrame:
+        number = len(self.commits(before=tag))
+        if number == 0:
+            return self._commit(changes.where("_live").drop("_live"), "snapshot", tag)
+        stored = self._commit(changes.withColumn("_commit", F.lit(number)), "changes", tag)
+        if len(self._since_snapshot()) > self._changes_per_snapshot:
+            self._commit(self.read(), "snapshot", f"_after-{len(self.commits())}")
+        return stored.where("_live").drop("_live", "_commit")
+
     def _since_snapshot(self, before: str | None = None) -> list[Commit]:
         commits = self.commits(before)
         snapshots = (commit.number for commit in commits if commit.kind == "snapshot")

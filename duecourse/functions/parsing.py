@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Callable
 
@@ -31,7 +32,7 @@ _GROUP_NAME = re.compile(r"\?<(\w+)>")
 
 # Possessive quantifiers keep matching linear, and off the stack, on very long notes.
 _CELL = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",][^,]*+|)'
-_DECIMAL = r"\A *[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)? *\z"
+_DECIMAL = r"\A *[+-]?(?=\.?\d)(\d*+)\.?(\d*+)(?:[eE]([+-]?\d++))? *\z"
 _WHOLE = r"\A *[+-]?\d++(?:\.0*+)? *\z"
 
 
@@ -58,16 +59,19 @@ def unless_missing(cell: Column) -> Column:
 
 
 def parse_double(text: Column) -> Column:
-    """A plain decimal with an optional exponent. ``inf``, ``1,200`` and ``0x1F`` are not."""
-    return F.when(text.rlike(_DECIMAL), text.cast("double"))
+    """A plain, finite decimal with an optional exponent. ``inf`` and ``1,200`` are not."""
+    value = F.when(text.rlike(_DECIMAL), text.cast("double"))
+    return _using(value, lambda number: F.when(F.abs(number) < math.inf, number))
 
 
 def parse_long(text: Column) -> Column:
     """A decimal whose value is whole, such as ``7``, ``7.0`` or ``7e2``, exact to 64 bits."""
-    exact = F.trim(text).try_cast("decimal(38,18)")
+    units, fraction, exponent = (F.regexp_extract(text, _DECIMAL, group) for group in (1, 2, 3))
+    digits = F.length(F.rtrim(F.concat(units, fraction), F.lit("0")))
+    places = F.length(units) + F.when(exponent == "", 0).otherwise(exponent.try_cast("short"))
     return F.when(text.rlike(_WHOLE), F.substring_index(text, ".", 1).try_cast("long")).when(
-        text.rlike(r"\A *[+-]?[\d.]++(?:[eE][+-]?\d{1,3})? *\z") & (exact % 1 == 0),
-        exact.try_cast("long"),
+        text.rlike(_DECIMAL) & (digits <= F.greatest(places, F.lit(0))),
+        text.try_cast("decimal(20,0)").try_cast("long"),
     )
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Callable, Sequence
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel
@@ -20,10 +21,6 @@ _PENALTY_ROWS = 30
 _LEAST_PENALTY = 1e-3
 
 
-class NothingToLearn(ValueError):
-    """There are no labelled rows to fit a model on."""
-
-
 def fit_classifier(examples: DataFrame, terms: Sequence[Term], label: str) -> PipelineModel:
     """A ridge logistic regression on all examples whose label is 0 or 1."""
     return fit_choice(examples.where(F.col(label).isin(0, 1)), terms, label, family="binomial")
@@ -45,7 +42,8 @@ def fit_regression(examples: DataFrame, terms: Sequence[Term], label: str) -> Pi
 def _fit(examples: DataFrame, terms: Sequence[Term], estimator: Estimator) -> PipelineModel:
     rows = examples.count()
     if not rows:
-        raise NothingToLearn(f"no rows with a usable {estimator.getLabelCol()} to learn from")
+        warnings.warn(f"no {estimator.getLabelCol()} to learn from: predicting 0.5", stacklevel=2)
+        return _even_odds()
     names = [f"_term{index}" for index in range(len(terms))]
     selected = ", ".join(f"{term.sql} AS {name}" for term, name in zip(terms, names))
     stages = [
@@ -56,6 +54,21 @@ def _fit(examples: DataFrame, terms: Sequence[Term], estimator: Estimator) -> Pi
     return Pipeline(stages=stages).fit(examples)
 
 
+def _even_odds() -> PipelineModel:
+    """The model of a portfolio too young to have outcomes."""
+    return PipelineModel(
+        [
+            SQLTransformer(statement="SELECT *, 0.5D AS prediction FROM __THIS__"),
+            VectorAssembler(inputCols=["prediction", "prediction"], outputCol="probability"),
+        ]
+    )
+
+
+def term_weights(model: PipelineModel, terms: Sequence[Term]) -> list[float]:
+    """A classifier's coefficient for each of its terms; all 0 if it had nothing to learn from."""
+    return [float(weight) for weight in getattr(model.stages[-1], "coefficients", [0] * len(terms))]
+
+
 def saved_model(folder: Folder, fit: Callable[[], PipelineModel]) -> PipelineModel:
     """The model as loaded from ``folder``, fitted and saved first unless it is already there."""
     return PipelineModel.load(folder.create_once(lambda staged: fit().save(staged.path)).pattern)

@@ -116,7 +116,7 @@ def call_answer_model(
 
 @temporary_steps()
 def contact_uplift(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Recommend for each account the reminder, if any, that most raises its chance of paying."""
+    """Recommend per account the channel, if any, most likely to get a bounced due repaid."""
     dues, contacts = read_dues(spark, data_dir), read_contacts(spark, data_dir)
     run = open_run(output, "contact_uplift", [dues, contacts])
     uplift = estimate_uplift(dues, contacts)

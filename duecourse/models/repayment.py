@@ -6,8 +6,6 @@ from collections.abc import Sequence
 from functools import partial, reduce
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,7 +13,7 @@ from duecourse.concurrency import side_by_side
 from duecourse.features.profiles import CHANNEL_SHARES, FEATURES
 from duecourse.features.training import EXAMPLE_KEY, next_month_labels
 from duecourse.functions.values import present, rate
-from duecourse.models.fitting import fit_classifier, with_score
+from duecourse.models.fitting import fit_classifier, term_weights, with_score
 from duecourse.models.terms import Term, bounded, logged
 from duecourse.operators.grouping import with_empty_groups
 from duecourse.operators.month_windows import MonthWindow, WindowPlan, assign_windows
@@ -99,24 +97,18 @@ def explain_scores(model: PipelineModel, training: DataFrame, examples: DataFram
     A contribution is the log-odds that the feature adds over an average training example. For a
     linear model these are its exact Shapley values: they add up to the whole difference.
     """
-    _, assembler, classifier = model.stages
-    means = model.transform(training).select(Summarizer.mean(F.col("features"))).first()[0]
+    means = training.selectExpr(*(f"coalesce(avg({t.sql}), 0)" for t in PROFILE_TERMS)).first()
+    weights = term_weights(model, PROFILE_TERMS)
     parts: dict[str, list[str]] = {feature: [] for feature in FEATURES}
-    for term, column, weight, mean in zip(
-        PROFILE_TERMS, assembler.getInputCols(), classifier.coefficients, means, strict=True
-    ):
-        parts[term.feature].append(f"({column} - {mean:.17e}) * {weight:.17e}")
-    entries = (
-        F.expr(
-            f"struct({' + '.join(addends)} AS contribution, '{feature}' AS feature_name, "
-            f"double({feature}) AS feature_value)"
-        )
+    for term, weight, mean in zip(PROFILE_TERMS, weights, means, strict=True):
+        parts[term.feature].append(f"({term.sql} - {mean:.17e}) * {weight:.17e}")
+    entries = ", ".join(
+        f"struct({' + '.join(addends)} AS contribution, '{feature}' AS feature_name, "
+        f"double({feature}) AS feature_value)"
         for feature, addends in parts.items()
     )
-    return model.transform(examples).select(
-        "lan",
-        vector_to_array("probability")[1].alias("score"),
-        F.sort_array(F.array(*entries), asc=False).alias("contributions"),
+    return with_score(model, examples).selectExpr(
+        "lan", "score", f"sort_array(array({entries}), false) AS contributions"
     )
 
 

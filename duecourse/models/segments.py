@@ -64,11 +64,12 @@ def segment_accounts(dues: DataFrame, segments: int = 5) -> Segmentation:
 
 
 def _cluster(points: DataFrame, segments: int) -> DataFrame:
-    if points.isEmpty():
+    possible = points.select(*BEHAVIOUR).distinct().limit(segments).count()
+    if possible < 2:
         return points.withColumn("cluster", F.lit(0))
     # One seeding step per segment finds enough distinct centres even beside extreme outliers.
     k_means = KMeans(
-        k=segments, initSteps=segments, tol=2e-3, maxIter=300, seed=1, predictionCol="cluster"
+        k=possible, initSteps=segments, tol=2e-3, maxIter=300, seed=1, predictionCol="cluster"
     )
     return k_means.fit(points).transform(points)
 

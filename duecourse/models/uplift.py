@@ -1,10 +1,10 @@
-"""Which reminder before a due would most raise an account's chance of paying it.
+"""Which first response to a bounce would most raise an account's chance of repaying it.
 
-Collections chase risky accounts hardest, so comparing contacted with uncontacted dues makes contact
-look harmful. This uses the R-learner (Nie and Wager, 2021): predict both repayment and the choice
-of channel from what was known beforehand, and regress what is left of the one on what is left of
+Collections choose a channel by how risky an account looks, so a raw comparison mixes up the channel
+and the risk. This uses the R-learner (Nie and Wager, 2021): predict both repayment and the choice
+of channel from what was known at the bounce, and regress what is left of the one on what is left of
 the other. The data is not an experiment, so the estimates hold only as far as those inputs capture
-why an account was contacted.
+why a channel was chosen.
 """
 
 from __future__ import annotations
@@ -18,25 +18,27 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from duecourse.concurrency import side_by_side
-from duecourse.features.contacts import on_channel, timed_contacts
+from duecourse.features.contacts import CONTACT_ORDER, timed_contacts
 from duecourse.features.dues import TIME_ORDER, dated_dues, timed_dues
 from duecourse.functions.values import clip, equals, flag, named, or_zero
 from duecourse.models.fitting import fit_choice, fit_classifier, with_score
 from duecourse.models.history import CONTACT_HISTORY_TERMS, DUE_HISTORY_TERMS, with_account_record
 from duecourse.models.terms import BILLING_COLUMNS, BILLING_TERMS
 from duecourse.operators.grouping import latest_per_key
-from duecourse.operators.timeline import Timed, Total, with_history
-from duecourse.schema import CALL, FIELD_VISIT, SMS
+from duecourse.operators.timeline import asof_join
+from duecourse.schema import CALL, FIELD_VISIT, INBOUND, SMS
 from duecourse.storage.scratch import materialize
 
 NO_CONTACT = "NONE"
 
-# The channels from lightest to heaviest, each with the column that reports its effect.
+# The channels, each with the column that reports its effect.
 ARMS = {SMS: "sms_uplift", CALL: "call_uplift", FIELD_VISIT: "field_uplift"}
 
 _TERMS = [*BILLING_TERMS, *DUE_HISTORY_TERMS, *CONTACT_HISTORY_TERMS]
+_OUTCOMES = ("fl_bounce", "fl_bounce_tp5")
+_PREDICTIONS = ("risk", "chances", "past_reached", "past_contacts")
 
-# Effects are shrunk as if about this many more dues had shown none, which silences rare channels.
+# The ridge penalty on effects, worth some hundred bounces that show none. It quiets rare channels.
 _SCEPTICISM = 25.0
 
 
@@ -50,52 +52,43 @@ class Uplift(NamedTuple):
 def estimate_uplift(
     dues: DataFrame,
     contacts: DataFrame,
-    lead: timedelta = timedelta(days=7),
+    within: timedelta = timedelta(days=1),
     worthwhile: float = 0.01,
 ) -> Uplift:
-    """Estimate each channel's effect on payment within five days, at each account's latest due.
+    """Estimate each channel's effect on repaying in five days, should an account's last due bounce.
 
-    A due's treatment is the heaviest channel that collections used during ``lead`` before it. The
-    best channel is ``NONE`` unless it adds at least ``worthwhile`` to the chance of payment.
+    A bounce's treatment is the channel of the first attempt made ``within`` that time. Later
+    attempts are left out, because they are made only if the customer has not paid. The best channel
+    is ``NONE`` unless it adds at least ``worthwhile`` to the chance of repaying.
     """
-    examples = materialize(_treated_dues(dues, contacts, lead))
-    labelled = F.col("fl_bounce_tp5").isin(0, 1)
+    billed = dated_dues(dues).select("lan", *TIME_ORDER, *_OUTCOMES, *BILLING_COLUMNS)
+    known = materialize(with_account_record(timed_dues(billed), dues, contacts))
+    settled = known.where((F.col("fl_bounce") == 1) & F.col("fl_bounce_tp5").isin(0, 1))
+    bounces = materialize(_with_first_response(settled, contacts, within))
     risk_model, choice_model = side_by_side(
         dues.sparkSession,
-        lambda: fit_classifier(examples, _TERMS, "fl_bounce_tp5"),
-        lambda: fit_choice(examples.where(labelled), _TERMS, "arm"),
+        lambda: fit_classifier(bounces, _TERMS, "fl_bounce_tp5"),
+        lambda: fit_choice(bounces, _TERMS, "arm"),
     )
-    reach = (F.col("past_reached") + 1) / (F.col("past_contacts") + 2)
-    predicted = materialize(
-        choice_model.transform(with_score(risk_model, examples, "risk")).select(
-            "lan",
-            *TIME_ORDER,
-            "fl_bounce_tp5",
-            "arm",
-            "risk",
-            reach.alias("reach"),
-            vector_to_array("probability").alias("chances"),
-        )
-    )
-    effects = predicted.withColumns(_fit_effects(predicted.where(labelled)))
-    latest = latest_per_key(effects, ["lan"], TIME_ORDER)
-    return Uplift(_recommend(latest, worthwhile), _by_channel(effects.where(labelled)))
-
-
-def _treated_dues(dues: DataFrame, contacts: DataFrame, lead: timedelta) -> DataFrame:
-    """Each due with its ``arm`` (0 for no contact) and the record from before the lead began."""
-    billed = dated_dues(dues).select("lan", *TIME_ORDER, "fl_bounce_tp5", *BILLING_COLUMNS)
-    outreach = timed_contacts(contacts.where(~equals("call_type", "INBOUND")))
-    tries = {f"tried_{channel}": Total(flag(on_channel(channel)), lead) for channel in ARMS}
-    arms = (flag(F.col(tried) > 0) * number for number, tried in enumerate(tries, start=1))
-    treated = materialize(
-        with_history(timed_dues(billed), outreach, ["lan"], tries).select(
-            *billed.columns,
-            F.greatest(*arms).alias("arm"),
-            (F.col("due_date") - lead).alias("decided_at"),
-        )
-    )
-    return with_account_record(Timed(treated, "decided_at", "due_id"), dues, contacts)
+
+    def predicted(rows: DataFrame) -> DataFrame:
+        chosen = choice_model.transform(with_score(risk_model, rows, "risk"))
+        return chosen.withColumn("chances", vector_to_array("probability"))
+
+    observed = materialize(predicted(bounces).select("fl_bounce_tp5", "arm", *_PREDICTIONS))
+    effects = _fit_effects(observed)
+    latest = predicted(latest_per_key(known, ["lan"], TIME_ORDER)).withColumns(effects)
+    return Uplift(_recommend(latest, worthwhile), _by_channel(observed.withColumns(effects)))
+
+
+def _with_first_response(bounces: DataFrame, contacts: DataFrame, within: timedelta) -> DataFrame:
+    """Add ``arm``: the place in ``ARMS`` of the first attempt's channel, from 1, or 0 for none."""
+    attempts = contacts.where(F.col("type").isin(*ARMS) & ~equals("call_type", INBOUND))
+    first = timed_contacts(attempts.select("lan", *CONTACT_ORDER, "type"))
+    in_time = F.col("created_at") - F.col("due_date") < within
+    arm = or_zero(F.when(in_time, F.array_position(F.lit(list(ARMS)), F.col("type"))))
+    answered = asof_join(timed_dues(bounces), first, ["lan"], "forward")
+    return answered.select(*bounces.columns, arm.alias("arm"))
 
 
 def _chance_of(arm: int) -> Column:
@@ -104,14 +97,18 @@ def _chance_of(arm: int) -> Column:
 
 def _fit_effects(training: DataFrame) -> dict[str, Column]:
     """Each channel's effect as a linear function of the account's risk and ease of reach."""
-    modifiers = [F.lit(1.0), F.col("risk"), F.col("reach") - 0.5]
+    rows = training.count()
+    if not rows:
+        return dict.fromkeys(ARMS.values(), F.lit(0.0))
+    reach = (F.col("past_reached") + 1) / (F.col("past_contacts") + 2)
+    modifiers = [F.lit(1.0), 2 * F.col("risk") - 1, 2 * reach - 1]
     surprises = (flag(F.col("arm") == arm) - _chance_of(arm) for arm in range(1, len(ARMS) + 1))
     design = F.array(*(surprise * modifier for surprise in surprises for modifier in modifiers))
     residuals = training.select(
         array_to_vector(design).alias("features"),
         (F.col("risk") - F.col("fl_bounce_tp5")).alias("label"),
     )
-    ridge = GeneralizedLinearRegression(fitIntercept=False, regParam=_SCEPTICISM / training.count())
+    ridge = GeneralizedLinearRegression(fitIntercept=False, regParam=_SCEPTICISM / rows)
     weights = ridge.fit(residuals).coefficients.toArray().reshape(len(ARMS), len(modifiers))
     return {
         column: sum(modifier * weight for modifier, weight in zip(modifiers, row))
@@ -140,7 +137,7 @@ def _by_channel(effects: DataFrame) -> DataFrame:
     def summary(arm: int, channel: str) -> Column:
         figures = {
             "channel": F.lit(channel),
-            "due_rows": F.count_if(F.col("arm") == arm),
+            "bounces": F.count_if(F.col("arm") == arm),
             "raw_difference": paid_rate(arm) - paid_rate(0),
             "mean_uplift": F.avg(ARMS[channel]),
         }

@@ -109,6 +109,7 @@ NEUTRAL = "neutral response"
 UNCLASSIFIED = "unclassified_response_sentiment"
 SENTIMENTS = (POSITIVE, NEGATIVE, NEUTRAL, UNCLASSIFIED)
 
+INBOUND = "INBOUND"
 OUTBOUND = "OUTBOUND"
 PICKED_UP = "ANSWERED"
 NOT_PICKED_UP = "NOT_ANSWERED"

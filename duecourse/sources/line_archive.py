@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from duecourse.functions.values import flag
 from duecourse.schema import CSV_LINES
 from duecourse.sources.text_lines import read_lines
 from duecourse.storage.folder import Folder
@@ -19,16 +20,15 @@ class LineArchive:
     """
 
     def __init__(self, lines: DataFrame, piece_lines: int = 100_000):
-        part = F.expr(f"greatest(line_no - 2, 0) div {piece_lines}")
-        cut = lines.withColumn("piece", F.concat_ws("-", F.md5("file_name"), part))
-        headers = lines.where(F.col("line_no") == 1).join(
-            cut.select("file_name", "piece").distinct(), "file_name"
-        )
-        self._pieces = cut.where(F.col("line_no") > 1).unionByName(headers)
+        self._lines = lines.withColumn(
+            "part", F.expr(f"greatest(line_no - 2, 0) div {piece_lines}")
+        ).withColumn("piece", F.concat_ws("-", F.md5("file_name"), "part"))
 
     def restore(self, folder: Folder, delivery: Column | None = None) -> Folder:
         """Write the files, optionally sorted into subfolders ``delivery=<value>``."""
-        pieces, layout = self._pieces, ["piece"]
+        headers = self._lines.where(F.col("line_no") == 1).select(*CSV_LINES)
+        later = self._lines.where(F.col("part") > 0).select("file_name", "part", "piece").distinct()
+        pieces, layout = self._lines.unionByName(headers.join(later, "file_name")), ["piece"]
         if delivery is not None:
             pieces, layout = pieces.withColumn("delivery", delivery), ["delivery", "piece"]
         writer = (
@@ -43,7 +43,8 @@ class LineArchive:
     def identify(self, restored: DataFrame) -> DataFrame:
         """Give lines read from the restored files their archived id, file name and number."""
         in_piece = Window.partitionBy("piece").orderBy("line_no", "line_id")
-        index = self._pieces.withColumn("place", F.row_number().over(in_piece).cast("long"))
+        repeated_header = flag(F.col("part") > 0)
+        index = self._lines.withColumn("place", F.row_number().over(in_piece) + repeated_header)
         texts = restored.select(
             F.regexp_extract("file_name", r"piece=([^/]+)/[^/]+$", 1).alias("piece"),
             F.col("line_no").alias("place"),

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-import hashlib
-import json
 from collections.abc import Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from duecourse.storage.folder import Folder
 from duecourse.storage.scratch import fresh_folder
@@ -22,14 +22,15 @@ def open_run(
     """Claim ``output``, or a fresh shared folder, for one run.
 
     Finished tables are kept when a run is started again. That is only right for the same work, so
-    the folder records its job, its settings and the names of its input files, and refuses others.
+    the folder records its job, its settings and a digest of its input files, and refuses others.
     """
     spark = inputs[0].sparkSession
-    folder = Folder(spark, output) if output else fresh_folder(spark, job)
-    files = json.dumps([sorted(df.inputFiles()) for df in inputs])
+    if not output:
+        return fresh_folder(spark, job)
+    folder = Folder(spark, output)
     wanted = {
         "job": job,
-        "input_files": hashlib.sha256(files.encode()).hexdigest(),
+        "inputs": [_digest_files(df) for df in inputs],
         **{name: str(value) for name, value in settings.items()},
     }
     found = (folder / "_run.json").create_once(lambda file: file.write_json(wanted)).read_json()
@@ -37,3 +38,10 @@ def open_run(
     if differing:
         raise RunMismatch(f"{folder.path} holds a run that differs in {', '.join(differing)}")
     return folder
+
+
+def _digest_files(df: DataFrame) -> int | None:
+    """A hash of the names, sizes and times of change of the files behind a table."""
+    paths = [Folder(df.sparkSession, unquote(uri)).pattern for uri in df.inputFiles()]
+    files = df.sparkSession.read.format("binaryFile").load(paths)
+    return files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]

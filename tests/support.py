@@ -10,6 +10,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from duecourse.schema import ddl
 from duecourse.sources.tables import TABLES
 
 ARROW_TYPES = {
@@ -33,7 +34,7 @@ def arrow_table(columns, rows):
 
 
 def frame(spark, columns, rows):
-    return spark.createDataFrame(arrow_table(columns, rows))
+    return spark.createDataFrame(arrow_table(columns, rows), ddl(columns))
 
 
 def write_tables(folder, **rows):

@@ -13,7 +13,7 @@ from duecourse.features.profiles import due_aggregates, profile_contacts
 from duecourse.functions.times import elapsed_days
 from duecourse.functions.values import named, present
 from duecourse.operators.month_windows import WindowPlan, assign_windows
-from duecourse.operators.ordered import last_before
+from duecourse.operators.ordered import last_before, max_before
 
 TRAINING_WINDOWS = WindowPlan(start=date(2023, 9, 5), count=6, months=12)
 """The default split: six windows of a year each, opening on successive billing days."""
@@ -68,7 +68,7 @@ def _isolated_due_profiles(dues: DataFrame, plan: WindowPlan) -> DataFrame:
 def _isolated_contact_profiles(contacts: DataFrame, plan: WindowPlan) -> DataFrame:
     covered = contacts.where(present("lan") & plan.covers("created_at"))
     predecessors = {
-        f"{gap}_from": last_before(F.when(on_channel(channel), F.col("created_at")))
+        f"{gap}_from": max_before(F.when(on_channel(channel), F.col("created_at")))
         for gap, channel in GAP_CHANNELS.items()
     }
     linked = contact_order(covered).annotate(covered, **predecessors)

@@ -33,11 +33,12 @@ _JSON_TIMES = {
 class Scan:
     """A value that a row derives from the other rows of its group.
 
-    ``lag`` and ``lead`` find the closest non-null ``value`` before or after the row; ``sum`` adds
-    it up through the row. ``finish`` turns that into the result, or into a further scan.
+    ``lag`` and ``lead`` find the closest non-null ``value`` before or after the row; ``max`` and
+    ``sum`` aggregate it over the earlier rows. ``finish`` turns that into the result, or into a
+    further scan.
     """
 
-    function: Literal["lag", "lead", "sum"]
+    function: Literal["lag", "lead", "max", "sum"]
     value: Column
     finish: Callable[[Column], Column | Scan] = lambda found: found
 
@@ -71,9 +72,15 @@ def following(value: ColumnOrName) -> Scan:
     return replace(previous(value), function="lead")
 
 
+def max_before(value: ColumnOrName) -> Scan:
+    """The greatest value among the earlier rows. For a rising value, a faster ``last_before``."""
+    return Scan("max", as_column(value))
+
+
 def running_sum(value: ColumnOrName) -> Scan:
     """The sum of the group's values so far, this row included; 0 if there is none."""
-    return Scan("sum", or_zero(value))
+    own = or_zero(value)
+    return Scan("sum", own).then(lambda earlier: or_zero(earlier) + own)
 
 
 def row_number() -> Scan:
@@ -117,25 +124,18 @@ class OrderedGroups:
 
     def _scan(self, df: DataFrame, scans: Mapping[str, Scan]) -> DataFrame:
         """Add the scans' values before ``finish``."""
+        grouped = present(*self.keys)
+        inputs = df.withColumns({name: F.when(grouped, scan.value) for name, scan in scans.items()})
         partition = [*self.keys, _SLICE] if self.cuts else list(self.keys)
         window = Window.partitionBy(*partition).orderBy(*map(F.asc_nulls_last, self.order))
-        inputs = df.withColumns({name: scan.value for name, scan in scans.items()})
         rows = inputs.withColumns(
-            {f"{name}_own": _over(window, scan.function, name, 0) for name, scan in scans.items()}
+            {name: _over(window, scan.function, name) for name, scan in scans.items()}
+        )
+        if not self.cuts:
+            return rows
+        return rows.join(self._carried(inputs, scans), partition, "left").withColumns(
+            {name: _combine(scan.function, name, f"{name}_carried") for name, scan in scans.items()}
         )
-        if self.cuts:
-            rows = rows.join(self._carried(inputs, scans), partition, "left")
-
-        grouped = present(*self.keys)
-        values = {}
-        for name, scan in scans.items():
-            own = F.col(f"{name}_own")
-            carried = F.col(f"{name}_carried") if self.cuts else F.lit(None)
-            if scan.function == "sum":
-                values[name] = F.when(grouped, own + or_zero(carried)).otherwise(F.col(name))
-            else:
-                values[name] = F.when(grouped, F.coalesce(own, carried))
-        return rows.withColumns(values)
 
     def _carried(self, inputs: DataFrame, scans: Mapping[str, Scan]) -> DataFrame:
         """For each slice of a heavy group, what the group's other slices contribute to it."""
@@ -143,8 +143,7 @@ class OrderedGroups:
         summaries = {name: _summary(scan.function, name, position) for name, scan in scans.items()}
         slices = Window.partitionBy(*self.keys).orderBy(_SLICE)
         carried = {
-            f"{name}_carried": _over(slices, scan.function, name, -1)
-            for name, scan in scans.items()
+            f"{name}_carried": _over(slices, scan.function, name) for name, scan in scans.items()
         }
         return (
             inputs.where(self.heavy.holds_row())
@@ -189,20 +188,30 @@ class OrderedGroups:
         return rows.drop("_position")
 
 
-def _over(window: WindowSpec, function: str, name: str, sum_through: int) -> Column:
-    if function == "sum":
-        return F.sum(name).over(window.rowsBetween(Window.unboundedPreceding, sum_through))
+def _over(window: WindowSpec, function: str, name: str) -> Column:
+    """The function over a window: of the rows of a slice, or of the summaries of a group."""
+    if function in ("max", "sum"):
+        earlier = window.rowsBetween(Window.unboundedPreceding, -1)
+        return F.expr(f"{function}(`{name}`)").over(earlier)
     # Unlike a frame that ends at "unbounded following", this looks ahead in linear time.
     return F.expr(f"{function}(`{name}`) IGNORE NULLS").over(window)
 
 
 def _summary(function: str, name: str, position: Column) -> Column:
-    if function == "sum":
-        return F.sum(name)
+    """The aggregate that stands for a whole slice."""
+    if function in ("max", "sum"):
+        return F.expr(f"{function}(`{name}`)")
     at_edge = F.max_by if function == "lag" else F.min_by
     return at_edge(name, F.when(F.col(name).isNotNull(), position))
 
 
+def _combine(function: str, own: str, carried: str) -> Column:
+    """A row's value from what its own slice and the other slices contribute."""
+    if function == "sum":
+        return or_zero(own) + or_zero(carried)
+    return F.greatest(own, carried) if function == "max" else F.coalesce(own, carried)
+
+
 def _sortable(columns: Sequence[str]) -> Column:
     """A struct that compares as the columns sort: ascending, with nulls last."""
     fields = {}

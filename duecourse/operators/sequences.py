@@ -16,6 +16,7 @@ from duecourse.operators.ordered import (
     Scan,
     first_after,
     last_before,
+    max_before,
     previous,
     row_number,
     running_sum,
@@ -28,12 +29,12 @@ def gap_days(time: ColumnOrName) -> Scan:
 
 
 def gap_days_among(time: ColumnOrName, condition: Column) -> Scan:
-    """Whole days between successive dated rows that meet the condition; null on other rows.
+    """Whole days since the latest earlier row that meets the condition; null on other rows.
 
     The other rows are skipped over, so the gaps of several categories come from one sort.
     """
     moment = F.when(condition, as_column(time))
-    return last_before(moment).then(lambda earlier: elapsed_days(earlier, moment))
+    return max_before(moment).then(lambda earlier: elapsed_days(earlier, moment))
 
 
 def run_number(value: ColumnOrName) -> Scan:

@@ -12,13 +12,19 @@ from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.conf import RuntimeConfig
 
+# If this is set, every group larger than that many rows is cut into slices of that size.
 SLICE_ROWS_SETTING = "spark.duecourse.sliceRows"
-DEFAULT_SLICE_ROWS = 50_000
+
+# Otherwise a group is heavy above half of an average shuffle partition, and is cut into eighths of
+# one. No group or slice is worth the extra pass below this many rows.
+LEAST_SLICE_ROWS = 50_000
 
 # Heavy groups are cut into at most this many slices in all; beyond that the slices grow.
 MAX_SLICES = 32_768
 
+# The most rows that a lookup table may have to be broadcast.
 BROADCAST_ROWS = 200_000
 
 _SAMPLED_ROWS_PER_SLICE = 200
@@ -26,7 +32,7 @@ _SAMPLED_ROWS_PER_SLICE = 200
 
 @dataclass(frozen=True)
 class HeavyGroups:
-    """The groups of a table that hold more than ``slice_rows`` rows, by the hash of their keys."""
+    """The estimated sizes of a table's heavy groups, by the hash of their keys."""
 
     keys: tuple[str, ...]
     sizes: dict[int, float]
@@ -46,25 +52,35 @@ class HeavyGroups:
 
 
 def find_heavy_groups(df: DataFrame, keys: Sequence[str]) -> HeavyGroups:
-    """Estimate the large groups' sizes, with one job that reads only the key columns.
+    """Estimate the large groups' sizes, with one query that reads only the key columns.
 
     At most ``MAX_SLICES`` groups are fetched. If there are more, the slice size rises to their
     mean size, so the smaller ones that were not fetched fit into one slice each.
     """
-    wanted = int(df.sparkSession.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
-    fraction = min(1.0, _SAMPLED_ROWS_PER_SLICE / wanted)
-    largest = (
-        df.select(F.expr(_group_hash(keys)).alias("group"))
+    settings = df.sparkSession.conf
+    fixed = settings.get(SLICE_ROWS_SETTING, None)
+    least = int(fixed or LEAST_SLICE_ROWS)
+    fraction = min(1.0, _SAMPLED_ROWS_PER_SLICE / least)
+    sizes = dict(
+        df.selectExpr(f"{_group_hash(keys)} AS hash")
         .sample(fraction, seed=0)
-        .groupBy("group")
+        .rollup("hash")
         .agg((F.count("*") / fraction).alias("size"))
-        .where(F.col("size") > wanted)
+        .where(f"size > {least}")
         .orderBy(F.desc("size"))
-        .take(MAX_SLICES)
+        .take(MAX_SLICES + 1)
     )
-    slice_rows = max(wanted, sum(size for _, size in largest) / MAX_SLICES)
-    sizes = {group: size for group, size in largest if size > slice_rows}
-    return HeavyGroups(tuple(keys), sizes, slice_rows)
+    total = sizes.pop(None, 0)
+    partition_rows = 0 if fixed else total / _shuffle_partitions(settings)
+    slice_rows = max(least, partition_rows / 8, sum(sizes.values()) / MAX_SLICES)
+    limit = max(slice_rows, partition_rows / 2)
+    heavy = {group: size for group, size in sizes.items() if size > limit}
+    return HeavyGroups(tuple(keys), heavy, slice_rows)
+
+
+def _shuffle_partitions(settings: RuntimeConfig) -> int:
+    initial = settings.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or settings.get("spark.sql.shuffle.partitions"))
 
 
 def _group_hash(keys: Sequence[str]) -> str:
@@ -102,3 +118,9 @@ def lookup_join(left: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     if lookup.count() <= BROADCAST_ROWS:
         return left.join(F.broadcast(lookup), list(keys), how)
     return salted_join(left, lookup.hint("merge"), keys, how)
+
+
+def use_all_cores(scan: DataFrame) -> DataFrame:
+    """Spread a scan of few partitions over the cores, ahead of costly work on each row."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from duecourse.features.training import TRAINING_WINDOWS
 from duecourse.operators.month_windows import WindowPlan
+from duecourse.operators.skew import use_all_cores
 from duecourse.quality.csv_audits import audit_cells, audit_date_forms
 from duecourse.quality.order_audits import compare_load_order, measure_leakage
 from duecourse.quality.repeats import collapse_repeats, dropped_repeats
@@ -70,8 +71,8 @@ def csv_cell_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def _audit_exports(
     spark: SparkSession, data_dir: str, audit: Callable[[CsvExport, str], DataFrame]
 ) -> DataFrame:
-    dues = CsvExport(read_table(spark, data_dir, "due_csv"), DUE_FIELDS)
-    contacts = CsvExport(read_table(spark, data_dir, "contact_csv"), CONTACT_FIELDS)
+    dues = CsvExport(use_all_cores(read_table(spark, data_dir, "due_csv")), DUE_FIELDS)
+    contacts = CsvExport(use_all_cores(read_table(spark, data_dir, "contact_csv")), CONTACT_FIELDS)
 
     def labelled(name: str, report: DataFrame) -> DataFrame:
         return report.select(F.lit(name).alias("export_name"), "*")

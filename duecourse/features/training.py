@@ -4,16 +4,17 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from duecourse.features.contacts import GAP_CHANNELS, contact_order, on_channel
 from duecourse.features.dues import TIME_ORDER, due_order, is_pay_later
 from duecourse.features.profiles import due_aggregates, profile_contacts
-from duecourse.functions.times import elapsed_days
-from duecourse.functions.values import named, present
+from duecourse.functions.times import day_of, elapsed_days
+from duecourse.functions.values import flag, named, present
 from duecourse.operators.month_windows import WindowPlan, assign_windows
-from duecourse.operators.ordered import last_before, max_before
+from duecourse.operators.ordered import max_before
+from duecourse.operators.sequences import gap_days, streak_start
 
 TRAINING_WINDOWS = WindowPlan(start=date(2023, 9, 5), count=6, months=12)
 """The default split: six windows of a year each, opening on successive billing days."""
@@ -53,12 +54,15 @@ def next_month_labels(dues: DataFrame, plan: WindowPlan) -> DataFrame:
 def _isolated_due_profiles(dues: DataFrame, plan: WindowPlan) -> DataFrame:
     covered = dues.where(present("lan") & plan.covers("due_date"))
     linked = due_order(covered).annotate(
-        covered, earlier_date=last_before("due_date"), earlier_pay_later=last_before(is_pay_later())
+        covered,
+        gap=gap_days("due_date"),
+        gap_from=max_before(day_of("due_date")),
+        opens_streak=streak_start(is_pay_later()),
     )
-    continues = F.col("earlier_pay_later") & (F.col("earlier_date") >= F.col("window_start"))
-    streaks = F.count_if(is_pay_later() & ~continues.eqNullSafe(True))
+    follows_inside = F.col("gap_from") >= F.col("window_start")
+    streaks = F.sum(F.when(follows_inside, F.col("opens_streak")).otherwise(flag(is_pay_later())))
     aggregates = due_aggregates() | {
-        "avg_duration_between_dues": F.avg(_gap_inside_window("earlier_date", "due_date")),
+        "avg_duration_between_dues": F.avg(F.when(follows_inside, F.col("gap"))),
         "num_pl_streaks": streaks,
         "avg_pl_streak_length": F.try_divide(F.count_if(is_pay_later()), streaks),
     }
@@ -67,18 +71,15 @@ def _isolated_due_profiles(dues: DataFrame, plan: WindowPlan) -> DataFrame:
 
 def _isolated_contact_profiles(contacts: DataFrame, plan: WindowPlan) -> DataFrame:
     covered = contacts.where(present("lan") & plan.covers("created_at"))
-    predecessors = {
-        f"{gap}_from": max_before(F.when(on_channel(channel), F.col("created_at")))
-        for gap, channel in GAP_CHANNELS.items()
-    }
-    linked = contact_order(covered).annotate(covered, **predecessors)
-    gaps = {
-        gap: F.when(on_channel(channel), _gap_inside_window(f"{gap}_from", "created_at"))
-        for gap, channel in GAP_CHANNELS.items()
-    }
-    windowed = assign_windows(linked, "created_at", plan).withColumns(gaps)
+    times = {gap: F.when(on_channel(of), F.col("created_at")) for gap, of in GAP_CHANNELS.items()}
+    linked = contact_order(covered).annotate(
+        covered, **{gap: max_before(time) for gap, time in times.items()}
+    )
+    spaced = linked.withColumns(
+        {gap: elapsed_days(gap, time) for gap, time in times.items()}
+        | {f"{gap}_from": day_of(gap) for gap in times}
+    )
+    start = F.col("window_start")
+    inside = {gap: F.when(F.col(f"{gap}_from") >= start, F.col(gap)) for gap in times}
+    windowed = assign_windows(spaced, "created_at", plan).withColumns(inside)
     return profile_contacts(windowed, within=["window_key"])
-
-
-def _gap_inside_window(earlier: str, time: str) -> Column:
-    return F.when(F.col(earlier) >= F.col("window_start"), elapsed_days(earlier, time))

@@ -13,13 +13,15 @@ from pyspark.sql import functions as F
 
 from duecourse.functions.values import ColumnOrName, as_column
 
+_LONGER_THAN_ANY_SPAN = timedelta(days=10_000_000)
+
 
 def elapsed(earlier: ColumnOrName, later: ColumnOrName, unit: timedelta) -> Column:
     """Whole units from ``earlier`` to ``later``, floored, in exact integer arithmetic."""
     span = as_column(later) - as_column(earlier)
-    step = F.lit(unit)
-    toward_zero = F.call_function("div", span, step)
-    return toward_zero - (span < step * toward_zero).cast("long")
+    # Division truncates, which is flooring once whole units have made the span positive.
+    added = _LONGER_THAN_ANY_SPAN // unit
+    return F.call_function("div", span + added * unit, F.lit(unit)) - added
 
 
 def elapsed_days(earlier: ColumnOrName, later: ColumnOrName) -> Column:
@@ -54,7 +56,7 @@ def month_label(day: ColumnOrName) -> Column:
     return F.lower(F.date_format(day, "MMM_yy"))
 
 
-def between_dates(time: ColumnOrName, first: Column | date, last: Column | date) -> Column:
+def between_dates(time: ColumnOrName, first: date, last: date) -> Column:
     """True if the time falls on ``first``, ``last`` or a day between.
 
     The time itself is compared, not its date, so that the test can be pushed into a scan.

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import json
 import operator
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from duecourse.schema import Columns, ddl
+
 ColumnOrName = Column | str
 
 
@@ -22,6 +25,12 @@ def named(columns: Mapping[str, Column]) -> list[Column]:
     return [column.alias(name) for name, column in columns.items()]
 
 
+def constant_rows(columns: Columns, rows: Iterable[Sequence[object]]) -> Column:
+    """Rows as one constant array of structs, sent to Spark in a single piece."""
+    text = json.dumps([dict(zip(columns, row)) for row in rows], default=str)
+    return F.from_json(F.lit(text), f"array<struct<{ddl(columns)}>>")
+
+
 def all_of(conditions: Iterable[Column]) -> Column:
     """The conjunction of the conditions; true if there are none."""
     return reduce(operator.and_, conditions, F.lit(True))

@@ -31,7 +31,7 @@ class BounceEffects(NamedTuple):
 
 
 def fit_bounce_effects(dues: DataFrame, penalty: float = 5.0) -> BounceEffects:
-    """Fit on the dated dues whose bounce flag is 0 or 1. ``penalty`` is in dues' worth of weight."""
+    """Fit on the dated dues whose bounce flag is 0 or 1. ``penalty`` weighs like so many dues."""
     cells = materialize(
         dated_dues(dues)
         .where(F.col("fl_bounce").isin(0, 1))

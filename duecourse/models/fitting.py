@@ -17,8 +17,10 @@ from duecourse.models.terms import Term
 from duecourse.storage.folder import Folder
 
 # The ridge penalty is worth this many rows, so it steadies small samples and fades on large ones.
-_PENALTY_ROWS = 30
-_LEAST_PENALTY = 1e-3
+_PENALTY_ROWS = 200
+
+# A floor under it keeps the problem well conditioned, which saves passes over the data.
+_LEAST_PENALTY = 0.01
 
 
 def fit_classifier(examples: DataFrame, terms: Sequence[Term], label: str) -> PipelineModel:
@@ -30,7 +32,7 @@ def fit_choice(
     examples: DataFrame, terms: Sequence[Term], label: str, family: str = "multinomial"
 ) -> PipelineModel:
     """A ridge logistic regression over the classes 0, 1, 2, ... of ``label``."""
-    return _fit(examples, terms, LogisticRegression(labelCol=label, family=family, tol=1e-5))
+    return _fit(examples, terms, LogisticRegression(labelCol=label, family=family, tol=1e-4))
 
 
 def fit_regression(examples: DataFrame, terms: Sequence[Term], label: str) -> PipelineModel:

@@ -56,7 +56,7 @@ def repayment_reason_codes(
     output: str | None = None,
     plan: WindowPlan = TRAINING_WINDOWS,
 ) -> DataFrame:
-    """The three features that raised each account's repayment score most, and their overall rank."""
+    """The three features that raised each account's risk score most, and their overall rank."""
     run, examples = _examples(spark, data_dir, output, "repayment_reason_codes", plan)
     training, latest = _hold_out_last(examples, plan)
     model = saved_model(run / "model", lambda: repayment.fit_repayment(training))

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-import json
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
+from duecourse.functions.values import constant_rows
 from duecourse.operators.skew import lookup_join
+from duecourse.storage.scratch import materialize
 
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -24,16 +24,15 @@ def having_keys(df: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFr
     return lookup_join(df, wanted.select(*keys).distinct(), keys, "left_semi").select(*df.columns)
 
 
-def lacking_keys(df: DataFrame, unwanted: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows of ``df`` whose key does not occur in ``unwanted``."""
-    return lookup_join(df, unwanted.select(*keys).distinct(), keys, "left_anti").select(*df.columns)
+def fetch_keys(df: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``having_keys``, stored, so that later steps can read it again without rescanning ``df``."""
+    return materialize(having_keys(df, wanted, keys))
 
 
 def with_empty_groups(
     report: DataFrame, keys: Sequence[str], expected: Sequence[Sequence[object]]
 ) -> DataFrame:
     """Complete a report of at most one row per ``expected`` key; added rows hold nulls."""
-    listed = F.lit(json.dumps([dict(zip(keys, values)) for values in expected]))
-    rows = F.inline(F.from_json(listed, ArrayType(report.select(*keys).schema)))
+    rows = F.inline(constant_rows(dict(report.select(*keys).dtypes), expected))
     groups = report.sparkSession.range(1, numPartitions=1).select(rows)
     return groups.join(F.broadcast(report), list(keys), "left")

@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from duecourse.functions.parsing import MONTH_NAMES
-from duecourse.functions.times import between_dates, month_label
-from duecourse.functions.values import named
+from duecourse.functions.times import between_dates, day_of, month_label
+from duecourse.functions.values import constant_rows, named
 
 WINDOW_COLUMNS = ("window_key", "window_start", "window_end")
 
@@ -82,11 +82,13 @@ def assign_windows(df: DataFrame, time: str, windows: Windows) -> DataFrame:
     Undated rows and rows outside all windows drop out.
     """
     first, last = min(w.start for w in windows), max(w.end for w in windows)
-    bounds = F.array(*(F.struct(*window.columns()) for window in windows))
+    bounds = constant_rows(dict(zip(WINDOW_COLUMNS, ("string", "date", "date"))), windows)
     return (
         df.where(between_dates(time, first, last))
+        .withColumn("_day", day_of(time))
         .select(F.inline(bounds), "*")
-        .where(between_dates(time, F.col("window_start"), F.col("window_end")))
+        .where("_day BETWEEN window_start AND window_end")
+        .drop("_day")
     )
 
 

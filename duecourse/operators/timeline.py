@@ -21,12 +21,19 @@ EVENT = "_event"
 
 
 class Timed(NamedTuple):
-    """A table with its time column and, if rows of equal time differ, the id that orders them."""
+    """A table with its time column, and the id that orders rows of equal time.
+
+    Without an id, a hash of the row decides, so results still do not depend on partitioning.
+    """
 
     df: DataFrame
     time: str
     id: str | None = None
 
+    def tie_break(self) -> Column:
+        """The value that orders rows of equal time."""
+        return F.col(self.id) if self.id else F.xxhash64(*self.df.columns)
+
 
 def scan_timeline(
     rows: Timed, events: Timed, by: Sequence[str], scans: Mapping[str, Scan], *, events_first: bool
@@ -38,8 +45,8 @@ def scan_timeline(
     """
 
     def placed(side: Timed, comes_first: bool) -> list[Column]:
-        row_id = F.col(side.id) if side.id else F.lit(None).cast("long")
-        return named({"_time": F.col(side.time), "_side": F.lit(not comes_first), "_id": row_id})
+        time, later = F.col(side.time), F.lit(not comes_first)
+        return named({"_time": time, "_side": later, "_id": side.tie_break()})
 
     payload = F.struct(*(name for name in events.df.columns if name not in by)).alias(EVENT)
     usable = events.df.where(present(*by, events.time))
@@ -148,7 +155,7 @@ def with_history(
     ledger = entries.select(
         *by,
         (F.col(events.time) + delay).alias("_at"),
-        F.col(events.id).alias("_entry"),
+        events.tie_break().alias("_entry"),
         *named(changes),
     )
     scans = {name: running_sum(F.col(EVENT)[name]) for name in totals}

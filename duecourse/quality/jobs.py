@@ -14,9 +14,10 @@ from duecourse.quality.csv_audits import audit_cells, audit_date_forms
 from duecourse.quality.order_audits import compare_load_order, measure_leakage
 from duecourse.quality.repeats import collapse_repeats, dropped_repeats
 from duecourse.quality.validation import judge_contacts, judge_dues, publish_judged, violations
-from duecourse.schema import CONTACT_FIELDS, DUE_FIELDS
+from duecourse.schema import CONTACT_FIELDS, DUE_FIELDS, Columns
 from duecourse.sources.csv_export import CsvExport
 from duecourse.sources.tables import read_contacts, read_dues, read_table
+from duecourse.storage.folder import Folder
 from duecourse.storage.runs import open_run
 
 
@@ -41,11 +42,18 @@ def contact_repeat_removal(
     """Keep one of each set of identical contacts, and record which ids were dropped for it."""
     contacts = read_contacts(spark, data_dir)
     run = open_run(output, "contact_repeat_removal", [contacts])
-    kept = (run / "kept").publish(collapse_repeats(contacts))
-    (run / "dropped").publish(dropped_repeats(contacts, kept))
+    kept = _remove_repeats(contacts, "contact_id", CONTACT_FIELDS, run)
     return kept.select("contact_id", "lan", "created_at", "type", "copies")
 
 
+def due_repeat_removal(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Keep one of each set of identical dues; copies lengthen streaks and shrink mean gaps."""
+    dues = read_dues(spark, data_dir)
+    run = open_run(output, "due_repeat_removal", [dues])
+    kept = _remove_repeats(dues, "due_id", DUE_FIELDS, run)
+    return kept.select("due_id", "lan", "due_date", "copies")
+
+
 def due_load_order_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How gaps and streaks would differ if they followed load order instead of time."""
     return compare_load_order(read_dues(spark, data_dir))
@@ -68,6 +76,12 @@ def csv_cell_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return _audit_exports(spark, data_dir, lambda export, _: audit_cells(export))
 
 
+def _remove_repeats(table: DataFrame, row_id: str, fields: Columns, run: Folder) -> DataFrame:
+    kept = (run / "kept").publish(collapse_repeats(table, row_id, fields))
+    (run / "dropped").publish(dropped_repeats(table, kept, row_id, fields))
+    return kept
+
+
 def _audit_exports(
     spark: SparkSession, data_dir: str, audit: Callable[[CsvExport, str], DataFrame]
 ) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from duecourse.features.jobs_sql import WINDOWS, enriched_dues, known, matched_contacts, windowed
 from duecourse.plans.jobs_sql import copied
-from duecourse.schema import CONTACT_FIELDS, CONTACTS, DUE_FIELDS, Columns
+from duecourse.schema import CONTACT_FIELDS, CONTACTS, DUE_FIELDS, DUES, Columns
 from duecourse.sources.jobs_sql import bound_lines, form_of, typed
 
 
@@ -81,6 +81,12 @@ FROM (SELECT {copied(CONTACTS)} FROM contacts)
 WINDOW alike AS (PARTITION BY {", ".join(CONTACT_FIELDS)})
 QUALIFY contact_id = min(contact_id) OVER alike"""
 
+DUE_REPEAT_REMOVAL_SQL = f"""
+SELECT due_id, lan, due_date, count() OVER alike AS copies
+FROM (SELECT {copied(DUES)} FROM dues)
+WINDOW alike AS (PARTITION BY {", ".join(DUE_FIELDS)})
+QUALIFY due_id = min(due_id) OVER alike"""
+
 DUE_LOAD_ORDER_AUDIT_SQL = f"""
 SELECT l.lan, count() AS due_rows, count() FILTER (l.time_since_last_due < 0) AS backward_steps,
        avg(l.time_since_last_due) AS avg_gap_loaded, avg(s.time_since_last_due) AS avg_gap_sorted,

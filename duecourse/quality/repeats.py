@@ -1,37 +1,37 @@
-"""Contacts that were logged more than once, under new ids."""
+"""Rows that were loaded or logged more than once, under new ids."""
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from duecourse.functions.values import without_nan
 from duecourse.operators.skew import salted_join
-from duecourse.schema import CONTACT_FIELDS, CONTACTS
 
 
-def collapse_repeats(contacts: DataFrame) -> DataFrame:
-    """Keep the lowest id among contacts equal in all other columns, with its count of ``copies``.
+def collapse_repeats(table: DataFrame, row_id: str, fields: Collection[str]) -> DataFrame:
+    """Keep the lowest id among rows that are equal in all ``fields``, with its count of ``copies``.
 
     Null equals null and NaN counts as null. Text must be equal to the letter.
     """
     return (
-        without_nan(contacts)
-        .groupBy(*CONTACT_FIELDS)
-        .agg(F.min("contact_id").alias("contact_id"), F.count("*").alias("copies"))
-        .select(*CONTACTS, "copies")
+        without_nan(table)
+        .groupBy(*fields)
+        .agg(F.min(row_id).alias(row_id), F.count("*").alias("copies"))
+        .select(row_id, *fields, "copies")
     )
 
 
-def dropped_repeats(contacts: DataFrame, kept: DataFrame) -> DataFrame:
-    """Each ``contact_id`` that ``collapse_repeats`` dropped, with the ``kept_contact_id`` for it."""
-    content = F.struct(*CONTACT_FIELDS).alias("content")
-    originals = kept.where(F.col("copies") > 1).select(
-        content, F.col("contact_id").alias("kept_contact_id")
-    )
-    logged = without_nan(contacts).select(content, "contact_id")
+def dropped_repeats(
+    table: DataFrame, kept: DataFrame, row_id: str, fields: Collection[str]
+) -> DataFrame:
+    """Each id that ``collapse_repeats`` dropped, and as ``kept_<id>`` the one kept for it."""
+    content, kept_id = F.struct(*fields).alias("content"), f"kept_{row_id}"
+    originals = kept.where(F.col("copies") > 1).select(content, F.col(row_id).alias(kept_id))
     return (
-        salted_join(logged, originals, ["content"], "inner")
-        .where(F.col("contact_id") != F.col("kept_contact_id"))
-        .select("contact_id", "kept_contact_id")
+        salted_join(without_nan(table).select(content, row_id), originals, ["content"], "inner")
+        .where(F.col(row_id) != F.col(kept_id))
+        .select(row_id, kept_id)
     )

@@ -60,7 +60,7 @@ def _broken_rules(rules: Mapping[str, Column]) -> Column:
 
 
 def publish_judged(judged: DataFrame, folder: Folder) -> DataFrame:
-    """Write judged rows in one pass to the subfolders ``status=clean`` and ``status=quarantined``."""
+    """Write the rows in one pass to the folders ``status=clean`` and ``status=quarantined``."""
     status = F.when(F.size("broken_rules") == 0, "clean").otherwise("quarantined")
     return folder.publish(judged.withColumn("status", status), ["status"])
 

@@ -95,7 +95,7 @@ def response_times(dues: DataFrame, contacts: DataFrame) -> DataFrame:
 
 
 def judge_promises(contacts: DataFrame) -> DataFrame:
-    """Each promise to pay with the first payment confirmed after it, and whether that was in time."""
+    """Each promise to pay with the first payment confirmed after it, and if it came in time."""
     dated, outcome = dated_contacts(contacts), F.col("disp_outcome")
     promises = dated.where(outcome == PROMISE_TO_PAY).select(
         "contact_id", "lan", "created_at", day_of("disp_outcome_date").alias("promised_date")

@@ -101,11 +101,12 @@ def cohort_curves(dues: DataFrame) -> DataFrame:
         }
     ).withColumn("holds_until", F.coalesce("holds_until", last_month))
     filled = spans.withColumn("at", F.explode(month_range("month", "holds_until")))
+    billed = F.when(F.col("at") == F.col("month"), F.col("billed")).otherwise(0)
     return filled.select(
         "cohort_month",
         F.months_between("at", "cohort_month").cast("long").alias("month_no"),
         "cohort_accounts",
-        F.when(F.col("at") == F.col("month"), F.col("billed")).otherwise(0).alias("billed_accounts"),
+        billed.alias("billed_accounts"),
         "bad_accounts",
         (F.col("bad_accounts") / F.col("cohort_accounts")).alias("bad_share"),
     )

@@ -1,4 +1,4 @@
-"""Estimates from summaries of fixed size, for questions whose exact answer shuffles every account."""
+"""Estimates from summaries of fixed size, where an exact answer would shuffle every account."""
 
 from __future__ import annotations
 
@@ -69,7 +69,7 @@ def reach_in_windows(daily: DataFrame, windows: Windows) -> DataFrame:
 
 
 def measure_quantiles(dues: DataFrame, percentiles: Sequence[int] = PERCENTILES) -> DataFrame:
-    """Estimated percentiles of ``QUANTILE_MEASURES`` per tenor type; each is a value that occurs."""
+    """Estimated percentiles of ``QUANTILE_MEASURES`` per tenor type; all are real values."""
     fractions = [percentile / 100 for percentile in percentiles]
     summaries = (
         F.struct(

@@ -45,8 +45,10 @@ class _CommittedTable:
     def _commit(self, rows: DataFrame, kind: str, tag: str) -> DataFrame:
         if not re.fullmatch(r"[\w.-]+", tag):
             raise ValueError(f"a tag consists of letters, digits, '_', '.' and '-', not {tag!r}")
-        by_tag = {commit.tag: commit for commit in self.commits()}
-        return (self.folder / str(by_tag.get(tag, Commit(len(by_tag), kind, tag)))).publish(rows)
+        commits = self.commits()
+        new = Commit(_next_number(commits), kind, tag)
+        commit = next((commit for commit in commits if commit.tag == tag), new)
+        return (self.folder / str(commit)).publish(rows)
 
     def _read(self, commits: Sequence[Commit]) -> DataFrame:
         if not commits and self.columns:
@@ -86,7 +88,8 @@ class KeyedTable(_CommittedTable):
 
     def create(self, rows: DataFrame) -> KeyedTable:
         """Store the first snapshot, which may be empty, unless the table exists."""
-        self._commit(rows, "snapshot", "_created")
+        if not self.commits():
+            self._commit(rows, "snapshot", "_created")
         return self
 
     def merge(self, rows: DataFrame, tag: str, remove: Column | None = None) -> DataFrame:
@@ -122,16 +125,28 @@ class KeyedTable(_CommittedTable):
         untouched = snapshot.join(changes.select(*self.keys), self.keys, "left_anti")
         return newest.where("_live").select(*snapshot.columns).unionByName(untouched)
 
+    def superseded(self) -> list[str]:
+        """The folders that neither a read nor a repeat of the last merge needs any more."""
+        merges = [commit for commit in self.commits() if commit.kind == "changes"]
+        if not merges:
+            return []
+        oldest_needed = self._since_snapshot(before=merges[-1].tag)[0]
+        return [(self.folder / str(commit)).path for commit in self.commits(oldest_needed.tag)]
+
     def _apply(self, changes: DataFrame, tag: str) -> DataFrame:
-        number = len(self.commits(before=tag))
+        number = _next_number(self.commits(before=tag))
         if number == 0:
             return self._commit(changes.where("_live").drop("_live"), "snapshot", tag)
         stored = self._commit(changes.withColumn("_commit", F.lit(number)), "changes", tag)
         if len(self._since_snapshot()) > self._changes_per_snapshot:
-            self._commit(self.read(), "snapshot", f"_after-{len(self.commits())}")
+            self._commit(self.read(), "snapshot", f"_after-{self.commits()[-1].number}")
         return stored.where("_live").drop("_live", "_commit")
 
     def _since_snapshot(self, before: str | None = None) -> list[Commit]:
         commits = self.commits(before)
-        snapshots = (commit.number for commit in commits if commit.kind == "snapshot")
+        snapshots = (place for place, commit in enumerate(commits) if commit.kind == "snapshot")
         return commits[max(snapshots, default=0) :]
+
+
+def _next_number(commits: Sequence[Commit]) -> int:
+    return commits[-1].number + 1 if commits else 0

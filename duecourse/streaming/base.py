@@ -6,6 +6,8 @@ from abc import ABC, abstractmethod
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
@@ -18,7 +20,7 @@ _ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStorePro
 
 
 def file_stream(spark: SparkSession) -> DataStreamReader:
-    """A reader of arriving files. By default Spark would skip those a week older than the newest."""
+    """A reader of arriving files. By default Spark skips those a week older than the newest."""
     return spark.readStream.options(maxFileAge="36500d", recursiveFileLookup=True)
 
 
@@ -27,6 +29,21 @@ def arriving_rows(inbox: Folder, columns: Columns) -> DataFrame:
     return file_stream(inbox.spark).schema(ddl(columns)).parquet(inbox.make().pattern)
 
 
+def each_once(stream: DataFrame, row_id: str) -> DataFrame:
+    """Drop the redelivered copies of a row, however long after the first they come.
+
+    Spark's streaming deduplication shuffles every copy to one task. Copies that are read together
+    are therefore dropped first, so that a sender stuck on one message cannot swamp that task.
+    """
+
+    def first_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, firsts = np.unique(batch[row_id].to_numpy(), return_index=True)
+            yield batch.take(firsts)
+
+    return stream.mapInArrow(first_copies, stream.schema).dropDuplicates([row_id])
+
+
 class StreamJob(ABC):
     """A streaming query that keeps its tables and its checkpoint under one folder."""
 
@@ -94,7 +111,7 @@ class UpdatingJob(StreamJob):
 
 @contextmanager
 def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Keep the ids seen so far in RocksDB, off the heap, unless the session chose a store itself."""
+    """Keep the ids seen so far in RocksDB, off the heap, unless the session names a store."""
     if spark.conf.get(_STATE_STORE, None):
         yield
         return

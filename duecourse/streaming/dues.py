@@ -13,7 +13,7 @@ from duecourse.features.dues import TIME_ORDER, dated_dues, due_order, is_pay_la
 from duecourse.features.profiles import DUE_FLAGS
 from duecourse.functions.values import flag, named, number, or_zero, present, ratio
 from duecourse.models.fitting import with_score
-from duecourse.operators.grouping import having_keys
+from duecourse.operators.grouping import fetch_keys
 from duecourse.operators.month_windows import WindowPlan, assign_windows
 from duecourse.operators.sequences import summarize_streaks
 from duecourse.plans.restatements import DueStore
@@ -48,7 +48,7 @@ class DueStreaks(UpdatingJob):
 
     def process(self, batch: DataFrame, tag: str) -> None:
         arrived = self._dues.append(batch, tag)
-        history = having_keys(self._dues.read(), arrived, ["lan"])
+        history = fetch_keys(self._dues.read(), arrived, ["lan"])
         summary = summarize_streaks(
             history, due_order(history), F.col("pay_later"), n=F.count("*"), last=F.max("due_date")
         ).select("lan", "n", "last", "streaks", "longest_streak", "open_streak")

@@ -18,14 +18,14 @@ from duecourse.sources.text_lines import number_lines
 from duecourse.storage.folder import Folder
 from duecourse.storage.scratch import materialize
 from duecourse.storage.tables import AppendTable, KeyedTable
-from duecourse.streaming.base import AppendingJob, UpdatingJob
+from duecourse.streaming.base import AppendingJob, UpdatingJob, each_once
 
 # Every batch of CSV files numbers its lines from a range of this size.
 _LINE_IDS_PER_BATCH = 1 << 40
 
 
 class ContactIngest(AppendingJob):
-    """Store each contact of an at-least-once feed once; quarantine those without account or time."""
+    """Store each contact of a repeating feed once; quarantine those without account or time."""
 
     columns = {**CONTACT_FEED, "delay_seconds": "bigint", "status": "string"}
     partition_by = ("status",)
@@ -33,7 +33,7 @@ class ContactIngest(AppendingJob):
     def prepare(self, feed: DataFrame) -> DataFrame:
         delay = elapsed("created_at", "received_at", timedelta(seconds=1))
         status = F.when(present("lan", "created_at"), "accepted").otherwise("quarantined")
-        return without_nan(feed.dropDuplicates(["contact_id"])).select(
+        return without_nan(each_once(feed, "contact_id")).select(
             *CONTACT_FEED, delay.alias("delay_seconds"), status.alias("status")
         )
 
@@ -56,8 +56,7 @@ class DailyContacts(UpdatingJob):
         self._counts = KeyedTable(folder / "counts", list(keys), keys | counts)
 
     def prepare(self, feed: DataFrame) -> DataFrame:
-        dated = feed.select(*CONTACT_FEED).where(present("created_at"))
-        return dated.dropDuplicates(["contact_id"])
+        return each_once(feed.select(*CONTACT_FEED).where(present("created_at")), "contact_id")
 
     def process(self, batch: DataFrame, tag: str) -> None:
         contacts = materialize(batch)

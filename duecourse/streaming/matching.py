@@ -11,11 +11,12 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from duecourse.concurrency import side_by_side
 from duecourse.features.contacts import LABEL_COLUMNS, dated_contacts
 from duecourse.features.dues import dated_dues, timed_dues
 from duecourse.functions.times import day_of
 from duecourse.functions.values import number, present
-from duecourse.operators.grouping import having_keys
+from duecourse.operators.grouping import fetch_keys
 from duecourse.operators.timeline import Timed, asof_join
 from duecourse.plans.refresh import relabel
 from duecourse.schema import CONTACTS, DUES
@@ -44,11 +45,15 @@ class ContactLabels(UpdatingJob):
         arrived = materialize(batch)
         new_dues = arrived.where(present("due_id")).select("lan", *LABEL_COLUMNS)
         self._dues.append(new_dues, tag)
-        revisited = having_keys(self._labels.read(before=tag), new_dues, ["lan"])
+        revisited, dues = side_by_side(
+            self.folder.spark,
+            lambda: fetch_keys(self._labels.read(before=tag), new_dues, ["lan"]),
+            lambda: fetch_keys(self._dues.read(), arrived, ["lan"]),
+        )
         contacts = revisited.withColumn("is_new", F.lit(False)).unionByName(
             arrived.where(present("contact_id")).withColumn("is_new", F.lit(True))
         )
-        labels = relabel(contacts, having_keys(self._dues.read(), arrived, ["lan"]))
+        labels = relabel(contacts, dues)
         self._labels.merge(labels.where("is_new OR changed").select(*arrived.columns), tag)
 
     def read(self) -> DataFrame:
@@ -95,12 +100,15 @@ class UnworkedBounces(UpdatingJob):
             .select("lan", F.explode("edges").alias("worked_at")),
             tag,
         )
-        still_open = having_keys(self._alerts.read(before=tag), arrived, ["lan"])
+        still_open, times = side_by_side(
+            self.folder.spark,
+            lambda: fetch_keys(self._alerts.read(before=tag), arrived, ["lan"]),
+            lambda: fetch_keys(self._contact_times.read(), arrived, ["lan"]),
+        )
         new = arrived.where(present("due_id")).drop("created_at")
         bounces = still_open.withColumn("alerted", F.lit(True)).unionByName(
             new.withColumn("alerted", F.lit(False))
         )
-        times = having_keys(self._contact_times.read(), arrived, ["lan"])
         followed = asof_join(timed_dues(bounces), Timed(times, "worked_at"), ["lan"], "forward")
         worked = (F.col("worked_at") - F.col("due_date") <= self._grace).eqNullSafe(True)
         raised_or_withdrawn = followed.where(worked == F.col("alerted"))

@@ -148,7 +148,8 @@ def _export(draw, name, rows, fields):
     for number, (header, share) in enumerate(zip(headers, shares)):
         texts = [_line(draw, header)]
         for row in share:
-            line = _line(draw, [_cell(draw, row.get(at), fields.get(at, "string")) for at in header])
+            cells = [_cell(draw, row.get(field), fields.get(field, "string")) for field in header]
+            line = _line(draw, cells)
             corrupted = [f"{line},", line[:40], f'"{line}', f'"a"b{line}', f'a"b{line}', "", "  "]
             texts.append(draw.choice(corrupted) if draw.random() < 0.15 else line)
         lines += [(f"{name} [{number}].csv", place, text) for place, text in enumerate(texts, 1)]

@@ -19,6 +19,7 @@ def spark():
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",
+            "spark.sql.codegen.cache.maxEntries": "5000",
             # A zone with daylight saving exposes any step that treats a clock time as an instant.
             "spark.sql.session.timeZone": "America/New_York",
         },

@@ -29,13 +29,20 @@ def test_lines_are_numbered_across_blocks_and_files(spark, tmp_path, as_if_huge)
 def test_each_file_binds_by_its_own_header_and_bad_lines_are_set_aside(spark, tmp_path, folder):
     # Notes and deliberately corrupted lines, made up for the test.
     files = {
-        "a.csv": '\ufefflan,seen,note\n1.0,25/03/2024,"a, ""b"""\n\n2,x,y,extra\n3,"open\n--,never\n',
-        "b.csv": '"note",unused,lan\n NA ,?,4\n"NA",?\n   \n',
-        "c.csv": "lan,seen,note\n",
+        "a.csv": [
+            "\ufefflan,seen,note",
+            '1.0,25/03/2024,"a, ""b"""',
+            "",
+            "2,x,y,extra",
+            '3,"open',
+            "--,never",
+        ],
+        "b.csv": ['"note",unused,lan', " NA ,?,4", '"NA",?', "   "],
+        "c.csv": ["lan,seen,note"],
     }
     (tmp_path / "in").mkdir()
-    for name, text in files.items():
-        (tmp_path / "in" / name).write_text(text, encoding="utf-8")
+    for name, lines in files.items():
+        (tmp_path / "in" / name).write_text("\n".join(lines), encoding="utf-8")
     export = CsvExport(read_lines(spark, str(tmp_path / "in")), FIELDS)
 
     assert rows_of(export.publish(folder), "line_id", *FIELDS) == [

@@ -97,7 +97,8 @@ def test_uplift_sees_through_the_targeting_of_risky_accounts(spark, tmp_path, fo
     for number in range(12_000):
         lan, due_date = number // 6, datetime(2024, 1 + number % 6, 5)
         risky = lan % 2 == 1
-        (channel,) = draw.choices(["CALL", "SMS", "DISPOSITION", None], [9 if risky else 0.5, 1, 1, 1])
+        preference = [9 if risky else 0.5, 1, 1, 1]
+        (channel,) = draw.choices(["CALL", "SMS", "DISPOSITION", None], preference)
         repaid = draw.random() < (0.2 if risky else 0.7) + 0.2 * (channel == "CALL")
         outcome = {"fl_bounce": 1, "fl_bounce_tp5": int(not repaid)}
         billing = {"due_date": due_date, "experian_bucket": "E" if risky else "A"}

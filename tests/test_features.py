@@ -118,7 +118,8 @@ def test_the_nearest_due_is_the_earlier_on_a_tie(contacts, dues):
 
 def test_simultaneous_calls_multiply_in_the_join_but_not_in_the_gaps(spark):
     first, later = at("2024-01-01"), at("2024-01-04")
-    rows = [(1, 1, first, "CALL"), (2, 1, later, "CALL"), (3, 1, later, "CALL"), (4, 1, later, "SMS")]
+    calls = [(1, 1, first, "CALL"), (2, 1, later, "CALL"), (3, 1, later, "CALL")]
+    rows = [*calls, (4, 1, later, "SMS")]
     contacts, shown = contact_table(spark, rows), ("contact_id", "time_since_last_call")
     assert rows_of(with_contact_gaps(contacts), *shown) == [(1, None), (2, 3), (3, 0), (4, None)]
     pairs = [(contact, gap) for contact in (2, 3, 4) for gap in (0, 3)]

@@ -3,7 +3,7 @@
 import random
 from collections import defaultdict
 from datetime import timedelta
-from itertools import groupby
+from itertools import groupby, product
 
 import pytest
 from pyspark.sql import functions as F
@@ -16,7 +16,10 @@ from tests.support import assert_same_table, at, frame, plan_of, rows_of, settin
 COLUMNS = {"id": "bigint", "key": "string", "time": "timestamp_ntz", "value": "bigint"}
 
 
-@pytest.fixture(params=[10_000, 7, 1], ids=["whole", "sliced", "row_by_row"])
+@pytest.fixture(
+    params=[10_000, 7, pytest.param(1, marks=pytest.mark.exhaustive)],
+    ids=["whole", "sliced", "row_by_row"],
+)
 def slice_rows(request, spark):
     with setting(spark, skew.SLICE_ROWS_SETTING, request.param):
         yield request.param
@@ -91,18 +94,23 @@ def test_scans(spark, slice_rows):
 
 @pytest.mark.parametrize(
     "direction, strict",
-    [("backward", False), ("backward", True), ("forward", False), ("forward", True), ("nearest", False)],
+    [*product(["backward", "forward"], [False, True]), ("nearest", False)],
 )
 def test_asof_join(spark, slice_rows, direction, strict):
     left, right = random_rows(2, 120), random_rows(3, 30)
 
     def match(key, time):
-        partners = [(t, i, v) for i, k, t, v in right if key is not None and k == key and t and time]
-        earlier = max((p for p in partners if p[0] < time or p[0] == time and not strict), default=None)
-        ties = direction == "forward" and not strict
-        later = min((p for p in partners if p[0] > time or p[0] == time and ties), default=None)
-        options = {"backward": [earlier], "forward": [later], "nearest": [earlier, later]}[direction]
-        return min(filter(None, options), key=lambda p: abs(p[0] - time), default=(None,) * 3)
+        usable = key is not None and time is not None
+        partners = sorted((t, i, v) for i, k, t, v in right if usable and k == key and t)
+        same = [p for p in partners if p[0] == time and not strict]
+        earlier = [p for p in partners if p[0] < time] + same
+        later = [p for p in partners if p[0] > time]
+        options = {
+            "backward": earlier[-1:],
+            "forward": (same + later)[:1],
+            "nearest": earlier[-1:] + later[:1],
+        }
+        return min(options[direction], key=lambda p: abs(p[0] - time), default=(None,) * 3)
 
     sides = (Timed(frame(spark, COLUMNS, rows), "time", "id") for rows in (left, right))
     found = asof_join(*sides, ["key"], direction, strict=strict)

@@ -5,7 +5,7 @@ import pytest
 from duecourse.quality import jobs
 from duecourse.quality.repeats import collapse_repeats
 from duecourse.quality.validation import judge_contacts, judge_dues
-from duecourse.schema import SchemaError
+from duecourse.schema import CONTACT_FIELDS, DUE_FIELDS, SchemaError
 from duecourse.sources.tables import read_contacts, read_dues
 from tests.support import rows_of, table_rows
 
@@ -30,13 +30,20 @@ def test_validation_refuses_unfit_tables(spark, awkward_dir):
         judge_contacts(contacts.withColumn("lan", contacts.lan.cast("string")), dues)
 
 
-def test_every_dropped_repeat_points_at_its_kept_contact(spark, awkward_dir, folder, as_if_huge):
-    copies = dict(
-        rows_of(jobs.contact_repeat_removal(spark, awkward_dir, folder.path), "contact_id", "copies")
-    )
+@pytest.mark.parametrize(
+    "job, table, row_id, fields",
+    [
+        (jobs.due_repeat_removal, "dues", "due_id", DUE_FIELDS),
+        (jobs.contact_repeat_removal, "contacts", "contact_id", CONTACT_FIELDS),
+    ],
+)
+def test_every_dropped_repeat_points_at_the_row_kept_for_it(
+    spark, awkward_dir, folder, as_if_huge, job, table, row_id, fields
+):
+    copies = dict(rows_of(job(spark, awkward_dir, folder.path), row_id, "copies"))
     kept_for = dict(rows_of((folder / "dropped").read()))
-    contacts = {row.pop("contact_id"): repr(row) for row in table_rows(awkward_dir, "contacts")}
+    contents = {row.pop(row_id): repr(row) for row in table_rows(awkward_dir, table)}
 
-    assert sorted([*copies, *kept_for]) == sorted(contacts) and max(copies.values()) > 40
-    assert all(contacts[dropped] == contacts[kept] for dropped, kept in kept_for.items())
-    assert collapse_repeats((folder / "kept").read()).count() == len(copies)
+    assert sorted([*copies, *kept_for]) == sorted(contents) and max(copies.values()) > 40
+    assert all(contents[dropped] == contents[kept] for dropped, kept in kept_for.items())
+    assert collapse_repeats((folder / "kept").read(), row_id, fields).count() == len(copies)

@@ -1,5 +1,6 @@
 """Publishing, scratch space, run folders and tables that change."""
 
+import shutil
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -89,3 +90,17 @@ def test_merges_and_earlier_states(folder, pairs, changes_per_snapshot):
         assert rows_of(table.read(before="second")) == [(1, 10), (2, None), (4, 40)]
         assert rows_of(table.read(before="third")) == [(2, None), (3, 31), (4, 41)]
         assert rows_of(table.read()) == [(2, None), (4, 42), (5, 5)]
+
+
+def test_a_table_lives_on_without_its_superseded_commits(folder, pairs):
+    table = KeyedTable(folder / "whole", ["key"], changes_per_snapshot=2).create(pairs((1, 0)))
+    for batch in range(4):
+        table.add_up(pairs((1, 1)), f"batch-{batch}")
+    needless = [Path(path).name for path in table.superseded()]
+    assert len(needless) == 3
+    shutil.copytree(table.folder.path, (folder / "pruned").path, ignore=lambda *_: needless)
+
+    pruned = KeyedTable(folder / "pruned", ["key"]).create(pairs((1, 0)))
+    for batch in (3, 4):
+        pruned.add_up(pairs((1, 1)), f"batch-{batch}")
+    assert rows_of(pruned.read()) == [(1, 5)]

@@ -29,6 +29,7 @@ def run_with_stops(spark, job, data_dir, output):
     raise AssertionError("the job made no progress")
 
 
+@pytest.mark.exhaustive
 @pytest.mark.parametrize(
     "name",
     [
@@ -56,6 +57,7 @@ def test_late_contacts_reach_their_side_table_once(spark, awkward_dir, folder):
     assert_same_table(stored.select("contact_id"), run_sql(awkward_dir, late))
 
 
+@pytest.mark.exhaustive
 def test_no_file_is_loaded_twice(spark, awkward_dir, folder):
     ledger, stops = run_with_stops(spark, jobs.stream_csv_intake, awkward_dir, folder.path)
     intake = CsvIntake(folder)
@@ -63,7 +65,8 @@ def test_no_file_is_loaded_twice(spark, awkward_dir, folder):
     assert_same_table(ledger, run_sql(awkward_dir, sql_of(jobs.stream_csv_intake)))
     loaded = intake.contacts.read().drop("file_name")
     assert_same_table(loaded, run_sql(awkward_dir, CONTACT_CSV_LOAD_SQL))
-    assert intake.quarantine.read().count() == sum(n for (n,) in rows_of(ledger, "quarantined_lines"))
+    rejected = sum(lines for (lines,) in rows_of(ledger, "quarantined_lines"))
+    assert intake.quarantine.read().count() == rejected
 
 
 def test_ingest_repeats_an_unconfirmed_batch_without_doubling(spark, awkward_dir, folder):
@@ -72,7 +75,8 @@ def test_ingest_repeats_an_unconfirmed_batch_without_doubling(spark, awkward_dir
         confirmation.unlink()
     result = jobs.stream_contact_ingest(spark, awkward_dir, folder.path)
     assert_same_table(result, run_sql(awkward_dir, sql_of(jobs.stream_contact_ingest)))
-    unusable = "SELECT DISTINCT contact_id FROM contact_feed WHERE lan IS NULL OR created_at IS NULL"
+    unusable = """SELECT DISTINCT contact_id FROM contact_feed
+                  WHERE lan IS NULL OR created_at IS NULL"""
     quarantined = ContactIngest(folder).read("quarantined").select("contact_id")
     assert_same_table(quarantined, run_sql(awkward_dir, unusable))
 

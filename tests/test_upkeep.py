@@ -99,6 +99,7 @@ def test_a_feed_rewrites_only_the_neighbours_whose_gaps_change(spark, folder):
     assert rows_of((folder / folder.names()[-1]).read(), "contact_id") == [(13,), (17,)]
 
 
+@pytest.mark.exhaustive
 @pytest.mark.parametrize(
     "name", ["due_profile_refresh", "contact_feed_merge", "contact_label_refresh"]
 )
@@ -116,5 +117,6 @@ def test_a_second_run_changes_nothing(spark, awkward_dir, folder, name):
 def test_extracts_are_sorted_across_their_files(spark, large_dir, folder, name, order):
     JOBS[name](spark, large_dir, folder.path)
     files = sorted(Path(folder.path).rglob("*.parquet"))
-    keys = [tuple(row.values()) for f in files for row in pq.read_table(f, columns=order).to_pylist()]
+    parts = (pq.read_table(file, columns=order).to_pylist() for file in files)
+    keys = [tuple(row.values()) for part in parts for row in part]
     assert len(files) > 1 and keys == sorted(keys)

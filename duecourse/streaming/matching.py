@@ -18,7 +18,7 @@ from duecourse.functions.times import day_of
 from duecourse.functions.values import number, present
 from duecourse.operators.grouping import fetch_keys
 from duecourse.operators.timeline import Timed, asof_join
-from duecourse.plans.refresh import relabel
+from duecourse.plans.refresh import labels_in_reach, relabel
 from duecourse.schema import CONTACTS, DUES
 from duecourse.storage.folder import Folder
 from duecourse.storage.scratch import materialize
@@ -44,17 +44,15 @@ class ContactLabels(UpdatingJob):
     def process(self, batch: DataFrame, tag: str) -> None:
         arrived = materialize(batch)
         new_dues = arrived.where(present("due_id")).select("lan", *LABEL_COLUMNS)
-        self._dues.append(new_dues, tag)
-        revisited, dues = side_by_side(
+        _, revisited = side_by_side(
             self.folder.spark,
-            lambda: fetch_keys(self._labels.read(before=tag), new_dues, ["lan"]),
-            lambda: fetch_keys(self._dues.read(), arrived, ["lan"]),
+            lambda: self._dues.append(new_dues, tag),
+            lambda: materialize(labels_in_reach(self._labels.read(before=tag), new_dues)),
         )
         contacts = revisited.withColumn("is_new", F.lit(False)).unionByName(
             arrived.where(present("contact_id")).withColumn("is_new", F.lit(True))
         )
-        labels = relabel(contacts, dues)
-        self._labels.merge(labels.where("is_new OR changed").select(*arrived.columns), tag)
+        self._labels.merge(relabel(contacts, self._dues.read()).where("is_new OR changed"), tag)
 
     def read(self) -> DataFrame:
         status = (

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from duecourse.catalog import JOBS
 from duecourse.features.training import TRAINING_WINDOWS
+from duecourse.functions.parsing import DAY_FIRST, MONTH_FIRST
 from duecourse.operators.month_windows import WindowPlan
 from duecourse.plans.feature_build import build_from_csv, build_from_tables, describe_outputs
 from duecourse.schema import SchemaError
@@ -28,11 +29,17 @@ def build_csv(
     plan: WindowPlan = TRAINING_WINDOWS,
     text_accounts: bool = False,
     gaps_in_export: bool = False,
+    day_first: bool = False,
 ) -> DataFrame:
-    """Build all features from two CSV exports, each a file or a folder of files."""
+    """Build all features from two CSV exports, each a file or a folder of files.
+
+    --text-accounts keeps account numbers as text, --gaps-in-export takes the four contact gaps
+    from the files, and --day-first reads 05/03/2024 as the fifth of March.
+    """
     options = {
         "account_type": "string" if text_accounts else "bigint",
         "gaps_in_export": gaps_in_export,
+        "date_forms": DAY_FIRST if day_first else MONTH_FIRST,
     }
     return describe_outputs(build_from_csv(spark, dues, contacts, output, plan, **options), plan)
 
@@ -85,10 +92,9 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="duecourse", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True, metavar="command")
     for name, command in COMMANDS.items():
-        summary = inspect.getdoc(command).splitlines()[0]
-        options = commands.add_parser(
-            name, parents=[common], help=summary.replace("%", "%%"), description=summary
-        )
+        description = inspect.getdoc(command)
+        summary = description.splitlines()[0].replace("%", "%%")
+        options = commands.add_parser(name, parents=[common], help=summary, description=description)
         _, *parameters = inspect.signature(command).parameters.values()
         for parameter in parameters:
             _add_option(options, parameter)

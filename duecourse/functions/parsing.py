@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -17,16 +17,21 @@ MISSING_TOKENS = (
 
 MONTH_NAMES = ("jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct", "nov", "dec")
 
-# The accepted ways to write a date, tried in this order: 05/03/2024 is the third of May.
+# The accepted ways to write a date. A time of day may follow each.
 DATE_FORMS = {
     "iso": r"(?<year>\d{4})-(?<month>\d\d)-(?<day>\d\d)",
     "year_first": r"(?<year>\d{4})/(?<month>\d\d?)/(?<day>\d\d?)",
     "month_first": r"(?<month>0?[1-9]|1[0-2])/(?<day>\d\d?)/(?<year>\d{4})",
-    "day_first": r"(?<day>\d\d?)/(?<month>\d\d?)/(?<year>\d{4})",
+    "day_first": r"(?<day>\d\d?)/(?<month>0?[1-9]|1[0-2])/(?<year>\d{4})",
     "day_name": r"(?<day>\d\d?) (?<name>[A-Za-z]{3}) (?<year>\d{4})",
     "name_day": r"(?<name>[A-Za-z]{3}) (?<day>\d\d?), (?<year>\d{4})",
     "compact": r"(?<year>\d{4})(?<month>\d\d)(?<day>\d\d)",
 }
+
+# Orders in which to try the forms: 05/03/2024 is the third of May, or the fifth of March.
+MONTH_FIRST = tuple(DATE_FORMS)
+DAY_FIRST = ("day_first", *(form for form in DATE_FORMS if form != "day_first"))
+
 _CLOCK = r"(?<clock>(?:[ T]\d\d?:\d\d(?::\d\d(?:\.\d{1,6})?)?)?)"
 _GROUP_NAME = re.compile(r"\?<(\w+)>")
 
@@ -75,13 +80,14 @@ def parse_long(text: Column) -> Column:
     )
 
 
-def parse_time(text: Column) -> Column:
-    """A time in the first of ``DATE_FORMS`` that fits; midnight without a clock.
+def parse_time(text: Column, forms: Sequence[str] = MONTH_FIRST) -> Column:
+    """A time in the first of the named ``DATE_FORMS`` that fits; midnight without a clock.
 
     One match against all forms rewrites the text as ISO, and casting that involves no time zone.
     The groups of the forms that did not match add nothing to the rewritten text.
     """
-    pattern = rf"\A(?: *(?:{'|'.join(DATE_FORMS.values())}){_CLOCK} *|(?s:.*))\z"
+    shapes = "|".join(DATE_FORMS[form] for form in forms)
+    pattern = rf"\A(?: *(?:{shapes}){_CLOCK} *|(?s:.*))\z"
     parts = dict.fromkeys(["name", "year", "month", "day", "clock"], "")
     for group, part in enumerate(_GROUP_NAME.findall(pattern), start=1):
         parts[part] += f"${group}"
@@ -102,18 +108,17 @@ def _using(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
-def date_form(text: Column) -> Column:
+def date_form(text: Column, forms: Sequence[str] = MONTH_FIRST) -> Column:
     """The name of the form in which ``parse_time`` reads the text, or null if it cannot."""
-    fits = (
-        F.when(text.rlike(rf"\A *{shape}{_CLOCK} *\z"), form) for form, shape in DATE_FORMS.items()
-    )
-    return F.when(parse_time(text).isNotNull(), F.coalesce(*fits))
-
-
-READERS: dict[str, Callable[[Column], Column]] = {
-    "string": lambda text: text,
-    "bigint": parse_long,
-    "double": parse_double,
-    "timestamp_ntz": parse_time,
-}
-"""The function that reads text as each type."""
+    fits = (F.when(text.rlike(rf"\A *{DATE_FORMS[form]}{_CLOCK} *\z"), form) for form in forms)
+    return F.when(parse_time(text, forms).isNotNull(), F.coalesce(*fits))
+
+
+def reader_of(kind: str, forms: Sequence[str] = MONTH_FIRST) -> Callable[[Column], Column]:
+    """The function that reads text as this type."""
+    return {
+        "string": lambda text: text,
+        "bigint": parse_long,
+        "double": parse_double,
+        "timestamp_ntz": lambda text: parse_time(text, forms),
+    }[kind]

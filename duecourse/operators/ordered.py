@@ -5,7 +5,8 @@ it. Here a heavy group is cut into consecutive slices of its sort order. The win
 each slice, and a table of one row per slice carries values across the cuts. Cuts may fall between
 rows of equal time, so a million rows at one instant are divided like any others.
 
-The table is shuffled and sorted once. Without heavy groups the plan is a plain window.
+The table is shuffled and sorted once, and without heavy groups the plan is a plain window. With
+them, the summaries take a second read, and a scan that feeds another sorts their rows once more.
 """
 
 from __future__ import annotations

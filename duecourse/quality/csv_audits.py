@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from duecourse.functions.parsing import READERS, date_form, parse_time
+from duecourse.functions.parsing import date_form, parse_time, reader_of
 from duecourse.functions.values import computed_once
 from duecourse.sources.csv_export import CsvExport
 
@@ -17,8 +17,11 @@ def audit_date_forms(export: CsvExport, column: str) -> DataFrame:
     In a file that also has day-first cells, they are probably being misread.
     """
     text, form, time = F.col("text"), F.col("date_form"), F.col("time")
-    found = F.when(text.isNull(), "missing").otherwise(date_form(text))
-    readings = {"date_form": F.coalesce(found, F.lit("unreadable")), "time": parse_time(text)}
+    found = F.when(text.isNull(), "missing").otherwise(date_form(text, export.date_forms))
+    readings = {
+        "date_form": F.coalesce(found, F.lit("unreadable")),
+        "time": parse_time(text, export.date_forms),
+    }
     swappable = (F.dayofmonth(time) <= 12) & (F.dayofmonth(time) != F.month(time))
     loaded = export.lines.where(F.col("reason").isNull())
     return (
@@ -40,7 +43,7 @@ def audit_cells(export: CsvExport) -> DataFrame:
 
     def readable(kind: str) -> Column:
         """Per field of the type, whether its cell can be read; null if it is missing."""
-        texts, read = export.texts(by_type[kind]), READERS[kind]
+        texts, read = export.texts(by_type[kind]), reader_of(kind, export.date_forms)
         return F.transform(texts, lambda text: F.when(text.isNotNull(), read(text).isNotNull()))
 
     def per_field(test: str) -> Column:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from duecourse.schema import CONTACT_FIELDS, DUE_FIELDS, Columns
-from duecourse.sources.csv_export import CsvExport
+from duecourse.sources.csv_export import CsvExport, loaded_rows
 from duecourse.sources.line_archive import LineArchive
 from duecourse.sources.tables import read_table
 from duecourse.storage.runs import open_run
@@ -27,4 +27,4 @@ def contact_csv_load(spark: SparkSession, data_dir: str, output: str | None = No
 def _load(archived: DataFrame, fields: Columns, job: str, output: str | None) -> DataFrame:
     run = open_run(output, job, [archived])
     lines = LineArchive(archived).through_files(run / "files")
-    return CsvExport(lines, fields).publish(run).select("line_id", *fields)
+    return loaded_rows(CsvExport(lines, fields).publish(run / "table"))

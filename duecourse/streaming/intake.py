@@ -8,12 +8,11 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from duecourse.concurrency import side_by_side
 from duecourse.features.contacts import channel_or_other, reached_customer
 from duecourse.functions.times import day_of, elapsed
 from duecourse.functions.values import present, without_nan
 from duecourse.schema import CONTACT_FEED, CONTACT_FIELDS, CSV_LINES
-from duecourse.sources.csv_export import CsvExport
+from duecourse.sources.csv_export import CsvExport, loaded_rows, quarantined_lines
 from duecourse.sources.text_lines import number_lines
 from duecourse.storage.folder import Folder
 from duecourse.storage.scratch import materialize
@@ -95,10 +94,8 @@ class CsvIntake(UpdatingJob):
     def __init__(self, folder: Folder, identify: Callable[[DataFrame], DataFrame] | None = None):
         super().__init__(folder)
         self._identify = identify
-        self.contacts = AppendTable(
-            folder / "contacts", {"line_id": "bigint", "file_name": "string", **CONTACT_FIELDS}
-        )
-        self.quarantine = AppendTable(folder / "quarantine", {**CSV_LINES, "reason": "string"})
+        parsed = {**CSV_LINES, **CONTACT_FIELDS, "reason": "string", "status": "string"}
+        self._lines = AppendTable(folder / "lines", parsed)
         self._ledger = AppendTable(folder / "ledger", self.LEDGER)
 
     def prepare(self, lines: DataFrame) -> DataFrame:
@@ -110,20 +107,15 @@ class CsvIntake(UpdatingJob):
         if self._identify:
             lines = materialize(self._identify(lines))
         export = CsvExport(lines, CONTACT_FIELDS)
-        loaded, rejected = side_by_side(
-            self.folder.spark,
-            lambda: self.contacts.append(export.rows(), tag),
-            lambda: self.quarantine.append(export.quarantined(), tag),
-        )
+        stored = self._lines.append(export.parsed(), tag)
+        loaded = F.count_if(F.col("status") == "loaded")
         entries = (
-            export.files()
-            .unionByName(rejected.select("file_name", "reason"), allowMissingColumns=True)
-            .unionByName(loaded, allowMissingColumns=True)
+            stored.unionByName(export.files(), allowMissingColumns=True)
             .groupBy("file_name")
             .agg(
-                F.count("line_id").alias("loaded_lines"),
+                loaded.alias("loaded_lines"),
                 F.count("reason").alias("quarantined_lines"),
-                (F.count("line_id") - F.count("created_at")).alias("undated_lines"),
+                (loaded - F.count("created_at")).alias("undated_lines"),
                 F.count_distinct("lan").alias("accounts"),
                 F.min("created_at").alias("earliest"),
                 F.max("created_at").alias("latest"),
@@ -133,3 +125,11 @@ class CsvIntake(UpdatingJob):
 
     def read(self) -> DataFrame:
         return self._ledger.read()
+
+    def contacts(self) -> DataFrame:
+        """The typed contacts of all files loaded so far."""
+        return loaded_rows(self._lines.read())
+
+    def quarantine(self) -> DataFrame:
+        """The malformed lines of all files loaded so far."""
+        return quarantined_lines(self._lines.read())

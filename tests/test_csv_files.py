@@ -3,7 +3,7 @@
 import gzip
 
 from duecourse.schema import CSV_LINES
-from duecourse.sources.csv_export import CsvExport
+from duecourse.sources.csv_export import CsvExport, loaded_rows, quarantined_lines
 from duecourse.sources.line_archive import LineArchive
 from duecourse.sources.tables import read_table
 from duecourse.sources.text_lines import read_lines, scan_text
@@ -44,14 +44,15 @@ def test_each_file_binds_by_its_own_header_and_bad_lines_are_set_aside(spark, tm
     for name, lines in files.items():
         (tmp_path / "in" / name).write_text("\n".join(lines), encoding="utf-8")
     export = CsvExport(read_lines(spark, str(tmp_path / "in")), FIELDS)
+    stored = export.publish(folder)
 
-    assert rows_of(export.publish(folder), "line_id", *FIELDS) == [
+    assert rows_of(loaded_rows(stored)) == [
         (2, 1, at("2024-03-25"), 'a, "b"'),
         (6, None, None, None),
         (8, 4, None, " NA "),
         (9, None, None, None),
     ]
-    rejected = rows_of((folder / "quarantine").read(), "file_name", "line_no", "reason")
+    rejected = rows_of(quarantined_lines(stored), "file_name", "line_no", "reason")
     assert [(name[-5:], *rest) for name, *rest in rejected] == [
         ("a.csv", 4, "too_many_cells"),
         ("a.csv", 5, "broken_quoting"),
@@ -62,9 +63,9 @@ def test_each_file_binds_by_its_own_header_and_bad_lines_are_set_aside(spark, tm
 def test_a_file_with_a_broken_header_loads_nothing(spark):
     # A deliberately corrupted header, made up for the test.
     lines = frame(spark, CSV_LINES, [(1, "a.csv", 1, '"lan,note'), (2, "a.csv", 2, "1,text")])
-    export = CsvExport(lines, FIELDS)
-    assert export.rows().count() == 0
-    assert rows_of(export.quarantined(), "line_no", "reason") == [(2, "broken_header")]
+    parsed = CsvExport(lines, FIELDS).parsed()
+    assert loaded_rows(parsed).count() == 0
+    assert rows_of(quarantined_lines(parsed), "line_no", "reason") == [(2, "broken_header")]
 
 
 def test_an_archive_survives_restoring_in_pieces(spark, awkward_dir, folder):

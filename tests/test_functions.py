@@ -126,3 +126,9 @@ def test_date_forms(spark):
     forms = read_texts(spark, parsing.date_form, cases)
     parsed = read_texts(spark, parsing.parse_time, cases)
     assert {text: (forms[text], parsed[text]) for text in cases} == cases
+
+
+def test_day_first_reading_falls_back_on_month_first(spark):
+    cases = {"05/03/2024": at("2024-03-05"), "03/25/2024": at("2024-03-25"), "30/02/2024": None}
+    found = read_texts(spark, parsing.reader_of("timestamp_ntz", parsing.DAY_FIRST), cases)
+    assert found == cases

@@ -63,10 +63,9 @@ def test_no_file_is_loaded_twice(spark, awkward_dir, folder):
     intake = CsvIntake(folder)
     assert stops == 2
     assert_same_table(ledger, run_sql(awkward_dir, sql_of(jobs.stream_csv_intake)))
-    loaded = intake.contacts.read().drop("file_name")
-    assert_same_table(loaded, run_sql(awkward_dir, CONTACT_CSV_LOAD_SQL))
+    assert_same_table(intake.contacts(), run_sql(awkward_dir, CONTACT_CSV_LOAD_SQL))
     rejected = sum(lines for (lines,) in rows_of(ledger, "quarantined_lines"))
-    assert intake.quarantine.read().count() == rejected
+    assert intake.quarantine().count() == rejected
 
 
 def test_ingest_repeats_an_unconfirmed_batch_without_doubling(spark, awkward_dir, folder):
@@ -145,5 +144,5 @@ def test_plain_files_get_distinct_line_ids(spark, folder):
     for name in ("b.csv", "a.csv"):
         Path(inbox.path, name).write_text("created_at,lan\n2024-01-05,1\nNA,2\n")
         intake.catch_up(scan_text(file_stream(spark), inbox.path))
-    assert len(set(rows_of(intake.contacts.read(), "line_id"))) == 4
+    assert len(set(rows_of(intake.contacts(), "line_id"))) == 4
     assert rows_of(intake.read(), "loaded_lines", "undated_lines", "accounts") == [(2, 1, 2)] * 2

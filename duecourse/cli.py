@@ -7,54 +7,24 @@ import inspect
 from collections.abc import Callable, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame
 
+from duecourse import commands
 from duecourse.catalog import JOBS
-from duecourse.features.training import TRAINING_WINDOWS
-from duecourse.functions.parsing import DAY_FIRST, MONTH_FIRST
 from duecourse.operators.month_windows import WindowPlan
-from duecourse.plans.feature_build import build_from_csv, build_from_tables, describe_outputs
 from duecourse.schema import SchemaError
 from duecourse.session import get_session
 from duecourse.storage.folder import Folder
 from duecourse.storage.runs import RunMismatch
 from duecourse.storage.scratch import temporary_steps
 
-
-def build_csv(
-    spark: SparkSession,
-    dues: str,
-    contacts: str,
-    output: str,
-    plan: WindowPlan = TRAINING_WINDOWS,
-    text_accounts: bool = False,
-    gaps_in_export: bool = False,
-    day_first: bool = False,
-) -> DataFrame:
-    """Build all features from two CSV exports, each a file or a folder of files.
-
-    --text-accounts keeps account numbers as text, --gaps-in-export takes the four contact gaps
-    from the files, and --day-first reads 05/03/2024 as the fifth of March.
-    """
-    options = {
-        "account_type": "string" if text_accounts else "bigint",
-        "gaps_in_export": gaps_in_export,
-        "date_forms": DAY_FIRST if day_first else MONTH_FIRST,
-    }
-    return describe_outputs(build_from_csv(spark, dues, contacts, output, plan, **options), plan)
-
-
-def build_tables(
-    spark: SparkSession, dues: str, contacts: str, output: str, plan: WindowPlan = TRAINING_WINDOWS
-) -> DataFrame:
-    """Build all features from two Parquet tables."""
-    tables = build_from_tables(spark.read.parquet(dues), spark.read.parquet(contacts), output, plan)
-    return describe_outputs(tables, plan)
-
-
 COMMANDS: dict[str, Callable[..., DataFrame]] = {
-    "build_csv": build_csv,
-    "build_tables": build_tables,
+    "build_csv": commands.build_csv,
+    "build_tables": commands.build_tables,
+    "roll_windows": commands.roll_windows,
+    "restate_dues": commands.restate_dues,
+    "load_arrivals": commands.load_arrivals,
     **JOBS,
 }
 
@@ -79,7 +49,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
         with temporary_steps():
             result = command(spark, **{name: options[name] for name in names})
             (target.publish(result) if target else result).show(options["show"], truncate=40)
-    except (SchemaError, RunMismatch) as error:
+    except (SchemaError, RunMismatch, AnalysisException) as error:
         parser.exit(1, f"duecourse: {error}\n")
 
 
@@ -90,11 +60,11 @@ def _parser() -> argparse.ArgumentParser:
     common.add_argument("--show", type=int, default=30, metavar="ROWS", help="rows to print")
 
     parser = argparse.ArgumentParser(prog="duecourse", description=__doc__)
-    commands = parser.add_subparsers(dest="command", required=True, metavar="command")
+    choices = parser.add_subparsers(dest="command", required=True, metavar="command")
     for name, command in COMMANDS.items():
         description = inspect.getdoc(command)
         summary = description.splitlines()[0].replace("%", "%%")
-        options = commands.add_parser(name, parents=[common], help=summary, description=description)
+        options = choices.add_parser(name, parents=[common], help=summary, description=description)
         _, *parameters = inspect.signature(command).parameters.values()
         for parameter in parameters:
             _add_option(options, parameter)
@@ -105,7 +75,7 @@ def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -
     """Offer a parameter of a job as an option, typed by its default."""
     flag, default = "--" + parameter.name.replace("_", "-"), parameter.default
     if default is inspect.Parameter.empty or default is None:
-        parser.add_argument(flag, required=default is not None, metavar="PATH")
+        parser.add_argument(flag, required=default is not None)
     elif default is False:
         parser.add_argument(flag, action="store_true")
     else:

@@ -17,8 +17,6 @@ def get_session(
             "spark.ui.showConsoleProgress": "false",
             # Recording a Python call site for every expression slows the building of wide plans.
             "spark.python.sql.dataFrameDebugging.enabled": "false",
-            # A task can then write all windows at once, without sorting its rows by window.
-            "spark.sql.maxConcurrentOutputFileWriters": "8",
             **(settings or {}),
         }
     )

@@ -23,6 +23,7 @@ def open_run(
 
     Finished tables are kept when a run is started again. That is only right for the same work, so
     the folder records its job, its settings and a digest of its input files, and refuses others.
+    It cannot see what a caller did to those files before passing them in.
     """
     spark = inputs[0].sparkSession
     if not output:

@@ -8,9 +8,10 @@ changes nothing. There is one writer at a time; readers always see whole commits
 from __future__ import annotations
 
 import re
+from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from itertools import takewhile
-from typing import NamedTuple
+from typing import Literal, NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,23 +19,34 @@ from pyspark.sql import functions as F
 from duecourse.schema import Columns, ddl
 from duecourse.storage.folder import Folder
 
+COMPACT_AFTER = 25
+"""For a table that every batch reads: after how many commits it is rewritten in one piece."""
+
 
 class Commit(NamedTuple):
-    """One published folder of a table."""
+    """One published folder: the whole table, or the changes of one batch."""
 
     number: int
-    kind: str
+    kind: Literal["snapshot", "changes"]
     tag: str
 
     def __str__(self) -> str:
         return f"{self.number:010d}-{self.kind}-{self.tag}"
 
 
-class _CommittedTable:
-    def __init__(self, folder: Folder, columns: Columns | None = None):
-        """A table with declared ``columns`` reads as empty until its first commit."""
+class CommittedTable(ABC):
+    """What the two kinds of table share. With ``columns``, a table reads as empty at first."""
+
+    def __init__(
+        self, folder: Folder, columns: Columns | None = None, compact_after: int | None = None
+    ):
         self.folder = folder
         self.columns = columns
+        self._compact_after = compact_after
+
+    @abstractmethod
+    def read(self, before: str | None = None) -> DataFrame:
+        """The rows as they are now, or as they stood before the commit tagged ``before``."""
 
     def commits(self, before: str | None = None) -> list[Commit]:
         """The complete commits in order, up to the one tagged ``before`` if there is one."""
@@ -42,15 +54,32 @@ class _CommittedTable:
         commits = (Commit(int(number), kind, tag) for number, kind, tag in parts)
         return list(takewhile(lambda commit: commit.tag != before, commits))
 
+    def superseded(self) -> list[str]:
+        """The folders that neither a read nor a repeat of the last batch needs any more."""
+        batches = [commit for commit in self.commits() if commit.kind == "changes"]
+        needed = self._since_snapshot(before=batches[-1].tag) if batches else []
+        older = self.commits(before=needed[0].tag) if needed else []
+        return [(self.folder / str(commit)).path for commit in older]
+
     def _commit(self, rows: DataFrame, kind: str, tag: str) -> DataFrame:
         if not re.fullmatch(r"[\w.-]+", tag):
             raise ValueError(f"a tag consists of letters, digits, '_', '.' and '-', not {tag!r}")
         commits = self.commits()
         new = Commit(_next_number(commits), kind, tag)
         commit = next((commit for commit in commits if commit.tag == tag), new)
-        return (self.folder / str(commit)).publish(rows)
+        stored = (self.folder / str(commit)).publish(rows)
+
+        batches = [commit for commit in self._since_snapshot() if commit.kind == "changes"]
+        if self._compact_after and len(batches) >= self._compact_after:
+            self._commit(self.read(), "snapshot", f"_after-{batches[-1].number}")
+        return stored
+
+    def _since_snapshot(self, before: str | None = None) -> list[Commit]:
+        commits = self.commits(before)
+        snapshots = (place for place, commit in enumerate(commits) if commit.kind == "snapshot")
+        return commits[max(snapshots, default=0) :]
 
-    def _read(self, commits: Sequence[Commit]) -> DataFrame:
+    def _scan(self, commits: Sequence[Commit]) -> DataFrame:
         if not commits and self.columns:
             return self.folder.spark.read.schema(ddl(self.columns)).parquet().limit(0)
         if not commits:
@@ -60,19 +89,18 @@ class _CommittedTable:
         return reader.parquet(*(folder.pattern for folder in folders))
 
 
-class AppendTable(_CommittedTable):
+class AppendTable(CommittedTable):
     """A table that only grows."""
 
     def append(self, rows: DataFrame, tag: str) -> DataFrame:
         """Add the rows once, and return them as stored."""
-        return self._commit(rows, "rows", tag)
+        return self._commit(rows, "changes", tag)
 
-    def read(self) -> DataFrame:
-        """All rows committed so far. Later commits do not change the result."""
-        return self._read(self.commits())
+    def read(self, before: str | None = None) -> DataFrame:
+        return self._scan(self._since_snapshot(before))
 
 
-class KeyedTable(_CommittedTable):
+class KeyedTable(CommittedTable):
     """A table of one row per non-null key: a snapshot, overlaid by the changes made since."""
 
     def __init__(
@@ -80,11 +108,10 @@ class KeyedTable(_CommittedTable):
         folder: Folder,
         keys: Sequence[str],
         columns: Columns | None = None,
-        changes_per_snapshot: int = 25,
+        compact_after: int = COMPACT_AFTER,
     ):
-        super().__init__(folder, columns)
+        super().__init__(folder, columns, compact_after)
         self.keys = list(keys)
-        self._changes_per_snapshot = changes_per_snapshot
 
     def create(self, rows: DataFrame) -> KeyedTable:
         """Store the first snapshot, which may be empty, unless the table exists."""
@@ -113,40 +140,24 @@ class KeyedTable(_CommittedTable):
         return self.merge(held.unionByName(amounts).groupBy(*self.keys).agg(*sums), tag, remove)
 
     def read(self, before: str | None = None) -> DataFrame:
-        """The current rows, or the rows as they stood before the merge tagged ``before``."""
         commits = self._since_snapshot(before)
-        snapshot = self._read(commits[:1])
+        snapshot = self._scan(commits[:1])
         if len(commits) <= 1:
             return snapshot
-        changes = self._read(commits[1:])
+        changes = self._scan(commits[1:])
         # A key has at most one removal and one upsert per commit, so this window is bounded.
         newest_first = Window.partitionBy(*self.keys).orderBy(F.desc("_commit"), F.desc("_live"))
         newest = changes.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1")
         untouched = snapshot.join(changes.select(*self.keys), self.keys, "left_anti")
         return newest.where("_live").select(*snapshot.columns).unionByName(untouched)
 
-    def superseded(self) -> list[str]:
-        """The folders that neither a read nor a repeat of the last merge needs any more."""
-        merges = [commit for commit in self.commits() if commit.kind == "changes"]
-        if not merges:
-            return []
-        oldest_needed = self._since_snapshot(before=merges[-1].tag)[0]
-        return [(self.folder / str(commit)).path for commit in self.commits(oldest_needed.tag)]
-
     def _apply(self, changes: DataFrame, tag: str) -> DataFrame:
         number = _next_number(self.commits(before=tag))
         if number == 0:
             return self._commit(changes.where("_live").drop("_live"), "snapshot", tag)
         stored = self._commit(changes.withColumn("_commit", F.lit(number)), "changes", tag)
-        if len(self._since_snapshot()) > self._changes_per_snapshot:
-            self._commit(self.read(), "snapshot", f"_after-{self.commits()[-1].number}")
         return stored.where("_live").drop("_live", "_commit")
 
-    def _since_snapshot(self, before: str | None = None) -> list[Commit]:
-        commits = self.commits(before)
-        snapshots = (place for place, commit in enumerate(commits) if commit.kind == "snapshot")
-        return commits[max(snapshots, default=0) :]
-
 
 def _next_number(commits: Sequence[Commit]) -> int:
     return commits[-1].number + 1 if commits else 0

@@ -26,7 +26,7 @@ from duecourse.operators.grouping import having_keys
 from duecourse.schema import PAID
 from duecourse.storage.folder import Folder
 from duecourse.storage.scratch import materialize
-from duecourse.storage.tables import AppendTable, KeyedTable
+from duecourse.storage.tables import COMPACT_AFTER, AppendTable, KeyedTable
 from duecourse.streaming.base import UpdatingJob
 
 
@@ -39,7 +39,7 @@ class ContactProfiles(UpdatingJob):
             name: "double" if name.startswith("avg_") or name in CHANNEL_SHARES else "bigint"
             for name in CONTACT_FEATURES
         }
-        self._days = AppendTable(folder / "days")
+        self._days = AppendTable(folder / "days", compact_after=COMPACT_AFTER)
         self._profiles = KeyedTable(folder / "profiles", ["lan"], {"lan": "bigint", **features})
 
     def prepare(self, contacts: DataFrame) -> DataFrame:

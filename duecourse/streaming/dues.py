@@ -19,7 +19,7 @@ from duecourse.operators.sequences import summarize_streaks
 from duecourse.plans.restatements import DueStore
 from duecourse.storage.folder import Folder
 from duecourse.storage.scratch import materialize
-from duecourse.storage.tables import AppendTable, KeyedTable
+from duecourse.storage.tables import COMPACT_AFTER, AppendTable, KeyedTable
 from duecourse.streaming.base import AppendingJob, UpdatingJob
 
 
@@ -40,7 +40,7 @@ class DueStreaks(UpdatingJob):
 
     def __init__(self, folder: Folder):
         super().__init__(folder)
-        self._dues = AppendTable(folder / "dues")
+        self._dues = AppendTable(folder / "dues", compact_after=COMPACT_AFTER)
         self._streaks = KeyedTable(folder / "streaks", ["lan"], self.STREAKS)
 
     def prepare(self, dues: DataFrame) -> DataFrame:

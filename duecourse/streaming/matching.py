@@ -22,7 +22,7 @@ from duecourse.plans.refresh import labels_in_reach, relabel
 from duecourse.schema import CONTACTS, DUES
 from duecourse.storage.folder import Folder
 from duecourse.storage.scratch import materialize
-from duecourse.storage.tables import AppendTable, KeyedTable
+from duecourse.storage.tables import COMPACT_AFTER, AppendTable, KeyedTable
 from duecourse.streaming.base import UpdatingJob
 
 
@@ -33,7 +33,7 @@ class ContactLabels(UpdatingJob):
         super().__init__(folder)
         columns = {name: CONTACTS[name] for name in ("contact_id", "lan", "created_at")}
         columns |= {name: DUES[name] for name in LABEL_COLUMNS}
-        self._dues = AppendTable(folder / "dues")
+        self._dues = AppendTable(folder / "dues", compact_after=COMPACT_AFTER)
         self._labels = KeyedTable(folder / "labels", ["contact_id"], columns)
 
     def prepare(self, contacts: DataFrame, dues: DataFrame) -> DataFrame:
@@ -76,7 +76,7 @@ class UnworkedBounces(UpdatingJob):
         super().__init__(folder)
         self._grace = grace
         columns = {name: DUES[name] for name in ("due_id", "lan", "due_date", "bounce_pos")}
-        self._contact_times = AppendTable(folder / "contact_times")
+        self._contact_times = AppendTable(folder / "contact_times", compact_after=COMPACT_AFTER)
         self._alerts = KeyedTable(folder / "alerts", ["due_id"], columns)
 
     def prepare(self, dues: DataFrame, contacts: DataFrame) -> DataFrame:

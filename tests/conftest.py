@@ -1,6 +1,7 @@
 """One Spark session for all tests, and the data folders that they share."""
 
 import os
+from datetime import datetime
 from pathlib import Path
 
 import pytest
@@ -49,6 +50,17 @@ def empty_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture(scope="session")
+def one_label_dir(tmp_path_factory):
+    """One account whose dues all bounce and are all repaid: every label has a single value."""
+    days = [datetime(2024, 9, 5), datetime(2024, 11, 5)]
+    outcome = {"fl_bounce": 1, "fl_bounce_tp5": 0, "fl_unresolved": 0, "proportion_of_payment": 1.0}
+    call = {"type": "CALL", "call_type": "OUTBOUND", "call_status": "ANSWERED"}
+    dues = [{"due_id": n, "lan": 1, "due_date": day, **outcome} for n, day in enumerate(days)]
+    calls = [{"contact_id": n, "lan": 1, "created_at": day, **call} for n, day in enumerate(days)]
+    return write_tables(tmp_path_factory.mktemp("one_label"), dues=dues, contacts=calls)
+
+
 @pytest.fixture
 def folder(spark, tmp_path):
     return Folder(spark, str(tmp_path / "out"))

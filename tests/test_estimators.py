@@ -127,6 +127,7 @@ def test_uplift_sees_through_the_targeting_of_risky_accounts(spark, tmp_path, fo
         jobs.repayment_reason_codes,
     ],
 )
-def test_odd_and_empty_tables(spark, awkward_dir, empty_dir, job):
+def test_odd_and_empty_tables(spark, awkward_dir, one_label_dir, empty_dir, job):
+    assert job(spark, one_label_dir).count() == 1
     assert not job(spark, awkward_dir).isEmpty()
     assert job(spark, empty_dir).isEmpty()

@@ -72,7 +72,7 @@ def test_classifiers_beat_their_baseline_on_later_months(spark, large_dir, name)
 
 
 @pytest.mark.exhaustive
-@pytest.mark.parametrize("data", ["awkward_dir", "empty_dir"])
+@pytest.mark.parametrize("data", ["awkward_dir", "one_label_dir", "empty_dir"])
 @pytest.mark.parametrize("name", EXAMPLES)
 def test_every_odd_row_gets_a_score(spark, request, name, data):
     scored_examples(spark, name, request.getfixturevalue(data))

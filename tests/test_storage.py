@@ -68,19 +68,20 @@ def test_a_cluster_must_name_its_shared_folder(master):
     assert shared_folder(named).path == "hdfs:///shared"
 
 
-def test_an_append_happens_once_per_tag(folder, pairs):
-    table = AppendTable(folder, PAIRS)
+@pytest.mark.parametrize("compact_after", [1, None])
+def test_an_append_happens_once_per_tag(folder, pairs, compact_after):
+    table = AppendTable(folder, PAIRS, compact_after)
     assert rows_of(table.read()) == []
     for tag, row in [("a", (1, 1)), ("b", (1, 1)), ("a", (9, 9))]:
-        table.append(pairs(row), tag)
+        assert rows_of(table.append(pairs(row), tag)) == [(1, 1)]
     assert rows_of(table.read()) == [(1, 1), (1, 1)]
     with pytest.raises(ValueError, match="tag"):
         table.append(pairs(), "../elsewhere")
 
 
-@pytest.mark.parametrize("changes_per_snapshot", [1, 25])
-def test_merges_and_earlier_states(folder, pairs, changes_per_snapshot):
-    table = KeyedTable(folder, ["key"], changes_per_snapshot=changes_per_snapshot)
+@pytest.mark.parametrize("compact_after", [1, 25])
+def test_merges_and_earlier_states(folder, pairs, compact_after):
+    table = KeyedTable(folder, ["key"], compact_after=compact_after)
     for _ in range(2):
         table.create(pairs((1, 10), (2, 20), (3, 30)))
         table.merge(pairs((2, None), (3, -1), (4, 40)), "first", remove=F.col("value") < 0)
@@ -93,7 +94,7 @@ def test_merges_and_earlier_states(folder, pairs, changes_per_snapshot):
 
 
 def test_a_table_lives_on_without_its_superseded_commits(folder, pairs):
-    table = KeyedTable(folder / "whole", ["key"], changes_per_snapshot=2).create(pairs((1, 0)))
+    table = KeyedTable(folder / "whole", ["key"], compact_after=2).create(pairs((1, 0)))
     for batch in range(4):
         table.add_up(pairs((1, 1)), f"batch-{batch}")
     needless = [Path(path).name for path in table.superseded()]
@@ -104,3 +105,7 @@ def test_a_table_lives_on_without_its_superseded_commits(folder, pairs):
     for batch in (3, 4):
         pruned.add_up(pairs((1, 1)), f"batch-{batch}")
     assert rows_of(pruned.read()) == [(1, 5)]
+
+
+def test_a_run_on_tables_without_files(folder, pairs):
+    assert open_run(folder.path, "split", [pairs((1, 1))]) == folder

@@ -6,11 +6,10 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from duecourse.catalog import JOBS
-from duecourse.schema import CONTACTS, DUES
+from duecourse.schema import CONTACT_FEED, CONTACTS, DUES
 from duecourse.sources.jobs_sql import CONTACT_CSV_LOAD_SQL
-from duecourse.sources.text_lines import scan_text
 from duecourse.streaming import jobs
-from duecourse.streaming.base import arriving_rows, file_stream
+from duecourse.streaming.base import arriving_rows
 from duecourse.streaming.contact_activity import ContactEpisodes
 from duecourse.streaming.intake import ContactIngest, CsvIntake, DailyContacts
 from duecourse.streaming.matching import ContactLabels, UnworkedBounces
@@ -139,10 +138,12 @@ def test_a_late_contact_withdraws_an_alert(folder, contacts, dues):
     assert alerts.read().count() == 0
 
 
-def test_plain_files_get_distinct_line_ids(spark, folder):
-    inbox, intake = (folder / "inbox").make(), CsvIntake(folder)
-    for name in ("b.csv", "a.csv"):
-        Path(inbox.path, name).write_text("created_at,lan\n2024-01-05,1\nNA,2\n")
-        intake.catch_up(scan_text(file_stream(spark), inbox.path))
-    assert len(set(rows_of(intake.contacts(), "line_id"))) == 4
-    assert rows_of(intake.read(), "loaded_lines", "undated_lines", "accounts") == [(2, 1, 2)] * 2
+def test_a_flood_of_one_message_is_thinned_before_the_shuffle(folder):
+    feed = Inbox(folder / "feed-in", CONTACT_FEED)
+    feed.drop(*({"contact_id": n % 2, "created_at": at("2024-01-05")} for n in range(50_000)))
+    ingest = ContactIngest(folder)
+    query = ingest.start(feed.stream)
+    query.awaitTermination()
+    (state,) = query.lastProgress["stateOperators"]
+    assert ingest.read().count() == 2
+    assert state["customMetrics"]["numDroppedDuplicateRows"] < 50

@@ -95,7 +95,8 @@ class OrderedGroups:
 
     The order is ascending with nulls last, and its last column should break all ties. A row with
     a null key stands alone, as a group of its own. One instance gives exact results on any table
-    with these columns, so it can be reused for subsets of the table that it was measured on.
+    with these columns, so it can be reused for subsets of the table that it was measured on. The
+    table may be read twice, so ids drawn at run time must be stored first.
     """
 
     keys: tuple[str, ...]

@@ -54,9 +54,16 @@ def scan_timeline(
         usable.select(*by, *placed(events, events_first), payload), allowMissingColumns=True
     )
     timeline = OrderedGroups.of(merged, by, ["_time", "_side", "_id"])
+    # Reading the time and id back from the sort keys spares shuffling each of them twice.
+    restored = {
+        name: F.col(sort_key).cast(rows.df.schema[name].dataType)
+        for name, sort_key in ((rows.time, "_time"), (rows.id, "_id"))
+        if name
+    }
     return (
         timeline.annotate(merged, **scans)
         .where(F.col("_side") == events_first)
+        .withColumns(restored)
         .drop("_time", "_side", "_id", EVENT)
     )
 
@@ -150,11 +157,11 @@ def with_history(
             changes[name] = changes[name].when(delay == within, -value)
             matters |= (delay == within) & (value != 0)
 
-    delays = F.explode(F.lit([timedelta(0), *spans]))
-    entries = events.df.withColumn("_delay", delays).where(matters)
+    delays = F.explode(F.lit([timedelta(0), *spans])) if spans else F.lit(timedelta(0))
+    entries, time = events.df.withColumn("_delay", delays).where(matters), F.col(events.time)
     ledger = entries.select(
         *by,
-        (F.col(events.time) + delay).alias("_at"),
+        F.when(arrives, time).otherwise(time + delay).alias("_at"),
         events.tie_break().alias("_entry"),
         *named(changes),
     )

@@ -12,7 +12,6 @@ from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.conf import RuntimeConfig
 
 # If this is set, every group larger than that many rows is cut into slices of that size.
 SLICE_ROWS_SETTING = "spark.duecourse.sliceRows"
@@ -57,8 +56,7 @@ def find_heavy_groups(df: DataFrame, keys: Sequence[str]) -> HeavyGroups:
     At most ``MAX_SLICES`` groups are fetched. If there are more, the slice size rises to their
     mean size, so the smaller ones that were not fetched fit into one slice each.
     """
-    settings = df.sparkSession.conf
-    fixed = settings.get(SLICE_ROWS_SETTING, None)
+    fixed = df.sparkSession.conf.get(SLICE_ROWS_SETTING, None)
     least = int(fixed or LEAST_SLICE_ROWS)
     fraction = min(1.0, _SAMPLED_ROWS_PER_SLICE / least)
     sizes = dict(
@@ -71,14 +69,16 @@ def find_heavy_groups(df: DataFrame, keys: Sequence[str]) -> HeavyGroups:
         .take(MAX_SLICES + 1)
     )
     total = sizes.pop(None, 0)
-    partition_rows = 0 if fixed else total / _shuffle_partitions(settings)
+    partition_rows = 0 if fixed else total / shuffle_partitions(df)
     slice_rows = max(least, partition_rows / 8, sum(sizes.values()) / MAX_SLICES)
     limit = max(slice_rows, partition_rows / 2)
     heavy = {group: size for group, size in sizes.items() if size > limit}
     return HeavyGroups(tuple(keys), heavy, slice_rows)
 
 
-def _shuffle_partitions(settings: RuntimeConfig) -> int:
+def shuffle_partitions(df: DataFrame) -> int:
+    """Into how many partitions a shuffle of this table first goes."""
+    settings = df.sparkSession.conf
     initial = settings.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
     return int(initial or settings.get("spark.sql.shuffle.partitions"))
 

@@ -4,9 +4,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -45,12 +45,16 @@ def materialize(df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
 
 
 @contextmanager
-def temporary_steps() -> Iterator[None]:
-    """On leaving the block, remove the copies that ``materialize`` made inside it."""
+def temporary_steps() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """On leaving the block, remove the copies that ``materialize`` made inside it.
+
+    The block is given a ``keep`` function, which materializes a result that is to outlive it.
+    """
+    outside = copy_context()
     made_here: list[Folder] = []
     outer = _open_scope.set(made_here)
     try:
-        yield
+        yield lambda df: outside.copy().run(materialize, df)
     finally:
         _open_scope.reset(outer)
         for step in made_here:

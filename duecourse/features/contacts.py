@@ -12,7 +12,7 @@ from duecourse.functions.times import elapsed_days
 from duecourse.functions.values import equals, present
 from duecourse.operators.ordered import OrderedGroups, Scan, first_after, last_before
 from duecourse.operators.sequences import gap_days, gap_days_among
-from duecourse.operators.skew import salted_join
+from duecourse.operators.skew import fan_out_join
 from duecourse.operators.timeline import EVENT, Timed, asof_join, closer_of, scan_timeline
 from duecourse.schema import CALL, CHANNELS, FIELD_VISIT, OUTBOUND, REACHED, SMS
 
@@ -132,8 +132,8 @@ def enrich_contacts(contacts: DataFrame, dues: DataFrame) -> DataFrame:
 def attach_call_gaps(contacts: DataFrame) -> DataFrame:
     """Give each contact the gap of every call that its account had at the same instant.
 
-    This is a plain left join on account and time, so simultaneous calls multiply rows; a crowded
-    instant is spread over many tasks. To keep one row per contact, use ``with_contact_gaps``.
+    This is a plain left join on account and time, so simultaneous calls multiply rows; an instant
+    that makes many pairs is spread over many tasks. ``with_contact_gaps`` keeps a row per contact.
     """
     calls = dated_contacts(contacts).where(on_channel(CALL))
     gaps = (
@@ -141,4 +141,4 @@ def attach_call_gaps(contacts: DataFrame) -> DataFrame:
         .annotate(calls, time_since_last_call=gap_days("created_at"))
         .select("lan", "created_at", F.col("contact_id").alias("call_id"), "time_since_last_call")
     )
-    return salted_join(contacts, gaps, ["lan", "created_at"], "left")
+    return fan_out_join(contacts, gaps, ["lan", "created_at"], "left")

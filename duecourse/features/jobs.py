@@ -87,7 +87,11 @@ def due_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def legacy_due_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Repayment features in load order with streaks counted as rows, to check a migration."""
+    """Repayment features in load order with streaks counted as rows, to check a migration.
+
+    Streaks never span accounts here. Against features whose streak counter ran over the whole
+    export, ``avg_pl_streak_length`` is comparable only if that export was grouped by account.
+    """
     dues = read_dues(spark, data_dir)
     return profile_dues(enrich_dues(dues, due_order(dues, LOAD_ORDER)), streak_count="rows")
 
@@ -128,8 +132,7 @@ def window_local_due_features(
 ) -> DataFrame:
     """Due gaps and streaks computed in each window alone, blind to everything outside it."""
     dues = read_dues(spark, data_dir).select("due_id", "lan", "due_date", "due_level_tenor_type")
-    accounts = due_order(dues)
-    local = per_window(dues, "due_date", plan, lambda inside: enrich_dues(inside, accounts))
+    local = per_window(dues, "due_date", plan, enrich_dues)
     return local.select("window_key", "due_id", "lan", *DUE_SEQUENCE_COLUMNS)
 
 

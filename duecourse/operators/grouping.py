@@ -21,7 +21,8 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
 
 def having_keys(df: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows of ``df`` whose key occurs in ``wanted``."""
-    return lookup_join(df, wanted.select(*keys).distinct(), keys, "left_semi").select(*df.columns)
+    distinct = materialize(wanted.select(*keys).distinct())
+    return lookup_join(df, distinct, keys, "left_semi").select(*df.columns)
 
 
 def fetch_keys(df: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -6,15 +6,17 @@ import calendar
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from datetime import date, timedelta
-from functools import reduce
+from functools import partial, reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from duecourse.concurrency import side_by_side
 from duecourse.functions.parsing import MONTH_NAMES
 from duecourse.functions.times import between_dates, day_of, month_label
 from duecourse.functions.values import constant_rows, named
+from duecourse.storage.scratch import materialize
 
 WINDOW_COLUMNS = ("window_key", "window_start", "window_end")
 
@@ -97,15 +99,21 @@ def per_window(
 ) -> DataFrame:
     """Apply any table transform to each window's rows alone, and stack the labelled results.
 
-    The source is read once per window. For an aggregate, ``assign_windows`` and grouping by
-    ``window_key`` is cheaper.
+    The source is read once, and stored once in folders that begin wherever a window opens or
+    closes, so each window reads only its own rows. Pass only the columns that are needed. For an
+    aggregate, ``assign_windows`` and grouping by ``window_key`` is cheaper.
     """
-    results = (
-        transform(df.where(between_dates(time, window.start, window.end))).select(
-            *window.columns(), "*"
-        )
-        for window in windows
-    )
+    edges = sorted({day for w in windows for day in (w.start, w.end + timedelta(days=1))})
+    stretch = F.array_size(F.filter(F.lit(edges), lambda edge: edge <= day_of(time))) - 1
+    covered = df.where(between_dates(time, edges[0], edges[-1] - timedelta(days=1)))
+    stored = materialize(covered.withColumn("_stretch", stretch), ["_stretch"])
+
+    def alone(window: MonthWindow) -> DataFrame:
+        own = [number for number, edge in enumerate(edges) if window.start <= edge <= window.end]
+        rows = stored.where(F.col("_stretch").isin(own)).drop("_stretch")
+        return transform(rows).select(*window.columns(), "*")
+
+    results = side_by_side(df.sparkSession, *(partial(alone, window) for window in windows))
     return reduce(DataFrame.unionByName, results)
 
 

@@ -6,7 +6,8 @@ each slice, and a table of one row per slice carries values across the cuts. Cut
 rows of equal time, so a million rows at one instant are divided like any others.
 
 The table is shuffled and sorted once, and without heavy groups the plan is a plain window. With
-them, the summaries take a second read, and a scan that feeds another sorts their rows once more.
+them, the summaries take a second read of their rows, and a scan that feeds another sorts those rows
+once more. Rows without a key stand alone, so they are scattered and need no summaries.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from duecourse.functions.values import ColumnOrName, as_column, named, or_zero, present
+from duecourse.functions.values import ColumnOrName, as_column, flag, named, or_zero, present
 from duecourse.operators.skew import HeavyGroups, find_heavy_groups
 
 _SLICE = "_slice"
@@ -35,11 +36,11 @@ class Scan:
     """A value that a row derives from the other rows of its group.
 
     ``lag`` and ``lead`` find the closest non-null ``value`` before or after the row; ``max`` and
-    ``sum`` aggregate it over the earlier rows. ``finish`` turns that into the result, or into a
-    further scan.
+    ``sum`` aggregate it over the earlier rows; ``streak`` counts the rows just before on which it
+    is true. ``finish`` turns that into the result, or into a further scan.
     """
 
-    function: Literal["lag", "lead", "max", "sum"]
+    function: Literal["lag", "lead", "max", "sum", "streak"]
     value: Column
     finish: Callable[[Column], Column | Scan] = lambda found: found
 
@@ -84,6 +85,11 @@ def running_sum(value: ColumnOrName) -> Scan:
     return Scan("sum", own).then(lambda earlier: or_zero(earlier) + own)
 
 
+def streak_before(condition: Column) -> Scan:
+    """How many consecutive rows just before this one meet the condition."""
+    return Scan("streak", condition.eqNullSafe(True)).then(lambda streak: streak["length"])
+
+
 def row_number() -> Scan:
     """The row's place in its group, from 1, as a 64-bit number."""
     return running_sum(F.lit(1))
@@ -102,17 +108,19 @@ class OrderedGroups:
     keys: tuple[str, ...]
     order: tuple[str, ...]
     heavy: HeavyGroups
+    keyless: HeavyGroups
     cuts: tuple[str, ...] = ()
 
     @classmethod
     def of(cls, df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> OrderedGroups:
         """Measure ``df``: one sampling job, and a second if it has heavy groups."""
-        uncut = cls(tuple(keys), tuple(order), find_heavy_groups(df, keys))
+        large = find_heavy_groups(df, keys)
+        uncut = cls(tuple(keys), tuple(order), large.only(keyless=False), large.only(keyless=True))
         return replace(uncut, cuts=uncut._sample_cuts(df)) if uncut.heavy else uncut
 
     def annotate(self, df: DataFrame, **scans: Scan) -> DataFrame:
         """Add or replace one column per scan. All of them share one shuffle and one sort."""
-        rows = self._with_slice(df) if self.cuts else df
+        rows = self._with_slice(df) if self.cuts or self.keyless else df
         pending = dict(scans)
         results: dict[str, Column | Scan] = {}
         depth = 0
@@ -128,11 +136,10 @@ class OrderedGroups:
         """Add the scans' values before ``finish``."""
         grouped = present(*self.keys)
         inputs = df.withColumns({name: F.when(grouped, scan.value) for name, scan in scans.items()})
-        partition = [*self.keys, _SLICE] if self.cuts else list(self.keys)
+        partition = [*self.keys, _SLICE] if self.cuts or self.keyless else list(self.keys)
         window = Window.partitionBy(*partition).orderBy(*map(F.asc_nulls_last, self.order))
-        rows = inputs.withColumns(
-            {name: _over(window, scan.function, name) for name, scan in scans.items()}
-        )
+        steps = {name: _streak(flag(F.col(name)), ~F.col(name)) for name in _streaks(scans)}
+        rows = _scanned(inputs.withColumns(steps), window, scans)
         if not self.cuts:
             return rows
         return rows.join(self._carried(inputs, scans), partition, "left").withColumns(
@@ -141,24 +148,22 @@ class OrderedGroups:
 
     def _carried(self, inputs: DataFrame, scans: Mapping[str, Scan]) -> DataFrame:
         """For each slice of a heavy group, what the group's other slices contribute to it."""
-        position = _sortable(self.order)
-        summaries = {name: _summary(scan.function, name, position) for name, scan in scans.items()}
-        slices = Window.partitionBy(*self.keys).orderBy(_SLICE)
-        carried = {
-            f"{name}_carried": _over(slices, scan.function, name) for name, scan in scans.items()
+        position, in_slice = _sortable(self.order), Window.partitionBy(*self.keys, _SLICE)
+        last_breaks = {
+            f"{name}_break": F.max(F.when(~F.col(name), position)).over(in_slice)
+            for name in _streaks(scans)
         }
-        return (
-            inputs.where(self.heavy.holds_row())
-            .groupBy(*self.keys, _SLICE)
-            .agg(*named(summaries))
-            .select(*self.keys, _SLICE, *named(carried))
-        )
+        totals = {name: _summary(scan.function, name, position) for name, scan in scans.items()}
+        rows = self.heavy.rows(inputs).withColumns(last_breaks)
+        summaries = rows.groupBy(*self.keys, _SLICE).agg(*named(totals))
+        carried = _scanned(summaries, Window.partitionBy(*self.keys).orderBy(_SLICE), scans)
+        return carried.withColumnsRenamed({name: f"{name}_carried" for name in scans})
 
     def _sample_cuts(self, df: DataFrame) -> tuple[str, ...]:
         """Sorted positions, as JSON, one slice apart: about ``MAX_SLICES`` of them at most."""
         step = int(min(_SAMPLED_ROWS_PER_CUT, self.heavy.slice_rows))
         sample = (
-            df.where(self.heavy.holds_row())
+            self.heavy.rows(df)
             .select(*self.keys, *self.order)
             .sample(step / self.heavy.slice_rows, seed=0)
             .select(*self.keys, _sortable(self.keys + self.order).alias("_position"))
@@ -173,7 +178,7 @@ class OrderedGroups:
         return tuple(cut for (cut,) in cuts.collect())
 
     def _with_slice(self, df: DataFrame) -> DataFrame:
-        """Add how many cuts lie at or before the row; 0 outside heavy groups.
+        """Add how many cuts lie at or before the row; 0 outside heavy groups, any without a key.
 
         This is a binary search with one projection per level, which compiles to plain code. Each
         level holds only the cuts it can ask for, so the plan holds every cut once.
@@ -187,20 +192,49 @@ class OrderedGroups:
             cut = F.get(F.from_json(F.lit(f"[{text}]"), ArrayType(kind), _JSON_TIMES), _SLICE)
             passed = (cut <= F.col("_position")).eqNullSafe(True).cast("int")
             rows = rows.withColumn(_SLICE, F.col(_SLICE) * 2 + passed)
+        if self.keyless:
+            scattered = F.when(present(*self.keys), F.col(_SLICE)).otherwise(F.hash(*self.order))
+            rows = rows.withColumn(_SLICE, scattered)
         return rows.drop("_position")
 
 
-def _over(window: WindowSpec, function: str, name: str) -> Column:
-    """The function over a window: of the rows of a slice, or of the summaries of a group."""
-    if function in ("max", "sum"):
-        earlier = window.rowsBetween(Window.unboundedPreceding, -1)
-        return F.expr(f"{function}(`{name}`)").over(earlier)
-    # Unlike a frame that ends at "unbounded following", this looks ahead in linear time.
-    return F.expr(f"{function}(`{name}`) IGNORE NULLS").over(window)
+def _streaks(scans: Mapping[str, Scan]) -> list[str]:
+    return [name for name, scan in scans.items() if scan.function == "streak"]
+
+
+def _streak(length: Column, broken: Column) -> Column:
+    """A stretch of rows: the length of the streak at its end, and whether it holds a break."""
+    return F.struct(length.alias("length"), broken.eqNullSafe(True).alias("broken"))
+
+
+def _scanned(df: DataFrame, window: WindowSpec, scans: Mapping[str, Scan]) -> DataFrame:
+    """The scans over a window: of the rows of a slice, or of the summaries of a group."""
+    earlier = window.rowsBetween(Window.unboundedPreceding, -1)
+
+    def over(function: str, name: str) -> Column:
+        if function == "streak":
+            total = F.col(name)["total"]
+            at_break = F.max(F.when(F.col(name)["broken"], total)).over(earlier)
+            return _streak(total - or_zero(at_break), at_break.isNotNull())
+        if function in ("max", "sum"):
+            return F.expr(f"{function}(`{name}`)").over(earlier)
+        # Unlike a frame that ends at "unbounded following", this looks ahead in linear time.
+        return F.expr(f"{function}(`{name}`) IGNORE NULLS").over(window)
+
+    totals = {
+        name: F.col(name).withField("total", or_zero(F.sum(F.col(name)["length"]).over(earlier)))
+        for name in _streaks(scans)
+    }
+    found = {name: over(scan.function, name) for name, scan in scans.items()}
+    return df.withColumns(totals).withColumns(found)
 
 
 def _summary(function: str, name: str, position: Column) -> Column:
     """The aggregate that stands for a whole slice."""
+    if function == "streak":
+        last_break = F.col(f"{name}_break")
+        trailing = F.count_if(last_break.isNull() | (position > last_break))
+        return _streak(trailing, F.count(last_break) > 0)
     if function in ("max", "sum"):
         return F.expr(f"{function}(`{name}`)")
     at_edge = F.max_by if function == "lag" else F.min_by
@@ -209,6 +243,9 @@ def _summary(function: str, name: str, position: Column) -> Column:
 
 def _combine(function: str, own: str, carried: str) -> Column:
     """A row's value from what its own slice and the other slices contribute."""
+    if function == "streak":
+        continued = F.when(~F.col(own)["broken"], F.col(carried)["length"])
+        return F.col(own).withField("length", F.col(own)["length"] + or_zero(continued))
     if function == "sum":
         return or_zero(own) + or_zero(carried)
     return F.greatest(own, carried) if function == "max" else F.coalesce(own, carried)

@@ -18,8 +18,8 @@ from duecourse.operators.ordered import (
     last_before,
     max_before,
     previous,
-    row_number,
     running_sum,
+    streak_before,
 )
 
 
@@ -45,13 +45,7 @@ def run_number(value: ColumnOrName) -> Scan:
 
 def streak_position(condition: Column) -> Scan:
     """1, 2, 3, ... along consecutive rows that meet the condition; 0 on other rows."""
-    inside = flag(condition)
-
-    def rows_since_break(place: Column) -> Scan:
-        last_break = last_before(F.when(inside == 0, place))
-        return last_break.then(lambda broken_at: inside * (place - or_zero(broken_at)))
-
-    return row_number().then(rows_since_break)
+    return streak_before(condition).then(lambda earlier: flag(condition) * (earlier + 1))
 
 
 def streak_start(condition: Column) -> Scan:

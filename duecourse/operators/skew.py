@@ -6,9 +6,11 @@ the sample says.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass
-from math import ceil
+from collections import defaultdict
+from collections.abc import Iterable, Sequence
+from dataclasses import dataclass, replace
+from math import ceil, log2
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,25 +31,43 @@ BROADCAST_ROWS = 200_000
 _SAMPLED_ROWS_PER_SLICE = 200
 
 
+class Group(NamedTuple):
+    """A heavy group: its estimated rows, whether one of its keys is null, and its first key."""
+
+    size: float
+    keyless: bool
+    first_key: int | str | None
+
+
 @dataclass(frozen=True)
 class HeavyGroups:
-    """The estimated sizes of a table's heavy groups, by the hash of their keys."""
+    """A table's heavy groups, by the hash of their keys."""
 
     keys: tuple[str, ...]
-    sizes: dict[int, float]
+    groups: dict[int, Group]
     slice_rows: float
 
     def __bool__(self) -> bool:
-        return bool(self.sizes)
+        return bool(self.groups)
+
+    def only(self, *, keyless: bool) -> HeavyGroups:
+        """The groups with a null key, or those without."""
+        chosen = {code: group for code, group in self.groups.items() if group.keyless == keyless}
+        return replace(self, groups=chosen)
 
     def holds_row(self) -> Column:
         """True on the rows of these groups. A null key is a group like any other."""
-        hashes = ", ".join(f"{group}L" for group in self.sizes)
-        return F.expr(f"{_group_hash(self.keys)} IN ({hashes})")
+        return _in_groups(self.keys, self.groups)
+
+    def rows(self, df: DataFrame) -> DataFrame:
+        """The rows of these groups, also filtered by key values, which a file scan can skip by."""
+        values = {group.first_key for group in self.groups.values()}
+        near = df if None in values else df.where(F.col(self.keys[0]).isin(sorted(values)))
+        return near.where(self.holds_row())
 
     def most_slices(self) -> int:
         """How many slices the largest group needs."""
-        return ceil(max(self.sizes.values()) / self.slice_rows)
+        return ceil(max(group.size for group in self.groups.values()) / self.slice_rows)
 
 
 def find_heavy_groups(df: DataFrame, keys: Sequence[str]) -> HeavyGroups:
@@ -59,20 +79,27 @@ def find_heavy_groups(df: DataFrame, keys: Sequence[str]) -> HeavyGroups:
     fixed = df.sparkSession.conf.get(SLICE_ROWS_SETTING, None)
     least = int(fixed or LEAST_SLICE_ROWS)
     fraction = min(1.0, _SAMPLED_ROWS_PER_SLICE / least)
-    sizes = dict(
-        df.selectExpr(f"{_group_hash(keys)} AS hash")
+    is_plain = keys and dict(df.dtypes)[keys[0]] in ("int", "bigint", "string")
+    found = (
+        df.selectExpr(
+            f"{_group_hash(keys)} AS hash",
+            f"{' OR '.join(f'`{key}` IS NULL' for key in keys) or False} AS keyless",
+            f"{f'`{keys[0]}`' if is_plain else 'int(NULL)'} AS first_key",
+        )
         .sample(fraction, seed=0)
         .rollup("hash")
-        .agg((F.count("*") / fraction).alias("size"))
+        .agg((F.count("*") / fraction).alias("size"), F.min("keyless"), F.min("first_key"))
         .where(f"size > {least}")
         .orderBy(F.desc("size"))
         .take(MAX_SLICES + 1)
     )
-    total = sizes.pop(None, 0)
+    total = sum(size for code, size, *_ in found if code is None)
+    groups = {code: Group(*figures) for code, *figures in found if code is not None}
     partition_rows = 0 if fixed else total / shuffle_partitions(df)
-    slice_rows = max(least, partition_rows / 8, sum(sizes.values()) / MAX_SLICES)
+    fetched_rows = sum(group.size for group in groups.values())
+    slice_rows = max(least, partition_rows / 8, fetched_rows / MAX_SLICES)
     limit = max(slice_rows, partition_rows / 2)
-    heavy = {group: size for group, size in sizes.items() if size > limit}
+    heavy = {code: group for code, group in groups.items() if group.size > limit}
     return HeavyGroups(tuple(keys), heavy, slice_rows)
 
 
@@ -87,34 +114,78 @@ def _group_hash(keys: Sequence[str]) -> str:
     return f"xxhash64({', '.join(f'`{key}`' for key in keys) or 0})"
 
 
+def _in_groups(keys: Sequence[str], hashes: Iterable[int]) -> Column:
+    listed = ", ".join(f"{code}L" for code in hashes)
+    return F.expr(f"{_group_hash(keys)} IN ({listed})") if listed else F.lit(False)
+
+
 def salted_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """An equi-join that spreads the heavy keys of ``left``, null included, over many tasks.
 
     Only the right rows of those keys are replicated. A row's salt is a hash of its content, so a
     retried task sends it to the same place; ``left`` should therefore carry a row id.
     """
+    _require_saltable(left, right, keys, how)
+    heavy = find_heavy_groups(left, keys)
+    if not heavy:
+        return left.join(right, list(keys), how)
+    left, right = _salted(left, right, F.when(heavy.holds_row(), heavy.most_slices()))
+    return left.join(right, [*keys, "_salt"], how).drop("_salt")
+
+
+def fan_out_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """A ``salted_join`` for keys that repeat on both sides, salted by the pairs that each makes.
+
+    A few hundred rows on each side make too many pairs, and a sample would miss them, so the keys
+    are counted exactly. The partitions are fixed, since Spark would merge them by their input.
+    """
+    _require_saltable(left, right, keys, how)
+    least = int(left.sparkSession.conf.get(SLICE_ROWS_SETTING, None) or LEAST_SLICE_ROWS)
+    partitions = shuffle_partitions(left)
+    crowded = (
+        left.selectExpr(f"{_group_hash(keys)} AS hash", "true AS is_left")
+        .union(right.selectExpr(_group_hash(keys), "false"))
+        .groupBy("hash")
+        .agg(F.expr("double(count_if(is_left)) * greatest(count_if(NOT is_left), 1) AS pairs"))
+        .where(f"pairs > {least}")
+        .orderBy(F.desc("pairs"))
+        .take(MAX_SLICES)
+    )
+    if not crowded:
+        return left.join(right, list(keys), how)
+    # Rounding to powers of two leaves a handful of cases for each row to try.
+    by_salts = defaultdict(list)
+    for code, pairs in crowded:
+        by_salts[1 << ceil(log2(min(pairs / least, 8 * partitions)))].append(code)
+    cases = (F.when(_in_groups(keys, hashes), salts) for salts, hashes in by_salts.items())
+    left, right = _salted(left, right, F.coalesce(*cases))
+    spread = left.repartition(partitions, *keys, "_salt")
+    return spread.join(right, [*keys, "_salt"], how).drop("_salt")
+
+
+def _require_saltable(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> None:
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a salted join cannot be {how!r}: it would repeat unmatched right rows")
     for key in keys:
         if left.schema[key].dataType.simpleString() != right.schema[key].dataType.simpleString():
             raise ValueError(f"join key {key} must have the same type on both sides")
-    heavy = find_heavy_groups(left, keys)
-    if not heavy:
-        return left.join(right, list(keys), how)
-    salts = F.when(heavy.holds_row(), heavy.most_slices()).otherwise(1).cast("long")
+
+
+def _salted(left: DataFrame, right: DataFrame, salts: Column) -> tuple[DataFrame, DataFrame]:
+    """A left row takes one of its key's salts and a right row all. Null stands for one salt."""
+    salts = F.coalesce(salts, F.lit(1)).cast("long")
+    hashable = (name for name, kind in left.dtypes if "map<" not in kind)
     return (
-        left.withColumn("_salt", F.pmod(F.xxhash64(*left.columns), salts))
-        .join(
-            right.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1))),
-            [*keys, "_salt"],
-            how,
-        )
-        .drop("_salt")
+        left.withColumn("_salt", F.pmod(F.xxhash64(*hashable), salts)),
+        right.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1))),
     )
 
 
 def lookup_join(left: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    """Join to a table of narrow rows: broadcast if a count shows it small, else salted."""
+    """Join to a table of narrow rows: broadcast if a count shows it small, else salted.
+
+    ``lookup`` is read twice, so one that takes a shuffle to compute should be stored first.
+    """
     if lookup.count() <= BROADCAST_ROWS:
         return left.join(F.broadcast(lookup), list(keys), how)
     return salted_join(left, lookup.hint("merge"), keys, how)

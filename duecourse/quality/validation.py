@@ -13,6 +13,7 @@ from duecourse.features.profiles import DUE_FLAGS, distinct_accounts
 from duecourse.functions.values import any_of, number, present
 from duecourse.operators.ordered import last_before
 from duecourse.operators.skew import lookup_join
+from duecourse.storage.scratch import materialize
 from duecourse.storage.folder import Folder
 
 
@@ -49,7 +50,7 @@ def judge_contacts(contacts: DataFrame, dues: DataFrame) -> DataFrame:
         "unknown_sentiment": ~F.col("response_sentiment").isin(*schema.SENTIMENTS),
         "negative_duration": number("call_duration") < 0,
     }
-    billed = distinct_accounts(dues).withColumn("_billed", F.lit(True))
+    billed = materialize(distinct_accounts(dues)).withColumn("_billed", F.lit(True))
     matched = lookup_join(contacts, billed, ["lan"], "left")
     return matched.select(*contacts.columns, _broken_rules(rules))
 

@@ -8,11 +8,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from duecourse.functions.times import day_of, month_of, month_range
-from duecourse.functions.values import array_sum, named, number, or_zero, present
+from duecourse.functions.values import array_sum, named, number, present
 from duecourse.operators.grouping import with_empty_groups
 from duecourse.operators.month_windows import WindowPlan, assign_windows, expand_plans
 from duecourse.operators.ranks import exact_quantiles
-from duecourse.operators.skew import lookup_join
+from duecourse.storage.scratch import temporary_steps
 
 DRIFT_MEASURES = ("pre_due_pos", "emi_amount_expected_retro", "credit_utilization", "mob_due")
 
@@ -22,60 +22,49 @@ _VALUE_BINS = 10
 def size_plans(plans: DataFrame, dues: DataFrame, contacts: DataFrame) -> DataFrame:
     """The dues, contacts and accounts that every window of every plan would hold.
 
-    No row is copied per window. Rows are counted per day, and accounts are reduced to their set of
-    active days, before either meets the windows.
+    An account counts in a window on its first active day there: the one whose previous active day
+    lies before the window. So rows are reduced to totals per pair of day and previous day before
+    they meet the windows, and that table is bounded by the calendar.
     """
     billed = dues.select("lan", day_of("due_date").alias("day"), "fl_bounce_tp5")
     contacted = contacts.select("lan", day_of("created_at").alias("day"))
-    rows = (
+    active_days = Window.partitionBy("lan", "is_due").orderBy("day")
+    day_pairs = (
         billed.withColumn("is_due", F.lit(True))
         .unionByName(contacted.withColumn("is_due", F.lit(False)), allowMissingColumns=True)
         .where(present("day"))
-    )
-    windows = expand_plans(plans).drop("window_key")
-    by_month = windows.withColumn("month", F.explode(month_range("window_start", "window_end")))
-    key, is_due = ["plan_name", "window_no"], F.col("is_due")
-
-    def in_windows(days: DataFrame) -> DataFrame:
-        near = lookup_join(days.withColumn("month", month_of("day")), by_month, ["month"], "inner")
-        return near.where(F.col("day").between(F.col("window_start"), F.col("window_end")))
-
-    per_day = rows.groupBy("day").agg(
-        F.count_if(is_due).alias("due_rows"),
-        F.count_if(~is_due).alias("contact_rows"),
-        F.sum(number("fl_bounce_tp5")).alias("unpaid"),
-        F.count("fl_bounce_tp5").alias("known"),
-    )
-    sums = (F.sum(name).alias(name) for name in per_day.columns[1:])
-    volumes = in_windows(per_day).groupBy(*key).agg(*sums)
-
-    active_days = (
-        rows.where(present("lan"))
-        .groupBy("lan", "is_due")
-        .agg(F.collect_set("day").alias("days"))
-        .select("lan", "is_due", F.explode("days").alias("day"))
-    )
-    accounts = (
-        in_windows(active_days)
-        .select(*key, "lan", "is_due")
-        .distinct()
-        .groupBy(*key)
+        .groupBy("lan", "is_due", "day")
         .agg(
-            F.count_if(is_due).alias("due_accounts"), F.count_if(~is_due).alias("contact_accounts")
+            F.count("*").alias("rows"),
+            F.sum(number("fl_bounce_tp5")).alias("unpaid"),
+            F.count("fl_bounce_tp5").alias("known"),
         )
-    )
-    counts = ("due_rows", "contact_rows", "due_accounts", "contact_accounts")
-    return (
-        windows.join(volumes, key, "left")
-        .join(accounts, key, "left")
-        .select(
-            *windows.columns,
-            *(or_zero(name).alias(name) for name in counts),
-            F.try_divide("unpaid", "known").alias("tp5_rate"),
+        .withColumn("previous", F.lag("day").over(active_days))
+        .groupBy("is_due", "day", "previous")
+        .agg(
+            F.count("lan").alias("accounts"),
+            *(F.sum(name).alias(name) for name in ("rows", "unpaid", "known")),
         )
     )
+    windows = expand_plans(plans).drop("window_key")
+    by_month = windows.withColumn("month", F.explode(month_range("window_start", "window_end")))
+    entering = "(previous IS NULL OR previous < window_start)"
+    counts = {
+        "due_rows": F.expr("sum(rows) FILTER (WHERE is_due)"),
+        "contact_rows": F.expr("sum(rows) FILTER (WHERE NOT is_due)"),
+        "due_accounts": F.expr(f"sum(accounts) FILTER (WHERE is_due AND {entering})"),
+        "contact_accounts": F.expr(f"sum(accounts) FILTER (WHERE NOT is_due AND {entering})"),
+    }
+    sizes = (
+        day_pairs.join(by_month, month_of("day") == F.col("month"))
+        .where("day BETWEEN window_start AND window_end")
+        .groupBy("plan_name", "window_no")
+        .agg(*named(counts), F.try_divide(F.sum("unpaid"), F.sum("known")).alias("tp5_rate"))
+    )
+    return windows.join(sizes, ["plan_name", "window_no"], "left").fillna(0, list(counts))
 
 
+@temporary_steps()
 def population_stability(dues: DataFrame, plan: WindowPlan) -> DataFrame:
     """The stability index of ``DRIFT_MEASURES`` in each later window against the first.
 

@@ -220,3 +220,10 @@ def test_without_heavy_groups_all_scans_share_one_shuffle_and_sort(spark):
         )
     )
     assert (plan.count("Exchange"), plan.count("Sort ["), plan.count("Join")) == (1, 1, 0)
+
+
+def test_rows_without_a_key_are_scattered_with_no_carry(spark, many_tasks):
+    df = spark.range(30_000).selectExpr("id", "if(id % 3 = 0, id div 30, NULL) AS key")
+    numbered = OrderedGroups.of(df, ["key"], ["id"]).annotate(df, n=ordered.row_number())
+    assert (plan_of(numbered).count("Exchange"), plan_of(numbered).count("Join")) == (1, 0)
+    assert largest_task(numbered.where("n = 1")) < 2000

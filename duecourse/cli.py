@@ -24,6 +24,8 @@ COMMANDS: dict[str, Callable[..., DataFrame]] = {
     "build_tables": commands.build_tables,
     "roll_windows": commands.roll_windows,
     "restate_dues": commands.restate_dues,
+    "refresh_features": commands.refresh_features,
+    "dues_known_at": commands.dues_known_at,
     "load_arrivals": commands.load_arrivals,
     **JOBS,
 }

@@ -1,21 +1,26 @@
 """Entry points for scheduled runs. Unlike the jobs, they take a path for each input.
 
-The last three keep a store that outlives any one run, and are given each new delivery in turn.
+Those with a ``store`` keep it from one run to the next, and are given each new delivery in turn.
 """
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from duecourse.features.training import TRAINING_WINDOWS
 from duecourse.functions.parsing import DAY_FIRST, MONTH_FIRST
 from duecourse.operators.month_windows import WindowPlan
 from duecourse.plans.feature_build import build_from_csv, build_from_tables, describe_outputs
+from duecourse.plans.feature_store import FeatureStore
 from duecourse.plans.refresh import ProfileStore
 from duecourse.plans.restatements import DueStore
+from duecourse.plans.version_history import DueHistory
 from duecourse.plans.window_store import WindowStore
-from duecourse.schema import DUES, RESTATEMENTS, require_columns
+from duecourse.schema import CONTACTS, DUES, RESTATEMENTS, Columns, ddl, require_columns
 from duecourse.sources.text_lines import scan_text
+from duecourse.storage.deliveries import DeliveryLog
 from duecourse.storage.folder import Folder
 from duecourse.streaming.base import file_stream
 from duecourse.streaming.intake import CsvIntake
@@ -29,17 +34,27 @@ def build_csv(
     plan: WindowPlan = TRAINING_WINDOWS,
     text_accounts: bool = False,
     gaps_in_export: bool = False,
+    ids_in_export: bool = False,
     day_first: bool = False,
+    date_patterns: str | None = None,
+    keep_undeclared: bool = False,
+    multi_line: bool = False,
 ) -> DataFrame:
     """Build all features from two CSV exports, each a file or a folder of files.
 
-    --text-accounts keeps account numbers as text, --gaps-in-export takes the four contact gaps
-    from the files, and --day-first reads 05/03/2024 as the fifth of March.
+    --text-accounts keeps account numbers as text. --gaps-in-export and --ids-in-export take the
+    four contact gaps and the row ids from the files. --day-first reads 05/03/2024 as the fifth of
+    March, and --date-patterns adds Spark datetime patterns, separated by semicolons.
+    --keep-undeclared keeps further columns as text, and --multi-line lets quoted cells span lines.
     """
+    patterns = date_patterns.split(";") if date_patterns else []
     options = {
         "account_type": "string" if text_accounts else "bigint",
         "gaps_in_export": gaps_in_export,
-        "date_forms": DAY_FIRST if day_first else MONTH_FIRST,
+        "ids_in_export": ids_in_export,
+        "date_forms": (*(DAY_FIRST if day_first else MONTH_FIRST), *patterns),
+        "keep_undeclared": keep_undeclared,
+        "multi_line": multi_line,
     }
     return describe_outputs(build_from_csv(spark, dues, contacts, output, plan, **options), plan)
 
@@ -66,16 +81,52 @@ def restate_dues(
 ) -> DataFrame:
     """Apply one delivery of restatements to the stored dues, and refresh the profiles it touches.
 
-    --dues seeds the store on the first run. --tag names the delivery: a tag is applied only once.
+    --dues seeds the store on the first run. --tag names the delivery: it is applied only once, and
+    other restatements under a used tag are refused. A delivery that was cut short is finished
+    first.
     """
     seed = require_columns(spark.read.parquet(dues), DUES, "dues")
     messages = require_columns(spark.read.parquet(restatements), RESTATEMENTS, "restatements")
-    stored = DueStore(Folder(spark, store) / "dues").create(seed)
-    profiles = ProfileStore(Folder(spark, store) / "profiles").create(seed)
-    profiles.refresh(stored.apply(messages, tag), tag)
+    folder = Folder(spark, store)
+    stored = DueStore(folder / "dues").create(seed)
+    profiles = ProfileStore(folder / "profiles").create(seed)
+
+    def process(name: str, messages: DataFrame) -> None:
+        profiles.refresh(stored.apply(messages, name), name)
+
+    DeliveryLog(folder / "deliveries", process).apply(tag, messages=messages)
     return profiles.table.read()
 
 
+def refresh_features(
+    spark: SparkSession,
+    dues: str,
+    contacts: str,
+    store: str,
+    tag: str,
+    restatements: str | None = None,
+    feed: str | None = None,
+    plan: WindowPlan = TRAINING_WINDOWS,
+) -> DataFrame:
+    """Apply one delivery of restatements, new contacts or both to a store of all eight outputs.
+
+    --dues and --contacts seed the store on the first run. --tag is as for restate_dues.
+    """
+
+    def delivered(path: str | None, columns: Columns) -> DataFrame:
+        return spark.read.parquet(path) if path else spark.read.schema(ddl(columns)).parquet()
+
+    features = FeatureStore(Folder(spark, store), plan)
+    features.create(spark.read.parquet(dues), spark.read.parquet(contacts))
+    features.deliver(tag, delivered(restatements, RESTATEMENTS), delivered(feed, CONTACTS))
+    return describe_outputs(features.read(), plan)
+
+
+def dues_known_at(spark: SparkSession, history: str, time: str) -> DataFrame:
+    """The dues as they were known at an ISO date or time, from the table of due_version_history."""
+    return DueHistory(Folder(spark, history)).known_at(datetime.fromisoformat(time))
+
+
 def load_arrivals(spark: SparkSession, inbox: str, store: str) -> DataFrame:
     """Load the contact CSV files that have reached a folder since the last run; show the ledger."""
     intake = CsvIntake(Folder(spark, store))

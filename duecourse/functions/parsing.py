@@ -34,6 +34,7 @@ DAY_FIRST = ("day_first", *(form for form in DATE_FORMS if form != "day_first"))
 
 _CLOCK = r"(?<clock>(?:[ T]\d\d?:\d\d(?::\d\d(?:\.\d{1,6})?)?)?)"
 _GROUP_NAME = re.compile(r"\?<(\w+)>")
+_PATTERN_PART = re.compile(r"'(?P<quoted>[^']*)'|(?P<field>[A-Za-z])(?P=field)*|.")
 
 # Possessive quantifiers keep matching linear, and off the stack, on very long notes.
 _CELL = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",][^,]*+|)'
@@ -53,6 +54,11 @@ def split_cells(line: Column) -> Column:
     )
 
 
+def ends_inside_quotes(line: Column) -> Column:
+    """Whether a line's last cell opens a quote and leaves it open, after well-formed cells."""
+    return line.rlike(rf'\A(?:{_CELL},)*+"[^"]*+(?:""[^"]*+)*+\z')
+
+
 def _unquote(cell: Column) -> Column:
     inner = cell.substr(F.lit(2), F.length(cell) - 2)
     return F.when(cell.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(cell)
@@ -81,9 +87,41 @@ def parse_long(text: Column) -> Column:
 
 
 def parse_time(text: Column, forms: Sequence[str] = MONTH_FIRST) -> Column:
-    """A time in the first of the named ``DATE_FORMS`` that fits; midnight without a clock.
+    """A time in the first of the forms that fits; midnight without a clock.
+
+    A form is the name of one of ``DATE_FORMS``, or else a Spark datetime pattern without a zone,
+    such as ``MMMM d, yyyy``. Patterns are tried after all names.
+    """
+    names, patterns = _by_kind(forms)
+    readings = [_parse_named(text, names)] if names else []
+    return F.coalesce(*readings, *(_parse_pattern(text, pattern) for pattern in patterns))
+
+
+def _by_kind(forms: Sequence[str]) -> tuple[list[str], list[str]]:
+    names = [form for form in forms if form in DATE_FORMS]
+    return names, [form for form in forms if form not in names]
+
+
+def _parse_pattern(text: Column, pattern: str) -> Column:
+    """Read the text as UTC, which keeps the session's zone out.
+
+    A failed reading costs an exception, so only text of the pattern's shape is tried.
+    """
+
+    def shape_of(part: re.Match) -> str:
+        if part["field"]:
+            return r"\p{L}+" if re.fullmatch("[ML]{3,}|[aEG]+", part[0]) else r"\d+"
+        return {"[": "(?:", "]": ")?"}.get(part[0]) or re.escape(part["quoted"] or part[0][0])
+
+    fitting = F.when(text.rlike(rf"(?i)\A *{_PATTERN_PART.sub(shape_of, pattern)} *\z"), text)
+    instant = F.try_to_timestamp(F.concat(F.trim(fitting), F.lit("|Z")), F.lit(f"{pattern}|X"))
+    epoch = F.expr("TIMESTAMP_NTZ '1970-01-01'")
+    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), epoch)
+
+
+def _parse_named(text: Column, forms: Sequence[str]) -> Column:
+    """One match against all forms rewrites the text as ISO, and casting that involves no time zone.
 
-    One match against all forms rewrites the text as ISO, and casting that involves no time zone.
     The groups of the forms that did not match add nothing to the rewritten text.
     """
     shapes = "|".join(DATE_FORMS[form] for form in forms)
@@ -110,7 +148,9 @@ def _using(value: Column, use: Callable[[Column], Column]) -> Column:
 
 def date_form(text: Column, forms: Sequence[str] = MONTH_FIRST) -> Column:
     """The name of the form in which ``parse_time`` reads the text, or null if it cannot."""
-    fits = (F.when(text.rlike(rf"\A *{DATE_FORMS[form]}{_CLOCK} *\z"), form) for form in forms)
+    names, patterns = _by_kind(forms)
+    fits = [F.when(text.rlike(rf"\A *{DATE_FORMS[name]}{_CLOCK} *\z"), name) for name in names]
+    fits += [F.when(_parse_pattern(text, pattern).isNotNull(), pattern) for pattern in patterns]
     return F.when(parse_time(text, forms).isNotNull(), F.coalesce(*fits))
 
 

@@ -44,10 +44,11 @@ NEXT_MONTH_LABELS = f"""(
       ON due_date::DATE > window_end AND due_date::DATE <= window_end + INTERVAL 1 MONTH
     QUALIFY row_number() OVER (PARTITION BY window_key, lan ORDER BY due_date, due_id) = 1)"""
 
-CSV_FEATURE_BUILD_SQL = f"""
-WITH billed AS MATERIALIZED {enriched_dues(loaded_rows("due_csv", DUE_FIELDS, "due_id"))},
-contacted AS MATERIALIZED
-    {contacts_with_gaps(loaded_rows("contact_csv", CONTACT_FIELDS, "contact_id"))}
+
+def _profiles_by_period(dues: str, contacts: str) -> str:
+    return f"""
+WITH billed AS MATERIALIZED {enriched_dues(dues)},
+contacted AS MATERIALIZED {contacts_with_gaps(contacts)}
 SELECT 'all' AS period_key, *
 FROM {due_profiles("billed")} FULL JOIN {contact_profiles("contacted")} USING (lan)
 UNION ALL
@@ -56,6 +57,33 @@ FROM {due_profiles(windowed("billed", "due_date"), _PER_WINDOW)}
 FULL JOIN {contact_profiles(windowed("contacted", "created_at"), _PER_WINDOW)}
 USING (window_key, lan)"""
 
+
+CSV_FEATURE_BUILD_SQL = _profiles_by_period(
+    loaded_rows("due_csv", DUE_FIELDS, "due_id"),
+    loaded_rows("contact_csv", CONTACT_FIELDS, "contact_id"),
+)
+
+MERGED_CONTACTS = """(
+    SELECT * FROM contacts ANTI JOIN contact_feed USING (contact_id)
+    UNION ALL BY NAME SELECT DISTINCT * EXCLUDE (received_at) FROM contact_feed)"""
+
+FEATURE_STORE_REFRESH_SQL = _profiles_by_period(RESTATED_DUES, MERGED_CONTACTS)
+
+_CHANGES = " + ".join(
+    f"({name} IS DISTINCT FROM lag({name}) OVER w)::BIGINT" for name in DUE_FIELDS
+)
+
+DUE_VERSION_HISTORY_SQL = f"""
+WITH versions AS (
+    SELECT DISTINCT {copied(DUES)}, restatement_id, restated_at AS known_from,
+           fl_cancelled IS NOT DISTINCT FROM 1 AS cancelled
+    FROM due_restatements
+    UNION ALL SELECT {copied(DUES)}, NULL, NULL, false FROM dues)
+SELECT due_id, count(restatement_id) OVER w AS version_no, restatement_id, known_from,
+       lead(known_from) OVER w AS known_to, cancelled, lan, due_date, fl_bounce_tp3, fl_bounce_tp5,
+       if(row_number() OVER w > 1, {_CHANGES}, NULL) AS changed_columns
+FROM versions WINDOW w AS (PARTITION BY due_id ORDER BY known_from NULLS FIRST, restatement_id)"""
+
 TABLE_FEATURE_BUILD_SQL = f"""
 WITH billed AS {enriched_dues()}, labelled AS {matched_contacts()},
 due_split AS {windowed("billed", "due_date")},

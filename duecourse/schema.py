@@ -77,6 +77,15 @@ RESTATEMENTS: Columns = {
     "fl_cancelled": "bigint",
     **DUE_FIELDS,
 }
+TRIAL: Columns = {
+    "trial_id": "bigint",
+    "lan": "bigint",
+    "due_date": "timestamp_ntz",
+    "bounce_pos": "double",
+    "arm": "string",
+    "fl_bounce_tp3": "bigint",
+    "fl_bounce_tp5": "bigint",
+}
 CSV_LINES: Columns = {
     "line_id": "bigint",
     "file_name": "string",
@@ -99,6 +108,8 @@ CALL = "CALL"
 SMS = "SMS"
 FIELD_VISIT = "DISPOSITION"
 CHANNELS = (CALL, SMS, FIELD_VISIT)
+NO_CONTACT = "NONE"
+TRIAL_ARMS = (NO_CONTACT, *CHANNELS)
 
 REACHED = "answered/contactable"
 NOT_REACHED = "not answered/uncontactable"

@@ -14,6 +14,7 @@ TABLES = {
     "contact_feed": schema.CONTACT_FEED,
     "due_csv": schema.CSV_LINES,
     "contact_csv": schema.CSV_LINES,
+    "followup_trial": schema.TRIAL,
     "window_plans": schema.WINDOW_PLANS,
 }
 

@@ -18,6 +18,9 @@ from pyspark.sql.types import StructType
 
 _SCHEMA_FILE = "_schema.json"
 
+# As for Spark, a leading underscore hides a name unless it is that of a partition.
+_HIDDEN = re.compile(r"\.|_[^=]*$")
+
 
 @dataclass(frozen=True)
 class Folder:
@@ -42,7 +45,17 @@ class Folder:
         """The sorted names inside, without hidden ones; none if the folder does not exist."""
         entries = self.file_system().listStatus(self.hadoop_path()) if self.exists() else []
         names = (entry.getPath().getName() for entry in entries)
-        return sorted(name for name in names if not name.startswith(("_", ".")))
+        return sorted(name for name in names if not _HIDDEN.match(name))
+
+    def last_name(self) -> str | None:
+        """The last name inside that starts with neither ``_`` nor ``.``; no others are fetched."""
+        visible = Folder(self.spark, f"{self.pattern}/[^_.]*")
+        entries = self.file_system().globStatus(visible.hadoop_path())
+        return entries[len(entries) - 1].getPath().getName() if entries else None
+
+    def size(self) -> int:
+        """The bytes of all files at or under this path."""
+        return self.file_system().getContentSummary(self.hadoop_path()).getLength()
 
     def make(self) -> Folder:
         """Create the folder and its parents if they are missing."""

@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from urllib.parse import unquote
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,20 +29,34 @@ def open_run(
     if not output:
         return fresh_folder(spark, job)
     folder = Folder(spark, output)
-    wanted = {
-        "job": job,
-        "inputs": [_digest_files(df) for df in inputs],
-        **{name: str(value) for name, value in settings.items()},
-    }
-    found = (folder / "_run.json").create_once(lambda file: file.write_json(wanted)).read_json()
+    settings = {name: str(value) for name, value in settings.items()}
+    claim(folder / "_run.json", job=job, inputs=[_digest_files(df) for df in inputs], **settings)
+    return folder
+
+
+def claim(file: Folder, **wanted: object) -> None:
+    """Record JSON values in a file, or if it exists, insist that it holds the same."""
+    found = file.create_once(lambda staged: staged.write_json(wanted)).read_json()
     differing = sorted(name for name in wanted | found if wanted.get(name) != found.get(name))
     if differing:
-        raise RunMismatch(f"{folder.path} holds a run that differs in {', '.join(differing)}")
-    return folder
+        raise RunMismatch(f"{file.path} records a run that differs in {', '.join(differing)}")
 
 
 def _digest_files(df: DataFrame) -> int | None:
-    """A hash of the names, sizes and times of change of the files behind a table."""
-    paths = [Folder(df.sparkSession, unquote(uri)).pattern for uri in df.inputFiles()]
-    files = df.sparkSession.read.format("binaryFile").load(paths)
+    """A hash of the names, sizes and times of change of the files behind a table.
+
+    Only the paths that the table was opened with come to Python. Spark lists what is under them.
+    """
+    paths = [Folder(df.sparkSession, path).pattern for path in _opened_paths(df)]
+    files = df.sparkSession.read.format("binaryFile").load(paths, recursiveFileLookup=True)
     return files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]
+
+
+def _opened_paths(df: DataFrame) -> set[str]:
+    def items(sequence: JavaObject) -> list[JavaObject]:
+        return [sequence.apply(index) for index in range(sequence.size())]
+
+    leaves = items(df._jdf.queryExecution().analyzed().collectLeaves())
+    relations = (leaf.relation() for leaf in leaves if leaf.nodeName() == "LogicalRelation")
+    on_files = (one for one in relations if one.getClass().getSimpleName() == "HadoopFsRelation")
+    return {path.toString() for one in on_files for path in items(one.location().rootPaths())}

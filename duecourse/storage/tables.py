@@ -1,7 +1,10 @@
-"""Parquet tables that change over time, kept as a folder of numbered commits.
+"""Parquet tables that change over time, kept as numbered commits.
 
-A commit holds only the rows that it adds or changes, so its cost follows the batch and not the
-table. Each has a tag, and a tag that is already there is not committed again: a replayed batch
+A commit holds only the rows that it adds or changes, in one folder per hash bucket of the table's
+lookup column, and lists the pieces of which each bucket then consists. So a batch reads, writes and
+compacts only the buckets that it touches, and nothing depends on the length of the history.
+
+Each commit has a tag, and a tag that is already there is not committed again: a replayed batch
 changes nothing. There is one writer at a time; readers always see whole commits.
 """
 
@@ -9,84 +12,191 @@ from __future__ import annotations
 
 import re
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
-from itertools import takewhile
-from typing import Literal, NamedTuple
+from collections.abc import Iterable, Sequence
+from itertools import chain
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from duecourse.functions.values import all_of
+from duecourse.operators.skew import lookup_join
 from duecourse.schema import Columns, ddl
 from duecourse.storage.folder import Folder
+from duecourse.storage.scratch import materialize
+
+# How many buckets a new table gets. Unless this is set, it is the cluster's number of cores.
+BUCKETS_SETTING = "spark.duecourse.tableBuckets"
+
+COMPACT_AFTER = 8
+"""For a table that every batch reads: how many pieces a bucket may have."""
 
-COMPACT_AFTER = 25
-"""For a table that every batch reads: after how many commits it is rewritten in one piece."""
+_COMMITS_PER_SHELF = 1000
+
+Pieces = list[tuple[str, int]]
+"""A bucket's pieces from old to new, each as its commit's path and its size in bytes."""
 
 
 class Commit(NamedTuple):
-    """One published folder: the whole table, or the changes of one batch."""
+    """One published folder, and the table as it stood afterwards."""
 
     number: int
-    kind: Literal["snapshot", "changes"]
     tag: str
+    parent: str | None
+    buckets: list[Pieces]
 
-    def __str__(self) -> str:
-        return f"{self.number:010d}-{self.kind}-{self.tag}"
+    @property
+    def path(self) -> str:
+        """Where it lies within the table's folder."""
+        return f"commits/{self.number // _COMMITS_PER_SHELF:07d}/{self.number:010d}-{self.tag}"
 
 
 class CommittedTable(ABC):
     """What the two kinds of table share. With ``columns``, a table reads as empty at first."""
 
     def __init__(
-        self, folder: Folder, columns: Columns | None = None, compact_after: int | None = None
+        self,
+        folder: Folder,
+        columns: Columns | None = None,
+        compact_after: int | None = None,
+        lookup: str | None = None,
     ):
         self.folder = folder
         self.columns = columns
         self._compact_after = compact_after
+        self._lookup = lookup
 
-    @abstractmethod
-    def read(self, before: str | None = None) -> DataFrame:
-        """The rows as they are now, or as they stood before the commit tagged ``before``."""
+    def read(self, before: str | None = None, near: DataFrame | None = None) -> DataFrame:
+        """The rows as they are now, or as they stood before the commit tagged ``before``.
 
-    def commits(self, before: str | None = None) -> list[Commit]:
-        """The complete commits in order, up to the one tagged ``before`` if there is one."""
-        parts = (name.split("-", 2) for name in self.folder.names())
-        commits = (Commit(int(number), kind, tag) for number, kind, tag in parts)
-        return list(takewhile(lambda commit: commit.tag != before, commits))
+        With ``near``, only the buckets that hold its values of the lookup column are read.
+        """
+        state = self.state(before)
+        if not state and self.columns:
+            return self.folder.spark.read.schema(ddl(self.columns)).parquet().limit(0)
+        if not state:
+            raise FileNotFoundError(f"{self.folder.path} holds no table")
+        numbers = range(len(state.buckets))
+        if near is not None:
+            touched = near.select(self._bucket(len(numbers))).distinct()
+            numbers = [number for (number,) in touched.collect()]
+        return self._rows(state, {number: state.buckets[number] for number in numbers})
+
+    def look_up(self, wanted: DataFrame, before: str | None = None) -> DataFrame:
+        """The rows whose value of the lookup column occurs in ``wanted``."""
+        values = materialize(wanted.select(self._lookup).dropna().distinct())
+        rows = self.read(before, near=values)
+        return lookup_join(rows, values, [self._lookup], "left_semi").select(*rows.columns)
+
+    def state(self, before: str | None = None) -> Commit | None:
+        """The last commit, or the one that came before that tagged ``before`` if there is one."""
+        tagged = before and self._tagged(before)
+        if not tagged:
+            return self._newest()
+        return tagged.parent and self._load(tagged.parent)
+
+    def written(self, tag: str) -> DataFrame:
+        """The rows that one commit wrote."""
+        return (self.folder / self._tagged(tag).path / "rows").read().drop("_bucket")
 
     def superseded(self) -> list[str]:
         """The folders that neither a read nor a repeat of the last batch needs any more."""
-        batches = [commit for commit in self.commits() if commit.kind == "changes"]
-        needed = self._since_snapshot(before=batches[-1].tag) if batches else []
-        older = self.commits(before=needed[0].tag) if needed else []
-        return [(self.folder / str(commit)).path for commit in older]
+        states = [self._newest()]
+        while states[-1] and (len(states) == 1 or states[-2].tag.startswith("_after-")):
+            states.append(self.state(before=states[-1].tag))
+        needed = {state.path for state in states if state}
+        needed |= {path for state in states if state for path, _ in chain(*state.buckets)}
+        shelves = (f"commits/{name}" for name in (self.folder / "commits").names())
+        paths = (f"{shelf}/{name}" for shelf in shelves for name in (self.folder / shelf).names())
+        return [(self.folder / path).path for path in paths if path not in needed]
 
-    def _commit(self, rows: DataFrame, kind: str, tag: str) -> DataFrame:
+    @abstractmethod
+    def _rows(self, state: Commit, buckets: dict[int, Pieces]) -> DataFrame:
+        """What these whole buckets hold."""
+
+    @abstractmethod
+    def _merged(self, rows: DataFrame, is_whole: Column) -> DataFrame:
+        """Consecutive pieces as one. ``is_whole`` marks the buckets that have no older piece."""
+
+    def _commit(self, rows: DataFrame, tag: str) -> DataFrame:
         if not re.fullmatch(r"[\w.-]+", tag):
             raise ValueError(f"a tag consists of letters, digits, '_', '.' and '-', not {tag!r}")
-        commits = self.commits()
-        new = Commit(_next_number(commits), kind, tag)
-        commit = next((commit for commit in commits if commit.tag == tag), new)
-        stored = (self.folder / str(commit)).publish(rows)
-
-        batches = [commit for commit in self._since_snapshot() if commit.kind == "changes"]
-        if self._compact_after and len(batches) >= self._compact_after:
-            self._commit(self.read(), "snapshot", f"_after-{batches[-1].number}")
-        return stored
-
-    def _since_snapshot(self, before: str | None = None) -> list[Commit]:
-        commits = self.commits(before)
-        snapshots = (place for place, commit in enumerate(commits) if commit.kind == "snapshot")
-        return commits[max(snapshots, default=0) :]
-
-    def _scan(self, commits: Sequence[Commit]) -> DataFrame:
-        if not commits and self.columns:
-            return self.folder.spark.read.schema(ddl(self.columns)).parquet().limit(0)
-        if not commits:
-            raise FileNotFoundError(f"{self.folder.path} holds no table")
-        folders = [self.folder / str(commit) for commit in commits]
-        reader = self.folder.spark.read.schema(folders[0].schema())
-        return reader.parquet(*(folder.pattern for folder in folders))
+        if not self._tagged(tag):
+            self._write(rows, tag, {})
+        if self._compact_after:
+            self._compact()
+        return self.written(tag)
+
+    def _compact(self) -> None:
+        """Merge the newest pieces of each bucket that has too many."""
+        state = self._newest()
+        kept = {
+            number: _first_to_merge(pieces)
+            for number, pieces in enumerate(state.buckets)
+            if len(pieces) > self._compact_after
+        }
+        if kept:
+            rows = self._scan(state, ((n, state.buckets[n][first:]) for n, first in kept.items()))
+            whole = [number for number, first in kept.items() if first == 0]
+            merged = self._merged(rows, self._bucket(len(state.buckets)).isin(whole))
+            self._write(merged, f"_after-{state.number}", kept)
+
+    def _write(self, rows: DataFrame, tag: str, kept: dict[int, int]) -> None:
+        """Publish rows as new pieces. Of the buckets in ``kept``, only so many old pieces stay."""
+        if last := self._newest():
+            self._marker(last.tag).create_once(lambda file: file.write_json({"path": last.path}))
+            buckets = [pieces[: kept.get(number)] for number, pieces in enumerate(last.buckets)]
+            commit = Commit(last.number + 1, tag, last.path, buckets)
+        else:
+            commit = Commit(0, tag, None, [[] for _ in range(self._buckets_at_first())])
+        bucketed = rows.withColumn("_bucket", self._bucket(len(commit.buckets)))
+        if self._lookup:
+            bucketed = bucketed.hint("rebalance", "_bucket")
+
+        def write(staged: Folder) -> None:
+            (staged / "rows").publish(bucketed, ["_bucket"])
+            for name in (staged / "rows").names():
+                size = (staged / "rows" / name).size()
+                commit.buckets[int(name.removeprefix("_bucket="))].append((commit.path, size))
+            (staged / "commit.json").write_json(commit._asdict())
+
+        (self.folder / commit.path).create_once(write)
+
+    def _scan(self, state: Commit, buckets: Iterable[tuple[int, Pieces]]) -> DataFrame:
+        fields = (self.folder / state.path / "rows").schema()
+        schema = StructType([field for field in fields if field.name != "_bucket"])
+        paths = (f"{path}/rows/_bucket={n}" for n, pieces in buckets for path, _ in pieces)
+        patterns = [(self.folder / path).pattern for path in paths]
+        rows = self.folder.spark.read.schema(schema).parquet(*patterns)
+        return rows if patterns else rows.limit(0)
+
+    def _bucket(self, buckets: int) -> Column:
+        return F.pmod(F.xxhash64(self._lookup), F.lit(buckets)) if self._lookup else F.lit(0)
+
+    def _buckets_at_first(self) -> int:
+        spark = self.folder.spark
+        wanted = spark.conf.get(BUCKETS_SETTING, None) or spark.sparkContext.defaultParallelism
+        return int(wanted) if self._lookup else 1
+
+    def _newest(self) -> Commit | None:
+        for shelf in reversed((self.folder / "commits").names()):
+            if name := (self.folder / "commits" / shelf).last_name():
+                return self._load(f"commits/{shelf}/{name}")
+        return None
+
+    def _tagged(self, tag: str) -> Commit | None:
+        """Every commit but the newest has a marker under its tag, which its successor wrote."""
+        if self._marker(tag).exists():
+            return self._load(self._marker(tag).read_json()["path"])
+        newest = self._newest()
+        return newest if newest and newest.tag == tag else None
+
+    def _marker(self, tag: str) -> Folder:
+        return self.folder / "tags" / f"{tag}.json"
+
+    def _load(self, path: str) -> Commit:
+        return Commit(**(self.folder / path / "commit.json").read_json())
 
 
 class AppendTable(CommittedTable):
@@ -94,14 +204,20 @@ class AppendTable(CommittedTable):
 
     def append(self, rows: DataFrame, tag: str) -> DataFrame:
         """Add the rows once, and return them as stored."""
-        return self._commit(rows, "changes", tag)
+        return self._commit(rows, tag)
 
-    def read(self, before: str | None = None) -> DataFrame:
-        return self._scan(self._since_snapshot(before))
+    def _rows(self, state: Commit, buckets: dict[int, Pieces]) -> DataFrame:
+        return self._scan(state, buckets.items())
+
+    def _merged(self, rows: DataFrame, is_whole: Column) -> DataFrame:
+        return rows
 
 
 class KeyedTable(CommittedTable):
-    """A table of one row per non-null key: a snapshot, overlaid by the changes made since."""
+    """A table of one row per key: each bucket's oldest piece, overlaid by the changes made since.
+
+    A key's value of the lookup column must never change, unless that column is part of the key.
+    """
 
     def __init__(
         self,
@@ -109,14 +225,15 @@ class KeyedTable(CommittedTable):
         keys: Sequence[str],
         columns: Columns | None = None,
         compact_after: int = COMPACT_AFTER,
+        lookup: str | None = None,
     ):
-        super().__init__(folder, columns, compact_after)
+        super().__init__(folder, columns, compact_after, lookup)
         self.keys = list(keys)
 
     def create(self, rows: DataFrame) -> KeyedTable:
-        """Store the first snapshot, which may be empty, unless the table exists."""
-        if not self.commits():
-            self._commit(rows, "snapshot", "_created")
+        """Store the first rows, which may be none, unless the table exists."""
+        if not self.state():
+            self._apply(rows.withColumn("_live", F.lit(True)), "_created")
         return self
 
     def merge(self, rows: DataFrame, tag: str, remove: Column | None = None) -> DataFrame:
@@ -129,35 +246,43 @@ class KeyedTable(CommittedTable):
 
     def replace(self, old: DataFrame, new: DataFrame, tag: str) -> DataFrame:
         """In one commit, delete the keys of ``old`` and then upsert ``new``."""
-        removals = old.select(*self.keys, F.lit(False).alias("_live"))
+        address = [name for name in new.columns if name in (*self.keys, self._lookup)]
+        removals = old.select(*address, F.lit(False).alias("_live"))
         upserts = new.withColumn("_live", F.lit(True))
         return self._apply(upserts.unionByName(removals, allowMissingColumns=True), tag)
 
     def add_up(self, amounts: DataFrame, tag: str, remove: Column | None = None) -> DataFrame:
         """Add amounts to the stored totals of their keys; ``remove`` sees the new totals."""
-        held = self.read(before=tag).join(amounts, self.keys, "left_semi")
+        stored = self.read(before=tag, near=amounts if self._lookup else None)
+        held = stored.join(amounts, self.keys, "left_semi")
         sums = (F.sum(name).alias(name) for name in held.columns if name not in self.keys)
         return self.merge(held.unionByName(amounts).groupBy(*self.keys).agg(*sums), tag, remove)
 
-    def read(self, before: str | None = None) -> DataFrame:
-        commits = self._since_snapshot(before)
-        snapshot = self._scan(commits[:1])
-        if len(commits) <= 1:
-            return snapshot
-        changes = self._scan(commits[1:])
-        # A key has at most one removal and one upsert per commit, so this window is bounded.
-        newest_first = Window.partitionBy(*self.keys).orderBy(F.desc("_commit"), F.desc("_live"))
-        newest = changes.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1")
-        untouched = snapshot.join(changes.select(*self.keys), self.keys, "left_anti")
-        return newest.where("_live").select(*snapshot.columns).unionByName(untouched)
-
     def _apply(self, changes: DataFrame, tag: str) -> DataFrame:
-        number = _next_number(self.commits(before=tag))
-        if number == 0:
-            return self._commit(changes.where("_live").drop("_live"), "snapshot", tag)
-        stored = self._commit(changes.withColumn("_commit", F.lit(number)), "changes", tag)
-        return stored.where("_live").drop("_live", "_commit")
+        last = self.state()
+        numbered = changes.withColumn("_commit", F.lit(last.number + 1 if last else 0))
+        return self._commit(numbered, tag).where("_live").drop("_live", "_commit")
+
+    def _rows(self, state: Commit, buckets: dict[int, Pieces]) -> DataFrame:
+        rows = self._scan(state, ((n, pieces[:1]) for n, pieces in buckets.items()))
+        if any(len(pieces) > 1 for pieces in buckets.values()):
+            changes = self._scan(state, ((n, pieces[1:]) for n, pieces in buckets.items()))
+            same_key = all_of(rows[key].eqNullSafe(changes[key]) for key in self.keys)
+            rows = self._latest(changes).unionByName(rows.join(changes, same_key, "left_anti"))
+        return rows.where("_live").drop("_live", "_commit")
+
+    def _merged(self, rows: DataFrame, is_whole: Column) -> DataFrame:
+        return self._latest(rows).where(F.col("_live") | ~is_whole)
+
+    def _latest(self, changes: DataFrame) -> DataFrame:
+        # A key has at most one removal and one upsert per piece, so this window is bounded.
+        newest_first = Window.partitionBy(*self.keys).orderBy(F.desc("_commit"), F.desc("_live"))
+        aged = changes.withColumn("_age", F.row_number().over(newest_first))
+        return aged.where("_age = 1").drop("_age")
 
 
-def _next_number(commits: Sequence[Commit]) -> int:
-    return commits[-1].number + 1 if commits else 0
+def _first_to_merge(pieces: Pieces) -> int:
+    """The first piece whose successors amount to half its size; else the last but one."""
+    sizes = [size for _, size in pieces]
+    worthwhile = (place for place, size in enumerate(sizes) if size <= 2 * sum(sizes[place + 1 :]))
+    return next(worthwhile, len(sizes) - 2)

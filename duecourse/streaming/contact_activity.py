@@ -22,7 +22,6 @@ from duecourse.features.profiles import (
 )
 from duecourse.functions.times import day_of, elapsed_days
 from duecourse.functions.values import flag, named, number, or_zero, present
-from duecourse.operators.grouping import having_keys
 from duecourse.schema import PAID
 from duecourse.storage.folder import Folder
 from duecourse.storage.scratch import materialize
@@ -39,8 +38,9 @@ class ContactProfiles(UpdatingJob):
             name: "double" if name.startswith("avg_") or name in CHANNEL_SHARES else "bigint"
             for name in CONTACT_FEATURES
         }
-        self._days = AppendTable(folder / "days", compact_after=COMPACT_AFTER)
-        self._profiles = KeyedTable(folder / "profiles", ["lan"], {"lan": "bigint", **features})
+        columns = {"lan": "bigint", **features}
+        self._days = AppendTable(folder / "days", compact_after=COMPACT_AFTER, lookup="lan")
+        self._profiles = KeyedTable(folder / "profiles", ["lan"], columns, lookup="lan")
 
     def prepare(self, contacts: DataFrame) -> DataFrame:
         return contacts.where(present("lan")).select(
@@ -49,7 +49,7 @@ class ContactProfiles(UpdatingJob):
 
     def process(self, batch: DataFrame, tag: str) -> None:
         arrived = self._days.append(_summarize_days(batch), tag)
-        self._profiles.merge(_profile_days(having_keys(self._days.read(), arrived, ["lan"])), tag)
+        self._profiles.merge(_profile_days(self._days.look_up(arrived)), tag)
 
     def read(self) -> DataFrame:
         return self._profiles.read()
@@ -102,7 +102,8 @@ class ContactEpisodes(UpdatingJob):
             raise ValueError("the silence that ends an episode must be a day or longer")
         super().__init__(folder)
         self._quiet = quiet
-        self._episodes = KeyedTable(folder / "episodes", ["lan", "episode_start"], self.EPISODES)
+        keys = ["lan", "episode_start"]
+        self._episodes = KeyedTable(folder / "episodes", keys, self.EPISODES, lookup="lan")
 
     def prepare(self, contacts: DataFrame) -> DataFrame:
         dated = dated_contacts(contacts)
@@ -120,7 +121,7 @@ class ContactEpisodes(UpdatingJob):
             )
             .select(*self.EPISODES, F.lit(True).alias("is_new"))
         )
-        stored = having_keys(self._episodes.read(before=tag), days, ["lan"])
+        stored = self._episodes.look_up(days, before=tag)
         spans = days.unionByName(stored.withColumn("is_new", F.lit(False)))
         self._episodes.merge(self._join_spans(spans), tag, remove=~present("episode_end"))
 

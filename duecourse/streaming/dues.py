@@ -13,7 +13,6 @@ from duecourse.features.dues import TIME_ORDER, dated_dues, due_order, is_pay_la
 from duecourse.features.profiles import DUE_FLAGS
 from duecourse.functions.values import flag, named, number, or_zero, present, ratio
 from duecourse.models.fitting import with_score
-from duecourse.operators.grouping import fetch_keys
 from duecourse.operators.month_windows import WindowPlan, assign_windows
 from duecourse.operators.sequences import summarize_streaks
 from duecourse.plans.restatements import DueStore
@@ -40,15 +39,15 @@ class DueStreaks(UpdatingJob):
 
     def __init__(self, folder: Folder):
         super().__init__(folder)
-        self._dues = AppendTable(folder / "dues", compact_after=COMPACT_AFTER)
-        self._streaks = KeyedTable(folder / "streaks", ["lan"], self.STREAKS)
+        self._dues = AppendTable(folder / "dues", compact_after=COMPACT_AFTER, lookup="lan")
+        self._streaks = KeyedTable(folder / "streaks", ["lan"], self.STREAKS, lookup="lan")
 
     def prepare(self, dues: DataFrame) -> DataFrame:
         return dated_dues(dues).select("lan", *TIME_ORDER, is_pay_later().alias("pay_later"))
 
     def process(self, batch: DataFrame, tag: str) -> None:
         arrived = self._dues.append(batch, tag)
-        history = fetch_keys(self._dues.read(), arrived, ["lan"])
+        history = materialize(self._dues.look_up(arrived))
         summary = summarize_streaks(
             history, due_order(history), F.col("pay_later"), n=F.count("*"), last=F.max("due_date")
         ).select("lan", "n", "last", "streaks", "longest_streak", "open_streak")
@@ -69,7 +68,7 @@ class WindowDueRates(UpdatingJob):
         super().__init__(folder)
         self._plan = plan
         self._dues = DueStore(folder / "dues")
-        self._totals = KeyedTable(folder / "rates", ["window_key", "lan"])
+        self._totals = KeyedTable(folder / "rates", ["window_key", "lan"], lookup="lan")
 
     def create(self, dues: DataFrame) -> WindowDueRates:
         """Store the dues that the restatements start from, and their totals, unless done before."""

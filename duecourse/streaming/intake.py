@@ -22,6 +22,9 @@ from duecourse.streaming.base import AppendingJob, UpdatingJob, each_once
 # Every batch of CSV files numbers its lines from a range of this size.
 _LINE_IDS_PER_BATCH = 1 << 40
 
+# No batch reads the tables that are only appended to, so they may have this many pieces.
+_COMPACT_LOGS_AFTER = 64
+
 
 class ContactIngest(AppendingJob):
     """Store each contact of a repeating feed once; quarantine those without account or time."""
@@ -49,7 +52,7 @@ class DailyContacts(UpdatingJob):
     def __init__(self, folder: Folder, patience: timedelta = timedelta(hours=48)):
         super().__init__(folder)
         self._patience = patience
-        self.late_contacts = AppendTable(folder / "late", CONTACT_FEED)
+        self.late_contacts = AppendTable(folder / "late", CONTACT_FEED, _COMPACT_LOGS_AFTER)
         keys = {"contact_day": "date", "channel": "string"}
         counts = dict.fromkeys(["on_time", "late", "answered"], "bigint")
         self._counts = KeyedTable(folder / "counts", list(keys), keys | counts)
@@ -95,17 +98,18 @@ class CsvIntake(UpdatingJob):
         super().__init__(folder)
         self._identify = identify
         parsed = {**CSV_LINES, **CONTACT_FIELDS, "reason": "string", "status": "string"}
-        self._lines = AppendTable(folder / "lines", parsed)
-        self._ledger = AppendTable(folder / "ledger", self.LEDGER)
+        self._lines = AppendTable(folder / "lines", parsed, _COMPACT_LOGS_AFTER)
+        self._ledger = AppendTable(folder / "ledger", self.LEDGER, _COMPACT_LOGS_AFTER)
 
     def prepare(self, lines: DataFrame) -> DataFrame:
         return lines
 
     def process(self, batch: DataFrame, tag: str) -> None:
-        earlier_batches = len(self._ledger.commits(before=tag))
-        lines = number_lines(batch, first_id=earlier_batches * _LINE_IDS_PER_BATCH + 1)
+        last = self._ledger.state(before=tag)
+        earlier_commits = last.number + 1 if last else 0
+        lines = number_lines(batch, first_id=earlier_commits * _LINE_IDS_PER_BATCH + 1)
         if self._identify:
-            lines = materialize(self._identify(lines))
+            lines = self._identify(lines)
         export = CsvExport(lines, CONTACT_FIELDS)
         stored = self._lines.append(export.parsed(), tag)
         loaded = F.count_if(F.col("status") == "loaded")

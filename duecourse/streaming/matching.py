@@ -16,7 +16,6 @@ from duecourse.features.contacts import LABEL_COLUMNS, dated_contacts
 from duecourse.features.dues import dated_dues, timed_dues
 from duecourse.functions.times import day_of
 from duecourse.functions.values import number, present
-from duecourse.operators.grouping import fetch_keys
 from duecourse.operators.timeline import Timed, asof_join
 from duecourse.plans.refresh import labels_in_reach, relabel
 from duecourse.schema import CONTACTS, DUES
@@ -33,8 +32,8 @@ class ContactLabels(UpdatingJob):
         super().__init__(folder)
         columns = {name: CONTACTS[name] for name in ("contact_id", "lan", "created_at")}
         columns |= {name: DUES[name] for name in LABEL_COLUMNS}
-        self._dues = AppendTable(folder / "dues", compact_after=COMPACT_AFTER)
-        self._labels = KeyedTable(folder / "labels", ["contact_id"], columns)
+        self._dues = AppendTable(folder / "dues", compact_after=COMPACT_AFTER, lookup="lan")
+        self._labels = KeyedTable(folder / "labels", ["contact_id"], columns, lookup="lan")
 
     def prepare(self, contacts: DataFrame, dues: DataFrame) -> DataFrame:
         return contacts.select("contact_id", "lan", "created_at").unionByName(
@@ -44,15 +43,17 @@ class ContactLabels(UpdatingJob):
     def process(self, batch: DataFrame, tag: str) -> None:
         arrived = materialize(batch)
         new_dues = arrived.where(present("due_id")).select("lan", *LABEL_COLUMNS)
+        labelled = self._labels.read(before=tag, near=new_dues)
         _, revisited = side_by_side(
             self.folder.spark,
             lambda: self._dues.append(new_dues, tag),
-            lambda: materialize(labels_in_reach(self._labels.read(before=tag), new_dues)),
+            lambda: materialize(labels_in_reach(labelled, new_dues)),
         )
         contacts = revisited.withColumn("is_new", F.lit(False)).unionByName(
             arrived.where(present("contact_id")).withColumn("is_new", F.lit(True))
         )
-        self._labels.merge(relabel(contacts, self._dues.read()).where("is_new OR changed"), tag)
+        relabelled = relabel(contacts, self._dues.read(near=contacts))
+        self._labels.merge(relabelled.where("is_new OR changed"), tag)
 
     def read(self) -> DataFrame:
         status = (
@@ -76,8 +77,10 @@ class UnworkedBounces(UpdatingJob):
         super().__init__(folder)
         self._grace = grace
         columns = {name: DUES[name] for name in ("due_id", "lan", "due_date", "bounce_pos")}
-        self._contact_times = AppendTable(folder / "contact_times", compact_after=COMPACT_AFTER)
-        self._alerts = KeyedTable(folder / "alerts", ["due_id"], columns)
+        self._contact_times = AppendTable(
+            folder / "contact_times", compact_after=COMPACT_AFTER, lookup="lan"
+        )
+        self._alerts = KeyedTable(folder / "alerts", ["due_id"], columns, lookup="lan")
 
     def prepare(self, dues: DataFrame, contacts: DataFrame) -> DataFrame:
         bounces = (
@@ -100,8 +103,8 @@ class UnworkedBounces(UpdatingJob):
         )
         still_open, times = side_by_side(
             self.folder.spark,
-            lambda: fetch_keys(self._alerts.read(before=tag), arrived, ["lan"]),
-            lambda: fetch_keys(self._contact_times.read(), arrived, ["lan"]),
+            lambda: materialize(self._alerts.look_up(arrived, before=tag)),
+            lambda: materialize(self._contact_times.look_up(arrived)),
         )
         new = arrived.where(present("due_id")).drop("created_at")
         bounces = still_open.withColumn("alerted", F.lit(True)).unionByName(

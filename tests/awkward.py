@@ -98,6 +98,7 @@ def write_awkward_tables(folder, seed=0):
         due_csv=_export(draw, "dues", dues, schema.DUE_FIELDS),
         contact_csv=_export(draw, "contacts", contacts[:600], schema.CONTACT_FIELDS),
         window_plans=PLANS,
+        followup_trial=_with_repeats(draw, "trial_id", [_trial_row(draw) for _ in range(300)]),
     )
 
 
@@ -106,6 +107,11 @@ def _due(draw):
     return _row(draw, schema.DUE_FIELDS, lan=draw.choice([*ACCOUNTS, 200]), due_date=due_date)
 
 
+def _trial_row(draw):
+    due, arm = _due(draw), draw.choice([*schema.TRIAL_ARMS * 3, "", "sms"])
+    return _row(draw, schema.TRIAL, lan=due["lan"], due_date=due["due_date"], arm=arm)
+
+
 def _contact(draw):
     day = draw.choice([*BILLING_DAYS, *CLOCK_CHANGES, datetime(1970, 1, 1)])
     created_at = day + draw.choice(OFFSETS)

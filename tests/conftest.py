@@ -9,6 +9,7 @@ import pytest
 from duecourse.operators import skew
 from duecourse.session import get_session
 from duecourse.storage.folder import Folder
+from duecourse.storage.tables import BUCKETS_SETTING
 from tests.awkward import write_awkward_tables
 from tests.support import setting, write_tables
 
@@ -19,6 +20,7 @@ def spark():
         "local[*]",
         {
             "spark.sql.shuffle.partitions": "8",
+            BUCKETS_SETTING: "3",
             "spark.driver.memory": "4g",
             "spark.sql.codegen.cache.maxEntries": "5000",
             # A zone with daylight saving exposes any step that treats a clock time as an instant.

@@ -10,6 +10,7 @@ from duecourse.plans.refresh import ProfileStore
 from duecourse.plans.window_store import WindowStore
 from duecourse.sources.tables import read_table
 from duecourse.streaming.intake import CsvIntake
+from tests.interruptions import Stopped, stop_after_each
 from tests.support import assert_same_table, rows_of, run_sql
 
 
@@ -36,12 +37,21 @@ def test_monthly_rolls(spark, awkward_dir, folder):
     assert stored == {("feb_24", 1), ("mar_24", 2)}
 
 
-def test_deliveries_of_restatements_out_of_order(spark, awkward_dir, tmp_path, folder):
+def test_deliveries_out_of_order_stopped_and_misnamed(spark, awkward_dir, tmp_path, folder, capsys):
     messages = read_table(spark, awkward_dir, "due_restatements")
     shared = [f"--dues={awkward_dir}/dues.parquet", f"--store={folder.path}"]
-    for tag, days in [("middle", "2"), ("rest", "1, 3")]:
-        messages.where(f"day(restated_at) IN ({days})").write.parquet(str(tmp_path / tag))
-        main(["restate_dues", *shared, f"--restatements={tmp_path / tag}", f"--tag={tag}"])
+    for name, days in [("middle", "2"), ("rest", "1, 3")]:
+        messages.where(f"day(restated_at) IN ({days})").write.parquet(str(tmp_path / name))
+
+    def deliver(name, tag):
+        main(["restate_dues", *shared, f"--restatements={tmp_path / name}", f"--tag={tag}"])
+
+    with stop_after_each("-first"), pytest.raises(Stopped, match="dues/commits"):
+        deliver("middle", "first")
+    deliver("rest", "second")
+    with pytest.raises(SystemExit):
+        deliver("rest", "first")
+    assert "already applied with other rows" in capsys.readouterr().err
     expected = run_sql(awkward_dir, DUE_PROFILE_REFRESH_SQL).drop("refreshed")
     assert_same_table(ProfileStore(folder / "profiles").table.read().drop("refreshed"), expected)
 

@@ -5,7 +5,34 @@ import pytest
 from duecourse.catalog import JOBS
 from tests.support import assert_same_table, run_sql, sql_of
 
-exact_jobs = pytest.mark.parametrize("name", [name for name, job in JOBS.items() if sql_of(job)])
+EXACT = [name for name, job in JOBS.items() if sql_of(job)]
+
+# Everyday tests compare these with their SQL after stops or a second run instead.
+RESTARTED = {
+    *(name for name in EXACT if name.startswith("stream_") or name.endswith("_refresh")),
+    "contact_feed_merge",
+    "due_version_history",
+}
+
+# These are compared in slices every day, and the others in the exhaustive run.
+CORE = {
+    "call_gap_join",
+    "contact_nearest_due",
+    "contact_next_due",
+    "contact_previous_due",
+    "contact_profile",
+    "due_enrichment",
+    "due_profile",
+    "window_local_due_features",
+}
+
+exact_jobs = pytest.mark.parametrize("name", EXACT)
+
+
+def everyday(names):
+    marks = {name: () if name in names else pytest.mark.exhaustive for name in EXACT}
+    cases = [pytest.param(name, marks=marks[name]) for name in EXACT]
+    return pytest.mark.parametrize("name", cases)
 
 
 def check(spark, name, data_dir):
@@ -13,13 +40,12 @@ def check(spark, name, data_dir):
     assert_same_table(job(spark, data_dir), run_sql(data_dir, sql_of(job)))
 
 
-@exact_jobs
+@everyday(set(EXACT) - RESTARTED)
 def test_awkward_rows(spark, awkward_dir, name):
     check(spark, name, awkward_dir)
 
 
-@exact_jobs
-@pytest.mark.exhaustive
+@everyday(CORE)
 def test_awkward_rows_in_slices(spark, awkward_dir, as_if_huge, name):
     check(spark, name, awkward_dir)
 

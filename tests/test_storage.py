@@ -9,9 +9,12 @@ from pyspark.sql import functions as F
 
 from duecourse.concurrency import side_by_side
 from duecourse.sources.tables import read_dues
+from duecourse.storage import tables
+from duecourse.storage.folder import Folder
 from duecourse.storage.runs import RunMismatch, open_run
 from duecourse.storage.scratch import materialize, shared_folder, temporary_steps
 from duecourse.storage.tables import AppendTable, KeyedTable
+from tests.interruptions import Stopped, stop_before
 from tests.support import frame, rows_of
 
 PAIRS = {"key": "bigint", "value": "bigint"}
@@ -51,11 +54,12 @@ def test_only_steps_made_inside_a_scope_are_removed(spark):
         return Path(df.inputFiles()[0].removeprefix("file://"))
 
     outside = location(materialize(spark.range(3)))
-    with temporary_steps():
+    with temporary_steps() as keep:
+        kept = location(keep(spark.range(3)))
         (in_thread,) = side_by_side(spark, lambda: materialize(spark.range(3)))
         inside = location(in_thread)
         assert inside.exists()
-    assert outside.exists() and not inside.exists()
+    assert outside.exists() and kept.exists() and not inside.exists()
     assert outside.is_relative_to(shared_folder(spark).path.removeprefix("file:"))
 
 
@@ -107,5 +111,30 @@ def test_a_table_lives_on_without_its_superseded_commits(folder, pairs):
     assert rows_of(pruned.read()) == [(1, 5)]
 
 
+def test_small_changes_are_compacted_without_the_large_piece_under_them(spark, folder, pairs):
+    table = KeyedTable(folder, ["key"], compact_after=2, lookup="key")
+    table.create(spark.range(50_000).selectExpr("id AS key", "xxhash64(id) AS value"))
+    created = table.state().buckets
+    table.merge(pairs((7, 1)), "changed")
+    table.merge(pairs((7, 0)), "removed", remove=F.lit(True))
+    assert [pieces[:1] for pieces in table.state().buckets] == created
+    assert sorted(map(len, table.state().buckets)) == [1, 1, 2]
+    assert table.read().count() == 49_999
+
+
+def test_a_batch_lists_no_commits_and_still_knows_old_tags(folder, pairs, monkeypatch):
+    monkeypatch.setattr(tables, "_COMMITS_PER_SHELF", 2)
+    table, listed, names = AppendTable(folder), [], Folder.names
+    for batch in range(4):
+        table.append(pairs((batch, 0)), f"batch-{batch}")
+    monkeypatch.setattr(Folder, "names", lambda self: listed.extend(names(self)) or names(self))
+    with stop_before("batch-4"), pytest.raises(Stopped):
+        table.append(pairs((4, 0)), "batch-4")
+    for batch in (0, 4):
+        table.append(pairs((batch, 0)), f"batch-{batch}")
+    assert rows_of(table.read(), "key") == [(batch,) for batch in range(5)]
+    assert not any("batch" in name for name in listed)
+
+
 def test_a_run_on_tables_without_files(folder, pairs):
     assert open_run(folder.path, "split", [pairs((1, 1))]) == folder

@@ -6,15 +6,17 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from duecourse.catalog import JOBS
+from duecourse.operators.skew import lookup_join
 from duecourse.schema import CONTACT_FEED, CONTACTS, DUES
 from duecourse.sources.jobs_sql import CONTACT_CSV_LOAD_SQL
+from duecourse.storage import tables
 from duecourse.streaming import jobs
 from duecourse.streaming.base import arriving_rows
-from duecourse.streaming.contact_activity import ContactEpisodes
+from duecourse.streaming.contact_activity import ContactEpisodes, ContactProfiles
 from duecourse.streaming.intake import ContactIngest, CsvIntake, DailyContacts
 from duecourse.streaming.matching import ContactLabels, UnworkedBounces
 from tests.interruptions import stop_after_each
-from tests.support import assert_same_table, at, frame, rows_of, run_sql, sql_of
+from tests.support import assert_same_table, at, frame, rows_of, run_sql, setting, sql_of
 
 
 def run_with_stops(spark, job, data_dir, output):
@@ -28,7 +30,6 @@ def run_with_stops(spark, job, data_dir, output):
     raise AssertionError("the job made no progress")
 
 
-@pytest.mark.exhaustive
 @pytest.mark.parametrize(
     "name",
     [
@@ -56,7 +57,6 @@ def test_late_contacts_reach_their_side_table_once(spark, awkward_dir, folder):
     assert_same_table(stored.select("contact_id"), run_sql(awkward_dir, late))
 
 
-@pytest.mark.exhaustive
 def test_no_file_is_loaded_twice(spark, awkward_dir, folder):
     ledger, stops = run_with_stops(spark, jobs.stream_csv_intake, awkward_dir, folder.path)
     intake = CsvIntake(folder)
@@ -147,3 +147,25 @@ def test_a_flood_of_one_message_is_thinned_before_the_shuffle(folder):
     (state,) = query.lastProgress["stateOperators"]
     assert ingest.read().count() == 2
     assert state["customMetrics"]["numDroppedDuplicateRows"] < 50
+
+
+def test_a_batch_of_one_account_reads_and_writes_one_bucket(spark, folder, contacts, monkeypatch):
+    profiles, read = ContactProfiles(folder), []
+
+    def noting_files(rows, *others):
+        read.extend(rows.inputFiles())
+        return lookup_join(rows, *others)
+
+    def state_files():
+        return set(Path(folder.path).glob("*/commits/**/*.parquet"))
+
+    contacts.drop(*({"lan": lan, "created_at": at("2024-01-05")} for lan in range(200)))
+    with setting(spark, tables.BUCKETS_SETTING, 8):
+        profiles.catch_up(contacts.stream)
+    before = state_files()
+    monkeypatch.setattr(tables, "lookup_join", noting_files)
+    contacts.drop({"created_at": at("2024-01-09")})
+    profiles.catch_up(contacts.stream)
+
+    assert (len(before), len(read), len(state_files() - before)) == (16, 2, 2)
+    assert rows_of(profiles.read().dropna(subset="avg_time_between_all"), "lan") == [(1,)]

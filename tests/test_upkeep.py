@@ -8,10 +8,12 @@ import pyarrow.parquet as pq
 import pytest
 
 from duecourse.catalog import JOBS
+from duecourse.commands import dues_known_at
 from duecourse.features.training import TRAINING_WINDOWS
 from duecourse.plans import jobs_sql
 from duecourse.plans.refresh import ContactStore, LabelStore, ProfileStore
 from duecourse.plans.restatements import DueStore, restate
+from duecourse.plans.version_history import DueHistory
 from duecourse.plans.window_store import WindowStore
 from duecourse.schema import CONTACT_FEED, CONTACTS, DUES, RESTATEMENTS
 from duecourse.sources.tables import read_dues, read_table
@@ -42,6 +44,19 @@ def test_restatements_newest_first_stopped_and_twice(spark, awkward_dir, folder)
     assert_same_table(store.read(), run_sql(awkward_dir, jobs_sql.DUE_RESTATEMENT_UPSERT_SQL))
 
 
+def test_the_history_gives_the_dues_as_they_were_known(spark, awkward_dir, folder):
+    versions = JOBS["due_version_history"](spark, awkward_dir, folder.path)
+    assert_same_table(versions, run_sql(awkward_dir, jobs_sql.DUE_VERSION_HISTORY_SQL))
+    history = DueHistory(folder / "history")
+    history.apply(read_table(spark, awkward_dir, "due_restatements"), "again")
+    assert history.table.written("again").isEmpty()
+
+    for day in ("2025-03-31", "2025-04-02", "2025-04-03"):
+        sent = f"due_restatements AS (FROM main.due_restatements WHERE restated_at <= '{day}')"
+        expected = run_sql(awkward_dir, f"WITH {sent} FROM {jobs_sql.RESTATED_DUES}").drop("origin")
+        assert_same_table(dues_known_at(spark, history.table.folder.path, day), expected)
+
+
 def test_a_roll_leaves_shared_windows_alone_and_survives_a_stop(spark, awkward_dir, folder):
     dues, store = read_dues(spark, awkward_dir), WindowStore(folder)
     next_month = replace(TRAINING_WINDOWS, start=date(2023, 10, 5))
@@ -96,10 +111,9 @@ def test_a_feed_rewrites_only_the_neighbours_whose_gaps_change(spark, folder):
         (17, 7, "kept"),
         (22, 5, "kept"),
     ]
-    assert rows_of((folder / folder.names()[-1]).read(), "contact_id") == [(13,), (17,)]
+    assert rows_of(store.table.written("feed"), "contact_id") == [(13,), (17,)]
 
 
-@pytest.mark.exhaustive
 @pytest.mark.parametrize(
     "name", ["due_profile_refresh", "contact_feed_merge", "contact_label_refresh"]
 )

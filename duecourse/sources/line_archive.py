@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from duecourse.functions.values import flag
+from duecourse.operators.grouping import having_keys
+from duecourse.operators.skew import lookup_join
 from duecourse.schema import CSV_LINES
 from duecourse.sources.text_lines import read_lines
 from duecourse.storage.folder import Folder
@@ -41,20 +42,50 @@ class LineArchive:
         return folder.create_once(lambda staged: writer.text(staged.path))
 
     def identify(self, restored: DataFrame) -> DataFrame:
-        """Give lines read from the restored files their archived id, file name and number."""
-        in_piece = Window.partitionBy("piece").orderBy("line_no", "line_id")
-        repeated_header = flag(F.col("part") > 0)
-        index = self._lines.withColumn("place", F.row_number().over(in_piece) + repeated_header)
-        texts = restored.select(
-            F.regexp_extract("file_name", r"piece=([^/]+)/[^/]+$", 1).alias("piece"),
-            F.col("line_no").alias("place"),
-            "line_text",
-        )
-        return texts.join(index.drop("line_text").hint("merge"), ["piece", "place"]).select(
-            *CSV_LINES
-        )
+        """Give the lines of some restored files their archived id, file name and number."""
+        texts = _by_piece(restored)
+        return _identify(texts, having_keys(self._lines, texts.where("place = 1"), ["piece"]))
 
     def through_files(self, folder: Folder) -> DataFrame:
         """Restore the files, and return their lines as read from there."""
         restored = read_lines(folder.spark, self.restore(folder).pattern)
-        return materialize(self.identify(restored))
+        return _identify(_by_piece(restored), self._lines)
+
+
+def _by_piece(restored: DataFrame) -> DataFrame:
+    piece = F.substring_index(F.substring_index("file_name", "/piece=", -1), "/", 1)
+    return restored.select(piece.alias("piece"), F.col("line_no").alias("place"), "line_text")
+
+
+def _identify(texts: DataFrame, archived: DataFrame) -> DataFrame:
+    """Where a piece's ids and numbers both run on without gaps, they follow from a line's place.
+
+    Only the lines of other pieces are shuffled, to meet their archived rows.
+    """
+    pieces = materialize(
+        archived.groupBy("piece", "file_name").agg(
+            F.expr("min(line_id) AS first_id"),
+            F.expr("min(line_no) AS first_no"),
+            F.expr("if(min(part) > 0, 2, 1) AS first_place"),
+            F.expr(
+                "min(line_id - line_no) = max(line_id - line_no)"
+                " AND count(*) = max(line_no) - min(line_no) + 1 AS gapless"
+            ),
+        )
+    )
+    counted = (
+        lookup_join(texts, pieces.where("gapless"), ["piece"], "inner")
+        .where("place >= first_place")
+        .withColumn("line_id", F.expr("first_id + (place - first_place)"))
+        .withColumn("line_no", F.expr("first_no + (place - first_place)"))
+        .select(*CSV_LINES)
+    )
+    others = pieces.where("NOT gapless").select("piece", "first_place")
+    if others.isEmpty():
+        return counted
+    in_piece = Window.partitionBy("piece").orderBy("line_no", "line_id")
+    index = lookup_join(archived.drop("line_text"), others, ["piece"], "inner").withColumn(
+        "place", F.row_number().over(in_piece) + F.col("first_place") - 1
+    )
+    uncounted = lookup_join(texts, others, ["piece"], "left_semi")
+    return counted.union(uncounted.join(index.hint("merge"), ["piece", "place"]).select(*CSV_LINES))

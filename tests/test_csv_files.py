@@ -1,13 +1,16 @@
 """Reading real CSV files, and restoring archived ones."""
 
+import csv
 import gzip
+import random
 
 from duecourse.schema import CSV_LINES
 from duecourse.sources.csv_export import CsvExport, loaded_rows, quarantined_lines
 from duecourse.sources.line_archive import LineArchive
+from duecourse.sources.quoted_lines import join_quoted_lines
 from duecourse.sources.tables import read_table
-from duecourse.sources.text_lines import read_lines, scan_text
-from tests.support import assert_same_table, at, frame, rows_of, setting
+from duecourse.sources.text_lines import number_lines, read_lines, scan_text
+from tests.support import assert_same_table, at, frame, plan_of, rows_of, setting
 
 FIELDS = {"lan": "bigint", "seen": "timestamp_ntz", "note": "string"}
 
@@ -73,3 +76,25 @@ def test_an_archive_survives_restoring_in_pieces(spark, awkward_dir, folder):
     restored = LineArchive(archived, piece_lines=30).through_files(folder)
     assert len(folder.names()) > 20
     assert_same_table(restored, archived)
+
+
+def test_lines_with_consecutive_ids_are_identified_without_a_shuffle(spark, folder):
+    lines = [(n + 50, f"{n // 9}.csv", n % 9 + 1, str(n)) for n in range(18)]
+    archived = frame(spark, CSV_LINES, lines)
+    restored = LineArchive(archived, piece_lines=3).through_files(folder)
+    assert "hashpartitioning" not in plan_of(restored)
+    assert_same_table(restored, archived)
+
+
+def test_records_with_line_breaks_equal_those_of_a_sequential_reader(spark, tmp_path, as_if_huge):
+    # Notes made up for the test from the characters that matter to a CSV reader.
+    draw = random.Random(0)
+    notes = [["x" + "".join(draw.choices('",\n\r a', k=6)) for _ in range(2)] for _ in range(150)]
+    with open(tmp_path / "a.csv", "w", newline="") as file:
+        csv.writer(file).writerows([["first", "second"], *notes])
+        file.write('"never closed\nx,y')
+    with setting(spark, "spark.sql.files.maxPartitionBytes", 500):
+        lines = number_lines(scan_text(spark.read, str(tmp_path), "\n"))
+    parsed = CsvExport(join_quoted_lines(lines), {"first": "string", "second": "string"}).parsed()
+    assert [cells for _, *cells in rows_of(loaded_rows(parsed))] == [*notes, ["x", "y"]]
+    assert rows_of(quarantined_lines(parsed), "line_text") == [('"never closed',)]

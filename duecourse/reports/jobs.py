@@ -14,6 +14,7 @@ from duecourse.reports import (
     portfolio,
     screening,
     sketches,
+    trial,
     windows,
 )
 from duecourse.sources.tables import read_contacts, read_dues, read_table
@@ -105,6 +106,12 @@ def channel_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     return dialling.escalations(read_contacts(spark, data_dir))
 
 
+def followup_trial_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each follow-up raised repayment in the randomised trial, overall and by grade."""
+    bounces = read_table(spark, data_dir, "followup_trial")
+    return trial.trial_effects(bounces, read_dues(spark, data_dir))
+
+
 def window_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     """The windows that each stored plan yields, with their labels and bounds."""
     return expand_plans(read_table(spark, data_dir, "window_plans"))

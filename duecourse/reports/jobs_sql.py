@@ -316,3 +316,26 @@ WITH shares AS (
 SELECT attribute_name, attribute_value, goods, bads, ln(g / b) AS weight_of_evidence,
        sum((g - b) * ln(g / b)) OVER (PARTITION BY attribute_name) AS information_value
 FROM shares"""
+
+FOLLOWUP_TRIAL_EFFECTS_SQL = """
+WITH graded AS (
+    SELECT arm, t.fl_bounce_tp5 = 0 AS was_repaid,
+           if(experian_bucket IN ('A', 'B', 'C', 'D', 'E'), experian_bucket, 'other') AS grade
+    FROM followup_trial AS t LEFT JOIN dues AS d ON d.lan = t.lan AND d.due_date < t.due_date
+    WHERE t.fl_bounce_tp5 IN (0, 1)
+    QUALIFY row_number() OVER (PARTITION BY trial_id ORDER BY d.due_date DESC, due_id DESC) = 1
+), cells AS (
+    SELECT bureau_grade, unnest(['NONE', 'SMS', 'CALL', 'DISPOSITION']) AS arm
+    FROM (SELECT unnest(['A', 'B', 'C', 'D', 'E', 'other', 'all']) AS bureau_grade)
+), rates AS (
+    SELECT bureau_grade, cells.arm, count(was_repaid) AS bounces,
+           count() FILTER (was_repaid) AS repaid, avg(was_repaid::INT) AS repay_rate,
+           repay_rate * (1 - repay_rate) / bounces AS variance
+    FROM cells LEFT JOIN graded ON graded.arm = cells.arm AND bureau_grade IN (grade, 'all')
+    GROUP BY bureau_grade, cells.arm
+)
+SELECT r.* EXCLUDE (variance), r.repay_rate - control.repay_rate AS uplift,
+       sqrt(r.variance + control.variance) AS std_error
+FROM rates AS r LEFT JOIN rates AS control
+  ON control.bureau_grade = r.bureau_grade AND control.arm = 'NONE' AND r.arm <> 'NONE'
+"""

@@ -14,10 +14,10 @@ from duecourse.models.events import CUTOFF
 from duecourse.models.fitting import saved_model, with_score
 from duecourse.models.scorecard import fit_scorecard
 from duecourse.models.segments import segment_accounts
-from duecourse.models.uplift import estimate_uplift
+from duecourse.models.uplift import estimate_trial_uplift, estimate_uplift
 from duecourse.operators.month_windows import WindowPlan
 from duecourse.operators.ranks import ranking_metrics
-from duecourse.sources.tables import read_contacts, read_dues
+from duecourse.sources.tables import read_contacts, read_dues, read_table
 from duecourse.storage.folder import Folder
 from duecourse.storage.runs import open_run
 from duecourse.storage.scratch import temporary_steps
@@ -124,6 +124,17 @@ def contact_uplift(spark: SparkSession, data_dir: str, output: str | None = None
     return (run / "accounts").publish(uplift.accounts)
 
 
+@temporary_steps()
+def trial_uplift(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Recommend per account a follow-up, or none, by its effect in the randomised trial."""
+    dues, contacts = read_dues(spark, data_dir), read_contacts(spark, data_dir)
+    trial = read_table(spark, data_dir, "followup_trial")
+    run = open_run(output, "trial_uplift", [trial, dues, contacts])
+    uplift = estimate_trial_uplift(trial, dues, contacts)
+    (run / "channels").publish(uplift.channels)
+    return (run / "accounts").publish(uplift.accounts)
+
+
 @temporary_steps()
 def bounce_scorecard_fit(
     spark: SparkSession, data_dir: str, output: str | None = None

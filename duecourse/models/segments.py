@@ -6,10 +6,11 @@ from typing import NamedTuple
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from duecourse.functions.values import array_sum, number, or_zero, present
+from duecourse.functions.values import array_sum, flag, number, or_zero, present
+from duecourse.operators.ordered import OrderedGroups, row_number
 from duecourse.storage.scratch import materialize
 
 BEHAVIOUR = (
@@ -20,6 +21,10 @@ BEHAVIOUR = (
     "proportion_of_payment",
 )
 
+# Segments have settled when this share of accounts has no centre nearer by more than a trifle.
+_SETTLED_SHARE = 0.99
+_NEGLIGIBLE = 0.01
+
 
 class Segmentation(NamedTuple):
     """Each account's segment, the segments' standardised centres, and the scaling behind them."""
@@ -33,6 +38,8 @@ def segment_accounts(dues: DataFrame, segments: int = 5) -> Segmentation:
     """Cluster accounts by their standardised means of ``BEHAVIOUR``; an unknown mean is average.
 
     Segments are numbered from 1 by rising bounce rate, so a number keeps its meaning across runs.
+    All are used if there are enough distinct accounts, and they are at least as tight as equal
+    bands of bounce rate.
     """
     means = materialize(
         dues.where(present("lan"))
@@ -64,14 +71,58 @@ def segment_accounts(dues: DataFrame, segments: int = 5) -> Segmentation:
 
 
 def _cluster(points: DataFrame, segments: int) -> DataFrame:
+    """Settle the better of k-means and plain bands; k-means alone can stop in a worse optimum."""
     possible = points.select(*BEHAVIOUR).distinct().limit(segments).count()
     if possible < 2:
         return points.withColumn("cluster", F.lit(0))
     # One seeding step per segment finds enough distinct centres even beside extreme outliers.
-    k_means = KMeans(
-        k=possible, initSteps=segments, tol=2e-3, maxIter=300, seed=1, predictionCol="cluster"
-    )
-    return k_means.fit(points).transform(points)
+    k_means = KMeans(k=possible, initSteps=segments, tol=2e-3, maxIter=300, seed=1)
+    fitted = k_means.setPredictionCol("cluster").fit(points).transform(points)
+    starts = (_describe(fitted), _describe(_bands(points, possible)))
+    clusters = min(starts, key=lambda start: sum(cluster.squares for cluster in start))
+    return _settle(points, [cluster.centre for cluster in clusters], possible)
+
+
+def _bands(points: DataFrame, bands: int) -> DataFrame:
+    """Clusters of near-equal size along the first measure, the larger ones first."""
+    size, larger = divmod(points.count(), bands)
+    in_order = OrderedGroups.of(points, [], [BEHAVIOUR[0], "lan"])
+    band = f"greatest((place - 1) DIV {size + 1}, (place - 1 - {larger}) DIV {size})"
+    return in_order.annotate(points, place=row_number()).withColumn("cluster", F.expr(band))
+
+
+def _settle(points: DataFrame, centres: list[list[float]], segments: int) -> DataFrame:
+    """Lloyd's steps, none of which adds to the squared distances, until few accounts would move.
+
+    A segment that has run empty starts again at the account that is farthest from every centre.
+    """
+    while True:
+        distances = _distances(centres)
+        closest = F.array_position(distances, F.array_min(distances))
+        clustered = points.withColumn("cluster", closest)
+        centres = [cluster.centre for cluster in _describe(clustered)]
+        measured = clustered.withColumn("distances", _distances(centres))
+        nearest = F.array_min("distances")
+        if len(centres) < segments:
+            centres.append(measured.agg(F.max_by(F.array(*BEHAVIOUR), nearest)).first()[0])
+            continue
+        own = F.get("distances", F.col("cluster").cast("int") - 1)
+        if measured.agg(F.avg(flag(own <= nearest + _NEGLIGIBLE))).first()[0] >= _SETTLED_SHARE:
+            return clustered
+
+
+def _describe(clustered: DataFrame) -> list[Row]:
+    """In order, each cluster's ``centre`` and the sum of ``squares`` around it."""
+    centre = F.array(*(F.avg(name) for name in BEHAVIOUR)).alias("centre")
+    squares = (F.count("*") * sum(F.var_pop(name) for name in BEHAVIOUR)).alias("squares")
+    return sorted(clustered.groupBy("cluster").agg(centre, squares).collect())
+
+
+def _distances(centres: list[list[float]]) -> Column:
+    def distance(centre: list[float]) -> str:
+        return " + ".join(f"pow({name} - ({mean}D), 2)" for name, mean in zip(BEHAVIOUR, centre))
+
+    return F.array(*(F.sqrt(F.expr(distance(centre))) for centre in centres))
 
 
 def _centres(clustered: DataFrame) -> DataFrame:

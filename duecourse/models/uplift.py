@@ -3,43 +3,51 @@
 Collections choose a channel by how risky an account looks, so a raw comparison mixes up the channel
 and the risk. This uses the R-learner (Nie and Wager, 2021): predict both repayment and the choice
 of channel from what was known at the bounce, and regress what is left of the one on what is left of
-the other. The data is not an experiment, so the estimates hold only as far as those inputs capture
-why a channel was chosen.
+the other. Each account is predicted by models fitted on the other half of the accounts.
+
+On everyday contacts the estimates hold only as far as those inputs capture why a channel was
+chosen. On a randomised trial the chances are known, and they hold without that assumption.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import timedelta
+from functools import partial, reduce
 from typing import NamedTuple
 
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.ml.regression import LinearRegression
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from duecourse.concurrency import side_by_side
 from duecourse.features.contacts import CONTACT_ORDER, timed_contacts
 from duecourse.features.dues import TIME_ORDER, dated_dues, timed_dues
-from duecourse.functions.values import clip, equals, flag, named, or_zero
+from duecourse.features.profiles import distinct_accounts
+from duecourse.functions.values import array_sum, clip, equals, flag, named, or_zero
 from duecourse.models.fitting import fit_choice, fit_classifier, with_score
 from duecourse.models.history import CONTACT_HISTORY_TERMS, DUE_HISTORY_TERMS, with_account_record
 from duecourse.models.terms import BILLING_COLUMNS, BILLING_TERMS
 from duecourse.operators.grouping import latest_per_key
 from duecourse.operators.timeline import asof_join
-from duecourse.schema import CALL, FIELD_VISIT, INBOUND, SMS
+from duecourse.reports.trial import settled_trial_rows
+from duecourse.schema import CALL, FIELD_VISIT, INBOUND, NO_CONTACT, SMS
 from duecourse.storage.scratch import materialize
 
-NO_CONTACT = "NONE"
-
 # The channels, each with the column that reports its effect.
 ARMS = {SMS: "sms_uplift", CALL: "call_uplift", FIELD_VISIT: "field_uplift"}
 
 _TERMS = [*BILLING_TERMS, *DUE_HISTORY_TERMS, *CONTACT_HISTORY_TERMS]
 _OUTCOMES = ("fl_bounce", "fl_bounce_tp5")
-_PREDICTIONS = ("risk", "chances", "past_reached", "past_contacts")
+_FOLDS = 2
 
-# The ridge penalty on effects, worth some hundred bounces that show none. It quiets rare channels.
-_SCEPTICISM = 25.0
+# The ridge penalty expects a channel's mean effect to be about this large, and to change by about
+# that much per standard deviation of an input. An outcome of 0 or 1 has a variance of 1/4 at most.
+_USUAL_EFFECT = 0.1
+_USUAL_CHANGE = 0.01
+_OUTCOME_VARIANCE = 0.25
 
 
 class Uplift(NamedTuple):
@@ -59,36 +67,90 @@ def estimate_uplift(
 
     A bounce's treatment is the channel of the first attempt made ``within`` that time. Later
     attempts are left out, because they are made only if the customer has not paid. The best channel
-    is ``NONE`` unless it adds at least ``worthwhile`` to the chance of repaying.
+    is ``NONE`` unless it adds at least ``worthwhile`` to the chance of repaying. Every account of
+    either table gets a row; one without a dated due has no ``due_id`` and is judged by its
+    contacts.
     """
-    billed = dated_dues(dues).select("lan", *TIME_ORDER, *_OUTCOMES, *BILLING_COLUMNS)
-    known = materialize(with_account_record(timed_dues(billed), dues, contacts))
+    known = _situations(dues, contacts)
     settled = known.where((F.col("fl_bounce") == 1) & F.col("fl_bounce_tp5").isin(0, 1))
-    bounces = materialize(_with_first_response(settled, contacts, within))
-    risk_model, choice_model = side_by_side(
-        dues.sparkSession,
-        lambda: fit_classifier(bounces, _TERMS, "fl_bounce_tp5"),
-        lambda: fit_choice(bounces, _TERMS, "arm"),
+    bounces = _with_first_response(settled, contacts, within)
+    return _learn(bounces, latest_per_key(known, ["lan"], TIME_ORDER), worthwhile, by_lot=False)
+
+
+def estimate_trial_uplift(
+    trial: DataFrame, dues: DataFrame, contacts: DataFrame, worthwhile: float = 0.01
+) -> Uplift:
+    """As ``estimate_uplift``, from a later trial in which bounces drew their arms at even chances.
+
+    Accounts are described by their record at their last due, which precedes the trial.
+    """
+    latest = materialize(latest_per_key(_situations(dues, contacts), ["lan"], TIME_ORDER))
+    drawn = settled_trial_rows(trial).select("lan", "fl_bounce_tp5", _arm_of("arm").alias("arm"))
+    return _learn(drawn.join(latest.drop(*_OUTCOMES), "lan"), latest, worthwhile, by_lot=True)
+
+
+def _situations(dues: DataFrame, contacts: DataFrame) -> DataFrame:
+    """What was known at each dated due, and for accounts without one, at the end of time."""
+    billed = dated_dues(dues).select("lan", *TIME_ORDER, *_OUTCOMES, *BILLING_COLUMNS)
+    unbilled = (
+        distinct_accounts(dues.select("lan").union(contacts.select("lan")))
+        .join(distinct_accounts(billed), "lan", "left_anti")
+        .withColumn("due_date", F.expr("TIMESTAMP_NTZ '9999-01-01'"))
     )
+    rows = billed.unionByName(materialize(unbilled), allowMissingColumns=True)
+    return materialize(with_account_record(timed_dues(rows), dues, contacts))
 
-    def predicted(rows: DataFrame) -> DataFrame:
-        chosen = choice_model.transform(with_score(risk_model, rows, "risk"))
-        return chosen.withColumn("chances", vector_to_array("probability"))
 
-    observed = materialize(predicted(bounces).select("fl_bounce_tp5", "arm", *_PREDICTIONS))
-    effects = _fit_effects(observed)
-    latest = predicted(latest_per_key(known, ["lan"], TIME_ORDER)).withColumns(effects)
-    return Uplift(_recommend(latest, worthwhile), _by_channel(observed.withColumns(effects)))
+def _arm_of(channel: str) -> Column:
+    """The channel's place in ``ARMS``, from 1, or 0 for none."""
+    return or_zero(F.array_position(F.lit(list(ARMS)), F.col(channel)))
 
 
 def _with_first_response(bounces: DataFrame, contacts: DataFrame, within: timedelta) -> DataFrame:
-    """Add ``arm``: the place in ``ARMS`` of the first attempt's channel, from 1, or 0 for none."""
     attempts = contacts.where(F.col("type").isin(*ARMS) & ~equals("call_type", INBOUND))
     first = timed_contacts(attempts.select("lan", *CONTACT_ORDER, "type"))
     in_time = F.col("created_at") - F.col("due_date") < within
-    arm = or_zero(F.when(in_time, F.array_position(F.lit(list(ARMS)), F.col("type"))))
     answered = asof_join(timed_dues(bounces), first, ["lan"], "forward")
-    return answered.select(*bounces.columns, arm.alias("arm"))
+    return answered.select(*bounces.columns, or_zero(F.when(in_time, _arm_of("type"))).alias("arm"))
+
+
+def _learn(bounces: DataFrame, accounts: DataFrame, worthwhile: float, by_lot: bool) -> Uplift:
+    bounces = materialize(bounces)
+    rows = bounces.unionByName(accounts, allowMissingColumns=True)
+    inputs = F.expr(f"array({', '.join(term.sql for term in _TERMS)}) AS inputs")
+    predicted = _cross_fit(bounces, by_lot)(materialize(rows))
+    predicted = materialize(
+        predicted.select("lan", "due_id", "fl_bounce_tp5", "arm", "risk", "chances", inputs)
+    )
+    observed = predicted.where("arm IS NOT NULL")
+    effects = _fit_effects(observed)
+    recommended = _recommend(predicted.where("arm IS NULL").withColumns(effects), worthwhile)
+    return Uplift(recommended, _by_channel(observed.withColumns(effects)))
+
+
+def _cross_fit(bounces: DataFrame, by_lot: bool) -> Callable[[DataFrame], DataFrame]:
+    """The function that adds ``risk`` and the arms' ``chances``, learnt from other accounts."""
+    fold = F.pmod(F.xxhash64("lan"), F.lit(_FOLDS))
+
+    def fit_each(fit: Callable, label: str) -> list:
+        fits = (partial(fit, bounces.where(fold != n), _TERMS, label) for n in range(_FOLDS))
+        return side_by_side(bounces.sparkSession, *fits)
+
+    risks, choices = side_by_side(
+        bounces.sparkSession,
+        lambda: fit_each(fit_classifier, "fl_bounce_tp5"),
+        lambda: None if by_lot else fit_each(fit_choice, "arm"),
+    )
+
+    def predict(rows: DataFrame, number: int) -> DataFrame:
+        scored = with_score(risks[number], rows.where(fold == number), "risk")
+        if by_lot:
+            return scored.withColumn("chances", F.lit([1 / (len(ARMS) + 1)] * (len(ARMS) + 1)))
+        return choices[number].transform(scored).select(
+            *scored.columns, vector_to_array("probability").alias("chances")
+        )
+
+    return lambda rows: reduce(DataFrame.union, (predict(rows, n) for n in range(_FOLDS)))
 
 
 def _chance_of(arm: int) -> Column:
@@ -96,24 +158,38 @@ def _chance_of(arm: int) -> Column:
 
 
 def _fit_effects(training: DataFrame) -> dict[str, Column]:
-    """Each channel's effect as a linear function of the account's risk and ease of reach."""
+    """Each channel's effect as a linear function of the standardised ``inputs``."""
     rows = training.count()
-    if not rows:
+    if rows < 2:
         return dict.fromkeys(ARMS.values(), F.lit(0.0))
-    reach = (F.col("past_reached") + 1) / (F.col("past_contacts") + 2)
-    modifiers = [F.lit(1.0), 2 * F.col("risk") - 1, 2 * reach - 1]
-    surprises = (flag(F.col("arm") == arm) - _chance_of(arm) for arm in range(1, len(ARMS) + 1))
-    design = F.array(*(surprise * modifier for surprise in surprises for modifier in modifiers))
-    residuals = training.select(
-        array_to_vector(design).alias("features"),
-        (F.col("risk") - F.col("fl_bounce_tp5")).alias("label"),
+    residual = F.col("risk") - F.col("fl_bounce_tp5")
+    moments = Summarizer.metrics("mean", "std").summary(array_to_vector(F.col("inputs")))
+    (means, deviations), spread = training.agg(moments, F.stddev_pop(residual)).first()
+    if not spread:
+        return dict.fromkeys(ARMS.values(), F.lit(0.0))
+    scales = [_USUAL_CHANGE / each if each > 1e-9 else 0.0 for each in deviations.tolist()]
+    centred = F.zip_with("inputs", F.lit(means.tolist()), lambda value, mean: value - mean)
+    modifiers = F.array_prepend(_times(centred, F.lit(scales)), _USUAL_EFFECT)
+
+    def block(arm: int) -> Column:
+        surprise = flag(F.col("arm") == arm) - _chance_of(arm)
+        return _times(modifiers, F.array_repeat(surprise, len(scales) + 1))
+
+    design = array_to_vector(F.concat(*map(block, range(1, len(ARMS) + 1))))
+    # Spark divides the squared errors by the rows, and the penalty by the label's spread.
+    ridge = LinearRegression(
+        fitIntercept=False,
+        standardization=False,
+        solver="normal",
+        regParam=_OUTCOME_VARIANCE * spread / rows,
     )
-    ridge = GeneralizedLinearRegression(fitIntercept=False, regParam=_SCEPTICISM / rows)
-    weights = ridge.fit(residuals).coefficients.toArray().reshape(len(ARMS), len(modifiers))
-    return {
-        column: sum(modifier * weight for modifier, weight in zip(modifiers, row))
-        for column, row in zip(ARMS.values(), weights.tolist())
-    }
+    fitted = ridge.fit(training.select(design.alias("features"), residual.alias("label")))
+    weights = fitted.coefficients.toArray().reshape(len(ARMS), -1).tolist()
+    return dict(zip(ARMS.values(), (array_sum(_times(modifiers, F.lit(own))) for own in weights)))
+
+
+def _times(left: Column, right: Column) -> Column:
+    return F.zip_with(left, right, lambda a, b: a * b)
 
 
 def _recommend(latest: DataFrame, worthwhile: float) -> DataFrame:

@@ -68,8 +68,21 @@ def test_effects_equal_the_dense_ridge_solution(spark, awkward_dir, folder):
 
 @pytest.mark.parametrize("data", ["sample_dir", "awkward_dir"])
 def test_segments_are_a_settled_clustering(spark, request, folder, data):
-    data_dir = request.getfixturevalue(data)
-    means = dues_of(data_dir).groupby("lan")[list(BEHAVIOUR)].mean()
+    check_segments(spark, request.getfixturevalue(data), folder)
+
+
+@pytest.mark.parametrize("accounts", [10, 25])
+def test_evenly_spread_accounts_are_as_tight_as_bands(spark, tmp_path, folder, accounts):
+    dues = [
+        {"due_id": lan * accounts + n, "lan": lan, "fl_bounce": int(n < lan)}
+        for lan in range(accounts)
+        for n in range(accounts)
+    ]
+    check_segments(spark, write_tables(tmp_path / "data", dues=dues), folder)
+
+
+def check_segments(spark, data_dir, folder):
+    means = dues_of(data_dir)[["lan", *BEHAVIOUR]].astype(float).groupby("lan").mean()
     points = ((means - means.mean()) / means.std(ddof=0)).fillna(0)
     lans, numbers, distances = zip(*rows_of(jobs.account_segments(spark, data_dir, folder.path)))
     assert list(lans) == list(points.index) and set(numbers) == {1, 2, 3, 4, 5}
@@ -80,7 +93,8 @@ def test_segments_are_a_settled_clustering(spark, request, folder, data):
     np.testing.assert_allclose(distances, to_own, atol=1e-9)
     assert np.mean(to_own <= to_each.min(axis=1) + 0.01) >= 0.99
     bands = np.array_split(points.sort_values(BEHAVIOUR[0], kind="stable").to_numpy(), 5)
-    assert (to_own**2).sum() < sum(((band - band.mean(axis=0)) ** 2).sum() for band in bands)
+    in_bands = sum(((band - band.mean(axis=0)) ** 2).sum() for band in bands)
+    assert (to_own**2).sum() <= in_bands + 1e-9
     saved = rows_of((folder / "segments" / "centres").read(), "segment_no", *BEHAVIOUR)
     np.testing.assert_allclose(np.array(saved)[:, 1:], centres, atol=1e-9)
 
@@ -116,6 +130,30 @@ def test_uplift_sees_through_the_targeting_of_risky_accounts(spark, tmp_path, fo
     assert len(accounts) == 2000 and (accounts.best_channel == "CALL").all()
 
 
+@pytest.mark.parametrize("job", [jobs.contact_uplift, jobs.trial_uplift])
+def test_each_kind_of_account_gets_the_channel_that_helps_it(spark, tmp_path, job):
+    # A made-up portfolio: one channel helps grades A and C, and any contact puts grade E off.
+    answers = {"A": "SMS", "C": "CALL", "E": "NONE"}
+    draw, dues, contacts, trial = random.Random(0), [], [], []
+    for number in range(12_000):
+        lan, due_date = number // 4, datetime(2024, 1 + number % 4, 5)
+        grade, arm = "ACE"[lan % 3], draw.choice(["CALL", "SMS", "DISPOSITION", "NONE"])
+        effect = 0 if arm == "NONE" else -0.2 if grade == "E" else 0.3 * (arm == answers[grade])
+        bounce = {"lan": lan, "due_date": due_date, "fl_bounce": 1}
+        unpaid = [{"fl_bounce_tp5": int(draw.random() > 0.4 + effect)} for _ in range(2)]
+        dues.append({"due_id": number, "experian_bucket": grade, **bounce, **unpaid[0]})
+        trial.append({"trial_id": number, "arm": arm, **bounce, **unpaid[1]})
+        contacts.append({"contact_id": number, "lan": lan, "created_at": due_date, "type": arm})
+    dues.append({"due_id": -1, "lan": -1})
+    contacts.append({"contact_id": -1, "lan": -2})
+    data_dir = write_tables(tmp_path, dues=dues, contacts=contacts, followup_trial=trial)
+
+    found = dict(rows_of(job(spark, data_dir), "lan", "best_channel"))
+    assert list(found) == list(range(-2, 3000))
+    for start, answer in enumerate(answers.values()):
+        assert np.mean([found[lan] == answer for lan in range(start, 3000, 3)]) > 0.95
+
+
 @pytest.mark.exhaustive
 @pytest.mark.parametrize(
     "job",
@@ -125,6 +163,7 @@ def test_uplift_sees_through_the_targeting_of_risky_accounts(spark, tmp_path, fo
         jobs.contact_uplift,
         jobs.payment_share_model,
         jobs.repayment_reason_codes,
+        jobs.trial_uplift,
     ],
 )
 def test_odd_and_empty_tables(spark, awkward_dir, one_label_dir, empty_dir, job):

@@ -67,7 +67,10 @@ def scored_examples(spark, name, data_dir):
 @pytest.mark.parametrize("name", EXAMPLES)
 def test_classifiers_beat_their_baseline_on_later_months(spark, large_dir, name):
     scored = scored_examples(spark, name, large_dir)
-    assert auc(scored.label, scored.score) > auc(scored.label, scored.baseline) + 0.02
+    windows = [rows for _, rows in scored.groupby("window_key")] if "window_key" in scored else []
+    for parts in ([scored], windows or [scored]):
+        gains = [auc(rows.label, rows.score) - auc(rows.label, rows.baseline) for rows in parts]
+        assert np.mean(gains) > 0.02
     assert scored.score.mean() == pytest.approx(scored.label.mean(), abs=0.05)
 
 
@@ -107,7 +110,6 @@ def with_another_future(data_dir, folder, moment):
     return write_tables(folder, dues=dues, contacts=contacts)
 
 
-@pytest.mark.exhaustive
 @pytest.mark.parametrize(
     "name, table, time",
     [
@@ -130,7 +132,13 @@ def test_no_outcome_from_its_own_instant_on_moves_a_score(
     assert len(set(first.values())) > 10 and first == pytest.approx(second, abs=1e-6)
 
 
-@pytest.mark.exhaustive
+def test_the_repayment_model_never_sees_the_month_it_predicts(spark, awkward_dir, tmp_path):
+    altered = with_another_future(awkward_dir, tmp_path, datetime(2025, 2, 5))
+    first, second = (jobs.repayment_model(spark, data) for data in (awkward_dir, altered))
+    assert rows_of(first, "lan", "label_tp5") != rows_of(second, "lan", "label_tp5")
+    assert_same_table(first.drop("label_tp5"), second.drop("label_tp5"), 1e-6)
+
+
 def test_the_backtest_never_looks_past_a_window(spark, awkward_dir, tmp_path, folder):
     altered = with_another_future(awkward_dir, tmp_path, datetime(2024, 12, 5))
     first = jobs.repayment_backtest(spark, awkward_dir, folder.path)

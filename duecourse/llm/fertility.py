@@ -73,7 +73,7 @@ class Band:
 
 @dataclass(frozen=True)
 class Screen:
-    """A vocabulary file and its bands: by language and script, else by script, else ``otherwise``."""
+    """A vocabulary file, and its bands by language and script, by script, and ``otherwise``."""
 
     vocabulary: str
     otherwise: Band
@@ -128,13 +128,14 @@ def assess_quality(
 ) -> DataFrame:
     """Add each text's counts, its ``fertility`` under each vocabulary, ``reasons`` and ``kept``.
 
-    The counts are those of ``base_counts``. ``base_failed`` marks a text under 50 words or with over
-    half of them repeated. A text is kept if it has no reason against it: neither ``base`` nor a
-    measure outside its band. ``script`` is that of most of its letters, and Latin without any.
+    The counts are those of ``base_counts``. ``base_failed`` marks a text under 50 words or with
+    over half of them repeated. A text is kept if it has no reason against it: neither ``base`` nor
+    a measure outside its band. ``script`` is that of most of its letters, and Latin without any.
 
-    A null text counts as empty: it has no tokens, null measures, and fails the base rule. A null
-    or unknown language, or ``lang_col=None``, takes the script's band. Every row is judged alone,
-    repeats too. Columns with the new names are replaced, and an empty table stays empty.
+    Texts of any length are measured whole. A null text counts as empty: it has no tokens, null
+    measures, and fails the base rule. A null or unknown language, or ``lang_col=None``, takes the
+    script's band. Every row is judged alone, repeats too. Columns with the new names are replaced,
+    and an empty table stays empty.
     """
     files = [VocabularyFile.read(screen.vocabulary, tokenizer_dir) for screen in screens]
     columns = DataType.fromDDL(_COLUMNS)
@@ -202,7 +203,7 @@ class _Judge:
             if len(ids):
                 shares = np.unique(ids, return_counts=True)[1] / len(ids)
                 entropy = (shares * np.log2(1 / shares)).sum()
-                measures = (len(text) / len(ids), np.count_nonzero(fallback[ids]) / len(ids), entropy)
+                measures = (len(text) / len(ids), fallback[ids].mean(), entropy)
                 breaches = screen.band(language, script).breaches(len(ids), *measures)
                 reasons += [f"{screen.vocabulary}:{name}" for name in breaches]
             fertility.append((screen.vocabulary, len(ids), *measures))
@@ -212,7 +213,8 @@ class _Judge:
     def _script(self, text: str) -> str:
         if text.isascii():
             return "Latin"
-        scripts = self._scripts.take(np.frombuffer(text.encode("utf-32-le"), np.uint32), mode="clip")
+        characters = np.frombuffer(text.encode("utf-32-le"), np.uint32)
+        scripts = self._scripts.take(characters, mode="clip")
         letters = np.bincount(scripts, minlength=len(SCRIPTS))[: len(SCRIPTS)]
         return self._names[letters.argmax()] if letters.any() else "Latin"
 

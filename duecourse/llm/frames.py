@@ -90,7 +90,9 @@ def over_group(
     return rows.join(whole, [key, "_salt"]).drop("_salt")
 
 
-def sum_before(df: DataFrame, name: str, amount: Column, key: str, order: Sequence[str]) -> DataFrame:
+def sum_before(
+    df: DataFrame, name: str, amount: Column, key: str, order: Sequence[str]
+) -> DataFrame:
     """Add the sum of ``amount`` over the group's earlier rows. Keys are not null.
 
     The first column of ``order`` must be a 64-bit hash. Its leading bits cut every group into

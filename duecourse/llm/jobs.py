@@ -132,7 +132,8 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
         F.crc32(data).alias("text_crc32"),
         F.lit("rows").alias("law"),
     )
-    return assign_shards(described, DOCUMENT_RING).withColumn("grown_shard", F.lit(None).cast("int"))
+    sharded = assign_shards(described, DOCUMENT_RING)
+    return sharded.withColumn("grown_shard", F.lit(None).cast("int"))
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -53,10 +53,10 @@ def scan_licenses(
     """Add ``n_words``, ``findings``, ``labels``, ``obligations`` and ``burden``.
 
     ``findings`` are all places where a phrase or a tag stands, overlapping ones too, and ``labels``
-    all licences that they name. For the verdict, a notice that begins inside another is passed over.
-    Every other notice and every tag's expression must hold: ``obligations`` are the licences of the
-    easiest way to comply, and ``burden`` the heaviest of these, from 0 (nothing found) to 1 (no
-    reuse). A tag without a well-formed expression has the label ``unreadable-tag``.
+    all licences that they name. For the verdict, a notice that begins inside another is passed
+    over. Every other notice and every tag's expression must hold: ``obligations`` are the licences
+    of the easiest way to comply, and ``burden`` the heaviest of these, from 0 (nothing found) to 1
+    (no reuse). A tag without a well-formed expression has the label ``unreadable-tag``.
 
     Texts are scanned whole, and a null text counts as empty. Every row is scanned alone, repeats
     too. Columns with the new names are replaced, and an empty table stays empty.

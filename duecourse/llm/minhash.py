@@ -4,8 +4,6 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
-from functools import cached_property
 from itertools import accumulate
 from math import comb
 from typing import NamedTuple
@@ -19,7 +17,6 @@ from duecourse.llm.hashing import scramble, window_hashes
 _VALUES_AT_ONCE = 1 << 17
 
 
-@dataclass(frozen=True)
 class Similarity:
     """Texts are linked if their sets of ``words``-word shingles overlap by ``percent`` (Jaccard).
 
@@ -27,28 +24,19 @@ class Similarity:
     pair exactly on the threshold is overlooked with a chance of at most ``miss_rate``.
     """
 
-    words: int = 5
-    percent: int = 80
-    coordinates: int = 128
-    miss_rate: float = 1e-6
-
-    def __post_init__(self) -> None:
-        if self.words < 1 or not 0 < self.percent <= 100:
+    def __init__(
+        self, words: int = 5, percent: int = 80, coordinates: int = 128, miss_rate: float = 1e-6
+    ):
+        if words < 1 or not 0 < percent <= 100:
             raise ValueError("shingles need a word, and percent must be from 1 to 100")
-        if not 1 <= self.least_collisions <= self.coordinates:
-            raise ValueError("this miss rate cannot be met with so few coordinates")
-
-    @cached_property
-    def least_collisions(self) -> int:
-        """The match threshold, from the binomial distribution."""
-        n, p = self.coordinates, self.percent / 100
+        self.words, self.percent, self.coordinates = words, percent, coordinates
+        n, p = coordinates, percent / 100
         at_most = accumulate(comb(n, k) * p**k * (1 - p) ** (n - k) for k in range(n + 1))
-        return sum(chance <= self.miss_rate for chance in at_most)
-
-    @cached_property
-    def _multipliers(self) -> np.ndarray:
-        seeds = scramble(np.arange(1, self.coordinates + 1, dtype=np.uint64))
-        return _high_half(seeds)[:, None] | np.uint32(1)
+        self.least_collisions = sum(chance <= miss_rate for chance in at_most)
+        if not 1 <= self.least_collisions <= coordinates:
+            raise ValueError("this miss rate cannot be met with so few coordinates")
+        seeds = scramble(np.arange(1, coordinates + 1, dtype=np.uint64))
+        self._multipliers = _high_half(seeds)[:, None] | np.uint32(1)
 
     def shingles(self, text: bytes) -> np.ndarray:
         """The sorted 64-bit hashes of the distinct shingles, with A to Z in lower case.
@@ -61,7 +49,7 @@ class Similarity:
         return np.delete(ordered, np.flatnonzero(ordered[1:] == ordered[:-1]))
 
     def signature(self, shingles: np.ndarray) -> np.ndarray:
-        """For each coordinate, the shingle that its permutation puts first; empty for no shingles."""
+        """For each coordinate, the shingle that its permutation puts first; empty without any."""
         if not len(shingles):
             return shingles
         keys = _high_half(shingles.view(np.uint64)) | np.uint32(1)

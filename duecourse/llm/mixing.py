@@ -207,7 +207,7 @@ def _deal_blocks(blocks: DataFrame, shards: int, seed: int) -> DataFrame:
 
 
 def _halve(nodes: DataFrame, seed: int) -> DataFrame:
-    """Replace each node by its two children. The left one draws urn by urn, given the draws so far."""
+    """Replace each node by its two children. The left one draws from one urn after another."""
     entropy = f"{seed}, shard, width, u.urn"
     drawn = f"""
         aggregate(
@@ -224,7 +224,8 @@ def _halve(nodes: DataFrame, seed: int) -> DataFrame:
             shard, int(width DIV 2), zip_with(urns, drawn,
                 (u, got) -> named_struct('urn', u.urn, 'first', u.first, 'count', got)),
             int(shard + width DIV 2), int(width - width DIV 2), zip_with(urns, drawn,
-                (u, got) -> named_struct('urn', u.urn, 'first', u.first + got, 'count', u.count - got))
+                (u, got) -> named_struct(
+                    'urn', u.urn, 'first', u.first + got, 'count', u.count - got))
         ) AS (shard, width, urns)"""
     return (
         nodes.withColumn("total", F.expr("aggregate(urns, 0L, (total, u) -> total + u.count)"))

@@ -134,7 +134,7 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
             "length",
             F.col("parts.doc_id").alias("doc_ids"),
             F.col("parts.offset").alias("offsets"),
-            F.aggregate("parts.ids", F.lit(b""), lambda ids, more: F.concat(ids, more)).alias("ids"),
+            F.aggregate("parts.ids", F.lit(b""), lambda a, b: F.concat(a, b)).alias("ids"),
         )
     )
 
@@ -211,7 +211,8 @@ class _SumIndex:
 
         one = np.zeros_like(self._singles)
         one[0] = 1
-        self._triples -= 3 * shifted(self._pairs, 1) - 3 * shifted(self._singles, 2) + shifted(one, 3)
+        self._triples -= 3 * shifted(self._pairs, 1) - 3 * shifted(self._singles, 2)
+        self._triples -= shifted(one, 3)
         self._pairs -= 2 * shifted(self._singles, 1) - shifted(one, 2)
         self._singles[length] = 0
 

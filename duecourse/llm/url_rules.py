@@ -34,14 +34,14 @@ def judge_urls(
     """Add each URL's ``host`` and ``path``, the ``rule`` that decides it, and the ``verdict``.
 
     ``rules`` has ``host``, ``path`` and ``verdict``. A rule fits its host and all subdomains if the
-    URL's path starts with the rule's; an empty or null host or path fits all. The longest rule wins,
-    then the one with the longer host, then ``block``. Rules with other verdicts are ignored. Without
-    a fitting rule, ``rule`` is null and the verdict is ``default``.
-
-    The host runs from the first ``://`` to ``/``, ``?`` or ``#``, with A to Z in lower case, and the
-    path from there to ``?`` or ``#``. Both are empty for a null URL or one without ``://``. Every
-    row stays, repeats too; columns with the four new names are replaced, and either table may be
-    empty.
+    URL's path starts with the rule's; an empty or null host or path fits all. The longest rule
+    wins, then the one with the longer host, then ``block``. Rules with other verdicts are ignored.
+    Without a fitting rule, ``rule`` is null and the verdict is ``default``.
+
+    The host runs from the first ``://`` to ``/``, ``?`` or ``#``, with A to Z in lower case, and
+    the path from there to ``?`` or ``#``. Both are empty for a null URL or one without ``://``.
+    Every row stays, repeats and URLs of any length too; columns with the four new names are
+    replaced, and either table may be empty.
     """
     if default not in VERDICTS:
         raise ValueError(f"the default verdict must be one of {VERDICTS}")

@@ -150,7 +150,8 @@ class SentencePieces(Vocabulary):
 
     def _encode_chunks(self, chunks: pa.StringArray) -> pa.LargeListArray:
         kind = pa.large_list(pa.int32())
-        calls = _in_lists(pc.utf8_slice_codeunits(chunks, 1), _CHUNKS_PER_STRING * _STRINGS_PER_CALL)
+        bare = pc.utf8_slice_codeunits(chunks, 1)
+        calls = _in_lists(bare, _CHUNKS_PER_STRING * _STRINGS_PER_CALL)
         ids = [pa.array(self._model.encode(some, num_threads=1), kind) for some in calls]
         return pa.chunked_array(ids, kind).combine_chunks()
 

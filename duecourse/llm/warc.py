@@ -50,8 +50,8 @@ class Archiving:
     """How pages are archived.
 
     ``date`` is the records' time of capture. Repeated payloads of ``revisit_bytes`` or more are
-    stored once. A dictionary has up to ``dictionary_bytes`` and learns from about ``training_bytes``
-    of records. A file is closed once it has ``file_bytes``.
+    stored once. A dictionary has up to ``dictionary_bytes`` and learns from about
+    ``training_bytes`` of records. A file is closed once it has ``file_bytes``.
     """
 
     date: str = "1970-01-01T00:00:00Z"
@@ -63,11 +63,11 @@ class Archiving:
 
 
 def write_warc(pages: DataFrame, folder: Folder, settings: Archiving = Archiving()) -> DataFrame:
-    """Archive ``page_id``, ``url`` and ``html``; return each page's ``file``, ``offset``, ``length``.
+    """Archive ``page_id``, ``url`` and ``html``; return where each page's record lies.
 
-    Every row gets a record. Among rows with one large payload, those with the greatest id are
-    responses and the others revisit them; a null id is the least. A null ``html`` is an empty
-    payload. A null URL reads back as null, and spaces and control characters in one are
+    Every row gets one record, however large. Among rows with one large payload, those with the
+    greatest id are responses and the others revisit them; a null id is the least. A null ``html``
+    is an empty payload. A null URL reads back as null, and spaces and control characters in one are
     percent-encoded. Other columns are not read, and an empty table gives a folder without archives.
 
     The folder appears whole or not at all, and one that exists already is refused.

@@ -31,7 +31,7 @@ _FEWEST_SAMPLES = 16
 
 
 class Page(NamedTuple):
-    """What one record is made of. A page that ``refers_to`` another is stored without its payload."""
+    """What a record is made of. A page that ``refers_to`` another is stored without payload."""
 
     page_id: int | None
     url: str | None
@@ -41,7 +41,7 @@ class Page(NamedTuple):
 
 
 class Record(NamedTuple):
-    """A record as read. A revisit has no ``payload``, but the size and SHA-1 of the one it repeats."""
+    """A record as read. A revisit has no ``payload``, but its original's size and SHA-1."""
 
     record_type: str
     page_id: int | None
@@ -147,7 +147,9 @@ def _split_head(data: bytes) -> tuple[dict[str, str], bytes]:
 
 
 def _target(url: str | None) -> str:
-    return UNKNOWN_URL if url is None else re.sub(r"[\x00-\x20\x7f]", lambda bad: quote(bad[0]), url)
+    if url is None:
+        return UNKNOWN_URL
+    return re.sub(r"[\x00-\x20\x7f]", lambda bad: quote(bad[0]), url)
 
 
 def _record_id(page_id: int | None, url: str | None, digest: str) -> str:

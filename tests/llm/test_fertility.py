@@ -35,7 +35,7 @@ _DRAW = random.Random(0)
 JUNK = {
     "chars_per_token": " ".join(base64.b64encode(_DRAW.randbytes(30)).decode() for _ in range(80)),
     "fallback_share": " ".join(word + chr(0xE000 + n) for n, word in enumerate(ENGLISH.split())),
-    "entropy": " ".join(_DRAW.choices("buy cheap best deal now sale top free new hot".split(), k=200)),
+    "entropy": " ".join(_DRAW.choices("buy cheap best deal now sale top free".split(), k=200)),
 }
 
 
@@ -67,7 +67,8 @@ def test_measures_equal_those_of_tokenising_each_text(assessed):
 
 
 _REPEATS = ["a b c a b c a", "x y\nx y\n \n \nx y\r\n#*$ <é>", "a a a a", prose(300_000, 1)]
-_AT_THE_LIMITS = [prose(49, 2), prose(50, 2), *(f"{prose(15, 3)} " * 2 + prose(n, 4) for n in (29, 30))]
+_AT_THE_LIMITS = [prose(49, 2), prose(50, 2)]
+_AT_THE_LIMITS += [f"{prose(15, 3)} " * 2 + prose(n, 4) for n in (29, 30)]
 
 
 @pytest.mark.parametrize("texts", [ODD_TEXTS + _REPEATS + _AT_THE_LIMITS, []], ids=["odd", "none"])

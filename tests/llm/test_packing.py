@@ -38,7 +38,8 @@ def test_a_plan_uses_every_piece_once(seed):
     draw = random.Random(seed)
     capacity = draw.choice([1, 7, 30, 100])
     longest = draw.randint(1, capacity)
-    _sequences({draw.randint(1, longest): draw.choice([1, 2, 3, 10**12]) for _ in range(9)}, capacity)
+    counts = {draw.randint(1, longest): draw.choice([1, 2, 3, 10**12]) for _ in range(9)}
+    _sequences(counts, capacity)
 
 
 def test_exact_complements_beat_best_fit_alone():
@@ -54,7 +55,8 @@ def test_typical_lengths_come_within_a_thousandth_of_the_bound():
 def test_sequences_hold_every_row_whole(spark, ids_of):
     rows = [*enumerate([*ODD_TEXTS, *(prose(n, n) for n in range(60)), prose(20_000, 1)])]
     rows += [(None, "no id"), (100, "twice"), (100, "twice")]
-    pieces = cut_pieces(documents(spark, rows), VocabularyFile.read(TRAINING_VOCABULARY), 64, id_bytes=2)
+    vocabulary = VocabularyFile.read(TRAINING_VOCABULARY)
+    pieces = cut_pieces(documents(spark, rows), vocabulary, 64, id_bytes=2)
     packed = pack_pieces(pieces.withColumns({"offset": F.lit("x"), "rank": F.lit(7)}), 64)
     sequences = {row.sequence_id: row for row in assemble_sequences(packed).collect()}
     found = defaultdict(list)

@@ -26,8 +26,8 @@ def finished(spark, sample_dir, tmp_path_factory):
     root = tmp_path_factory.mktemp("pipeline")
     docs.withColumns(CLASHING).write.parquet(str(root / "documents.parquet"))
     corpus_pipeline.run(spark, str(root), str(root / "out"))
-    stages = {name: Folder(spark, f"{root}/out/{name}").read() for name, _ in corpus_pipeline.STAGES}
-    return root, stages
+    output = Folder(spark, str(root / "out"))
+    return root, {name: (output / name).read() for name, _ in corpus_pipeline.STAGES}
 
 
 def test_each_filter_removes_what_it_should(finished):
@@ -49,7 +49,8 @@ def test_stages_return_the_columns_they_were_given(spark, finished):
 
 def test_the_mix_repeats_documents_and_all_of_it_is_packed(finished):
     _, stages = finished
-    before, mixed = (rows_of(stages[name], "doc_id", "text") for name in ("near_dedup", "source_mixing"))
+    before = rows_of(stages["near_dedup"], "doc_id", "text")
+    mixed = rows_of(stages["source_mixing"], "doc_id", "text")
     assert set(mixed) <= set(before) and max(Counter(mixed).values()) == 2
     assert rows_of(stages["packing"].where("piece = 0"), "doc_id") == [row[:1] for row in mixed]
 
@@ -57,7 +58,8 @@ def test_the_mix_repeats_documents_and_all_of_it_is_packed(finished):
 def test_a_second_run_changes_nothing(spark, finished):
     root, stages = finished
     written = files_under(root)
-    assert corpus_pipeline.run(spark, str(root), str(root / "out")).count() == stages["packing"].count()
+    again = corpus_pipeline.run(spark, str(root), str(root / "out"))
+    assert again.count() == stages["packing"].count()
     assert files_under(root) == written
 
 

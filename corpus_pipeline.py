@@ -74,7 +74,7 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
 
 
 def _boxed(docs: DataFrame, *needed: str) -> DataFrame:
-    """What an operator reads, with all columns in a struct where its results cannot replace them."""
+    """What an operator reads, and all columns in a struct, out of its results' way."""
     return docs.select("text", *needed, F.struct("*").withField("text", F.lit("")).alias("rest"))
 
 

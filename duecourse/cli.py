@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 
 from pyspark.errors import AnalysisException
@@ -19,7 +19,9 @@ from duecourse.storage.folder import Folder
 from duecourse.storage.runs import RunMismatch
 from duecourse.storage.scratch import temporary_steps
 
-COMMANDS: dict[str, Callable[..., DataFrame]] = {
+Commands = Mapping[str, Callable[..., DataFrame]]
+
+COMMANDS: Commands = {
     "build_csv": commands.build_csv,
     "build_tables": commands.build_tables,
     "roll_windows": commands.roll_windows,
@@ -31,11 +33,11 @@ COMMANDS: dict[str, Callable[..., DataFrame]] = {
 }
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, choices: Commands = COMMANDS) -> None:
     """Run one command and print the start of its result."""
-    parser = _parser()
+    parser = _parser(choices)
     options = vars(parser.parse_args(arguments))
-    command = COMMANDS[options["command"]]
+    command = choices[options["command"]]
     _, *names = inspect.signature(command).parameters
     if "plan" in names:
         try:
@@ -55,18 +57,18 @@ def main(arguments: Sequence[str] | None = None) -> None:
         parser.exit(1, f"duecourse: {error}\n")
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(choices: Commands) -> argparse.ArgumentParser:
     common = argparse.ArgumentParser(add_help=False)
     common.add_argument("--master", help="the Spark master, if not that of spark-submit")
     common.add_argument("--save", metavar="PATH", help="store the result as a new Parquet table")
     common.add_argument("--show", type=int, default=30, metavar="ROWS", help="rows to print")
 
     parser = argparse.ArgumentParser(prog="duecourse", description=__doc__)
-    choices = parser.add_subparsers(dest="command", required=True, metavar="command")
-    for name, command in COMMANDS.items():
+    by_name = parser.add_subparsers(dest="command", required=True, metavar="command")
+    for name, command in choices.items():
         description = inspect.getdoc(command)
         summary = description.splitlines()[0].replace("%", "%%")
-        options = choices.add_parser(name, parents=[common], help=summary, description=description)
+        options = by_name.add_parser(name, parents=[common], help=summary, description=description)
         _, *parameters = inspect.signature(command).parameters.values()
         for parameter in parameters:
             _add_option(options, parameter)

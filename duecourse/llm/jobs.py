@@ -13,6 +13,7 @@ from duecourse.llm.mixing import Mix, cycling_weights, plan_mix
 from duecourse.llm.near_duplicates import Similarity, find_near_duplicates
 from duecourse.llm.packing import cut_pieces, pack_pieces
 from duecourse.llm.sharding import Ring, assign_shards
+from duecourse.llm.syncmers import fingerprint_texts, trace_passages
 from duecourse.llm.url_rules import judge_urls
 from duecourse.llm.vocabularies import VocabularyFile
 from duecourse.llm.warc import read_warc, write_warc
@@ -49,6 +50,11 @@ def read_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet((Folder(spark, data_dir) / "pages.parquet").pattern)
 
 
+def copied_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Locate the passages that documents share with earlier ones, by their syncmer fingerprints."""
+    return trace_passages(fingerprint_texts(read_documents(spark, data_dir)))
+
+
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the documents that share 80% of their word pairs, and mark the one to keep."""
     return find_near_duplicates(read_documents(spark, data_dir), Similarity(words=2))

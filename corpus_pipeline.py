@@ -79,4 +79,4 @@ def _boxed(docs: DataFrame, *needed: str) -> DataFrame:
 
 
 def _unboxed(docs: DataFrame) -> DataFrame:
-    return docs.select(F.inline(F.array(F.col("rest").withField("text", F.col("text")))))
+    return docs.select(F.col("rest").withField("text", F.col("text")).alias("row")).select("row.*")

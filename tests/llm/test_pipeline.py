@@ -12,7 +12,11 @@ from tests.llm.test_fertility import ENGLISH, JUNK, RUSSIAN
 from tests.support import files_under, rows_of, table_rows
 
 FOOTER = "Subscribe to our newsletter for weekly stories from the coast."
-CLASHING = {name: F.lit("mine") for name in ("kept", "n_lines", "shard", "rest", "key", "length")}
+CLASHING = ("kept", "n_lines", "shard", "rest", "key", "length")
+
+
+def _with_clashing_columns(docs):
+    return docs.withColumns(dict.fromkeys(CLASHING, F.lit("mine")))
 
 
 @pytest.fixture(scope="module")
@@ -24,7 +28,7 @@ def finished(spark, sample_dir, tmp_path_factory):
     unnumbered = [row | {"doc_id": None} for row in ordinary[-10:]]
     docs = documents(spark, [*planted, planted[0], *ordinary[:-10], *unnumbered])
     root = tmp_path_factory.mktemp("pipeline")
-    docs.withColumns(CLASHING).write.parquet(str(root / "documents.parquet"))
+    _with_clashing_columns(docs).write.parquet(str(root / "documents.parquet"))
     corpus_pipeline.run(spark, str(root), str(root / "out"))
     output = Folder(spark, str(root / "out"))
     return root, {name: (output / name).read() for name, _ in corpus_pipeline.STAGES}
@@ -41,7 +45,7 @@ def test_each_filter_removes_what_it_should(finished):
 
 
 def test_stages_return_the_columns_they_were_given(spark, finished):
-    given = documents(spark, []).withColumns(CLASHING)
+    given = _with_clashing_columns(documents(spark, []))
     for docs in list(finished[1].values())[:-1]:
         assert docs.dtypes == given.dtypes
         assert set(rows_of(docs, *CLASHING)) == {("mine",) * len(CLASHING)}

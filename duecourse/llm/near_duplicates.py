@@ -26,7 +26,7 @@ from xxhash import xxh3_128_digest
 
 from duecourse.llm.batches import list_array, slices, utf8
 from duecourse.llm.components import connected_components, unsettled_members, with_component
-from duecourse.llm.frames import document_key, each_below, over_group, unused_name, working_space
+from duecourse.llm.frames import each_below, over_group, unused_name, working_space
 from duecourse.llm.minhash import Member, Similarity, confirmed_links, matched_labels
 from duecourse.operators.skew import salted_join
 from duecourse.storage.scratch import materialize, temporary_steps
@@ -87,13 +87,17 @@ def drop_near_duplicates(
     """
     found = find_near_duplicates(docs, similarity, id_col, text_col)
     copy = unused_name(docs, "_copy")
-    dropped = found.where("NOT kept").select(F.col("doc_id").alias(copy))
-    key = document_key(id_col, text_col)
+    dropped = found.where("NOT kept").select(F.array("doc_id", F.lit(0)).alias(copy))
+    # Rows without an id are spread by their texts instead of meeting under one null key.
+    doc_id, text_hash = F.col(id_col).cast("long"), F.xxhash64(text_col)
+    key = F.array(doc_id, F.when(doc_id.isNull(), text_hash).otherwise(0))
+    own = unused_name(docs, "_key")
     return (
-        docs.join(dropped.hint("shuffle_hash"), F.col(id_col) == F.col(copy), "left_anti")
-        .withColumn(copy, F.row_number().over(Window.partitionBy(id_col, key).orderBy(id_col)))
+        docs.withColumn(own, key)
+        .join(dropped.hint("shuffle_hash"), F.col(own) == F.col(copy), "left_anti")
+        .withColumn(copy, F.row_number().over(Window.partitionBy(own, text_hash).orderBy(id_col)))
         .where(F.col(copy) == 1)
-        .drop(copy)
+        .drop(copy, own)
     )
 
 

@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
+import atexit
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from contextvars import ContextVar, copy_context
 
+from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame, SparkSession
 
 from duecourse.storage.folder import Folder
 
-_open_scope: ContextVar[list[Folder]] = ContextVar("materialized steps")
+_outside_any_scope: list[Folder] = []
+_open_scope: ContextVar[list[Folder]] = ContextVar("materialized steps", default=_outside_any_scope)
 
 
 def shared_folder(spark: SparkSession) -> Folder:
@@ -37,9 +40,10 @@ def materialize(df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute ``df`` once into the shared folder and return it with its lineage cut.
 
     The copy survives the loss of any executor, and later steps read only the columns they need.
+    It goes at the end of the enclosing ``temporary_steps`` block, or else of the program.
     """
     folder = fresh_folder(df.sparkSession, "step")
-    _open_scope.get([]).append(folder)
+    _open_scope.get().append(folder)
     df.write.partitionBy(*partition_by).parquet(folder.path)
     return df.sparkSession.read.schema(df.schema).parquet(folder.pattern)
 
@@ -57,5 +61,16 @@ def temporary_steps() -> Iterator[Callable[[DataFrame], DataFrame]]:
         yield lambda df: outside.copy().run(materialize, df)
     finally:
         _open_scope.reset(outer)
-        for step in made_here:
-            step.file_system().delete(step.hadoop_path(), True)
+        _remove(made_here)
+
+
+def _remove(steps: list[Folder]) -> None:
+    for step in steps:
+        step.file_system().delete(step.hadoop_path(), True)
+
+
+@atexit.register
+def _remove_remaining_steps() -> None:
+    # If the JVM has gone first, nothing can reach the files any more.
+    with suppress(Py4JError, ConnectionError):
+        _remove(_outside_any_scope)

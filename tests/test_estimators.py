@@ -9,6 +9,10 @@ import pytest
 
 from duecourse.models import jobs
 from duecourse.models.segments import BEHAVIOUR
+from duecourse.models.uplift import estimate_trial_uplift
+from duecourse.reports.trial import settled_trial_rows
+from duecourse.schema import TRIAL_ARMS
+from duecourse.sources.tables import read_contacts, read_dues, read_table
 from tests.support import rows_of, table_rows, write_tables
 
 
@@ -154,6 +158,17 @@ def test_each_kind_of_account_gets_the_channel_that_helps_it(spark, tmp_path, jo
         assert np.mean([found[lan] == answer for lan in range(start, 3000, 3)]) > 0.95
 
 
+def test_recommendations_beat_the_best_single_arm_on_held_out_accounts(spark, large_dir):
+    trial = settled_trial_rows(read_table(spark, large_dir, "followup_trial"))
+    history = read_dues(spark, large_dir), read_contacts(spark, large_dir)
+    advice = estimate_trial_uplift(trial.where("hash(lan) < 0"), *history).accounts
+    held_out = trial.where("hash(lan) >= 0").join(advice, "lan").toArrow().to_pandas()
+    repaid = 1 - held_out.fl_bounce_tp5
+    followed = repaid[held_out.arm == held_out.best_channel].mean()
+    assert followed > repaid.groupby(held_out.arm).mean().max() + 0.05
+    assert set(held_out.best_channel) == set(TRIAL_ARMS)
+
+
 @pytest.mark.exhaustive
 @pytest.mark.parametrize(
     "job",

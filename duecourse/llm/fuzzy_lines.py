@@ -118,19 +118,14 @@ def dedup_lines(
 def fingerprint_lines(texts: DataFrame) -> DataFrame:
     """Per distinct normalised ``line`` of ``key`` and ``text``: ``simhash``, ``length``, ``first``.
 
-    Each of 32 sums counts the votes for two bits at once, in the two halves of a long. A line's
-    weight is below its size in bytes, so neither half can overflow.
+    Each of 32 sums counts the votes for two bits at once, in the two halves of a long. A line
+    weighs less than its bytes, so neither half overflows. A bias carries a majority into bit 30 of
+    its half.
     """
-    both_halves = (1 << 32) + 1
-    votes = (
-        F.expr(f"sum((shiftrightunsigned(hash, {bit}) & {both_halves}L) * weight) AS votes{bit}")
-        for bit in range(32)
-    )
-    bits = " | ".join(
-        f"shiftleft(shiftrightunsigned(half - (votes{bit} & {(1 << 32) - 1}L), 63), {bit})"
-        f" | shiftleft(shiftrightunsigned(half - shiftright(votes{bit}, 32), 63), {bit + 32})"
-        for bit in range(32)
-    )
+    both = f"{(1 << 32) + 1}L"
+    bias = f"({(1 << 30) - 1} - sum(weight) DIV 2) * {both}"
+    votes = (f"sum((shiftrightunsigned(hash, {bit}) & {both}) * weight)" for bit in range(32))
+    bits = (f"shiftleft(shiftright(votes{bit} + bias, 30) & {both}, {bit})" for bit in range(32))
     return (
         texts.select("key.*", F.posexplode(F.split("text", "\n")).alias("number", "raw"))
         .select("id", "text_hash", "number", F.explode(F.array(_words("raw"))).alias("words"))
@@ -139,8 +134,8 @@ def fingerprint_lines(texts: DataFrame) -> DataFrame:
         .withColumn("hash", F.xxhash64("word"))
         .withColumn("weight", F.least(F.octet_length("word"), F.lit(_HEAVIEST_WORD)).cast("long"))
         .groupBy("line", "length", "id", "text_hash", "number")
-        .agg(F.expr("sum(weight) DIV 2 AS half"), *votes)
-        .groupBy("line", "length", F.expr(bits).alias("simhash"))
+        .agg(F.expr(f"{bias} AS bias"), *(F.expr(f"{v} AS votes{n}") for n, v in enumerate(votes)))
+        .groupBy("line", "length", F.expr(" | ".join(bits)).alias("simhash"))
         .agg(F.min(F.struct(F.struct("id", "text_hash").alias("key"), "number")).alias("first"))
     )
 

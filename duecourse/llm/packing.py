@@ -52,11 +52,13 @@ def cut_pieces(
     are full. A null or empty text is the end id alone. Every row gives its own pieces, whether its
     id is null or repeated. Other columns are left out, and an empty table gives no pieces.
     """
-    if id_bytes not in (2, 4) or max(len(vocabulary.load()) - 1, end_id) >> 8 * id_bytes:
-        raise ValueError("id_bytes must be 2 or 4, and wide enough for every id")
+    if id_bytes not in (2, 4):
+        raise ValueError("id_bytes must be 2 or 4")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = vocabulary.load()
+        if max(len(tokenizer) - 1, end_id) >> 8 * id_bytes:
+            raise ValueError(f"{vocabulary.name} has ids that need more than {id_bytes} bytes")
         for batch in batches:
             texts = batch["text"]
             for rows, tokens in zip(slices(texts), tokenizer.encode(texts)):

@@ -13,7 +13,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     """``node`` and ``component``, the smallest node it reaches, from a table of two node columns.
 
     Nodes that are themselves the smallest have no row. Links with a null end, loops and repeats
-    are ignored. A round never adds links, and each is stored, so a lost executor costs one round.
+    are ignored. A pass never adds links, and each is stored, so a lost executor costs one pass.
     """
     ends = links.columns
     edges = links.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low"))

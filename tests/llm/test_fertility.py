@@ -16,6 +16,7 @@ from duecourse.llm.vocabularies import VocabularyFile
 from tests.llm.corpus import ODD_TEXTS, data_folder, documents, prose, run_sql
 from tests.support import assert_same_table, table_rows
 
+# One story in two languages, made up for the test.
 ENGLISH = (
     "The harbour was quiet that morning, and the few boats that had stayed out overnight came back "
     "with very little. Nobody on the pier seemed surprised. For three weeks the water had been "

@@ -37,6 +37,7 @@ def test_malformed_expressions(expression):
 
 
 def test_notices_and_tags_give_one_verdict(spark):
+    # Notices and a deliberately broken tag, made up for the test.
     texts = [
         "é // SPDX-License-Identifier: (GPL-2.0 WITH Some-note) OR MIT",
         "GNU Lesser General\n * Public License, version 3",

@@ -12,6 +12,8 @@ from tests.llm.corpus import PAGES, data_folder, run_sql
 from tests.support import assert_same_table, frame, rows_of
 
 RULES = {"host": "string", "path": "string", "verdict": "string"}
+
+# Addresses made up for the test, some deliberately malformed.
 ODD_URLS = [
     None,
     "",

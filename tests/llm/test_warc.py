@@ -60,6 +60,7 @@ def test_a_record_is_a_frame_of_its_own_that_needs_the_leading_dictionary(archiv
 
 
 def test_a_url_cannot_add_header_lines():
+    # A deliberately corrupted address, made up for the test.
     page = warc_format.Page(1, "http://a/ b\r\nWARC-Type: revisit", b"x")
     record = warc_format.decode_record(warc_format.encode_record(page, "2024-01-01T00:00:00Z"))
     assert record.record_type == "response"

@@ -66,22 +66,27 @@ class Similarity:
 
 
 class Member(NamedTuple):
-    """A set in a tile. It ``posts`` itself in the lists of its ``prefix`` or ``probes`` them."""
+    """A set in a tile. It ``posts`` itself in the lists of its ``prefix`` or ``probes`` them.
 
+    ``marks`` has one byte per value of its signature. That counts every collision, and one in 256
+    of the other coordinates as well, which only sends a few more pairs on to be confirmed.
+    """
+
+    tile: int
     label: int
     posts: bool
     probes: bool
     prefix: np.ndarray
-    signature: np.ndarray
+    marks: bytes
     shingles: np.ndarray | None = None
 
 
-def matched_labels(tile: Sequence[Member], similarity: Similarity) -> Iterator[tuple[int]]:
-    """The members that reach the match threshold with any other."""
+def matched_labels(tile: Sequence[Member], similarity: Similarity) -> Iterator[tuple[int, int]]:
+    """The tile and label of the members that reach the match threshold with any other."""
     matched = np.zeros(len(tile), bool)
     for member, partners in _collisions(tile, similarity):
         matched[member] = matched[partners] = True
-    return ((tile[member].label,) for member in np.flatnonzero(matched))
+    return (tile[member][:2] for member in np.flatnonzero(matched))
 
 
 def confirmed_links(tile: Sequence[Member], similarity: Similarity) -> Iterator[tuple[int, int]]:
@@ -108,14 +113,13 @@ def _collisions(tile: Sequence[Member], similarity: Similarity) -> Iterator[tupl
     Only the lists of its prefix are merged. The long lists are skipped: whether a candidate stands
     in them is read off its signature.
     """
-    signatures = np.stack([member.signature for member in tile])
+    signatures = np.stack([np.frombuffer(member.marks, np.uint8) for member in tile])
     lists: dict[tuple[int, int], set[int]] = defaultdict(set)
     for place, member in enumerate(tile):
-        keys = zip(member.prefix.tolist(), member.signature[member.prefix].tolist())
-        own = [lists[key] for key in keys]
+        own = [lists[coordinate, member.marks[coordinate]] for coordinate in member.prefix.tolist()]
         if member.probes and (merged := set().union(*own)):
             candidates = np.fromiter(merged, np.intp, len(merged))
-            counts = np.count_nonzero(signatures[candidates] == member.signature, axis=1)
+            counts = np.count_nonzero(signatures[candidates] == signatures[place], axis=1)
             if enough := np.count_nonzero(counts >= similarity.least_collisions):
                 yield place, candidates[np.argsort(-counts)[:enough]]
         if member.posts:

@@ -19,6 +19,7 @@ from collections.abc import Callable, Iterator, Sequence
 from itertools import groupby, islice, pairwise
 from operator import itemgetter
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -103,18 +104,25 @@ def drop_near_duplicates(
 
 def _sketch(texts: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame]:
     """Each row's set digest, and each distinct set's signature and first document."""
+
+    def sign(sets: list[np.ndarray]) -> dict[str, Sequence]:
+        signatures = [similarity.signature(shingles) for shingles in sets]
+        marks = [(values >> 16).astype(np.uint8).tobytes() for values in signatures]
+        return {"signature": list_array(signatures), "marks": marks}
+
     with temporary_steps() as keep:
-        sketches = materialize(_describe(texts, similarity, similarity.signature, "signature"))
+        signed = _describe(texts, similarity, sign, "signature array<long>, marks binary")
+        signed = materialize(signed)
         sets = (
-            sketches.where("doc_id IS NOT NULL AND n_shingles > 0")
-            .groupBy(F.xxhash64("digest").alias("set"), "n_shingles", "signature")
+            signed.where("doc_id IS NOT NULL AND n_shingles > 0")
+            .groupBy(F.xxhash64("digest").alias("set"), "n_shingles", "signature", "marks")
             .agg(F.min("doc_id").alias("doc_id"))
         )
-        return keep(sketches.drop("signature")), keep(sets)
+        return keep(signed.drop("signature", "marks")), keep(sets)
 
 
-def _describe(texts: DataFrame, similarity: Similarity, derive: Callable, name: str) -> DataFrame:
-    """Each text's set by its digest and size, and an array that is derived from it."""
+def _describe(texts: DataFrame, similarity: Similarity, derive: Callable, ddl: str) -> DataFrame:
+    """Each text's set by its digest and size, and the columns that ``derive`` makes of the sets."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -125,12 +133,11 @@ def _describe(texts: DataFrame, similarity: Similarity, derive: Callable, name:
                         "doc_id": batch["doc_id"][rows],
                         "digest": [xxh3_128_digest(shingles) for shingles in sets],
                         "n_shingles": [len(shingles) for shingles in sets],
-                        name: list_array([derive(shingles) for shingles in sets]),
+                        **derive(sets),
                     }
                 )
 
-    columns = f"doc_id long, digest binary, n_shingles long, {name} array<long>"
-    return texts.mapInArrow(describe, columns)
+    return texts.mapInArrow(describe, f"doc_id long, digest binary, n_shingles long, {ddl}")
 
 
 def _bundles(sets: DataFrame, similarity: Similarity) -> DataFrame:
@@ -165,23 +172,27 @@ def _matched_members(bundles: DataFrame, sets: DataFrame, similarity: Similarity
         .where("total > weight")
         .withColumn("blocks", F.ceil(F.col("total") / BLOCK_SETS))
     )
-    tiles = sized.where("blocks = 1").join(sets.select("set", "signature"), "set")
+    tiles = sized.where("blocks = 1").join(sets.select("set", "marks"), "set")
     tiles = tiles.selectExpr(
-        "bundle AS tile", "set AS label", "true AS posts", "true AS probes", "prefix", "signature"
+        "bundle AS tile", "set AS label", "true AS posts", "true AS probes", "prefix", "marks"
     )
-    matched = _per_tile(tiles, lambda tile: matched_labels(tile, similarity), ["set"])
-    screened = sized.where("blocks = 1").join(matched, "set", "left_semi")
+    matched = _per_tile(tiles, lambda tile: matched_labels(tile, similarity), ["bundle", "set"])
+    screened = sized.where("blocks = 1").join(matched, ["bundle", "set"], "left_semi")
     return materialize(screened.unionByName(sized.where("blocks > 1")))
 
 
 def _full_sets(
     members: DataFrame, sets: DataFrame, texts: DataFrame, similarity: Similarity
 ) -> DataFrame:
-    """The members' ``shingles``, made again from their texts, beside their signatures."""
-    wanted = sets.join(members, "set", "left_semi")
+    """The members' ``shingles``, made again from their texts, beside their marks."""
+    wanted = sets.select("set", "doc_id", "marks").join(members, "set", "left_semi")
     chosen = texts.join(wanted.select("doc_id").hint("shuffle_hash"), "doc_id", "left_semi")
+
+    def listed(sets: list[np.ndarray]) -> dict[str, Sequence]:
+        return {"shingles": list_array(sets)}
+
     shingles = (
-        _describe(chosen, similarity, lambda shingles: shingles, "shingles")
+        _describe(chosen, similarity, listed, "shingles array<long>")
         .select(F.xxhash64("digest").alias("set"), "shingles")
         .dropDuplicates(["set"])
     )
@@ -222,7 +233,7 @@ def _outsider_tiles(mixed: DataFrame) -> DataFrame:
 
 
 def _confirm(seats: DataFrame, full: DataFrame, label: str, similarity: Similarity) -> DataFrame:
-    tiles = seats.join(full, "set").select("tile", F.col(label).alias("label"), *Member._fields[1:])
+    tiles = seats.join(full, "set").withColumn("label", F.col(label)).select(*Member._fields)
     return _per_tile(tiles, lambda tile: confirmed_links(tile, similarity), ["a", "b"])
 
 
@@ -236,7 +247,7 @@ def _per_tile(
         results = (
             result
             for _, tile in groupby(rows, itemgetter(0))
-            for result in work([Member(*row[1:]) for row in tile])
+            for result in work([Member(*row) for row in tile])
         )
         while some := list(islice(results, _ROWS_PER_BATCH)):
             yield pa.record_batch([pa.array(column, pa.int64()) for column in zip(*some)], names)

@@ -37,6 +37,7 @@ BLOCK_LINES = 128
 _WORD_CHARACTERS = r"\p{L}\p{N}\p{M}"
 # Long words are rare, so a word weighs as much as it has bytes, up to this.
 _HEAVIEST_WORD = 8
+_LANE_BITS = 21
 
 
 @dataclass(frozen=True)
@@ -87,20 +88,17 @@ def dedup_lines(
     texts = docs.select(key.alias("key"), F.col(text_col).alias("text"))
     with working_space(docs.sparkSession) as keep:
         lines = materialize(fingerprint_lines(texts))
-        groups = with_component(lines, "line", _link_lines(lines, texts, match))
-        firsts = groups.groupBy("component").agg(F.min("first").alias("first"))
-        kept = keep(_line_numbers(firsts))
+        kept = keep(_line_numbers(_first_of_groups(lines, _link_lines(lines, texts, match))))
 
     numbers, parts = unused_name(docs, "_numbers"), unused_name(docs, "_parts")
 
     def line(number: Column) -> Column:
         return F.get(parts, number)
 
-    wordless = F.filter(
-        F.sequence(F.lit(0), F.size(parts) - 1),
-        lambda number: ~line(number).rlike(f"[{_WORD_CHARACTERS}]"),
-    )
-    staying = F.sort_array(F.concat(F.coalesce(numbers, F.array()), wordless))
+    first_here = F.coalesce(numbers, F.array())
+    others = F.array_except(F.sequence(F.lit(0), F.size(parts) - 1), first_here)
+    wordless = F.filter(others, lambda number: ~line(number).rlike(f"[{_WORD_CHARACTERS}]"))
+    staying = F.sort_array(F.concat(first_here, wordless))
     before, after = (F.coalesce(F.array_size(name), F.lit(0)) for name in (parts, numbers))
     numbered = (
         attach(docs, key, kept.withColumnRenamed("numbers", numbers))
@@ -118,21 +116,21 @@ def dedup_lines(
 def fingerprint_lines(texts: DataFrame) -> DataFrame:
     """Per distinct normalised ``line`` of ``key`` and ``text``: ``simhash``, ``length``, ``first``.
 
-    Each of 32 sums counts the votes for two bits at once, in the two halves of a long. A line
-    weighs less than its bytes, so neither half overflows. A bias carries a majority into bit 30 of
-    its half.
+    Each sum counts the votes for three bits at once, in three lanes of a long, and a bias carries a
+    majority into its lane's top bit. In a line of megabytes words weigh less, so no lane overflows.
     """
-    both = f"{(1 << 32) + 1}L"
-    bias = f"({(1 << 30) - 1} - sum(weight) DIV 2) * {both}"
-    votes = (f"sum((shiftrightunsigned(hash, {bit}) & {both}) * weight)" for bit in range(32))
-    bits = (f"shiftleft(shiftright(votes{bit} + bias, 30) & {both}, {bit})" for bit in range(32))
+    lanes, top = f"{1 + (1 << _LANE_BITS) + (1 << 2 * _LANE_BITS)}L", _LANE_BITS - 1
+    shifts = range(64 - 2 * _LANE_BITS)
+    weight = f"least(octet_length(word), {_HEAVIEST_WORD}, {(1 << _LANE_BITS) - 2} DIV length)"
+    bias = f"({(1 << top) - 1} - sum(weight) DIV 2) * {lanes}"
+    votes = (f"sum((shiftrightunsigned(hash, {bit}) & {lanes}) * weight)" for bit in shifts)
+    bits = (f"shiftleft(shiftright(votes{bit} + bias, {top}) & {lanes}, {bit})" for bit in shifts)
     return (
         texts.select("key.*", F.posexplode(F.split("text", "\n")).alias("number", "raw"))
         .select("id", "text_hash", "number", F.explode(F.array(_words("raw"))).alias("words"))
         .withColumns({"line": F.xxhash64("words"), "length": F.size("words")})
         .withColumn("word", F.explode(F.array_distinct("words")))
-        .withColumn("hash", F.xxhash64("word"))
-        .withColumn("weight", F.least(F.octet_length("word"), F.lit(_HEAVIEST_WORD)).cast("long"))
+        .withColumns({"hash": F.xxhash64("word"), "weight": F.expr(weight)})
         .groupBy("line", "length", "id", "text_hash", "number")
         .agg(F.expr(f"{bias} AS bias"), *(F.expr(f"{v} AS votes{n}") for n, v in enumerate(votes)))
         .groupBy("line", "length", F.expr(" | ".join(bits)).alias("simhash"))
@@ -162,14 +160,32 @@ def _link_lines(lines: DataFrame, texts: DataFrame, match: LineMatch) -> DataFra
     return components if late.isEmpty() else connected_components(components.union(late))
 
 
+def _first_of_groups(lines: DataFrame, components: DataFrame) -> DataFrame:
+    """The ``first`` occurrence of each group. Most lines are alone, and need no aggregate."""
+    linked = components.selectExpr("explode(array(node, component)) AS line", "component")
+    marked = lines.join(linked.distinct().hint("shuffle_hash"), "line", "left")
+    in_groups = marked.where("component IS NOT NULL").groupBy("component")
+    firsts = in_groups.agg(F.min("first").alias("first")).select("first")
+    return marked.where("component IS NULL").select("first").union(firsts)
+
+
 def _shared_buckets(lines: DataFrame, match: LineMatch) -> DataFrame:
-    """A row for each line in each bucket that holds another line too."""
+    """A row for each line in each bucket that may hold a link.
+
+    Most buckets that hold two lines do so by chance. The XOR of a bucket's fingerprints gives the
+    distance of those two, so they are told apart before any join.
+    """
     keys = (F.xxhash64(F.lit(mask), F.col("simhash").bitwiseAND(mask)) for mask in match.masks())
     postings = lines.select(F.explode(F.array(*keys)).alias("bucket"), "line", "simhash", "length")
     shared = materialize(
         postings.groupBy("bucket")
-        .agg(F.count("*").alias("size"), F.min("line").alias("leader"))
-        .where("size > 1")
+        .agg(
+            F.count("*").alias("size"),
+            F.min("line").alias("leader"),
+            F.bit_count(F.bit_xor("simhash")).alias("distance"),
+        )
+        .where(f"size > 2 OR size = 2 AND distance <= {match.most_bits}")
+        .drop("distance")
     )
     return (
         salted_join(postings, shared.hint("shuffle_hash"), ["bucket"], "inner")
@@ -224,4 +240,4 @@ def _line_numbers(lines: DataFrame) -> DataFrame:
 
 
 def _words(line: str) -> Column:
-    return F.array_remove(F.split(F.lower(line), f"[^{_WORD_CHARACTERS}]"), "")
+    return F.regexp_extract_all(F.lower(line), F.lit(f"[{_WORD_CHARACTERS}]+"), 0)

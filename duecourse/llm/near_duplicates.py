@@ -115,8 +115,10 @@ def _sketch(texts: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFr
         signed = materialize(signed)
         sets = (
             signed.where("doc_id IS NOT NULL AND n_shingles > 0")
-            .groupBy(F.xxhash64("digest").alias("set"), "n_shingles", "signature", "marks")
+            .groupBy("digest", "n_shingles", "signature", "marks")
             .agg(F.min("doc_id").alias("doc_id"))
+            # Every posting carries this, and serial numbers compress far better than digests.
+            .withColumn("set", F.monotonically_increasing_id())
         )
         return keep(signed.drop("signature", "marks")), keep(sets)
 
@@ -185,18 +187,14 @@ def _full_sets(
     members: DataFrame, sets: DataFrame, texts: DataFrame, similarity: Similarity
 ) -> DataFrame:
     """The members' ``shingles``, made again from their texts, beside their marks."""
-    wanted = sets.select("set", "doc_id", "marks").join(members, "set", "left_semi")
+    wanted = sets.select("set", "doc_id", "digest", "marks").join(members, "set", "left_semi")
     chosen = texts.join(wanted.select("doc_id").hint("shuffle_hash"), "doc_id", "left_semi")
 
     def listed(sets: list[np.ndarray]) -> dict[str, Sequence]:
         return {"shingles": list_array(sets)}
 
-    shingles = (
-        _describe(chosen, similarity, listed, "shingles array<long>")
-        .select(F.xxhash64("digest").alias("set"), "shingles")
-        .dropDuplicates(["set"])
-    )
-    return wanted.join(shingles, "set")
+    described = _describe(chosen, similarity, listed, "shingles array<long>")
+    return wanted.join(described.select("digest", "shingles").dropDuplicates(["digest"]), "digest")
 
 
 def _block(deal: int, blocks: Column | str = "blocks") -> Column:

@@ -76,17 +76,13 @@ def over_group(
 ) -> DataFrame:
     """Give every row its group's totals, each stated as ``(F.min, F.max or F.sum, value)``.
 
-    A group is salted by ``spread_by``; only one row per salt meets in a task. Keys are not null.
+    The totals are pre-aggregated, and return to rows salted by ``spread_by``. Keys are not null.
     """
     salt = F.pmod(F.xxhash64(spread_by), F.lit(shuffle_partitions(df)))
     rows = df.withColumn("_salt", salt)
-    parts = rows.groupBy(key, "_salt").agg(
-        *(function(value).alias(name) for name, (function, value) in totals.items())
-    )
-    group = Window.partitionBy(key)
-    whole = parts.withColumns(
-        {name: function(name).over(group) for name, (function, _) in totals.items()}
-    )
+    sums = (function(value).alias(name) for name, (function, value) in totals.items())
+    whole = rows.groupBy(key).agg(*sums, F.collect_set("_salt").alias("_salt"))
+    whole = whole.withColumn("_salt", F.explode("_salt"))
     return rows.join(whole, [key, "_salt"]).drop("_salt")
 
 

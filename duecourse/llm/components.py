@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from duecourse.llm.frames import each_below, over_group
 from duecourse.storage.scratch import materialize
 
+# So few links make one task per pass, which is quicker than the same pass through six shuffles.
+FEW_LINKS = 100_000
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """``node`` and ``component``, the smallest node it reaches, from a table of two node columns.
@@ -17,9 +20,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     ends = links.columns
     edges = links.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low"))
-    edges = materialize(edges.where("high > low").distinct())
-    while not _only_stars(edges):
-        edges = materialize(_small_stars(_large_stars(edges)))
+    edges = materialize(edges.where("high > low"))
+    few = edges.count() <= FEW_LINKS
+    while not _only_stars(graph := edges.coalesce(1) if few else edges):
+        edges = materialize(_small_stars(_large_stars(graph, few), few))
     return edges.toDF("node", "component")
 
 
@@ -54,20 +58,26 @@ def unsettled_members(members: DataFrame, bucket: str) -> DataFrame:
     return members.join(mixed, [bucket, "block"]).withColumn("outsider", outsider).drop("main")
 
 
-def _large_stars(edges: DataFrame) -> DataFrame:
+def _with_smallest(links: DataFrame, node: str, other: str, few: bool) -> DataFrame:
+    if few:
+        return links.withColumn("smallest", F.min(other).over(Window.partitionBy(node)))
+    return over_group(links, node, other, smallest=(F.min, other))
+
+
+def _large_stars(edges: DataFrame, few: bool) -> DataFrame:
     """Link each node's larger neighbours to the smallest node of its neighbourhood."""
     around = edges.selectExpr("stack(2, high, low, low, high) AS (node, neighbour)")
     return (
-        over_group(around, "node", "neighbour", smallest=(F.min, "neighbour"))
+        _with_smallest(around, "node", "neighbour", few)
         .where("neighbour > node")
         .selectExpr("neighbour AS high", "least(node, smallest) AS low")
     )
 
 
-def _small_stars(edges: DataFrame) -> DataFrame:
+def _small_stars(edges: DataFrame, few: bool) -> DataFrame:
     """Link each node and its smaller neighbours to the smallest of them."""
     return (
-        over_group(edges, "high", "low", smallest=(F.min, "low"))
+        _with_smallest(edges, "high", "low", few)
         .selectExpr("if(low = smallest, high, low) AS high", "smallest AS low")
         .distinct()
     )

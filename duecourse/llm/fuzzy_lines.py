@@ -143,21 +143,19 @@ def _link_lines(lines: DataFrame, texts: DataFrame, match: LineMatch) -> DataFra
     members = materialize(_shared_buckets(lines, match))
     sparse = members.where(F.col("size") <= CROWDED_ABOVE)
     crowded = members.where(F.col("size") > CROWDED_ABOVE)
-    few = materialize(_close_pairs(sparse, sparse, ["bucket"], F.expr("a.line < b.line"), match))
     leaders = crowded.where("line = leader").withColumn("block", each_below("blocks"))
-    stars = _close_pairs(leaders, crowded, ["bucket", "block"], F.expr("a.line < b.line"), match)
+    pairs = materialize(_close_pairs(sparse.union(leaders), members, "a.line < b.line", match))
 
-    wanted = few.select(F.explode(F.array("a", "b")).alias("line")).union(crowded.select("line"))
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("line")).union(crowded.select("line"))
     spelt = materialize(_spell(lines.join(wanted.distinct(), "line", "left_semi"), texts))
-    components = connected_components(_similar(few.union(materialize(stars)), spelt, match))
+    components = connected_components(_similar(pairs, spelt, match))
 
     placed = with_component(crowded, "line", components).withColumn("weight", F.lit(1))
     mixed = materialize(unsettled_members(placed, "bucket"))
     outsiders = mixed.where("outsider").withColumn("block", each_below("blocks"))
-    apart = F.expr("a.component != b.component AND (a.line < b.line OR NOT b.outsider)")
-    rest = materialize(_close_pairs(outsiders, mixed, ["bucket", "block"], apart, match))
-    late = materialize(_similar(rest, spelt, match))
-    return components if late.isEmpty() else connected_components(components.union(late))
+    apart = "a.component != b.component AND (a.line < b.line OR NOT b.outsider)"
+    rest = materialize(_close_pairs(outsiders, mixed, apart, match))
+    return connected_components(components.union(_similar(rest, spelt, match)))
 
 
 def _first_of_groups(lines: DataFrame, components: DataFrame) -> DataFrame:
@@ -194,15 +192,13 @@ def _shared_buckets(lines: DataFrame, match: LineMatch) -> DataFrame:
     )
 
 
-def _close_pairs(
-    left: DataFrame, right: DataFrame, keys: list[str], wanted: Column, match: LineMatch
-) -> DataFrame:
-    """The distinct wanted pairs ``a``, ``b`` whose fingerprints and lengths allow a link."""
+def _close_pairs(left: DataFrame, right: DataFrame, wanted: str, match: LineMatch) -> DataFrame:
+    """The wanted pairs ``a``, ``b`` in a block whose fingerprints and lengths allow a link."""
     close = F.expr(
         f"bit_count(a.simhash ^ b.simhash) <= {match.most_bits}"
         f" AND 100L * least(a.length, b.length) >= {match.percent}L * greatest(a.length, b.length)"
     )
-    pairs = left.alias("a").join(right.alias("b"), keys).where(wanted & close)
+    pairs = left.alias("a").join(right.alias("b"), ["bucket", "block"]).where(wanted).where(close)
     return pairs.select(F.col("a.line").alias("a"), F.col("b.line").alias("b")).distinct()
 
 

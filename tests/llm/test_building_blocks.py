@@ -3,15 +3,19 @@
 import random
 from bisect import bisect_right
 
+import pytest
 from pyspark.sql import functions as F
 
+from duecourse.llm import components
 from duecourse.llm.components import connected_components
 from duecourse.llm.frames import over_group, sum_before, with_range_number
 from tests.llm.corpus import smallest_reachable
 from tests.support import frame, rows_of
 
 
-def test_components_of_a_path_a_hub_and_random_links(spark):
+@pytest.mark.parametrize("few_links", [0, 1000], ids=["salted", "in_one_task"])
+def test_components_of_a_path_a_hub_and_random_links(spark, monkeypatch, few_links):
+    monkeypatch.setattr(components, "FEW_LINKS", few_links)
     draw = random.Random(1)
     links = [(n, n + 1) for n in range(12)] + [(500, n) for n in range(400, 460)]
     links += [(draw.randrange(100, 200), draw.randrange(100, 200)) for _ in range(50)]

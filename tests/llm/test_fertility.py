@@ -31,12 +31,14 @@ RUSSIAN = (
     "по рассказам. Одни семьи говорили о продаже домов, а другие чинили сети и ждали осени."
 )
 _DRAW = random.Random(0)
+# Enough keywords that runs of three seldom repeat, so that the base rule lets their mix through.
+_KEYWORDS = "buy cheap best deal now sale top free new hot win cash shop save low price".split()
 
 # Deliberately corrupted texts, made up for the test, each with the measure that gives it away.
 JUNK = {
     "chars_per_token": " ".join(base64.b64encode(_DRAW.randbytes(30)).decode() for _ in range(80)),
     "fallback_share": " ".join(word + chr(0xE000 + n) for n, word in enumerate(ENGLISH.split())),
-    "entropy": " ".join(_DRAW.choices("buy cheap best deal now sale top free".split(), k=200)),
+    "entropy": " ".join(_DRAW.choices(_KEYWORDS, k=200)),
 }
 
 

@@ -1,19 +1,21 @@
 """Removing lines that repeat across a corpus, exactly or nearly. All of it is DataFrame functions.
 
-A line is normalised to its lower-case words (runs of letters, marks and digits) and gets a 64-bit
-SimHash of them. Fingerprints are cut into blocks, and lines meet in a bucket for each choice of
-blocks on which they agree (Manku, Jain and Das Sarma, WWW 2007). Lines that meet are linked if
-few edits of whole words turn one into the other.
+A line is normalised to its lower-case words (runs of letters, marks and digits). Two lines are
+linked if few edits of whole words turn one into the other. The search for such pairs is narrowed in
+two steps, and neither can lose one. An edit spoils only the few runs of words around it, so a line
+with too many runs that no other line has is set aside. The others meet in a bucket for each of
+their rarest words, of which they take one more than edits could remove (prefix filtering:
+Chaudhuri, Ganti and Kaushik, ICDE 2006).
 
 Equal lines are reduced to one before any join. In a crowded bucket, lines are first tried against
 one leader; afterwards only those outside the bucket's main component meet the others, block by
-block. So no link is lost, and a family of a million variants costs a million comparisons.
+block. So no link is lost, and a family of close variants costs a few comparisons for each.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
-from itertools import combinations, pairwise
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,11 +25,12 @@ from duecourse.llm.frames import (
     attach,
     document_key,
     each_below,
+    over_group,
     unused_name,
     with_fields,
     working_space,
 )
-from duecourse.operators.skew import salted_join
+from duecourse.operators.skew import salted_join, shuffle_partitions
 from duecourse.storage.scratch import materialize
 
 # A bucket with more lines than this is crowded, and is cut into blocks of about BLOCK_LINES.
@@ -35,41 +38,33 @@ CROWDED_ABOVE = 6
 BLOCK_LINES = 128
 
 _WORD_CHARACTERS = r"\p{L}\p{N}\p{M}"
-# Long words are rare, so a word weighs as much as it has bytes, up to this.
-_HEAVIEST_WORD = 8
-_LANE_BITS = 21
+_WORD_BYTES = 4
+_LONGEST_RUN = 3
+# All runs are counted, in this many turns, so that only a part of them is on disk at a time.
+_RUN_TURNS = 4
+_PARITIES = [f"parity{number}" for number in range(4)]
 
 
 @dataclass(frozen=True)
 class LineMatch:
-    """When two lines are linked.
-
-    Fingerprints are cut into ``sure_bits + key_blocks`` blocks and must agree on ``key_blocks`` of
-    them, which they do for certain if at most ``sure_bits`` bits differ. At most ``most_bits`` may
-    differ. Then the word edits between the lines must leave ``percent`` of the longer one.
-
-    Two key blocks keep unrelated lines apart up to about 10^8 distinct lines, three up to 10^10
-    and five up to 10^12.
-    """
+    """Two lines are linked if the word edits between them leave ``percent`` of the longer one."""
 
     percent: int = 80
-    sure_bits: int = 3
-    most_bits: int = 10
-    key_blocks: int = 2
 
     def __post_init__(self) -> None:
         if not 0 < self.percent <= 100:
             raise ValueError("percent must be from 1 to 100")
-        if not 0 <= self.sure_bits <= self.most_bits or self.key_blocks < 1:
-            raise ValueError("sure_bits must be from 0 to most_bits, with at least one key block")
 
-    def masks(self) -> list[int]:
-        """The bits of each choice of key blocks, as signed 64-bit numbers."""
-        count = self.sure_bits + self.key_blocks
-        bounds = [64 * block // count for block in range(count + 1)]
-        blocks = [(1 << end) - (1 << start) for start, end in pairwise(bounds)]
-        unsigned = map(sum, combinations(blocks, self.key_blocks))
-        return [mask - (mask >> 63 << 64) for mask in unsigned]
+    def run_words(self) -> int:
+        """How long runs of words can be before the allowed edits could spoil all of them."""
+        return min(_LONGEST_RUN, 99 // max(1, 100 - self.percent))
+
+    def most_spoilt(self, run_words: int) -> Column:
+        """How many runs of a line of ``length`` words can be missing from a line linked to it.
+
+        A longer partner allows more edits, but they spoil fewer runs than its extra words add.
+        """
+        return F.expr(f"length * {run_words * (100 - self.percent)}L DIV 100")
 
 
 def dedup_lines(
@@ -87,8 +82,8 @@ def dedup_lines(
     key = document_key(id_col, text_col)
     texts = docs.select(key.alias("key"), F.col(text_col).alias("text"))
     with working_space(docs.sparkSession) as keep:
-        lines = materialize(fingerprint_lines(texts))
-        kept = keep(_line_numbers(_first_of_groups(lines, _link_lines(lines, texts, match))))
+        lines = materialize(_distinct_lines(texts))
+        kept = keep(_line_numbers(_first_of_groups(lines, _link_lines(lines, match))))
 
     numbers, parts = unused_name(docs, "_numbers"), unused_name(docs, "_parts")
 
@@ -113,41 +108,34 @@ def dedup_lines(
     return with_fields(numbered, rewritten).drop(numbers, parts)
 
 
-def fingerprint_lines(texts: DataFrame) -> DataFrame:
-    """Per distinct normalised ``line`` of ``key`` and ``text``: ``simhash``, ``length``, ``first``.
+def _distinct_lines(texts: DataFrame) -> DataFrame:
+    """Per distinct normalised ``line`` that has words: ``length``, ``spelling`` and ``first``.
 
-    Each sum counts the votes for three bits at once, in three lanes of a long, and a bias carries a
-    majority into its lane's top bit. In a line of megabytes words weigh less, so no lane overflows.
+    The spelling has one UTF-32 character per word, so that ``levenshtein`` counts edits of words.
+    The character is one of the 2^20 beyond the basic plane, chosen by the word's hash.
     """
-    lanes, top = f"{1 + (1 << _LANE_BITS) + (1 << 2 * _LANE_BITS)}L", _LANE_BITS - 1
-    shifts = range(64 - 2 * _LANE_BITS)
-    weight = f"least(octet_length(word), {_HEAVIEST_WORD}, {(1 << _LANE_BITS) - 2} DIV length)"
-    bias = f"({(1 << top) - 1} - sum(weight) DIV 2) * {lanes}"
-    votes = (f"sum((shiftrightunsigned(hash, {bit}) & {lanes}) * weight)" for bit in shifts)
-    bits = (f"shiftleft(shiftright(votes{bit} + bias, {top}) & {lanes}, {bit})" for bit in shifts)
+    character = "lpad(hex(65536 + (xxhash64(word) & 1048575)), 8, '0')"
+    spelling = F.expr(f"unhex(array_join(transform(words, word -> {character}), ''))")
     return (
-        texts.select("key.*", F.posexplode(F.split("text", "\n")).alias("number", "raw"))
-        .select("id", "text_hash", "number", F.explode(F.array(_words("raw"))).alias("words"))
-        .withColumns({"line": F.xxhash64("words"), "length": F.size("words")})
-        .withColumn("word", F.explode(F.array_distinct("words")))
-        .withColumns({"hash": F.xxhash64("word"), "weight": F.expr(weight)})
-        .groupBy("line", "length", "id", "text_hash", "number")
-        .agg(F.expr(f"{bias} AS bias"), *(F.expr(f"{v} AS votes{n}") for n, v in enumerate(votes)))
-        .groupBy("line", "length", F.expr(" | ".join(bits)).alias("simhash"))
-        .agg(F.min(F.struct(F.struct("id", "text_hash").alias("key"), "number")).alias("first"))
+        texts.select("key", F.posexplode(F.split("text", "\n")).alias("number", "raw"))
+        .select("key", "number", F.explode(F.array(_words("raw"))).alias("words"))
+        .where(F.size("words") > 0)
+        .withColumns({"line": F.xxhash64("words"), "length": F.size("words"), "spelling": spelling})
+        .groupBy("line", "length", "spelling")
+        .agg(F.min(F.struct("key", "number")).alias("first"))
     )
 
 
-def _link_lines(lines: DataFrame, texts: DataFrame, match: LineMatch) -> DataFrame:
+def _link_lines(lines: DataFrame, match: LineMatch) -> DataFrame:
     """The connected components of the distinct lines."""
-    members = materialize(_shared_buckets(lines, match))
+    linkable = materialize(_linkable_lines(lines, match))
+    spelt = linkable.select("line", F.decode("spelling", "UTF-32"))
+    members = materialize(_shared_buckets(materialize(_rarest_words(linkable, match))))
     sparse = members.where(F.col("size") <= CROWDED_ABOVE)
     crowded = members.where(F.col("size") > CROWDED_ABOVE)
     leaders = crowded.where("line = leader").withColumn("block", each_below("blocks"))
-    pairs = materialize(_close_pairs(sparse.union(leaders), members, "a.line < b.line", match))
-
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("line")).union(crowded.select("line"))
-    spelt = materialize(_spell(lines.join(wanted.distinct(), "line", "left_semi"), texts))
+    once = "b.line != b.leader AND (a.line < b.line OR a.line = a.leader)"
+    pairs = materialize(_close_pairs(sparse.union(leaders), members, once, match))
     components = connected_components(_similar(pairs, spelt, match))
 
     placed = with_component(crowded, "line", components).withColumn("weight", F.lit(1))
@@ -167,57 +155,87 @@ def _first_of_groups(lines: DataFrame, components: DataFrame) -> DataFrame:
     return marked.where("component IS NULL").select("first").union(firsts)
 
 
-def _shared_buckets(lines: DataFrame, match: LineMatch) -> DataFrame:
-    """A row for each line in each bucket that may hold a link.
+def _linkable_lines(lines: DataFrame, match: LineMatch) -> DataFrame:
+    """The lines that allow an edit and have few enough ``own_runs``, which no other line has."""
+    editable = lines.where(f"length * {100 - match.percent}L >= {match.percent}").drop("first")
+    edge, width = F.lit(bytes(_WORD_BYTES)), _WORD_BYTES * match.run_words()
+    starts = F.sequence(F.lit(1), F.length("padded") - width + 1, F.lit(_WORD_BYTES))
+    runs = (
+        editable.select("line", F.concat(edge, "spelling", edge).alias("padded"))
+        .withColumn("start", F.explode(starts))
+        .select("line", F.xxhash64(F.substring("padded", F.col("start"), width)).alias("run"))
+    )
+
+    def count_own(turn: int) -> DataFrame:
+        return materialize(
+            runs.where(F.pmod("run", F.lit(_RUN_TURNS)) == turn)
+            .groupBy("run")
+            .agg(F.min("line").alias("line"), F.max("line").alias("last"))
+            .where("line = last")
+            .groupBy("line")
+            .count()
+        )
+
+    counts = reduce(DataFrame.union, map(count_own, range(_RUN_TURNS)))
+    own = counts.groupBy("line").agg(F.sum("count").alias("own_runs"))
+    counted = editable.join(own.hint("shuffle_hash"), "line", "left").fillna({"own_runs": 0})
+    return counted.where(F.col("own_runs") <= match.most_spoilt(match.run_words()))
 
-    Most buckets that hold two lines do so by chance. The XOR of a bucket's fingerprints gives the
-    distance of those two, so they are told apart before any join.
+
+def _rarest_words(lines: DataFrame, match: LineMatch) -> DataFrame:
+    """A row for each line and ``bucket``. Linked lines meet under the rarest word that they share.
+
+    Each repeat of a word within a line counts as a word of its own. Each word flips one bit of the
+    line's parities, so an edit flips two at most.
     """
-    keys = (F.xxhash64(F.lit(mask), F.col("simhash").bitwiseAND(mask)) for mask in match.masks())
-    postings = lines.select(F.explode(F.array(*keys)).alias("bucket"), "line", "simhash", "length")
+    starts = F.sequence(F.lit(1), F.length("spelling"), F.lit(_WORD_BYTES))
+    word = F.xxhash64(F.substring("spelling", F.col("start"), _WORD_BYTES))
+    words = (
+        lines.repartition(shuffle_partitions(lines), "line")
+        .withColumn("start", F.explode(starts))
+        .groupBy("line", "length", "own_runs", word.alias("word"))
+        .count()
+        .withColumn("repeat", each_below("count"))
+        .select("line", "length", "own_runs", F.xxhash64("word", "repeat").alias("word"))
+    )
+    place = f"pmod(shiftright(word, 6), {len(_PARITIES)})"
+    parities = (
+        F.expr(f"bit_xor(if({place} = {number}, shiftleft(1L, int(word & 63)), 0L)) AS {name}")
+        for number, name in enumerate(_PARITIES)
+    )
+    rarest = F.slice("ranked.word", 1, (match.most_spoilt(1) + 1).cast("int"))
+    return (
+        over_group(words, "word", "line", uses=(F.sum, F.lit(1)))
+        .groupBy("line", "length", "own_runs")
+        .agg(F.sort_array(F.collect_list(F.struct("uses", "word"))).alias("ranked"), *parities)
+        .withColumn("bucket", F.explode(rarest))
+        .drop("ranked")
+    )
+
+
+def _shared_buckets(postings: DataFrame) -> DataFrame:
+    """A row for each line in each bucket that holds several. The least peculiar line leads."""
     shared = materialize(
         postings.groupBy("bucket")
-        .agg(
-            F.count("*").alias("size"),
-            F.min("line").alias("leader"),
-            F.bit_count(F.bit_xor("simhash")).alias("distance"),
-        )
-        .where(f"size > 2 OR size = 2 AND distance <= {match.most_bits}")
-        .drop("distance")
+        .agg(F.count("*").alias("size"), F.min(F.struct("own_runs", "line")).line.alias("leader"))
+        .where("size > 1")
     )
     return (
-        salted_join(postings, shared.hint("shuffle_hash"), ["bucket"], "inner")
+        salted_join(postings.drop("own_runs"), shared.hint("shuffle_hash"), ["bucket"], "inner")
         .withColumn("blocks", F.ceil(F.col("size") / BLOCK_LINES))
         .withColumn("block", F.pmod("line", "blocks"))
     )
 
 
 def _close_pairs(left: DataFrame, right: DataFrame, wanted: str, match: LineMatch) -> DataFrame:
-    """The wanted pairs ``a``, ``b`` in a block whose fingerprints and lengths allow a link."""
-    close = F.expr(
-        f"bit_count(a.simhash ^ b.simhash) <= {match.most_bits}"
-        f" AND 100L * least(a.length, b.length) >= {match.percent}L * greatest(a.length, b.length)"
-    )
+    """The wanted pairs ``a``, ``b`` in a block whose lengths and parities allow a link."""
+    edits = f"(greatest(a.length, b.length) * {100 - match.percent}L DIV 100)"
+    flipped = " + ".join(f"bit_count(a.{name} ^ b.{name})" for name in _PARITIES)
+    close = F.expr(f"abs(a.length - b.length) <= {edits} AND {flipped} <= 2 * {edits}")
     pairs = left.alias("a").join(right.alias("b"), ["bucket", "block"]).where(wanted).where(close)
     return pairs.select(F.col("a.line").alias("a"), F.col("b.line").alias("b")).distinct()
 
 
-def _spell(lines: DataFrame, texts: DataFrame) -> DataFrame:
-    """Each line with one character per word, so that ``levenshtein`` counts edits of words.
-
-    The character is one of the 2^20 beyond the basic plane, chosen by the word's hash.
-    """
-    character = "lpad(hex(65536 + (xxhash64(word) & 1048575)), 8, '0')"
-    spelling = f"decode(unhex(array_join(transform(words, word -> {character}), '')), 'UTF-32')"
-    return (
-        attach(texts, F.col("key"), _line_numbers(lines), "inner")
-        .select("numbers", F.explode(F.array(F.split("text", "\n"))).alias("parts"))
-        .select(F.explode(F.transform("numbers", lambda at: F.get("parts", at))).alias("raw"))
-        .select(_words("raw").alias("words"))
-        .selectExpr("xxhash64(words) AS line", f"{spelling} AS spelling")
-    )
-
-
 def _similar(pairs: DataFrame, spelt: DataFrame, match: LineMatch) -> DataFrame:
     """The pairs with few enough edits. Only ``a`` can be the leader of a crowd."""
     edits = f"int(greatest(length(x), length(y)) * {100 - match.percent}L DIV 100)"

@@ -1,35 +1,22 @@
 """Line removal against a comparison of all pairs of lines."""
 
 import random
-from itertools import combinations
+from itertools import combinations, product
 
 import pytest
 import regex
 from pyspark.sql import functions as F
-from xxhash import xxh64_intdigest
 
 from duecourse.llm import fuzzy_lines
 from duecourse.llm.fuzzy_lines import LineMatch, dedup_lines
 from tests.llm.corpus import documents, edited, prose, smallest_reachable, words
 from tests.support import plan_of, rows_of
 
-_SPARK_HASH_SEED = 42
-
 
 def _words(line):
     return tuple(regex.findall(r"[\p{L}\p{N}\p{M}]+", line.lower()))
 
 
-def _simhash(line):
-    encoded = {word.encode() for word in line}
-    votes = [(xxh64_intdigest(word, _SPARK_HASH_SEED), min(len(word), 8)) for word in encoded]
-    return sum(
-        1 << bit
-        for bit in range(64)
-        if sum(weight if value >> bit & 1 else -weight for value, weight in votes) > 0
-    )
-
-
 def _edits(a, b):
     row = list(range(len(b) + 1))
     for i, word in enumerate(a, 1):
@@ -40,18 +27,12 @@ def _edits(a, b):
 
 
 def _expected(rows, match):
-    prints = {line: _simhash(line) for _, text in rows for line in map(_words, text.split("\n"))}
-    masks = match.masks()
+    lines = {line for _, text in rows for line in map(_words, text.split("\n"))}
 
     def linked(a, b):
-        differing = prints[a] ^ prints[b]
-        return (
-            differing.bit_count() <= match.most_bits
-            and any(not differing & mask for mask in masks)
-            and 100 * _edits(a, b) <= (100 - match.percent) * max(len(a), len(b))
-        )
-
-    groups = smallest_reachable(prints, (pair for pair in combinations(prints, 2) if linked(*pair)))
+        return 100 * _edits(a, b) <= (100 - match.percent) * max(len(a), len(b))
+
+    groups = smallest_reachable(lines, (pair for pair in combinations(lines, 2) if linked(*pair)))
     seen = set()
     for doc_id, text in rows:
         kept = []
@@ -63,7 +44,7 @@ def _expected(rows, match):
 
 
 def test_kept_lines_equal_brute_force(spark, monkeypatch):
-    """Reordered lines have one fingerprint but are not similar, so they crowd a bucket unlinked."""
+    """Reordered lines have the same words but are not similar, so they crowd a bucket unlinked."""
     monkeypatch.setattr(fuzzy_lines, "BLOCK_LINES", 8)
     draw, base, bag = random.Random(0), prose(60, 1), words(40, 2)
     reordered = [" ".join(draw.sample(bag, len(bag))) for _ in range(12)]
@@ -97,9 +78,33 @@ def test_odd_rows(spark):
     ]
 
 
-@pytest.mark.parametrize("key_blocks", [1, 2, 3, 5])
-def test_any_three_differing_bits_leave_one_key_whole(key_blocks):
-    masks = LineMatch(key_blocks=key_blocks).masks()
-    for bits in combinations(range(64), 3):
-        differing = sum(1 << bit for bit in bits)
-        assert any(not differing & mask for mask in masks)
+def test_every_line_at_the_threshold_goes_and_none_beyond_it(spark):
+    """Made-up lines with evenly spread edits, which spoil the most runs of words."""
+    rows, expected = [], []
+    kinds = ("replace", "delete", "insert")
+    for n, (length, kind, extra) in enumerate(product([*range(3, 27), 60, 203], kinds, (0, 1))):
+        line = [f"w{n}x{place}" for place in range(length)]
+        places = [*range(2, length, 5)][: length // 5] + [0] * extra
+        copy = [word + "y" if place in places else word for place, word in enumerate(line)]
+        if kind != "replace":
+            copy = [word for word in copy if word in line]
+        pair = (copy, line) if kind == "insert" else (line, copy)
+        rows.append((n, "\n".join(map(" ".join, pair))))
+        expected.append((n, 1 - extra))
+    assert rows_of(dedup_lines(documents(spark, rows)), "doc_id", "n_removed") == expected
+
+
+@pytest.mark.parametrize("percent", [40, 60, 80, 100])
+def test_lines_of_few_and_repeated_words_equal_brute_force(spark, percent):
+    draw, lines = random.Random(percent), []
+    for family in range(25):
+        bag = words(draw.randint(2, 12), family)
+        line = draw.choices(bag, k=draw.randint(1, 16))
+        for _ in range(6):
+            lines.append(" ".join(line))
+            for _ in range(draw.randint(1, 3)):
+                at = draw.randint(0, len(line))
+                line[at : at + draw.randint(0, 1)] = draw.choices(bag, k=draw.randint(0, 2))
+    rows, match = list(enumerate(lines)), LineMatch(percent)
+    found = rows_of(dedup_lines(documents(spark, rows), match), "doc_id", "text", "n_removed")
+    assert found == list(_expected(rows, match))

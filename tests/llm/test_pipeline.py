@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from duecourse.storage.folder import Folder
-from tests.llm.corpus import ODD_TEXTS, data_folder, documents
+from tests.llm.corpus import ODD_TEXTS, data_folder, documents, edited, prose
 from tests.llm.test_fertility import ENGLISH, JUNK, RUSSIAN
 from tests.support import files_under, rows_of, table_rows
 
@@ -44,6 +44,16 @@ def test_each_filter_removes_what_it_should(finished):
     ]
 
 
+def test_a_near_copy_leaves_none_of_its_long_lines_for_mixing(spark, sample_dir):
+    # Made-up prose, and a copy with one or two words changed in each line.
+    lines = [prose(20 + 3 * n, n) for n in range(20)]
+    changed = [edited(line, 1 + n % 2, n) for n, line in enumerate(lines)]
+    docs = documents(spark, [(1, "\n".join(lines)), (2, "\n".join(changed))])
+    for name in ("line_dedup", "near_dedup"):
+        docs = dict(corpus_pipeline.STAGES)[name](spark, docs, sample_dir)
+    assert rows_of(docs, "doc_id", "text") == [(1, "\n".join(lines))]
+
+
 def test_stages_return_the_columns_they_were_given(spark, finished):
     given = _with_clashing_columns(documents(spark, []))
     for docs in list(finished[1].values())[:-1]:

@@ -1,8 +1,8 @@
 """Public tokenizer vocabularies, applied to whole Arrow batches.
 
 No token of these vocabularies spans a single space between two words. A batch is therefore cut at
-such spaces and each distinct chunk is tokenised once, which gives the ids of tokenising every text
-whole at a fraction of the cost.
+such spaces, a few slices at a time, and each distinct chunk of them is tokenised once, which gives
+the ids of tokenising every text whole at a fraction of the cost.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ import os
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import chain
+from itertools import chain, islice
 from pathlib import Path
 
 import numpy as np
@@ -26,6 +26,9 @@ from duecourse.llm.batches import slices
 # The largest vocabulary file that is sent along with tasks.
 MAX_FILE_BYTES = 64 << 20
 
+# So many slices share one table of distinct chunks. It bounds a task's memory, whatever the batch.
+_SLICES_AT_ONCE = 4
+
 _SPACE = ord(" ")
 _CHUNKS_PER_STRING = 128
 _STRINGS_PER_CALL = 64
@@ -62,7 +65,12 @@ class Vocabulary(ABC):
 
     def encode(self, texts: pa.Array) -> Iterator[pa.LargeListArray]:
         """Each text's ids, for one of the batch's ``slices`` after another. Null has no ids."""
-        cut = [_cut_at_spaces(self._prepare(texts[rows].fill_null(""))) for rows in slices(texts)]
+        parts = (texts[rows] for rows in slices(texts))
+        while some := list(islice(parts, _SLICES_AT_ONCE)):
+            yield from self._encode_slices(some)
+
+    def _encode_slices(self, parts: list[pa.Array]) -> Iterator[pa.LargeListArray]:
+        cut = [_cut_at_spaces(self._prepare(texts.fill_null(""))) for texts in parts]
         coded = pa.chunked_array([chunks for chunks, _ in cut], pa.string()).dictionary_encode()
         coded = coded.combine_chunks()
         known, done = self._encode_chunks(coded.dictionary), 0

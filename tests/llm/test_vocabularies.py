@@ -37,6 +37,18 @@ def test_ids_equal_those_of_the_library(name, texts, monkeypatch):
     assert found == _whole(file, [text or "" for text in texts])
 
 
+def test_memory_in_use_does_not_grow_with_the_batch(monkeypatch):
+    monkeypatch.setattr(batches, "SLICE_BYTES", 5000)
+    vocabulary = VocabularyFile.read("byte_bpe_50k.json").load()
+
+    def most_held(count):
+        texts = pa.array([prose(200, n) for n in range(count)])
+        before = pa.total_allocated_bytes()
+        return max(pa.total_allocated_bytes() - before for _ in vocabulary.encode(texts))
+
+    assert most_held(400) < 2 * most_held(40)
+
+
 def test_a_vocabulary_that_cannot_be_chunked_is_refused():
     with pytest.raises(ValueError, match="byte-level"):
         VocabularyFile.read("word_bpe_49k.json").load()

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
+from functools import cache, reduce
 from itertools import accumulate
 from math import comb
+from operator import or_
 from typing import NamedTuple
 
 import numpy as np
@@ -82,18 +84,21 @@ class Member(NamedTuple):
 
 
 def matched_labels(tile: Sequence[Member], similarity: Similarity) -> Iterator[tuple[int, int]]:
-    """The tile and label of the members that reach the match threshold with any other."""
-    matched = np.zeros(len(tile), bool)
+    """The tile and each label that reaches the match threshold with another label."""
+    labels, matched = np.array([member.label for member in tile]), np.zeros(len(tile), bool)
     for member, partners in _collisions(tile, similarity):
-        matched[member] = matched[partners] = True
-    return (tile[member][:2] for member in np.flatnonzero(matched))
+        if len(partners := partners[labels[partners] != labels[member]]):
+            matched[member] = matched[partners] = True
+    return ((tile[0].tile, label) for label in set(labels[matched].tolist()))
 
 
 def confirmed_links(tile: Sequence[Member], similarity: Similarity) -> Iterator[tuple[int, int]]:
     """Each label that the tile's confirmed pairs connect to a smaller one, and the smallest.
 
-    Partners are tried best first, and those that have become connected meanwhile are skipped.
+    Partners are tried best first, and those that have become connected meanwhile are skipped. Many
+    partners are first thinned by their parities, which rules out no link.
     """
+    parities = cache(lambda: _Parities([member.shingles for member in tile], similarity.percent))
     given = np.array([member.label for member in tile])
     labels = given.copy()
     for member, partners in _collisions(tile, similarity):
@@ -103,28 +108,50 @@ def confirmed_links(tile: Sequence[Member], similarity: Similarity) -> Iterator[
             sets = [tile[partner].shingles for partner in tried]
             joined = labels[[member, *tried[similarity.confirms(tile[member].shingles, sets)]]]
             labels[np.isin(labels, joined)] = joined.min()
+            if at_once == 1 and np.count_nonzero(labels[partners] != labels[member]) > 16:
+                partners = parities().close_to(member, partners)
             at_once *= 16
     return (link for link in set(zip(given.tolist(), labels.tolist())) if link[0] != link[1])
 
 
+class _Parities:
+    """A row of bits per set, of which each shingle flips one.
+
+    Two sets differ in at least as many shingles as their rows differ in bits.
+    """
+
+    def __init__(self, sets: Sequence[np.ndarray], percent: int):
+        self._sizes, self._percent = np.array([len(shingles) for shingles in sets]), percent
+        bits = 64 * (1 + int(self._sizes.mean()) // 16)
+        flips = (np.bincount((shingles >> 32) % bits, minlength=bits) & 1 for shingles in sets)
+        self._rows = np.stack([np.packbits(row) for row in flips]).view(np.uint64)
+
+    def close_to(self, member: int, others: np.ndarray) -> np.ndarray:
+        """Those of the other sets that could still overlap enough with this one."""
+        apart = np.bitwise_count(self._rows[others] ^ self._rows[member]).sum(1, dtype=np.int64)
+        both = self._sizes[others] + self._sizes[member]
+        return others[(100 + self._percent) * apart <= (100 - self._percent) * both]
+
+
 def _collisions(tile: Sequence[Member], similarity: Similarity) -> Iterator[tuple[int, np.ndarray]]:
     """Each prober's earlier partners at or above the match threshold, most collisions first.
 
     Only the lists of its prefix are merged. The long lists are skipped: whether a candidate stands
-    in them is read off its signature.
+    in them is read off its signature. A list is a number with one bit per member of the tile.
     """
     signatures = np.stack([np.frombuffer(member.marks, np.uint8) for member in tile])
-    lists: dict[tuple[int, int], set[int]] = defaultdict(set)
+    lists: dict[tuple[int, int], int] = defaultdict(int)
     for place, member in enumerate(tile):
-        own = [lists[coordinate, member.marks[coordinate]] for coordinate in member.prefix.tolist()]
-        if member.probes and (merged := set().union(*own)):
-            candidates = np.fromiter(merged, np.intp, len(merged))
+        own = [(coordinate, member.marks[coordinate]) for coordinate in member.prefix.tolist()]
+        if member.probes and (merged := reduce(or_, map(lists.__getitem__, own))):
+            bits = np.frombuffer(merged.to_bytes(place // 8 + 1, "little"), np.uint8)
+            candidates = np.unpackbits(bits, bitorder="little").nonzero()[0]
             counts = np.count_nonzero(signatures[candidates] == signatures[place], axis=1)
             if enough := np.count_nonzero(counts >= similarity.least_collisions):
                 yield place, candidates[np.argsort(-counts)[:enough]]
         if member.posts:
-            for postings in own:
-                postings.add(place)
+            for key in own:
+                lists[key] |= 1 << place
 
 
 def _high_half(values: np.ndarray) -> np.ndarray:

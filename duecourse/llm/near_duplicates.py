@@ -4,11 +4,12 @@
    signature.
 2. A pair needs T collisions, so each set may skip its T - 1 longest posting lists: any such pair
    still meets in one of the rest, its prefix. Boilerplate makes long lists and costs nothing.
-3. Lists led by the same set are merged together, as a bundle, so a set travels once per bundle and
-   not once per list. Collisions are counted there, and only sets with a match are read again from
-   their texts and confirmed in full.
-4. A crowded bundle is cut into blocks in two different ways, which connects a family of near copies
-   at linear cost. Then only the sets outside its main component meet the others, tile by tile.
+3. A list is led by its most typical set, and lists with one leader are merged together, as a
+   bundle, so a set travels once per bundle and not once per list. Collisions are counted there, and
+   a full set, read again from its text, goes only to the tiles in which it has a match.
+4. A crowded bundle is cut into blocks in two different ways, and its leader sits in all of them,
+   which connects a family of near copies at linear cost. Then only the sets outside its main
+   component meet the others, in large tiles.
 
 Pairs are never listed: a tile returns one link per set that it connects.
 """
@@ -34,7 +35,10 @@ from duecourse.storage.scratch import materialize, temporary_steps
 
 # A block holds about this many sets. A set counts once more for every SHINGLES_PER_UNIT it has.
 BLOCK_SETS = 96
-SHINGLES_PER_UNIT = 8192
+SHINGLES_PER_UNIT = 1024
+
+# Outsiders meet a crowd this many blocks at a time, which is about 12 MB of shingles at most.
+BLOCKS_PER_PARTY = 16
 
 _ROWS_PER_BATCH = 10_000
 
@@ -54,19 +58,21 @@ def find_near_duplicates(
     """
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     with working_space(docs.sparkSession) as keep:
-        rows, sets = _sketch(texts, similarity)
-        members = _matched_members(_bundles(sets, similarity), sets, similarity)
-        full = materialize(_full_sets(members, sets, texts, similarity))
+        with temporary_steps() as keep_longer:
+            rows, sets = _sketch(texts, similarity)
+            rows, members = keep_longer(rows), keep_longer(_members(sets, similarity))
+        seats = materialize(_matched(_block_tiles(members), similarity))
+        crowded = members.where(F.col("total") > BLOCK_SETS)
+        wanted = seats.select("doc_id").union(crowded.select("doc_id"))
+        full = materialize(_full_sets(wanted, texts, similarity))
 
         linkable = rows.where("doc_id IS NOT NULL AND n_shingles > 0")
         copies = over_group(linkable, "digest", "doc_id", first=(F.min, "doc_id"))
-        links = _confirm(_block_tiles(members), full, "doc_id", similarity)
+        links = _confirm(seats, full, similarity)
         components = connected_components(links.union(copies.select("doc_id", "first")))
 
-        crowded = members.where("blocks > 1").join(full.select("set", "doc_id"), "set")
-        placed = with_component(crowded, "doc_id", components).withColumn("block", _block(0))
-        mixed = materialize(unsettled_members(placed, "bundle"))
-        late = materialize(_confirm(_outsider_tiles(mixed), full, "component", similarity))
+        seats = _matched(_outsider_tiles(crowded, components), similarity)
+        late = materialize(_confirm(seats, full, similarity))
         if not late.isEmpty():
             components = connected_components(components.union(late))
         return keep(
@@ -142,96 +148,124 @@ def _describe(texts: DataFrame, similarity: Similarity, derive: Callable, ddl: s
     return texts.mapInArrow(describe, f"doc_id long, digest binary, n_shingles long, {ddl}")
 
 
-def _bundles(sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """Per ``set`` and ``bundle``, the coordinates of the set's ``prefix`` that are merged there.
+def _prefixes(sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each ``set`` in each ``list`` of its prefix. The longer these, the more ``typical`` the set.
 
     Lists are ordered by length and then coordinate, which is the same order for every set. A list
     of one set can hold no collision and is left out.
     """
     postings = sets.select("set", F.posexplode("signature").alias("coordinate", "value"))
+
+    def shared(some: DataFrame) -> DataFrame:
+        with temporary_steps() as keep:
+            lists = materialize(
+                some.groupBy("value", "coordinate")
+                .agg(F.count("*").alias("length"), F.min("set").alias("first"))
+                .where("length > 1")
+            ).hint("shuffle_hash")
+            return keep(salted_join(some, lists, ["value", "coordinate"], "inner").drop("value"))
+
     longest_first = Window.partitionBy("set").orderBy(F.desc("length"), "coordinate")
     with temporary_steps() as keep:
-        lists = materialize(
-            postings.groupBy("value", "coordinate")
-            .agg(F.count("*").alias("length"), F.min("set").alias("bundle"))
-            .where("length > 1")
-        )
+        # Only half of the postings are on disk in full at a time.
+        even, odd = (shared(postings.where(F.col("coordinate") % 2 == half)) for half in (0, 1))
         return keep(
-            salted_join(postings, lists.hint("shuffle_hash"), ["value", "coordinate"], "inner")
+            even.union(odd)
             .withColumn("place", F.row_number().over(longest_first))
             .where(F.col("place") >= similarity.least_collisions)
-            .groupBy("set", "bundle")
-            .agg(F.collect_list("coordinate").alias("prefix"))
+            .withColumn("typical", F.sum("length").over(Window.partitionBy("set")))
+            .selectExpr("set", "typical", "coordinate", "xxhash64(first, coordinate) AS list")
         )
 
 
-def _matched_members(bundles: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """The members with a match in their bundle, and all those of a bundle of several ``blocks``."""
+def _members(sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """Per ``set`` and ``bundle`` of several, the coordinates of its ``prefix`` merged there.
+
+    A bundle has the number of its leader, and ``total`` is the ``weight`` of all its sets. A set is
+    ``at_home`` where most of its prefix is.
+    """
+    most_typical = (F.max, F.struct("typical", "set"))
     weight = (1 + F.col("n_shingles") / SHINGLES_PER_UNIT).cast("long").alias("weight")
-    weighed = bundles.join(sets.select("set", weight), "set")
-    sized = materialize(
-        over_group(weighed, "bundle", "set", total=(F.sum, "weight"))
-        .where("total > weight")
-        .withColumn("blocks", F.ceil(F.col("total") / BLOCK_SETS))
-    )
-    tiles = sized.where("blocks = 1").join(sets.select("set", "marks"), "set")
-    tiles = tiles.selectExpr(
-        "bundle AS tile", "set AS label", "true AS posts", "true AS probes", "prefix", "marks"
+    bundled = materialize(
+        over_group(_prefixes(sets, similarity), "list", "set", leader=most_typical)
+        .groupBy("set", F.col("leader.set").alias("bundle"))
+        .agg(F.collect_list("coordinate").alias("prefix"))
+        .join(sets.select("set", weight), "set")
+        .withColumn("at_home", F.expr("size(prefix) = max(size(prefix)) OVER (PARTITION BY set)"))
     )
-    matched = _per_tile(tiles, lambda tile: matched_labels(tile, similarity), ["bundle", "set"])
-    screened = sized.where("blocks = 1").join(matched, ["bundle", "set"], "left_semi")
-    return materialize(screened.unionByName(sized.where("blocks > 1")))
+    sized = over_group(bundled, "bundle", "set", total=(F.sum, "weight")).where("total > weight")
+    return sized.join(sets.select("set", "doc_id", "digest", "marks"), "set")
 
 
-def _full_sets(
-    members: DataFrame, sets: DataFrame, texts: DataFrame, similarity: Similarity
-) -> DataFrame:
-    """The members' ``shingles``, made again from their texts, beside their marks."""
-    wanted = sets.select("set", "doc_id", "digest", "marks").join(members, "set", "left_semi")
-    chosen = texts.join(wanted.select("doc_id").hint("shuffle_hash"), "doc_id", "left_semi")
+def _full_sets(wanted: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """The ``shingles`` of the wanted documents by ``digest``, made again from their texts."""
+    chosen = texts.join(wanted.distinct().hint("shuffle_hash"), "doc_id", "left_semi")
 
     def listed(sets: list[np.ndarray]) -> dict[str, Sequence]:
         return {"shingles": list_array(sets)}
 
     described = _describe(chosen, similarity, listed, "shingles array<long>")
-    return wanted.join(described.select("digest", "shingles").dropDuplicates(["digest"]), "digest")
+    return described.select("digest", "shingles").dropDuplicates(["digest"])
 
 
-def _block(deal: int, blocks: Column | str = "blocks") -> Column:
+def _block(deal: Column | int, blocks: Column | str = "blocks") -> Column:
     return F.pmod(F.xxhash64("set", "bundle", F.lit(deal)), blocks)
 
 
-def _seat(*tile: Column | str, posts: bool, probes: bool) -> Column:
-    return F.struct(
-        F.xxhash64("bundle", *tile).alias("tile"),
+def _seated(rows: DataFrame, row: str, label: str, *, posts: bool, probes: bool) -> DataFrame:
+    """Seats in the tile of each member's bundle, ``row`` and block."""
+    return rows.select(
+        F.xxhash64("bundle", row, "block").alias("tile"),
+        F.col(label).alias("label"),
         F.lit(posts).alias("posts"),
         F.lit(probes).alias("probes"),
+        *("prefix", "marks", "doc_id", "digest"),
     )
 
 
 def _block_tiles(members: DataFrame) -> DataFrame:
-    """A tile per block. A crowded bundle is dealt twice, so that its blocks overlap."""
-    seats = F.array(*(_seat(F.lit(deal), _block(deal), posts=True, probes=True) for deal in (0, 1)))
-    deals = F.least("blocks", F.lit(2)).cast("int")
-    return members.select("set", "prefix", F.inline(F.slice(seats, 1, deals)))
+    """A tile per block, with the leader. A crowded bundle is dealt twice, so its blocks overlap.
+
+    A crowd seats only the sets at home in it. The others mostly become connected elsewhere, and
+    those that do not are its outsiders.
+    """
+    dealt = members.withColumn("blocks", F.ceil(F.col("total") / BLOCK_SETS))
+    dealt = dealt.withColumn("deal", each_below(F.least("blocks", F.lit(2))))
+    leaders = dealt.where("set = bundle").withColumn("block", each_below("blocks"))
+    others = dealt.where("set != bundle AND (blocks = 1 OR at_home)")
+    others = others.withColumn("block", _block(F.col("deal")))
+    return _seated(leaders, "deal", "doc_id", posts=True, probes=False).union(
+        _seated(others, "deal", "doc_id", posts=True, probes=True)
+    )
 
 
-def _outsider_tiles(mixed: DataFrame) -> DataFrame:
-    """A tile for each block of a bundle's outsiders with each block of all its members."""
-    parties = F.ceil(F.col("outside_weight") / BLOCK_SETS)
+def _outsider_tiles(crowded: DataFrame, components: DataFrame) -> DataFrame:
+    """A tile for each party of a bundle's outsiders with each like share of all its members."""
+    party_sets = BLOCK_SETS * BLOCKS_PER_PARTY
+    placed = (
+        with_component(crowded, "doc_id", components)
+        .withColumn("blocks", F.ceil(F.col("total") / party_sets))
+        .withColumn("block", _block(0))
+    )
+    mixed = materialize(unsettled_members(placed, "bundle"))
+    parties = F.ceil(F.col("outside_weight") / party_sets)
     hosts = mixed.withColumn("party", each_below(parties))
     guests = mixed.where("outsider").withColumn("party", _block(1, parties))
     guests = guests.withColumn("block", each_below("blocks"))
+    return _seated(hosts, "party", "component", posts=True, probes=False).union(
+        _seated(guests, "party", "component", posts=False, probes=True)
+    )
 
-    def seated(rows: DataFrame, posts: bool) -> DataFrame:
-        seat = _seat("party", "block", posts=posts, probes=not posts)
-        return rows.select("set", "prefix", "component", F.inline(F.array(seat)))
 
-    return seated(hosts, posts=True).union(seated(guests, posts=False))
+def _matched(seats: DataFrame, similarity: Similarity) -> DataFrame:
+    """The seats of the labels that have enough collisions with another label of their tile."""
+    tiles = seats.drop("doc_id", "digest")
+    matched = _per_tile(tiles, lambda tile: matched_labels(tile, similarity), ["tile", "label"])
+    return seats.join(matched, ["tile", "label"], "left_semi")
 
 
-def _confirm(seats: DataFrame, full: DataFrame, label: str, similarity: Similarity) -> DataFrame:
-    tiles = seats.join(full, "set").withColumn("label", F.col(label)).select(*Member._fields)
+def _confirm(seats: DataFrame, full: DataFrame, similarity: Similarity) -> DataFrame:
+    tiles = seats.join(full, "digest").select(*Member._fields)
     return _per_tile(tiles, lambda tile: confirmed_links(tile, similarity), ["a", "b"])
 
 

@@ -49,6 +49,31 @@ def test_groups_equal_brute_force(spark, monkeypatch):
     assert rows_of(found) == _expected(rows, 2)
 
 
+def test_copies_that_resemble_only_their_original_travel_a_few_times_each(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK_SETS", 4)
+    sent, confirm = [], near_duplicates._confirm
+
+    def counting(seats, *others):
+        sent.append(seats.count())
+        return confirm(seats, *others)
+
+    monkeypatch.setattr(near_duplicates, "_confirm", counting)
+    original = prose(200, 1)
+    rows = list(enumerate([*(edited(original, 9, n) for n in range(300)), original]))
+    found = find_near_duplicates(documents(spark, rows), Similarity(words=2))
+    assert rows_of(found, "component_id") == [(0,)] * len(rows)
+    assert sum(sent) <= 4 * len(rows)
+
+
+def test_links_among_outsiders_are_found_across_parties(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK_SETS", 2)
+    cousins = [edited(prose(100, 1), 4 + n % 3, n) for n in range(60)]
+    rows = list(enumerate([*cousins, *(edited(text, 5, -n) for n, text in enumerate(cousins, 1))]))
+    rows += [(200 + n, edited(prose(100, 1), 1, 200 + n)) for n in range(6)]
+    found = find_near_duplicates(documents(spark, rows), Similarity(words=2))
+    assert rows_of(found) == _expected(rows, 2)
+
+
 def test_one_row_of_each_group_stays_with_its_columns(spark):
     text, other = prose(200, 1), prose(200, 2)
     rows = [(2, text), (2, text), (3, edited(text, 2, 1)), (4, edited(text, 30, 2))]

@@ -108,3 +108,28 @@ def test_lines_of_few_and_repeated_words_equal_brute_force(spark, percent):
     rows, match = list(enumerate(lines)), LineMatch(percent)
     found = rows_of(dedup_lines(documents(spark, rows), match), "doc_id", "text", "n_removed")
     assert found == list(_expected(rows, match))
+
+
+def test_a_long_line_and_its_near_copy_enter_few_buckets(spark, monkeypatch):
+    entered, close_pairs = [], fuzzy_lines._close_pairs
+
+    def counting(left, right, *others):
+        entered.append(right.count())
+        return close_pairs(left, right, *others)
+
+    monkeypatch.setattr(fuzzy_lines, "_close_pairs", counting)
+    rows = [(n, f"{prose(200, n)}\n{edited(prose(200, n), 4, n)}") for n in range(30)]
+    assert rows_of(dedup_lines(documents(spark, rows)), "n_removed") == [(1,)] * 30
+    assert max(entered) <= 2 * 60
+
+
+def test_runs_taken_in_turns_lose_no_line_at_the_threshold(spark, monkeypatch):
+    monkeypatch.setattr(fuzzy_lines, "LEAST_TURN_RUNS", 1)
+    test_every_line_at_the_threshold_goes_and_none_beyond_it(spark)
+
+
+def test_runs_taken_in_turns_give_the_lines_of_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(fuzzy_lines, "LEAST_TURN_RUNS", 1)
+    rows = [(n, edited(prose(5 + n % 12, n % 12), n % 5, n)) for n in range(120)]
+    found = rows_of(dedup_lines(documents(spark, rows)), "doc_id", "text", "n_removed")
+    assert found == list(_expected(rows, LineMatch()))

@@ -111,7 +111,9 @@ def per_window(
     def alone(window: MonthWindow) -> DataFrame:
         own = [number for number, edge in enumerate(edges) if window.start <= edge <= window.end]
         rows = stored.where(F.col("_stretch").isin(own)).drop("_stretch")
-        return transform(rows).select(*window.columns(), "*")
+        # Spark would give the like partitions of all windows to one task, which then holds all
+        # their sorts at once. Behind a generator, each window keeps tasks of its own.
+        return transform(rows).select(*window.columns(), F.inline(F.array(F.struct("*"))))
 
     results = side_by_side(df.sparkSession, *(partial(alone, window) for window in windows))
     return reduce(DataFrame.unionByName, results)

@@ -57,3 +57,14 @@ def test_the_split_is_one_filtered_scan_without_a_shuffle(spark, sample_dir):
     plan = plan_of(assign_windows(read_dues(spark, sample_dir), "due_date", MONTH_ENDS))
     assert (plan.count("FileScan"), plan.count("Exchange")) == (1, 0)
     assert "GreaterThanOrEqual(due_date" in plan
+
+
+def test_no_task_works_on_several_windows(spark):
+    rows = spark.range(400).selectExpr(
+        "id % 7 AS lan", "timestampadd(DAY, id, TIMESTAMP_NTZ '2024-01-01') AS seen"
+    )
+    place = F.expr("row_number() OVER (PARTITION BY lan ORDER BY seen)")
+    plan = WindowPlan(date(2024, 1, 5), 3, 6)
+    local = per_window(rows, "seen", plan, lambda own: own.withColumn("place", place))
+    placed = local.withColumn("task", F.spark_partition_id()).collect()
+    assert len({(row.task, row.window_key) for row in placed}) == len({row.task for row in placed})

@@ -16,6 +16,8 @@ from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from duecourse.storage.writing import write_parquet
+
 _SCHEMA_FILE = "_schema.json"
 
 # As for Spark, a leading underscore hides a name unless it is that of a partition.
@@ -82,7 +84,7 @@ class Folder:
         """Write a Parquet table here unless an earlier attempt did, and return what is stored."""
 
         def write(staged: Folder) -> None:
-            df.write.partitionBy(*partition_by).parquet(staged.path)
+            write_parquet(df, staged.path, partition_by)
             # A partitioned table without rows has no file that could tell its columns.
             (staged / _SCHEMA_FILE).write_json(df.schema.jsonValue())
 

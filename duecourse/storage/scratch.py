@@ -13,6 +13,7 @@ from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame, SparkSession
 
 from duecourse.storage.folder import Folder
+from duecourse.storage.writing import write_parquet
 
 _outside_any_scope: list[Folder] = []
 _open_scope: ContextVar[list[Folder]] = ContextVar("materialized steps", default=_outside_any_scope)
@@ -44,7 +45,7 @@ def materialize(df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """
     folder = fresh_folder(df.sparkSession, "step")
     _open_scope.get().append(folder)
-    df.write.partitionBy(*partition_by).parquet(folder.path)
+    write_parquet(df, folder.path, partition_by)
     return df.sparkSession.read.schema(df.schema).parquet(folder.pattern)
 
 

@@ -1,9 +1,11 @@
 """Publishing, scratch space, run folders and tables that change."""
 
 import shutil
+import time
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -138,3 +140,18 @@ def test_a_batch_lists_no_commits_and_still_knows_old_tags(folder, pairs, monkey
 
 def test_a_run_on_tables_without_files(folder, pairs):
     assert open_run(folder.path, "split", [pairs((1, 1))]) == folder
+
+
+def test_rows_reach_their_subfolders_before_the_task_has_read_them_all(spark, folder, tmp_path):
+    def rows(_):
+        for _ in range(3):
+            yield pa.record_batch({"part": [0, 1, 2] * 10_000, "files": [0] * 30_000})
+        deadline = time.monotonic() + 20
+        while (files := len([*tmp_path.rglob("*.parquet")])) < 3 and time.monotonic() < deadline:
+            time.sleep(0.1)
+        yield pa.record_batch({"part": [0], "files": [files]})
+
+    table = spark.range(1, numPartitions=1).mapInArrow(rows, "part long, files long")
+    stored = folder.publish(table, ["part"])
+    assert rows_of(stored.agg(F.count("*"), F.max("files"))) == [(90_001, 3)]
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters", None) is None

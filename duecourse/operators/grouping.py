@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from duecourse.functions.values import constant_rows
-from duecourse.operators.skew import lookup_join
+from duecourse.operators.skew import find_heavy_groups, in_small_tasks, lookup_join
 from duecourse.storage.scratch import materialize
 
 
@@ -19,6 +19,19 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     return df.groupBy(*keys).agg(winner.alias("_row")).select(*keys, "_row.*").select(*df.columns)
 
 
+def aggregate_many_groups(df: DataFrame, keys: Sequence[str], *totals: Column) -> DataFrame:
+    """``groupBy(*keys).agg(*totals)`` for a stored table with nearly as many groups as rows.
+
+    Combining such rows before the shuffle saves little, and holds all rows of a scan task in
+    memory. So only heavy groups are combined first, and the others after a shuffle to small tasks.
+    """
+    # Spark groups floating-point keys by their normal form, and would shuffle again for that.
+    spread_by = [key for key, kind in df.select(*keys).dtypes if kind not in ("float", "double")]
+    heavy = find_heavy_groups(df, spread_by)
+    light = in_small_tasks(df.where(~heavy.holds_row()), spread_by).groupBy(*keys).agg(*totals)
+    return light.union(df.where(heavy.holds_row()).groupBy(*keys).agg(*totals)) if heavy else light
+
+
 def having_keys(df: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows of ``df`` whose key occurs in ``wanted``."""
     distinct = materialize(wanted.select(*keys).distinct())

@@ -28,6 +28,9 @@ MAX_SLICES = 32_768
 # The most rows that a lookup table may have to be broadcast.
 BROADCAST_ROWS = 200_000
 
+# A step that holds all rows of its task in memory is given about this many.
+TASK_ROWS = 250_000
+
 _SAMPLED_ROWS_PER_SLICE = 200
 
 
@@ -110,6 +113,17 @@ def shuffle_partitions(df: DataFrame) -> int:
     return int(initial or settings.get("spark.sql.shuffle.partitions"))
 
 
+def tasks_for(rows: int) -> int:
+    """How many tasks so many rows need, if a step holds them all in memory."""
+    return ceil(rows / TASK_ROWS)
+
+
+def in_small_tasks(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Shuffle by keys without heavy groups into tasks of ``TASK_ROWS`` at most, after a count."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(max(cores, tasks_for(df.count())), *keys)
+
+
 def _group_hash(keys: Sequence[str]) -> str:
     return f"xxhash64({', '.join(f'`{key}`' for key in keys) or 0})"
 

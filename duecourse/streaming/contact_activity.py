@@ -22,6 +22,8 @@ from duecourse.features.profiles import (
 )
 from duecourse.functions.times import day_of, elapsed_days
 from duecourse.functions.values import flag, named, number, or_zero, present
+from duecourse.operators.grouping import aggregate_many_groups
+from duecourse.operators.skew import in_small_tasks
 from duecourse.schema import PAID
 from duecourse.storage.folder import Folder
 from duecourse.storage.scratch import materialize
@@ -61,13 +63,15 @@ def _summarize_days(contacts: DataFrame) -> DataFrame:
     for gap, channel in GAP_CHANNELS.items():
         time = F.when(on_channel(channel), F.col("created_at"))
         summary |= {f"n_{gap}": F.count(time), f"min_{gap}": F.min(time), f"max_{gap}": F.max(time)}
-    return contacts.groupBy("lan", day_of("created_at").alias("day")).agg(*named(summary))
+    dated = contacts.withColumn("day", day_of("created_at"))
+    return aggregate_many_groups(dated, ["lan", "day"], *named(summary))
 
 
 def _profile_days(summaries: DataFrame) -> DataFrame:
     added = [*contact_counts(), "talk_seconds", "talks", *(f"n_{gap}" for gap in GAP_CHANNELS)]
     sums = named({name: F.sum(name) for name in added})
-    days = summaries.groupBy("lan", "day").agg(
+    by_account = in_small_tasks(summaries, ["lan"])
+    days = by_account.groupBy("lan", "day").agg(
         *sums,
         *(F.min(f"min_{gap}").alias(f"min_{gap}") for gap in GAP_CHANNELS),
         *(F.max(f"max_{gap}").alias(f"max_{gap}") for gap in GAP_CHANNELS),

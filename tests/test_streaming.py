@@ -6,11 +6,12 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from duecourse.catalog import JOBS
+from duecourse.operators import skew
 from duecourse.operators.skew import lookup_join
 from duecourse.schema import CONTACT_FEED, CONTACTS, DUES
 from duecourse.sources.jobs_sql import CONTACT_CSV_LOAD_SQL
 from duecourse.storage import tables
-from duecourse.streaming import jobs
+from duecourse.streaming import contact_activity, jobs
 from duecourse.streaming.base import arriving_rows
 from duecourse.streaming.contact_activity import ContactEpisodes, ContactProfiles
 from duecourse.streaming.intake import ContactIngest, CsvIntake, DailyContacts
@@ -169,3 +170,12 @@ def test_a_batch_of_one_account_reads_and_writes_one_bucket(spark, folder, conta
 
     assert (len(before), len(read), len(state_files() - before)) == (16, 2, 2)
     assert rows_of(profiles.read().dropna(subset="avg_time_between_all"), "lan") == [(1,)]
+
+
+def test_more_contacts_make_more_profile_tasks_and_not_larger_ones(spark, monkeypatch):
+    monkeypatch.setattr(skew, "TASK_ROWS", 100)
+    rows = [{"lan": n, "created_at": at("2024-01-01"), "type": "SMS"} for n in range(3000)]
+    days = contact_activity._summarize_days(frame(spark, CONTACTS, rows))
+    for step in (days, contact_activity._profile_days(days)):
+        sizes = step.rdd.glom().map(len).collect()
+        assert sum(sizes) == 3000 and max(sizes) < 200

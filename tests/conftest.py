@@ -5,6 +5,7 @@ from datetime import datetime
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from duecourse.operators import skew
 from duecourse.session import get_session
@@ -77,3 +78,17 @@ def as_if_huge(spark, monkeypatch):
         setting(spark, "spark.sql.autoBroadcastJoinThreshold", -1),
     ):
         yield
+
+
+@pytest.fixture
+def open_files(spark, monkeypatch):
+    """By partition column, into how many subfolders a task could write without sorting."""
+    allowed, partition_by = {}, DataFrameWriter.partitionBy
+
+    def record(writer, *columns):
+        limit = int(spark.conf.get("spark.sql.maxConcurrentOutputFileWriters"))
+        allowed.update(dict.fromkeys(columns, limit))
+        return partition_by(writer, *columns)
+
+    monkeypatch.setattr(DataFrameWriter, "partitionBy", record)
+    return allowed

@@ -63,3 +63,8 @@ def test_the_pairs_of_one_instant_come_from_many_tasks(spark):
     with setting(spark, "spark.sql.autoBroadcastJoinThreshold", -1):
         by_task = dict(attach_call_gaps(contacts).groupBy(F.spark_partition_id()).count().collect())
     assert sum(by_task.values()) == 8_000_000 and max(by_task.values()) < 2_500_000
+
+
+def test_contacts_are_not_sorted_by_window(spark, awkward_dir, open_files):
+    JOBS["contact_window_split"](spark, awkward_dir)
+    assert open_files["window_key"] > 6

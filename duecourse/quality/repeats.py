@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from duecourse.functions.values import without_nan
+from duecourse.operators.grouping import aggregate_many_groups
 from duecourse.operators.skew import salted_join
 
 
@@ -16,12 +17,9 @@ def collapse_repeats(table: DataFrame, row_id: str, fields: Collection[str]) ->
 
     Null equals null and NaN counts as null. Text must be equal to the letter.
     """
-    return (
-        without_nan(table)
-        .groupBy(*fields)
-        .agg(F.min(row_id).alias(row_id), F.count("*").alias("copies"))
-        .select(row_id, *fields, "copies")
-    )
+    totals = F.min(row_id).alias(row_id), F.count("*").alias("copies")
+    kept = aggregate_many_groups(without_nan(table), list(fields), *totals)
+    return kept.select(row_id, *fields, "copies")
 
 
 def dropped_repeats(

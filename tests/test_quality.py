@@ -2,6 +2,7 @@
 
 import pytest
 
+from duecourse.operators import skew
 from duecourse.quality import jobs
 from duecourse.quality.repeats import collapse_repeats
 from duecourse.quality.validation import judge_contacts, judge_dues
@@ -47,3 +48,13 @@ def test_every_dropped_repeat_points_at_the_row_kept_for_it(
     assert sorted([*copies, *kept_for]) == sorted(contents) and max(copies.values()) > 40
     assert all(contents[dropped] == contents[kept] for dropped, kept in kept_for.items())
     assert collapse_repeats((folder / "kept").read(), row_id, fields).count() == len(copies)
+
+
+def test_repeats_are_collapsed_in_small_tasks_beside_a_crowd(spark, as_if_huge, monkeypatch):
+    monkeypatch.setattr(skew, "TASK_ROWS", 100)
+    rows = spark.range(4000).selectExpr(
+        "id", "least(id, 3000) AS lan", "if(id % 2 = 0, 0.0D, -0.0D) AS seconds"
+    )
+    kept = collapse_repeats(rows, "id", ["lan", "seconds"])
+    assert rows_of(kept, "id", "copies") == [*((n, 1) for n in range(3000)), (3000, 1000)]
+    assert max(kept.rdd.glom().map(len).collect()) < 200

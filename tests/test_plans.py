@@ -73,3 +73,8 @@ def test_contacts_are_not_sorted_by_window(spark, awkward_dir, open_files):
 def test_feeds_are_not_sorted_by_delivery(spark, one_label_dir, open_files):
     JOBS["stream_unworked_bounces"](spark, one_label_dir, deliveries=2)
     assert open_files["delivery"] > 2
+
+
+def test_dues_are_not_sorted_by_window(spark, awkward_dir, open_files):
+    JOBS["due_window_split"](spark, awkward_dir)
+    assert open_files["window_key"] > 6

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from duecourse.models.terms import Term
+from duecourse.operators.skew import tasks_for
 from duecourse.storage.folder import Folder
 
 # The ridge penalty is worth this many rows, so it steadies small samples and fades on large ones.
@@ -46,6 +47,9 @@ def _fit(examples: DataFrame, terms: Sequence[Term], estimator: Estimator) -> Pi
     if not rows:
         warnings.warn(f"no {estimator.getLabelCol()} to learn from: predicting 0.5", stacklevel=2)
         return _even_odds()
+    # The solver keeps a task's rows as vectors, which are far larger than the rows as stored.
+    if tasks_for(rows) > examples.sparkSession.sparkContext.defaultParallelism:
+        examples = _dealt_once(examples, tasks_for(rows))
     names = [f"_term{index}" for index in range(len(terms))]
     selected = ", ".join(f"{term.sql} AS {name}" for term, name in zip(terms, names))
     stages = [
@@ -56,6 +60,12 @@ def _fit(examples: DataFrame, terms: Sequence[Term], estimator: Estimator) -> Pi
     return Pipeline(stages=stages).fit(examples)
 
 
+def _dealt_once(examples: DataFrame, tasks: int) -> DataFrame:
+    """The rows in so many tasks, by way of an RDD, so that a fit's passes share one shuffle."""
+    spark, dealt = examples.sparkSession, examples.repartition(tasks)._jdf
+    return DataFrame(spark._jsparkSession.createDataFrame(dealt.rdd(), dealt.schema()), spark)
+
+
 def _even_odds() -> PipelineModel:
     """The model of a portfolio too young to have outcomes."""
     return PipelineModel(

@@ -6,10 +6,14 @@ from datetime import datetime, timedelta
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from duecourse.models import jobs
+from duecourse.models.fitting import fit_classifier, term_weights
 from duecourse.models.segments import BEHAVIOUR
+from duecourse.models.terms import bounded
 from duecourse.models.uplift import estimate_trial_uplift
+from duecourse.operators import skew
 from duecourse.reports.trial import settled_trial_rows
 from duecourse.schema import TRIAL_ARMS
 from duecourse.sources.tables import read_contacts, read_dues, read_table
@@ -185,3 +189,18 @@ def test_odd_and_empty_tables(spark, awkward_dir, one_label_dir, empty_dir, job)
     assert job(spark, one_label_dir).count() == 1
     assert not job(spark, awkward_dir).isEmpty()
     assert job(spark, empty_dir).isEmpty()
+
+
+def test_many_examples_are_fitted_in_small_tasks_to_the_same_weights(spark, monkeypatch):
+    rows = 200 * spark.sparkContext.defaultParallelism
+    examples = spark.range(rows, numPartitions=1).selectExpr(
+        "id % 10 / 10 AS share", "int(id % 10 + id % 7 > 8) AS unpaid"
+    )
+    terms = bounded("share")
+    whole = fit_classifier(examples, terms, "unpaid")
+    monkeypatch.setattr(skew, "TASK_ROWS", 100)
+    spread = fit_classifier(examples, terms, "unpaid")
+    by_task = spread.stages[-1].summary.predictions.groupBy(F.spark_partition_id()).count()
+    sizes = [size for _, size in by_task.collect()]
+    assert sum(sizes) == rows and max(sizes) <= 100
+    assert term_weights(spread, terms) == pytest.approx(term_weights(whole, terms))

@@ -7,7 +7,8 @@ rows of equal time, so a million rows at one instant are divided like any others
 
 The table is shuffled and sorted once, and without heavy groups the plan is a plain window. With
 them, the summaries take a second read of their rows, and a scan that feeds another sorts those rows
-once more. Rows without a key stand alone, so they are scattered and need no summaries.
+once more. Rows without a key stand alone, so they are scattered and need no summaries. A larger
+table gets more tasks, not larger ones.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from duecourse.functions.values import ColumnOrName, as_column, flag, named, or_zero, present
-from duecourse.operators.skew import HeavyGroups, find_heavy_groups
+from duecourse.operators.skew import HeavyGroups, find_heavy_groups, spread_for_sort
 
 _SLICE = "_slice"
 _SAMPLED_ROWS_PER_CUT = 20
@@ -114,7 +115,7 @@ class OrderedGroups:
     @classmethod
     def of(cls, df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> OrderedGroups:
         """Measure ``df``: one sampling job, and a second if it has heavy groups."""
-        large = find_heavy_groups(df, keys)
+        large = find_heavy_groups(df, keys, small_tasks=True)
         uncut = cls(tuple(keys), tuple(order), large.only(keyless=False), large.only(keyless=True))
         return replace(uncut, cuts=uncut._sample_cuts(df)) if uncut.heavy else uncut
 
@@ -126,20 +127,22 @@ class OrderedGroups:
         depth = 0
         while pending:
             prefix = f"_scan{depth}_"
-            rows = self._scan(rows, {prefix + name: scan for name, scan in pending.items()})
+            renamed = {prefix + name: scan for name, scan in pending.items()}
+            rows = self._scan(rows, renamed, shuffled=depth > 0)
             results |= {name: scan.finish(F.col(prefix + name)) for name, scan in pending.items()}
             pending = {name: scan for name, scan in results.items() if isinstance(scan, Scan)}
             depth += 1
         return rows.select(*(name for name in df.columns if name not in scans), *named(results))
 
-    def _scan(self, df: DataFrame, scans: Mapping[str, Scan]) -> DataFrame:
+    def _scan(self, df: DataFrame, scans: Mapping[str, Scan], shuffled: bool) -> DataFrame:
         """Add the scans' values before ``finish``."""
         grouped = present(*self.keys)
         inputs = df.withColumns({name: F.when(grouped, scan.value) for name, scan in scans.items()})
         partition = [*self.keys, _SLICE] if self.cuts or self.keyless else list(self.keys)
         window = Window.partitionBy(*partition).orderBy(*map(F.asc_nulls_last, self.order))
         steps = {name: _streak(flag(F.col(name)), ~F.col(name)) for name in _streaks(scans)}
-        rows = _scanned(inputs.withColumns(steps), window, scans)
+        spread = inputs if shuffled else spread_for_sort(inputs, partition, self.heavy.table_rows)
+        rows = _scanned(spread.withColumns(steps), window, scans)
         if not self.cuts:
             return rows
         return rows.join(self._carried(inputs, scans), partition, "left").withColumns(

@@ -44,11 +44,12 @@ class Group(NamedTuple):
 
 @dataclass(frozen=True)
 class HeavyGroups:
-    """A table's heavy groups, by the hash of their keys."""
+    """A table's heavy groups, by the hash of their keys, and its estimated rows; 0 if few."""
 
     keys: tuple[str, ...]
     groups: dict[int, Group]
     slice_rows: float
+    table_rows: float
 
     def __bool__(self) -> bool:
         return bool(self.groups)
@@ -73,11 +74,12 @@ class HeavyGroups:
         return ceil(max(group.size for group in self.groups.values()) / self.slice_rows)
 
 
-def find_heavy_groups(df: DataFrame, keys: Sequence[str]) -> HeavyGroups:
+def find_heavy_groups(df: DataFrame, keys: Sequence[str], small_tasks: bool = False) -> HeavyGroups:
     """Estimate the large groups' sizes, with one query that reads only the key columns.
 
     At most ``MAX_SLICES`` groups are fetched. If there are more, the slice size rises to their
-    mean size, so the smaller ones that were not fetched fit into one slice each.
+    mean size, so the smaller ones that were not fetched fit into one slice each. With
+    ``small_tasks``, groups are measured against the partitions of ``spread_for_sort``.
     """
     fixed = df.sparkSession.conf.get(SLICE_ROWS_SETTING, None)
     least = int(fixed or LEAST_SLICE_ROWS)
@@ -99,11 +101,13 @@ def find_heavy_groups(df: DataFrame, keys: Sequence[str]) -> HeavyGroups:
     total = sum(size for code, size, *_ in found if code is None)
     groups = {code: Group(*figures) for code, *figures in found if code is not None}
     partition_rows = 0 if fixed else total / shuffle_partitions(df)
+    if small_tasks:
+        partition_rows = min(partition_rows, TASK_ROWS)
     fetched_rows = sum(group.size for group in groups.values())
     slice_rows = max(least, partition_rows / 8, fetched_rows / MAX_SLICES)
     limit = max(slice_rows, partition_rows / 2)
     heavy = {code: group for code, group in groups.items() if group.size > limit}
-    return HeavyGroups(tuple(keys), heavy, slice_rows)
+    return HeavyGroups(tuple(keys), heavy, slice_rows, total)
 
 
 def shuffle_partitions(df: DataFrame) -> int:
@@ -124,6 +128,17 @@ def in_small_tasks(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     return df.repartition(max(cores, tasks_for(df.count())), *keys)
 
 
+def spread_for_sort(df: DataFrame, keys: Sequence[str], rows: float) -> DataFrame:
+    """Shuffle about so many rows into tasks of ``TASK_ROWS``, ahead of a sort within these keys.
+
+    This takes the place of the sort's own shuffle. Spark would size that by compressed bytes and
+    never go beyond the session's partitions, so each sort would grow with the table and spill.
+    """
+    tasks = tasks_for(ceil(rows))
+    usual = min(df.sparkSession.sparkContext.defaultParallelism, shuffle_partitions(df))
+    return df.repartition(tasks, *keys) if keys and tasks > usual else df
+
+
 def _group_hash(keys: Sequence[str]) -> str:
     return f"xxhash64({', '.join(f'`{key}`' for key in keys) or 0})"
 

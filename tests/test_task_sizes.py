@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from duecourse.features.contacts import with_next_due
 from duecourse.features.dues import enrich_dues
 from duecourse.operators import skew
 from duecourse.schema import PAY_LATER
@@ -34,3 +35,10 @@ def test_dues_are_sorted_in_small_tasks_after_one_shuffle(dues):
     assert largest_task(enriched, "current_pl_streak") < 2 * TASK_ROWS
     assert plan_of(enriched).count("Exchange") == 1
     assert enriched.where("NOT current_pl_streak <=> due_id % 10 + 1").count() == 0
+
+
+def test_contacts_meet_their_next_due_in_small_tasks(dues):
+    contacts = dues.selectExpr("due_id AS contact_id", "lan", "due_date AS created_at")
+    labelled = with_next_due(contacts, dues, columns=())
+    assert largest_task(labelled, "due_id") < TASK_ROWS
+    assert labelled.where("due_id = contact_id").count() == ROWS

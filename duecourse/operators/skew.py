@@ -148,18 +148,23 @@ def _in_groups(keys: Sequence[str], hashes: Iterable[int]) -> Column:
     return F.expr(f"{_group_hash(keys)} IN ({listed})") if listed else F.lit(False)
 
 
-def salted_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+def salted_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, small_tasks: bool = False
+) -> DataFrame:
     """An equi-join that spreads the heavy keys of ``left``, null included, over many tasks.
 
     Only the right rows of those keys are replicated. A row's salt is a hash of its content, so a
     retried task sends it to the same place; ``left`` should therefore carry a row id.
+    ``small_tasks`` bounds the left rows of each task, for a join that has to sort them.
     """
     _require_saltable(left, right, keys, how)
-    heavy = find_heavy_groups(left, keys)
-    if not heavy:
-        return left.join(right, list(keys), how)
-    left, right = _salted(left, right, F.when(heavy.holds_row(), heavy.most_slices()))
-    return left.join(right, [*keys, "_salt"], how).drop("_salt")
+    heavy = find_heavy_groups(left, keys, small_tasks)
+    salt = ["_salt"] if heavy else []
+    if heavy:
+        left, right = _salted(left, right, F.when(heavy.holds_row(), heavy.most_slices()))
+    if small_tasks:
+        left = spread_for_sort(left, [*keys, *salt], heavy.table_rows)
+    return left.join(right, [*keys, *salt], how).drop(*salt)
 
 
 def fan_out_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
@@ -217,7 +222,7 @@ def lookup_join(left: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     """
     if lookup.count() <= BROADCAST_ROWS:
         return left.join(F.broadcast(lookup), list(keys), how)
-    return salted_join(left, lookup.hint("merge"), keys, how)
+    return salted_join(left, lookup.hint("merge"), keys, how, small_tasks=True)
 
 
 def use_all_cores(scan: DataFrame) -> DataFrame:

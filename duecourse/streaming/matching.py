@@ -16,6 +16,7 @@ from duecourse.features.contacts import LABEL_COLUMNS, dated_contacts
 from duecourse.features.dues import dated_dues, timed_dues
 from duecourse.functions.times import day_of
 from duecourse.functions.values import number, present
+from duecourse.operators.grouping import aggregate_many_groups
 from duecourse.operators.timeline import Timed, asof_join
 from duecourse.plans.refresh import labels_in_reach, relabel
 from duecourse.schema import CONTACTS, DUES
@@ -94,13 +95,9 @@ class UnworkedBounces(UpdatingJob):
     def process(self, batch: DataFrame, tag: str) -> None:
         arrived = materialize(batch)
         edges = F.array_distinct(F.array(F.min("created_at"), F.max("created_at")))
-        self._contact_times.append(
-            arrived.where(present("created_at"))
-            .groupBy("lan", day_of("created_at"))
-            .agg(edges.alias("edges"))
-            .select("lan", F.explode("edges").alias("worked_at")),
-            tag,
-        )
+        contacts = arrived.where(present("created_at")).withColumn("day", day_of("created_at"))
+        days = aggregate_many_groups(contacts, ["lan", "day"], edges.alias("edges"))
+        self._contact_times.append(days.select("lan", F.explode("edges").alias("worked_at")), tag)
         still_open, times = side_by_side(
             self.folder.spark,
             lambda: materialize(self._alerts.look_up(arrived, before=tag)),

@@ -42,3 +42,11 @@ def test_contacts_meet_their_next_due_in_small_tasks(dues):
     labelled = with_next_due(contacts, dues, columns=())
     assert largest_task(labelled, "due_id") < TASK_ROWS
     assert labelled.where("due_id = contact_id").count() == ROWS
+
+
+def test_a_large_lookup_is_joined_in_small_tasks(dues, monkeypatch):
+    monkeypatch.setattr(skew, "BROADCAST_ROWS", 0)
+    wanted = dues.where("due_id % 20 = 0").select("lan")
+    found = skew.lookup_join(dues, wanted, ["lan"], "left_semi")
+    assert largest_task(found, "due_id") < TASK_ROWS
+    assert found.count() == ROWS // 2

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from duecourse.llm.frames import each_below, over_group
+from duecourse.operators.skew import lookup_join, salted_join
 from duecourse.storage.scratch import materialize
 
 # So few links make one task per pass, which is quicker than the same pass through six shuffles.
@@ -23,10 +24,24 @@ def connected_components(links: DataFrame) -> DataFrame:
     edges = materialize(edges.where("high > low"))
     few = edges.count() <= FEW_LINKS
     while not _only_stars(graph := edges.coalesce(1) if few else edges):
-        edges = materialize(_small_stars(_large_stars(graph, few), few))
+        large = _large_stars(graph, few)
+        edges = materialize(_small_stars(large if few else materialize(large), few))
     return edges.toDF("node", "component")
 
 
+def with_further_links(components: DataFrame, links: DataFrame) -> DataFrame:
+    """The components once these links are added. Each takes part in the passes as one node."""
+    ends = materialize(links.toDF("node", "other"))
+    if ends.isEmpty():
+        return components
+    for _ in range(2):
+        placed = lookup_join(ends, components, ["node"], "left")
+        ends = placed.selectExpr("other AS node", "coalesce(component, node) AS other")
+    merged = connected_components(ends.distinct())
+    moved = lookup_join(components, merged.toDF("component", "into"), ["component"], "left")
+    return materialize(merged.union(moved.select("node", F.coalesce("into", "component"))))
+
+
 def with_component(df: DataFrame, node: str, components: DataFrame) -> DataFrame:
     """Add the ``component`` of each row's node. A node without links is its own."""
     found = df.join(components.withColumnRenamed("node", node), node, "left")
@@ -66,12 +81,9 @@ def _with_smallest(links: DataFrame, node: str, other: str, few: bool) -> DataFr
 
 def _large_stars(edges: DataFrame, few: bool) -> DataFrame:
     """Link each node's larger neighbours to the smallest node of its neighbourhood."""
-    around = edges.selectExpr("stack(2, high, low, low, high) AS (node, neighbour)")
-    return (
-        _with_smallest(around, "node", "neighbour", few)
-        .where("neighbour > node")
-        .selectExpr("neighbour AS high", "least(node, smallest) AS low")
-    )
+    smaller = edges.groupBy("high").agg(F.min("low")).toDF("low", "smallest")
+    join = DataFrame.join if few else salted_join
+    return join(edges, smaller, ["low"], "left").selectExpr("high", "least(low, smallest) AS low")
 
 
 def _small_stars(edges: DataFrame, few: bool) -> DataFrame:

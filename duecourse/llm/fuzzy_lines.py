@@ -23,7 +23,12 @@ from math import ceil
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from duecourse.llm.components import connected_components, unsettled_members, with_component
+from duecourse.llm.components import (
+    connected_components,
+    unsettled_members,
+    with_component,
+    with_further_links,
+)
 from duecourse.llm.frames import (
     attach,
     document_key,
@@ -32,7 +37,7 @@ from duecourse.llm.frames import (
     with_fields,
     working_space,
 )
-from duecourse.operators.skew import salted_join
+from duecourse.operators.skew import find_heavy_groups, salted_join
 from duecourse.storage.scratch import materialize, temporary_steps
 
 # A bucket with more lines than this is crowded, and is cut into blocks of about BLOCK_LINES.
@@ -43,9 +48,13 @@ BLOCK_LINES = 128
 TURN_SHARE = 0.25
 LEAST_TURN_RUNS = 2_000_000
 
+# To be counted, runs are gathered into arrays of about this many.
+PACK_RUNS = 32_768
+
 _WORD_CHARACTERS = r"\p{L}\p{N}\p{M}"
 _WORD_BYTES = 4
 _LONGEST_RUN = 3
+_RUN_BITS = 48
 _PARITIES = [f"parity{number}" for number in range(4)]
 
 
@@ -63,6 +72,10 @@ class LineMatch:
         """How long runs of words can be before the allowed edits could spoil all of them."""
         return min(_LONGEST_RUN, 99 // max(1, 100 - self.percent))
 
+    def n_runs(self) -> Column:
+        """How many runs a line of ``length`` words has. Its two ends count as words."""
+        return F.col("length") + 3 - self.run_words()
+
     def most_spoilt(self, run_words: int) -> Column:
         """How many runs of a line of ``length`` words can be missing from a line linked to it.
 
@@ -116,7 +129,7 @@ def dedup_lines(
 def _screened_lines(texts: DataFrame, match: LineMatch) -> tuple[DataFrame, DataFrame]:
     """All distinct lines, and those that could have a link. Only these keep their spelling."""
     with temporary_steps() as keep:
-        lines = materialize(_distinct_lines(texts))
+        lines = _closely_numbered(materialize(_distinct_lines(texts)))
         linkable = keep(_linkable_lines(lines, match))
         return keep(lines.drop("spelling")), linkable
 
@@ -141,6 +154,12 @@ def _distinct_lines(texts: DataFrame) -> DataFrame:
     )
 
 
+def _closely_numbered(lines: DataFrame) -> DataFrame:
+    """Interleave the partitions' serial numbers, which lie 2^33 apart, so they take few bits."""
+    partitions = ((lines.agg(F.max("line")).first()[0] or 0) >> 33) + 1
+    return lines.withColumn("line", F.expr(f"line % {1 << 33} * {partitions} + (line >> 33)"))
+
+
 def _link_lines(linkable: DataFrame, members: DataFrame, match: LineMatch) -> DataFrame:
     """The connected components of the lines that share buckets."""
     spelt = linkable.select("line", F.decode("spelling", "UTF-32"))
@@ -156,7 +175,7 @@ def _link_lines(linkable: DataFrame, members: DataFrame, match: LineMatch) -> Da
     outsiders = mixed.where("outsider").withColumn("block", each_below("blocks"))
     apart = "a.component != b.component AND (a.line < b.line OR NOT b.outsider)"
     rest = materialize(_close_pairs(outsiders, mixed, apart, match))
-    return connected_components(components.union(_similar(rest, spelt, match)))
+    return with_further_links(components, _similar(rest, spelt, match))
 
 
 def _first_of_groups(lines: DataFrame, components: DataFrame) -> DataFrame:
@@ -177,39 +196,62 @@ def _turn_runs(lines: DataFrame) -> float:
     return max(LEAST_TURN_RUNS, TURN_SHARE * _word_count(lines))
 
 
-def _runs_by_turn(lines: DataFrame, match: LineMatch, turn_runs: float) -> list[DataFrame]:
-    """A row for each ``line`` and ``run`` in it, in tables that keep equal runs together."""
-    turns = max(1, ceil(_word_count(lines) / turn_runs))
+def _runs(lines: DataFrame, match: LineMatch) -> DataFrame:
+    """A row for each ``line`` and ``run`` in it."""
     edge, width = F.lit(bytes(_WORD_BYTES)), _WORD_BYTES * match.run_words()
     starts = F.sequence(F.lit(1), F.length("padded") - width + 1, F.lit(_WORD_BYTES))
-    # Runs that agree in these 48 bits by chance only send a few more lines on to be compared.
-    run = F.shiftrightunsigned(F.xxhash64(F.substring("padded", F.col("start"), width)), 16)
-    runs = (
+    hashed = F.xxhash64(F.substring("padded", F.col("start"), width))
+    # Runs that agree in these bits by chance only send a few more lines on to be compared.
+    run = F.shiftrightunsigned(hashed, 64 - _RUN_BITS)
+    return (
         lines.select("line", F.concat(edge, "spelling", edge).alias("padded"))
         .withColumn("start", F.explode(starts))
         .select("line", run.alias("run"))
     )
+
+
+def _runs_by_turn(lines: DataFrame, match: LineMatch, turn_runs: float) -> list[DataFrame]:
+    """The lines' runs, in tables that keep equal ones together."""
+    turns, runs = max(1, ceil(_word_count(lines) / turn_runs)), _runs(lines, match)
     return [runs.where(F.col("run") % turns == turn) for turn in range(turns)]
 
 
 def _linkable_lines(lines: DataFrame, match: LineMatch) -> DataFrame:
-    """The lines that allow an edit and have few enough runs of their own, which no other has."""
+    """The lines that allow an edit and have few enough runs of their own, found nowhere else."""
     editable = lines.where(f"length * {100 - match.percent}L >= {match.percent}").drop("first")
+    turn_runs = _turn_runs(lines)
+    line_bits = (lines.agg(F.max("line")).first()[0] or 1).bit_length()
+    common = find_heavy_groups(_runs(editable, match), ["run"], small_tasks=True).holds_row()
+    counts = (
+        materialize(_count_repeated(runs, common, ceil(turn_runs / PACK_RUNS), line_bits))
+        for runs in _runs_by_turn(editable, match, turn_runs)
+    )
+    repeated = reduce(DataFrame.union, counts).groupBy("line").agg(F.sum("count").alias("repeated"))
+    counted = editable.join(repeated.hint("shuffle_hash"), "line", "left").fillna({"repeated": 0})
+    own = match.n_runs() - F.col("repeated")
+    return counted.where(own <= match.most_spoilt(match.run_words())).drop("repeated")
 
-    def count_own(runs: DataFrame) -> DataFrame:
-        return materialize(
-            runs.groupBy("run")
-            .agg(F.min("line").alias("line"), F.max("line").alias("last"))
-            .where("line = last")
-            .groupBy("line")
-            .count()
-        )
 
-    turns = _runs_by_turn(editable, match, _turn_runs(lines))
-    counts = reduce(DataFrame.union, map(count_own, turns))
-    own = counts.groupBy("line").agg(F.sum("count").alias("own_runs"))
-    counted = editable.join(own.hint("shuffle_hash"), "line", "left").fillna({"own_runs": 0})
-    return counted.where(F.col("own_runs") <= match.most_spoilt(match.run_words())).drop("own_runs")
+def _count_repeated(runs: DataFrame, common: Column, packs: int, line_bits: int) -> DataFrame:
+    """The ``count`` of each line's runs that occur more than once.
+
+    Most runs occur once, and a group for each would be dear. So a run and its line share one
+    number, a range of runs shares an array, and sorting that makes equal runs neighbours. Runs
+    known to be ``common`` would swell their array. They are spread by line, and always count.
+    """
+    pack = F.when(common, -1 - F.pmod(F.xxhash64("line"), F.lit(packs))).otherwise(
+        F.expr(f"run DIV {ceil((1 << _RUN_BITS) / packs)}")
+    )
+    entry = F.expr(f"shiftleft(run, {line_bits}) | line")
+    same_run = (f"(entry ^ get(entries, place {to})) >> {line_bits} = 0" for to in ("- 1", "+ 1"))
+    return (
+        runs.groupBy(pack.alias("pack"))
+        .agg(F.sort_array(F.collect_list(entry)).alias("entries"))
+        .select("pack", "entries", F.posexplode("entries").alias("place", "entry"))
+        .where(" OR ".join(["pack < 0", *same_run]))
+        .groupBy(F.expr(f"entry & {(1 << line_bits) - 1}L").alias("line"))
+        .count()
+    )
 
 
 def _bucket_members(lines: DataFrame, match: LineMatch, turn_runs: float) -> DataFrame:
@@ -276,7 +318,7 @@ def _rarest_runs(shared: DataFrame, lines: DataFrame, match: LineMatch) -> DataF
     first one that two lines share are spoilt, so only a few can precede it. ``peculiarity`` is the
     mean of 1 / uses over a line's runs, which is least for the original of a family of variants.
     """
-    n_runs = F.col("length") + 3 - match.run_words()
+    n_runs = match.n_runs()
     rarest_first = Window.partitionBy("line").orderBy("uses", "bucket")
     so_far = rarest_first.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = rarest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from duecourse.llm import components
-from duecourse.llm.components import connected_components
+from duecourse.llm.components import connected_components, with_further_links
 from duecourse.llm.frames import over_group, sum_before, with_range_number
 from tests.llm.corpus import smallest_reachable
 from tests.support import frame, rows_of
@@ -25,6 +25,23 @@ def test_components_of_a_path_a_hub_and_random_links(spark, monkeypatch, few_lin
     assert rows_of(found) == sorted((n, root) for n, root in expected.items() if n != root)
 
 
+def test_further_links_join_whole_components_as_single_nodes(spark, monkeypatch):
+    stars = [(n, n - n % 50) for n in range(200) if n % 50]
+    links = [(a, b) for a in range(51, 70) for b in range(101, 120)] + [(149, 300), (300, 7)]
+    sizes = []
+
+    def counting(ends):
+        sizes.append(ends.count())
+        return connected_components(ends)
+
+    monkeypatch.setattr(components, "connected_components", counting)
+    columns = {"node": "bigint", "component": "bigint"}
+    found = with_further_links(frame(spark, columns, stars), frame(spark, columns, links))
+    expected = smallest_reachable({*range(200), 300}, stars + links)
+    assert rows_of(found) == sorted((n, root) for n, root in expected.items() if n != root)
+    assert sizes == [3]
+
+
 def test_totals_and_running_sums_cross_salts_and_slices(spark):
     rows = spark.range(300).selectExpr("id", "least(id % 7, 2) AS key", "xxhash64(id) AS draw")
     summed = sum_before(rows, "before", F.col("id"), "key", ["draw"])

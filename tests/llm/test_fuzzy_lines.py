@@ -1,6 +1,7 @@
 """Line removal against a comparison of all pairs of lines."""
 
 import random
+from collections import Counter
 from itertools import combinations, product
 
 import pytest
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from duecourse.llm import fuzzy_lines
 from duecourse.llm.fuzzy_lines import LineMatch, dedup_lines
 from tests.llm.corpus import documents, edited, prose, smallest_reachable, words
-from tests.support import plan_of, rows_of
+from tests.support import frame, plan_of, rows_of
 
 
 def _words(line):
@@ -150,3 +151,14 @@ def test_lines_around_one_passage_take_few_comparisons_each(spark, monkeypatch):
     found = dedup_lines(documents(spark, list(enumerate(lines))))
     assert rows_of(found.where("n_removed = 0"), "doc_id") == [(0,), (300,), (302,)]
     assert sum(compared) < 4 * len(lines)
+
+
+def test_packed_runs_are_counted_as_a_plain_count_would(spark):
+    draw = random.Random(3)
+    pool = [0, 2**48 - 1, *(draw.getrandbits(48) for _ in range(300))]
+    rows = [(draw.randrange(2**20 - 40, 2**20), run) for run in draw.choices(pool, k=400)]
+    rows += [(line, 7) for line in range(3)]
+    uses = Counter(run for _, run in rows)
+    runs = frame(spark, {"line": "bigint", "run": "bigint"}, rows)
+    found = fuzzy_lines._count_repeated(runs, F.col("run") == 7, packs=50, line_bits=20)
+    assert dict(rows_of(found)) == Counter(line for line, run in rows if uses[run] > 1)

@@ -8,8 +8,10 @@ from duecourse.catalog import JOBS
 from duecourse.features.contacts import attach_call_gaps, with_contact_gaps
 from duecourse.operators import month_windows
 from duecourse.plans import refresh
+from duecourse.schema import CSV_LINES
+from duecourse.sources import quoted_lines
 from duecourse.storage.scratch import materialize
-from tests.support import plan_of, setting
+from tests.support import frame, plan_of, rows_of, setting
 
 
 def recording(function, plans):
@@ -78,3 +80,14 @@ def test_feeds_are_not_sorted_by_delivery(spark, one_label_dir, open_files):
 def test_dues_are_not_sorted_by_window(spark, awkward_dir, open_files):
     JOBS["due_window_split"](spark, awkward_dir)
     assert open_files["window_key"] > 6
+
+
+def test_lines_meet_their_records_once_and_by_id(spark, as_if_huge, monkeypatch):
+    plans = []
+    monkeypatch.setattr(quoted_lines, "materialize", recording(materialize, plans))
+    texts = [("a", 1, '"open\r'), ("b", 1, 'x,"one\r'), ("b", 2, "two"), ("b", 3, 'three"\r')]
+    names = ("line_id", "file_name", "line_no", "line_text")
+    rows = [dict(zip(names, (n, *line))) for n, line in enumerate(texts, start=1)]
+    records = quoted_lines.join_quoted_lines(frame(spark, CSV_LINES, rows))
+    assert rows_of(records, *names) == [(1, "a", 1, '"open'), (2, "b", 1, 'x,"one\r\ntwo\nthree"')]
+    assert re.findall(r"Join \[([a-z_]+)", "".join(plans)) == ["line_id"]

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import json
 from base64 import b64encode
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -21,15 +21,26 @@ _FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 @contextmanager
-def working_space(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
-    """Like ``temporary_steps``, and each step's shuffle files go as soon as the step is stored."""
-    before = spark.conf.get(_FREE_SHUFFLE_FILES)
-    spark.conf.set(_FREE_SHUFFLE_FILES, "true")
+def session_settings(spark: SparkSession, settings: Mapping[str, str | int]) -> Iterator[None]:
+    """Apply the settings to the steps that run inside the block, then restore the session's own."""
+    before = {name: spark.conf.get(name, None) for name in settings}
     try:
-        with temporary_steps() as keep:
-            yield keep
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
     finally:
-        spark.conf.set(_FREE_SHUFFLE_FILES, before)
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
+@contextmanager
+def working_space(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Like ``temporary_steps``, and each step's shuffle files go as soon as the step is stored."""
+    with session_settings(spark, {_FREE_SHUFFLE_FILES: "true"}), temporary_steps() as keep:
+        yield keep
 
 
 def unused_name(df: DataFrame, name: str) -> str:

@@ -16,6 +16,7 @@ one line, or lines built around one passage, cost a few comparisons each.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 from math import ceil
@@ -33,11 +34,12 @@ from duecourse.llm.frames import (
     attach,
     document_key,
     each_below,
+    session_settings,
     unused_name,
     with_fields,
     working_space,
 )
-from duecourse.operators.skew import find_heavy_groups, salted_join
+from duecourse.operators.skew import find_heavy_groups, salted_join, shuffle_partitions
 from duecourse.storage.scratch import materialize, temporary_steps
 
 # A bucket with more lines than this is crowded, and is cut into blocks of about BLOCK_LINES.
@@ -45,17 +47,25 @@ CROWDED_ABOVE = 6
 BLOCK_LINES = 128
 
 # A turn takes this share of the corpus's runs, or LEAST_TURN_RUNS if that is more.
-TURN_SHARE = 0.25
+TURN_SHARE = 0.5
 LEAST_TURN_RUNS = 2_000_000
 
 # To be counted, runs are gathered into arrays of about this many.
 PACK_RUNS = 32_768
 
+# A task gathers its runs in memory. It is dealt about this many, or reads as many words.
+TASK_RUNS = 2_000_000
+
+# Runs too common for one task are looked for in this share of the lines.
+_SAMPLED_SHARE = 0.125
+
 _WORD_CHARACTERS = r"\p{L}\p{N}\p{M}"
 _WORD_BYTES = 4
 _LONGEST_RUN = 3
 _RUN_BITS = 48
-_PARITIES = [f"parity{number}" for number in range(4)]
+# Spark's arrays end at 2 GB, which is 2^28 entries.
+_ARRAY_BITS = 28
+_PARITIES = [f"parity{number}" for number in range(16)]
 
 
 @dataclass(frozen=True)
@@ -84,6 +94,36 @@ class LineMatch:
         return F.expr(f"length * {run_words * (100 - self.percent)}L DIV 100")
 
 
+@dataclass(frozen=True)
+class _Turns:
+    """How many ``runs`` a turn takes, and how many bits the number of a line needs."""
+
+    runs: float
+    line_bits: int
+
+    def apply(self, step: Callable, lines: DataFrame, match: LineMatch) -> DataFrame:
+        """Give the lines' runs to ``step`` in turns that keep equal ones together, and store it."""
+        words = _word_count(lines)
+        turns = max(1, ceil(words / self.runs))
+        sampled = _runs(lines.sample(_SAMPLED_SHARE, seed=1), match)
+        common = find_heavy_groups(sampled, ["run"], small_tasks=True).holds_row()
+        packs = max(shuffle_partitions(lines), ceil(words / turns / PACK_RUNS))
+        tasks = max(shuffle_partitions(lines), ceil(words / turns / TASK_RUNS))
+        # Beyond 128 arrays Spark would sort a task's runs one by one, at several times the cost.
+        # Without that sort a task cannot spill, so both sides of the shuffle are kept small.
+        settings = {
+            "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": 2 * packs + 1,
+            "spark.sql.files.maxPartitionBytes": _WORD_BYTES * TASK_RUNS,
+            "spark.sql.shuffle.partitions": tasks,
+            "spark.sql.adaptive.coalescePartitions.initialPartitionNum": tasks,
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": _WORD_BYTES * TASK_RUNS,
+        }
+        parts = (_runs(lines, match).where(F.col("run") % turns == turn) for turn in range(turns))
+        with session_settings(lines.sparkSession, settings):
+            results = [materialize(step(runs, common, packs, self.line_bits)) for runs in parts]
+        return reduce(DataFrame.union, results)
+
+
 def dedup_lines(
     docs: DataFrame, match: LineMatch = LineMatch(), id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
@@ -99,9 +139,11 @@ def dedup_lines(
     key = document_key(id_col, text_col)
     texts = docs.select(key.alias("key"), F.col(text_col).alias("text"))
     with working_space(docs.sparkSession) as keep:
-        lines, linkable = _screened_lines(texts, match)
-        members = _bucket_members(linkable, match, _turn_runs(lines))
-        kept = keep(_line_numbers(_first_of_groups(lines, _link_lines(linkable, members, match))))
+        firsts, linkable, turns = _screened_lines(texts, match)
+        components = _link_lines(linkable, _bucket_members(linkable, match, turns), match)
+        later = _line_numbers(_later_in_groups(linkable, components)).toDF("key", "later")
+        rest = F.coalesce(F.array_except("numbers", "later"), "numbers").alias("numbers")
+        kept = keep(firsts.join(later.hint("shuffle_hash"), "key", "left").select("key", rest))
 
     numbers, parts = unused_name(docs, "_numbers"), unused_name(docs, "_parts")
 
@@ -126,12 +168,15 @@ def dedup_lines(
     return with_fields(numbered, rewritten).drop(numbers, parts)
 
 
-def _screened_lines(texts: DataFrame, match: LineMatch) -> tuple[DataFrame, DataFrame]:
-    """All distinct lines, and those that could have a link. Only these keep their spelling."""
-    with temporary_steps() as keep:
+def _screened_lines(texts: DataFrame, match: LineMatch) -> tuple[DataFrame, DataFrame, _Turns]:
+    """Where distinct lines first occur, those that could have a link, and the turns to take."""
+    small_row_groups = {"parquet.block.size": _WORD_BYTES * TASK_RUNS}
+    with session_settings(texts.sparkSession, small_row_groups), temporary_steps() as keep:
         lines = _closely_numbered(materialize(_distinct_lines(texts)))
-        linkable = keep(_linkable_lines(lines, match))
-        return keep(lines.drop("spelling")), linkable
+        words, last = lines.agg(F.sum("length"), F.max("line")).first()
+        turns = _Turns(max(LEAST_TURN_RUNS, TURN_SHARE * (words or 0)), (last or 1).bit_length())
+        linkable = keep(_linkable_lines(lines, match, turns))
+        return keep(_line_numbers(lines)), linkable, turns
 
 
 def _distinct_lines(texts: DataFrame) -> DataFrame:
@@ -178,24 +223,19 @@ def _link_lines(linkable: DataFrame, members: DataFrame, match: LineMatch) -> Da
     return with_further_links(components, _similar(rest, spelt, match))
 
 
-def _first_of_groups(lines: DataFrame, components: DataFrame) -> DataFrame:
-    """The ``first`` occurrence of each group. Most lines are alone, and need no aggregate."""
+def _later_in_groups(lines: DataFrame, components: DataFrame) -> DataFrame:
+    """The lines whose ``first`` occurrence comes after that of another in their group."""
     linked = components.selectExpr("explode(array(node, component)) AS line", "component")
-    marked = lines.join(linked.distinct().hint("shuffle_hash"), "line", "left")
-    in_groups = marked.where("component IS NOT NULL").groupBy("component")
-    firsts = in_groups.agg(F.min("first").alias("first")).select("first")
-    return marked.where("component IS NULL").select("first").union(firsts)
+    members = materialize(lines.select("line", "first").join(linked.distinct(), "line"))
+    earliest = members.groupBy("component").agg(F.min_by("line", "first").alias("line"))
+    return members.join(earliest, "line", "left_anti")
 
 
 def _word_count(lines: DataFrame) -> int:
+    """How many words the lines have, and so about how many runs."""
     return lines.agg(F.sum("length")).first()[0] or 0
 
 
-def _turn_runs(lines: DataFrame) -> float:
-    """How many runs a turn takes. A line has about as many runs as words."""
-    return max(LEAST_TURN_RUNS, TURN_SHARE * _word_count(lines))
-
-
 def _runs(lines: DataFrame, match: LineMatch) -> DataFrame:
     """A row for each ``line`` and ``run`` in it."""
     edge, width = F.lit(bytes(_WORD_BYTES)), _WORD_BYTES * match.run_words()
@@ -210,59 +250,71 @@ def _runs(lines: DataFrame, match: LineMatch) -> DataFrame:
     )
 
 
-def _runs_by_turn(lines: DataFrame, match: LineMatch, turn_runs: float) -> list[DataFrame]:
-    """The lines' runs, in tables that keep equal ones together."""
-    turns, runs = max(1, ceil(_word_count(lines) / turn_runs)), _runs(lines, match)
-    return [runs.where(F.col("run") % turns == turn) for turn in range(turns)]
-
-
-def _linkable_lines(lines: DataFrame, match: LineMatch) -> DataFrame:
+def _linkable_lines(lines: DataFrame, match: LineMatch, turns: _Turns) -> DataFrame:
     """The lines that allow an edit and have few enough runs of their own, found nowhere else."""
-    editable = lines.where(f"length * {100 - match.percent}L >= {match.percent}").drop("first")
-    turn_runs = _turn_runs(lines)
-    line_bits = (lines.agg(F.max("line")).first()[0] or 1).bit_length()
-    common = find_heavy_groups(_runs(editable, match), ["run"], small_tasks=True).holds_row()
-    counts = (
-        materialize(_count_repeated(runs, common, ceil(turn_runs / PACK_RUNS), line_bits))
-        for runs in _runs_by_turn(editable, match, turn_runs)
-    )
-    repeated = reduce(DataFrame.union, counts).groupBy("line").agg(F.sum("count").alias("repeated"))
+    editable = lines.where(f"length * {100 - match.percent}L >= {match.percent}")
+    counts = turns.apply(_count_repeated, editable, match)
+    repeated = counts.groupBy("line").agg(F.sum("count").alias("repeated"))
     counted = editable.join(repeated.hint("shuffle_hash"), "line", "left").fillna({"repeated": 0})
     own = match.n_runs() - F.col("repeated")
     return counted.where(own <= match.most_spoilt(match.run_words())).drop("repeated")
 
 
-def _count_repeated(runs: DataFrame, common: Column, packs: int, line_bits: int) -> DataFrame:
-    """The ``count`` of each line's runs that occur more than once.
+def _packed(runs: DataFrame, common: Column, packs: int, line_bits: int) -> DataFrame:
+    """Each run as an ``entry``, with its ``place`` among the sorted ``entries`` of its ``pack``.
 
     Most runs occur once, and a group for each would be dear. So a run and its line share one
     number, a range of runs shares an array, and sorting that makes equal runs neighbours. Runs
-    known to be ``common`` would swell their array. They are spread by line, and always count.
+    known to be ``common`` would swell their array. They are spread over packs below 0.
     """
-    pack = F.when(common, -1 - F.pmod(F.xxhash64("line"), F.lit(packs))).otherwise(
+    pack = F.when(common, -1 - F.pmod(F.xxhash64("entry"), F.lit(packs))).otherwise(
         F.expr(f"run DIV {ceil((1 << _RUN_BITS) / packs)}")
     )
-    entry = F.expr(f"shiftleft(run, {line_bits}) | line")
-    same_run = (f"(entry ^ get(entries, place {to})) >> {line_bits} = 0" for to in ("- 1", "+ 1"))
     return (
-        runs.groupBy(pack.alias("pack"))
-        .agg(F.sort_array(F.collect_list(entry)).alias("entries"))
+        runs.withColumn("entry", F.expr(f"shiftleft(run, {line_bits}) | line"))
+        .groupBy(pack.alias("pack"))
+        .agg(F.sort_array(F.collect_list("entry")).alias("entries"))
         .select("pack", "entries", F.posexplode("entries").alias("place", "entry"))
-        .where(" OR ".join(["pack < 0", *same_run]))
-        .groupBy(F.expr(f"entry & {(1 << line_bits) - 1}L").alias("line"))
+    )
+
+
+def _same_run(offset: str, line_bits: int) -> Column:
+    """Whether the entry so many places on is of the same run; null beyond the pack's ends."""
+    return F.expr(f"(entry ^ get(entries, place + {offset})) >> {line_bits} = 0")
+
+
+def _line_of(entry: str, line_bits: int) -> Column:
+    return F.expr(f"{entry} & {(1 << line_bits) - 1}L")
+
+
+def _count_repeated(runs: DataFrame, common: Column, packs: int, line_bits: int) -> DataFrame:
+    """The ``count`` of each line's runs that occur more than once, as ``common`` ones all do.
+
+    A task meets few runs of any one line, so these too travel in arrays before they are counted.
+    """
+    repeated = (F.col("pack") < 0) | _same_run("-1", line_bits) | _same_run("1", line_bits)
+    return (
+        _packed(runs, common, packs, line_bits)
+        .where(repeated)
+        .select(_line_of("entry", line_bits).alias("line"))
+        .groupBy(F.expr(f"line DIV {ceil((1 << line_bits) / packs)}").alias("range"))
+        .agg(F.collect_list("line").alias("lines"))
+        .select("range", F.explode("lines").alias("line"))
+        .groupBy("range", "line")
         .count()
+        .drop("range")
     )
 
 
-def _bucket_members(lines: DataFrame, match: LineMatch, turn_runs: float) -> DataFrame:
+def _bucket_members(lines: DataFrame, match: LineMatch, turns: _Turns) -> DataFrame:
     """A row for each line in each bucket that holds several, and whether it ``leads`` there.
 
     The least peculiar line leads. In a large bucket so does the shortest, which adds least to the
     passage that all have in common.
     """
     with temporary_steps() as keep:
-        shared = reduce(DataFrame.union, map(_shared_runs, _runs_by_turn(lines, match, turn_runs)))
-        postings = materialize(_rarest_runs(shared, _parities(lines), match))
+        shared = turns.apply(_shared_runs, lines, match)
+        postings = materialize(_rarest_runs(shared, lines, match).join(_parities(lines), "line"))
         leader = F.min(F.struct("peculiarity", "line")).line
         shortest = F.min(F.struct("length", "line")).line
         buckets = materialize(
@@ -279,26 +331,39 @@ def _bucket_members(lines: DataFrame, match: LineMatch, turn_runs: float) -> Dat
         )
 
 
-def _shared_runs(runs: DataFrame) -> DataFrame:
+def _shared_runs(runs: DataFrame, common: Column, packs: int, line_bits: int) -> DataFrame:
     """The ``count`` of each line's runs that other lines have too, by ``uses`` and ``bucket``.
 
     A run's bucket is the first line that has it, and its uses are rounded up to a power of two.
+    From a run's first entry, a binary search finds the last. The ``common`` runs are few, and their
+    totals are broadcast instead.
     """
-    with temporary_steps() as keep:
-        shared = materialize(
-            runs.groupBy("run")
-            .agg(*map(F.expr, ("count(*) AS n", "min(line) AS bucket", "max(line) AS last")))
-            .where("bucket < last")
-            .selectExpr("run", "shiftleft(1L, int(ceil(log2(n)))) AS uses", "bucket")
-        )
-        placed = salted_join(runs, shared.hint("shuffle_hash"), ["run"], "inner")
-        return keep(placed.groupBy("line", "uses", "bucket").count())
+    opens = _same_run("1", line_bits) & ~_same_run("-1", line_bits).eqNullSafe(True)
+    spans = _packed(runs.where(~common), F.lit(False), packs, line_bits).where(opens)
+    spans = spans.withColumn("n", F.lit(2))
+    for power in reversed(range(_ARRAY_BITS)):
+        reaches = _same_run(f"n + {(1 << power) - 1}", line_bits)
+        spans = spans.withColumn("n", F.col("n") + F.when(reaches, 1 << power).otherwise(0))
+    rare = (
+        spans.withColumn("shared", F.expr("entry != get(entries, place + n - 1)"))
+        .withColumn("member", F.expr("explode(slice(entries, place + 1, if(shared, n, 0)))"))
+        .select(_line_of("member", line_bits), "n", _line_of("entry", line_bits))
+    )
+    totals = (
+        runs.where(common)
+        .groupBy("run")
+        .agg(*map(F.expr, ("count(*) AS n", "min(line) AS bucket", "max(line) AS last")))
+        .where("bucket < last")
+    )
+    frequent = runs.where(common).join(F.broadcast(totals), "run").select("line", "n", "bucket")
+    uses = F.expr("shiftleft(1L, int(ceil(log2(n))))").alias("uses")
+    return frequent.union(rare).groupBy("line", uses, "bucket").count()
 
 
 def _parities(lines: DataFrame) -> DataFrame:
-    """Each line's ``length`` and parities. A word flips one bit, so an edit flips two at most."""
+    """Each line's parities. A word flips one bit, so an edit flips two at most."""
     starts = F.sequence(F.lit(1), F.length("spelling"), F.lit(_WORD_BYTES))
-    place = f"pmod(shiftright(word, 6), {len(_PARITIES)})"
+    place = f"(shiftright(word, 6) & {len(_PARITIES) - 1})"
     parities = (
         F.expr(f"bit_xor(if({place} = {number}, shiftleft(1L, int(word & 63)), 0L)) AS {name}")
         for number, name in enumerate(_PARITIES)
@@ -306,7 +371,7 @@ def _parities(lines: DataFrame) -> DataFrame:
     return (
         lines.withColumn("start", F.explode(starts))
         .withColumn("word", F.xxhash64(F.substring("spelling", F.col("start"), _WORD_BYTES)))
-        .groupBy("line", "length")
+        .groupBy("line")
         .agg(*parities)
     )
 
@@ -328,10 +393,10 @@ def _rarest_runs(shared: DataFrame, lines: DataFrame, match: LineMatch) -> DataF
         "peculiarity": (own + F.sum(F.col("count") / F.col("uses")).over(whole)) / n_runs,
     }
     return (
-        shared.join(lines, "line")
+        shared.join(lines.select("line", "length"), "line")
         .withColumns(ranked)
         .where(F.col("rarer") <= match.most_spoilt(match.run_words()))
-        .groupBy("line", "length", *_PARITIES, "bucket")
+        .groupBy("line", "length", "bucket")
         .agg(F.min("peculiarity").alias("peculiarity"))
     )
 
@@ -361,10 +426,15 @@ def _similar(pairs: DataFrame, spelt: DataFrame, match: LineMatch) -> DataFrame:
 
 
 def _line_numbers(lines: DataFrame) -> DataFrame:
-    """Per document ``key``, the ``numbers`` of the lines that first occur there."""
-    by_document = lines.groupBy(F.col("first.key").alias("key"))
-    return by_document.agg(F.collect_list("first.number").alias("numbers"))
+    """Per document ``key``, the ``numbers`` of the lines that first occur there.
+
+    A task has few lines of any one document, so they are gathered only after the shuffle, and
+    under the key's hash, which sorts faster than the key.
+    """
+    dealt = lines.select("first.*", F.xxhash64("first.key").alias("hash")).repartition("hash")
+    return dealt.groupBy("hash", "key").agg(F.collect_list("number").alias("numbers")).drop("hash")
 
 
 def _words(line: str) -> Column:
-    return F.regexp_extract_all(F.lower(line), F.lit(f"[{_WORD_CHARACTERS}]+"), 0)
+    """Naming a to z first spares most characters the lookup of their Unicode category."""
+    return F.regexp_extract_all(F.lower(line), F.lit(f"[a-z[{_WORD_CHARACTERS}]]+"), 0)

@@ -1,7 +1,7 @@
 """Line removal against a comparison of all pairs of lines."""
 
 import random
-from collections import Counter
+from collections import Counter, defaultdict
 from itertools import combinations, product
 
 import pytest
@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from duecourse.llm import fuzzy_lines
 from duecourse.llm.fuzzy_lines import LineMatch, dedup_lines
+from duecourse.operators import skew
 from tests.llm.corpus import documents, edited, prose, smallest_reachable, words
-from tests.support import frame, plan_of, rows_of
+from tests.support import frame, plan_of, rows_of, setting
 
 
 def _words(line):
@@ -162,3 +163,57 @@ def test_packed_runs_are_counted_as_a_plain_count_would(spark):
     runs = frame(spark, {"line": "bigint", "run": "bigint"}, rows)
     found = fuzzy_lines._count_repeated(runs, F.col("run") == 7, packs=50, line_bits=20)
     assert dict(rows_of(found)) == Counter(line for line, run in rows if uses[run] > 1)
+
+
+def test_shared_runs_come_from_their_packs_without_a_join(spark):
+    draw = random.Random(4)
+    pool = [0, 2**48 - 1, *(draw.getrandbits(48) for _ in range(70))]
+    rows = [(2**20 - draw.randint(1, 90), run) for n, run in enumerate(pool) for _ in range(n)]
+    rows += [(5, 0), (6, 0), (1, 7), (2, 7), (2, 7), (3, 8), (3, 8), (4, 9), (4, 9)]
+    holders = defaultdict(list)
+    for line, run in rows:
+        holders[run].append(line)
+    expected = Counter(
+        (line, 1 << (len(lines) - 1).bit_length(), min(lines))
+        for lines in holders.values()
+        if len(set(lines)) > 1
+        for line in lines
+    )
+    runs = frame(spark, {"line": "bigint", "run": "bigint"}, rows)
+    for common in (F.col("run").isin(7, 8), F.lit(False)):
+        found = fuzzy_lines._shared_runs(runs, common, packs=5, line_bits=20)
+        assert rows_of(found) == sorted((*key, count) for key, count in expected.items())
+    assert "Join" not in plan_of(found)
+
+
+def test_long_lines_are_linked_up_to_the_threshold(spark):
+    """Made-up lines in which every edit spoils another two words."""
+    rows, expected = [], []
+    for n, (kind, extra) in enumerate(product(("replace", "delete", "insert"), (0, 1))):
+        line = [f"w{n}x{place}" for place in range(605)]
+        places = [*range(2, 605, 5)] + [0] * extra
+        copy = [word + "y" if place in places else word for place, word in enumerate(line)]
+        if kind != "replace":
+            copy = [word for word in copy if word in line]
+        pair = (copy, line) if kind == "insert" else (line, copy)
+        rows.append((n, "\n".join(map(" ".join, pair))))
+        expected.append((n, 1 - extra))
+    assert rows_of(dedup_lines(documents(spark, rows)), "doc_id", "n_removed") == expected
+
+
+def test_runs_are_gathered_in_small_tasks_and_settings_are_restored(spark, monkeypatch):
+    tasks, packed = [], fuzzy_lines._packed
+
+    def recording(runs, *others):
+        tasks.append(skew.shuffle_partitions(runs))
+        return packed(runs, *others)
+
+    monkeypatch.setattr(fuzzy_lines, "_packed", recording)
+    monkeypatch.setattr(fuzzy_lines, "TASK_RUNS", 50)
+    rows = [(n, edited(prose(15 + n % 4, n % 4), n % 5, n)) for n in range(80)]
+    with setting(spark, skew.SLICE_ROWS_SETTING, 1):
+        before = spark.conf.getAll
+        found = rows_of(dedup_lines(documents(spark, rows)), "doc_id", "text", "n_removed")
+        assert spark.conf.getAll == before
+    assert found == list(_expected(rows, LineMatch()))
+    assert 50 * tasks[0] >= sum(map(len, {_words(text) for _, text in rows}))

@@ -6,7 +6,7 @@ import warnings
 from collections.abc import Callable, Sequence
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
@@ -89,3 +89,10 @@ def saved_model(folder: Folder, fit: Callable[[], PipelineModel]) -> PipelineMod
 def with_score(model: PipelineModel, df: DataFrame, name: str = "score") -> DataFrame:
     """Add a classifier's probability of label 1. This works on streams too."""
     return model.transform(df).select(*df.columns, vector_to_array("probability")[1].alias(name))
+
+
+def with_chances(model: PipelineModel, df: DataFrame, name: str) -> DataFrame:
+    """Add each class's probability to rows whose terms are already in the vector ``features``."""
+    last = model.stages[-1]
+    scored = (last if isinstance(last, LogisticRegressionModel) else model).transform(df)
+    return scored.select(*df.columns, vector_to_array("probability").alias(name))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
@@ -39,11 +40,17 @@ CONTACT_HISTORY_TERMS = [
 ]
 
 
-def with_account_record(rows: Timed, dues: DataFrame, contacts: DataFrame | None) -> DataFrame:
+def with_account_record(
+    rows: Timed,
+    dues: DataFrame,
+    contacts: DataFrame | None,
+    upcoming: Mapping[str, Column] | None = None,
+) -> DataFrame:
     """Add the columns that the history terms read, from events strictly before each row's time.
 
     A bounce is known at once. How it ended enters the record only when that has been settled, at
-    the month's end and at least five days on, as it would in live scoring.
+    the month's end and at least five days on, as it would in live scoring. ``upcoming`` adds the
+    first non-null values among the ``account_events`` at or after the row's time.
     """
     share = F.col("paid_share")
     totals = {
@@ -72,7 +79,7 @@ def with_account_record(rows: Timed, dues: DataFrame, contacts: DataFrame | None
         }
     events = account_events(_as_they_become_known(dues), contacts)
     sums = {name: Total(value) for name, value in totals.items()}
-    return with_history(rows, events, ["lan"], sums, latest)
+    return with_history(rows, events, ["lan"], sums, latest, upcoming=upcoming)
 
 
 def _as_they_become_known(dues: DataFrame) -> DataFrame:

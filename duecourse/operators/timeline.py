@@ -135,6 +135,7 @@ def with_history(
     totals: Mapping[str, Total],
     latest: Mapping[str, Column] | None = None,
     *,
+    upcoming: Mapping[str, Column] | None = None,
     inclusive: bool = False,
 ) -> DataFrame:
     """Add to each dated row totals and latest non-null values of its key's earlier events.
@@ -142,14 +143,16 @@ def with_history(
     For a row at ``t``, a span covers ``[t - within, t)``. With ``inclusive``, events of the same
     instant count as well and it covers ``(t - within, t]``. The work per row is constant, whereas
     a sliding window frame reads the whole span again for every row.
+
+    ``upcoming`` adds, from the same sort, first non-null values of the events that do not count.
     """
-    latest = latest or {}
+    latest, upcoming = latest or {}, upcoming or {}
     spans = sorted({total.within for total in totals.values() if total.within is not None})
     if spans and spans[0] <= timedelta(0):
         raise ValueError("a span must be longer than zero")
     delay = F.col("_delay")
     arrives = delay == timedelta(0)
-    changes = {name: F.when(arrives, value) for name, value in latest.items()}
+    changes = {name: F.when(arrives, value) for name, value in {**latest, **upcoming}.items()}
     matters = arrives
     for name, (value, within) in totals.items():
         changes[name] = F.when(arrives, value)
@@ -167,5 +170,6 @@ def with_history(
     )
     scans = {name: running_sum(F.col(EVENT)[name]) for name in totals}
     scans |= {name: last_before(F.col(EVENT)[name]) for name in latest}
+    scans |= {name: first_after(F.col(EVENT)[name]) for name in upcoming}
     dated = rows._replace(df=rows.df.where(present(rows.time)))
     return scan_timeline(dated, Timed(ledger, "_at", "_entry"), by, scans, events_first=inclusive)

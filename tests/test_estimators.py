@@ -8,16 +8,17 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from duecourse.models import jobs
+from duecourse.models import jobs, uplift
 from duecourse.models.fitting import fit_classifier, term_weights
 from duecourse.models.segments import BEHAVIOUR
 from duecourse.models.terms import bounded
 from duecourse.models.uplift import estimate_trial_uplift
 from duecourse.operators import skew
+from duecourse.operators.ordered import OrderedGroups
 from duecourse.reports.trial import settled_trial_rows
 from duecourse.schema import TRIAL_ARMS
 from duecourse.sources.tables import read_contacts, read_dues, read_table
-from tests.support import rows_of, table_rows, write_tables
+from tests.support import frame, rows_of, table_rows, write_tables
 
 
 def dues_of(data_dir):
@@ -162,6 +163,54 @@ def test_each_kind_of_account_gets_the_channel_that_helps_it(spark, tmp_path, jo
         assert np.mean([found[lan] == answer for lan in range(start, 3000, 3)]) > 0.95
 
 
+def test_one_sort_gives_bounces_their_record_and_first_response(spark, tmp_path, monkeypatch):
+    sorts, annotate = [], OrderedGroups.annotate
+
+    def counting(groups, df, **scans):
+        sorts.append(scans)
+        return annotate(groups, df, **scans)
+
+    monkeypatch.setattr(OrderedGroups, "annotate", counting)
+    monkeypatch.setattr(uplift, "_learn", lambda rows, *others, **named: rows)
+    days = [datetime(2024, month, 5) for month in range(1, 6)]
+    dues = [
+        {"due_id": n, "lan": 1, "due_date": day, "fl_bounce": int(n < 3), "fl_bounce_tp5": 0}
+        for n, day in enumerate(days)
+    ]
+    made = [
+        {"created_at": days[0] - timedelta(seconds=1), "type": "DISPOSITION"},
+        {"created_at": days[0], "type": "CALL"},
+        {"created_at": days[0], "type": "SMS"},
+        {"created_at": days[1], "type": "CALL", "call_type": "INBOUND"},
+        {"created_at": days[1] + timedelta(hours=23), "type": "SMS"},
+        {"created_at": days[2] + timedelta(days=1), "type": "CALL"},
+    ]
+    contacts = [{"contact_id": n, "lan": 1, **contact} for n, contact in enumerate(made)]
+    data_dir = write_tables(tmp_path, dues=dues, contacts=contacts)
+
+    rows = uplift.estimate_uplift(read_dues(spark, data_dir), read_contacts(spark, data_dir))
+    assert len(sorts) == 1
+    found = rows_of(rows, "due_id", "arm", "past_contacts", "past_dues")
+    assert found == [(0, 2, 1, 0), (1, 1, 3, 1), (2, 0, 5, 2), (4, None, 6, 4)]
+
+
+def test_effects_from_summed_batches_equal_a_ridge_fit_on_all_rows(spark):
+    draw = np.random.default_rng(0)
+    inputs, arms = draw.normal(3, 2, (400, 2)), draw.integers(4, size=400)
+    unpaid = (draw.random(400) < 0.6 - 0.1 * arms).astype(int)
+    columns = {"x": "double", "y": "double", "arm": "bigint", "fl_bounce_tp5": "bigint"}
+    rows = frame(spark, columns, list(zip(*inputs.T, arms, unpaid))).repartition(5)
+    training = rows.selectExpr("*", "array(x, y) AS inputs", "0.5D AS risk")
+    effects = uplift._fit_effects(training.withColumn("chances", F.lit([0.25] * 4)))
+
+    modifiers = np.c_[np.full(400, 0.1), 0.01 * (inputs - inputs.mean(0)) / inputs.std(0, ddof=1)]
+    design = np.hstack([modifiers * ((arms == arm) - 0.25)[:, None] for arm in (1, 2, 3)])
+    weights, *_ = np.linalg.lstsq(np.r_[design, 0.5 * np.eye(9)], np.r_[0.5 - unpaid, np.zeros(9)])
+    expected = np.c_[inputs[:, 0], modifiers @ weights.reshape(3, 3).T][inputs[:, 0].argsort()]
+    found = rows_of(training.withColumns(effects), "x", *effects)
+    assert np.array(found) == pytest.approx(expected, abs=1e-12)
+
+
 def test_recommendations_beat_the_best_single_arm_on_held_out_accounts(spark, large_dir):
     trial = settled_trial_rows(read_table(spark, large_dir, "followup_trial"))
     history = read_dues(spark, large_dir), read_contacts(spark, large_dir)

@@ -56,16 +56,38 @@ PACK_RUNS = 32_768
 # A task gathers its runs in memory. It is dealt about this many, or reads as many words.
 TASK_RUNS = 2_000_000
 
+# Up to so many lines, a choice among them is broadcast as one bit a line, which makes 32 MB.
+BROADCAST_LINES = 1 << 28
+
 # Runs too common for one task are looked for in this share of the lines.
 _SAMPLED_SHARE = 0.125
 
+# The stored steps hold hashes and serial numbers, and are read whole, so Parquet's dictionaries and
+# statistics would only cost time. Its older, flatter lists are quicker to write.
+_PLAIN_STEPS = {
+    "parquet.enable.dictionary": "false",
+    "parquet.column.statistics.enabled": "false",
+    "parquet.size.statistics.enabled": "false",
+    "spark.sql.parquet.writeLegacyFormat": "true",
+}
+
 _WORD_CHARACTERS = r"\p{L}\p{N}\p{M}"
+_LATIN_CHARACTERS = "".join(filter(str.isalnum, map(chr, range(256))))
 _WORD_BYTES = 4
+# Words are compared by the 20 bits of their hashes that fit into a UTF-16 surrogate pair.
+_WORD_MASK = 0x03FF03FF
+_SURROGATES = 0xD800DC00
+_PIECE_WORDS = 48
 _LONGEST_RUN = 3
 _RUN_BITS = 48
 # Spark's arrays end at 2 GB, which is 2^28 entries.
 _ARRAY_BITS = 28
+# Most shared runs have fewer than 2^3 uses.
+_FEW_USES_BITS = 3
+# The size of Spark's bitmaps.
+_BITMAP_BITS = 32_768
 _PARITIES = [f"parity{number}" for number in range(16)]
+_TALLIES = [f"tally{number}" for number in range(8)]
 
 
 @dataclass(frozen=True)
@@ -118,7 +140,7 @@ class _Turns:
             "spark.sql.adaptive.coalescePartitions.initialPartitionNum": tasks,
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": _WORD_BYTES * TASK_RUNS,
         }
-        parts = (_runs(lines, match).where(F.col("run") % turns == turn) for turn in range(turns))
+        parts = (_runs(lines, match, turn, turns) for turn in range(turns))
         with session_settings(lines.sparkSession, settings):
             results = [materialize(step(runs, common, packs, self.line_bits)) for runs in parts]
         return reduce(DataFrame.union, results)
@@ -138,34 +160,31 @@ def dedup_lines(
     """
     key = document_key(id_col, text_col)
     texts = docs.select(key.alias("key"), F.col(text_col).alias("text"))
-    with working_space(docs.sparkSession) as keep:
+    spark = docs.sparkSession
+    with session_settings(spark, _PLAIN_STEPS), working_space(spark) as keep:
         firsts, linkable, turns = _screened_lines(texts, match)
         components = _link_lines(linkable, _bucket_members(linkable, match, turns), match)
-        later = _line_numbers(_later_in_groups(linkable, components)).toDF("key", "later")
-        rest = F.coalesce(F.array_except("numbers", "later"), "numbers").alias("numbers")
-        kept = keep(firsts.join(later.hint("shuffle_hash"), "key", "left").select("key", rest))
-
-    numbers, parts = unused_name(docs, "_numbers"), unused_name(docs, "_parts")
-
-    def line(number: Column) -> Column:
-        return F.get(parts, number)
-
-    first_here = F.coalesce(numbers, F.array())
-    others = F.array_except(F.sequence(F.lit(0), F.size(parts) - 1), first_here)
-    wordless = F.filter(others, lambda number: ~line(number).rlike(f"[{_WORD_CHARACTERS}]"))
-    staying = F.sort_array(F.concat(first_here, wordless))
-    before, after = (F.coalesce(F.array_size(name), F.lit(0)) for name in (parts, numbers))
-    numbered = (
-        attach(docs, key, kept.withColumnRenamed("numbers", numbers))
+        later = _line_marks(_later_in_groups(linkable, components))
+        kept = keep(_document_marks(firsts.union(later)))
+
+    marks, parts, staying = (unused_name(docs, name) for name in ("_marks", "_parts", "_staying"))
+
+    def stays(line: Column, number: Column) -> Column:
+        marked = F.getbit(F.get(marks, F.shiftright(number, 6)), number % 64).eqNullSafe(1)
+        return marked | ~line.rlike(f"[{_WORD_CHARACTERS}]")
+
+    before, after = (F.coalesce(F.array_size(name), F.lit(0)) for name in (parts, staying))
+    sifted = (
+        attach(docs, key, kept.withColumnRenamed("marks", marks))
         .withColumn(parts, F.split(text_col, "\n"))
-        .withColumn(numbers, F.when(F.col(parts).isNotNull(), staying))
+        .withColumn(staying, F.filter(parts, stays))
     )
     rewritten = F.struct(
-        F.array_join(F.transform(numbers, line), "\n").alias(text_col),
+        F.array_join(staying, "\n").alias(text_col),
         before.cast("long").alias("n_lines"),
         (before - after).cast("long").alias("n_removed"),
     )
-    return with_fields(numbered, rewritten).drop(numbers, parts)
+    return with_fields(sifted, rewritten).drop(marks, parts, staying)
 
 
 def _screened_lines(texts: DataFrame, match: LineMatch) -> tuple[DataFrame, DataFrame, _Turns]:
@@ -175,30 +194,32 @@ def _screened_lines(texts: DataFrame, match: LineMatch) -> tuple[DataFrame, Data
         lines = _closely_numbered(materialize(_distinct_lines(texts)))
         words, last = lines.agg(F.sum("length"), F.max("line")).first()
         turns = _Turns(max(LEAST_TURN_RUNS, TURN_SHARE * (words or 0)), (last or 1).bit_length())
-        linkable = keep(_linkable_lines(lines, match, turns))
-        return keep(_line_numbers(lines)), linkable, turns
+        linkable = keep(_linkable_lines(lines, match, turns).withColumn("spelling", _spelling()))
+        return keep(_line_marks(lines)), linkable, turns
 
 
 def _distinct_lines(texts: DataFrame) -> DataFrame:
-    """Per distinct normalised ``line`` that has words: ``length``, ``spelling`` and ``first``.
-
-    The spelling has one UTF-32 character per word, so that ``levenshtein`` counts edits of words.
-    The character is one of the 2^20 beyond the basic plane, chosen by the word's hash.
-    """
-    character = "lpad(hex(65536 + (xxhash64(word) & 1048575)), 8, '0')"
-    spelling = F.expr(f"unhex(array_join(transform(words, word -> {character}), ''))")
+    """Per distinct normalised ``line`` with words: their ``hashes``, ``length`` and ``first``."""
+    hashes = F.transform(F.split("words", " "), lambda word: F.hash(word))
     return (
         texts.select("key", F.posexplode(F.split("text", "\n")).alias("number", "raw"))
-        .select("key", "number", F.explode(F.array(_words("raw"))).alias("words"))
-        .where(F.size("words") > 0)
-        .withColumns({"line": F.xxhash64("words"), "length": F.size("words"), "spelling": spelling})
-        .groupBy("line", "length", "spelling")
+        .select("key", "number", F.explode(F.array(_normalised(F.col("raw")))).alias("words"))
+        .where(F.col("words") != "")
+        .withColumns({"line": F.xxhash64("words"), "hashes": hashes})
+        .groupBy("line", "hashes")
         .agg(F.min(F.struct("key", "number")).alias("first"))
+        .withColumn("length", F.size("hashes"))
         # Every run carries this, and serial numbers compress far better than hashes.
         .withColumn("line", F.monotonically_increasing_id())
     )
 
 
+def _spelling() -> Column:
+    """A line with one character per word, so that ``levenshtein`` counts edits of words."""
+    characters = f"transform(hashes, word -> hex(word & {_WORD_MASK} | {_SURROGATES}L))"
+    return F.expr(f"decode(unhex(array_join({characters}, '')), 'UTF-16BE')")
+
+
 def _closely_numbered(lines: DataFrame) -> DataFrame:
     """Interleave the partitions' serial numbers, which lie 2^33 apart, so they take few bits."""
     partitions = ((lines.agg(F.max("line")).first()[0] or 0) >> 33) + 1
@@ -207,7 +228,7 @@ def _closely_numbered(lines: DataFrame) -> DataFrame:
 
 def _link_lines(linkable: DataFrame, members: DataFrame, match: LineMatch) -> DataFrame:
     """The connected components of the lines that share buckets."""
-    spelt = linkable.select("line", F.decode("spelling", "UTF-32"))
+    spelt = linkable.select("line", "spelling", "length")
     sparse = members.where(F.col("size") <= CROWDED_ABOVE)
     crowded = members.where(F.col("size") > CROWDED_ABOVE)
     leaders = crowded.where("leads").withColumn("block", each_below("blocks"))
@@ -236,16 +257,18 @@ def _word_count(lines: DataFrame) -> int:
     return lines.agg(F.sum("length")).first()[0] or 0
 
 
-def _runs(lines: DataFrame, match: LineMatch) -> DataFrame:
-    """A row for each ``line`` and ``run`` in it."""
-    edge, width = F.lit(bytes(_WORD_BYTES)), _WORD_BYTES * match.run_words()
-    starts = F.sequence(F.lit(1), F.length("padded") - width + 1, F.lit(_WORD_BYTES))
-    hashed = F.xxhash64(F.substring("padded", F.col("start"), width))
+def _runs(lines: DataFrame, match: LineMatch, turn: int = 0, turns: int = 1) -> DataFrame:
+    """A row for each ``line`` and each ``run`` in it whose middle word falls to this turn."""
+    starts = F.sequence(F.lit(-1), F.size("hashes") + 1 - match.run_words())
+    words = [
+        F.expr(f"coalesce(get(hashes, start + {offset}) & {_WORD_MASK}, {_WORD_MASK + 1})")
+        for offset in range(match.run_words())
+    ]
     # Runs that agree in these bits by chance only send a few more lines on to be compared.
-    run = F.shiftrightunsigned(hashed, 64 - _RUN_BITS)
+    run = F.shiftrightunsigned(F.xxhash64(*words), 64 - _RUN_BITS)
     return (
-        lines.select("line", F.concat(edge, "spelling", edge).alias("padded"))
-        .withColumn("start", F.explode(starts))
+        lines.withColumn("start", F.explode(starts))
+        .where(words[len(words) // 2] % turns == turn)
         .select("line", run.alias("run"))
     )
 
@@ -254,10 +277,23 @@ def _linkable_lines(lines: DataFrame, match: LineMatch, turns: _Turns) -> DataFr
     """The lines that allow an edit and have few enough runs of their own, found nowhere else."""
     editable = lines.where(f"length * {100 - match.percent}L >= {match.percent}")
     counts = turns.apply(_count_repeated, editable, match)
-    repeated = counts.groupBy("line").agg(F.sum("count").alias("repeated"))
-    counted = editable.join(repeated.hint("shuffle_hash"), "line", "left").fillna({"repeated": 0})
-    own = match.n_runs() - F.col("repeated")
-    return counted.where(own <= match.most_spoilt(match.run_words())).drop("repeated")
+    if_all_own = editable.select("line", match.most_spoilt(match.run_words()) - match.n_runs())
+    spare = counts.union(if_all_own).groupBy("line").agg(F.sum("count").alias("spare"))
+    return _chosen_lines(editable, spare.where("spare >= 0"), turns.line_bits)
+
+
+def _chosen_lines(lines: DataFrame, chosen: DataFrame, line_bits: int) -> DataFrame:
+    """The ``lines`` whose numbers are ``chosen``. Bitmaps of those spare the lines a shuffle."""
+    page, bit = F.expr(f"line DIV {_BITMAP_BITS}"), f"line % {_BITMAP_BITS}"
+    bitmaps = chosen.groupBy(page.alias("page")).agg(F.expr(f"bitmap_construct_agg({bit}) AS bits"))
+    strategy = "broadcast" if 1 << line_bits <= BROADCAST_LINES else "shuffle_hash"
+    byte = f"int(conv(hex(substring(bits, int({bit} DIV 8) + 1, 1)), 16, 10))"
+    return (
+        lines.withColumn("page", page)
+        .join(materialize(bitmaps).hint(strategy), "page")
+        .where(f"getbit({byte}, int(line % 8)) = 1")
+        .drop("page", "bits")
+    )
 
 
 def _packed(runs: DataFrame, common: Column, packs: int, line_bits: int) -> DataFrame:
@@ -314,7 +350,7 @@ def _bucket_members(lines: DataFrame, match: LineMatch, turns: _Turns) -> DataFr
     """
     with temporary_steps() as keep:
         shared = turns.apply(_shared_runs, lines, match)
-        postings = materialize(_rarest_runs(shared, lines, match).join(_parities(lines), "line"))
+        postings = materialize(_rarest_runs(shared, lines, match).join(_sketches(lines), "line"))
         leader = F.min(F.struct("peculiarity", "line")).line
         shortest = F.min(F.struct("length", "line")).line
         buckets = materialize(
@@ -340,39 +376,51 @@ def _shared_runs(runs: DataFrame, common: Column, packs: int, line_bits: int) ->
     """
     opens = _same_run("1", line_bits) & ~_same_run("-1", line_bits).eqNullSafe(True)
     spans = _packed(runs.where(~common), F.lit(False), packs, line_bits).where(opens)
-    spans = spans.withColumn("n", F.lit(2))
+    many = _same_run(f"{1 << _FEW_USES_BITS}", line_bits)
+    spans = spans.withColumns({"n": F.lit(2), "many": many.eqNullSafe(True)})
     for power in reversed(range(_ARRAY_BITS)):
         reaches = _same_run(f"n + {(1 << power) - 1}", line_bits)
+        if power >= _FEW_USES_BITS:
+            reaches = F.col("many") & reaches
         spans = spans.withColumn("n", F.col("n") + F.when(reaches, 1 << power).otherwise(0))
+    uses = F.expr("if(n = 2, 2L, shiftleft(1L, int(ceil(log2(n)))))")
     rare = (
-        spans.withColumn("shared", F.expr("entry != get(entries, place + n - 1)"))
+        spans.withColumns({"shared": F.expr("entry != get(entries, place + n - 1)"), "uses": uses})
         .withColumn("member", F.expr("explode(slice(entries, place + 1, if(shared, n, 0)))"))
-        .select(_line_of("member", line_bits), "n", _line_of("entry", line_bits))
+        .select(_line_of("member", line_bits), "uses", _line_of("entry", line_bits))
     )
     totals = (
         runs.where(common)
         .groupBy("run")
         .agg(*map(F.expr, ("count(*) AS n", "min(line) AS bucket", "max(line) AS last")))
         .where("bucket < last")
+        .withColumn("uses", uses)
     )
-    frequent = runs.where(common).join(F.broadcast(totals), "run").select("line", "n", "bucket")
-    uses = F.expr("shiftleft(1L, int(ceil(log2(n))))").alias("uses")
-    return frequent.union(rare).groupBy("line", uses, "bucket").count()
+    frequent = runs.where(common).join(F.broadcast(totals), "run").select("line", "uses", "bucket")
+    return frequent.union(rare).groupBy("line", "uses", "bucket").count()
+
 
+def _sketches(lines: DataFrame) -> DataFrame:
+    """Each line's ``sketch`` of parities and tallies. A word flips one bit and adds to one tally.
 
-def _parities(lines: DataFrame) -> DataFrame:
-    """Each line's parities. A word flips one bit, so an edit flips two at most."""
-    starts = F.sequence(F.lit(1), F.length("spelling"), F.lit(_WORD_BYTES))
+    So an edit changes either by two at most. A word that comes twice leaves no trace in the
+    parities, and only the tallies tell apart lines that repeat a few words over and over.
+    """
     place = f"(shiftright(word, 6) & {len(_PARITIES) - 1})"
     parities = (
         F.expr(f"bit_xor(if({place} = {number}, shiftleft(1L, int(word & 63)), 0L)) AS {name}")
         for number, name in enumerate(_PARITIES)
     )
+    kind = f"(shiftright(word, 32) & {len(_TALLIES) - 1})"
+    tallies = (
+        F.expr(f"int(sum(int({kind} = {number}))) AS {name}")
+        for number, name in enumerate(_TALLIES)
+    )
     return (
-        lines.withColumn("start", F.explode(starts))
-        .withColumn("word", F.xxhash64(F.substring("spelling", F.col("start"), _WORD_BYTES)))
+        lines.withColumn("word", F.explode("hashes"))
+        .withColumn("word", F.expr(f"xxhash64(word & {_WORD_MASK})"))
         .groupBy("line")
-        .agg(*parities)
+        .agg(F.struct(*parities, *tallies).alias("sketch"))
     )
 
 
@@ -402,39 +450,76 @@ def _rarest_runs(shared: DataFrame, lines: DataFrame, match: LineMatch) -> DataF
 
 
 def _close_pairs(left: DataFrame, right: DataFrame, wanted: str, match: LineMatch) -> DataFrame:
-    """The wanted pairs ``a``, ``b`` in a block whose lengths and parities allow a link.
+    """The wanted pairs ``a``, ``b`` in a block whose lengths and sketches allow a link.
 
-    A difference in length takes as many insertions, and each flips one bit instead of two.
+    A difference in length takes as many insertions, and each changes a sketch by one, not two.
     """
     edits = f"(greatest(a.length, b.length) * {100 - match.percent}L DIV 100)"
-    flipped = " + ".join(f"bit_count(a.{name} ^ b.{name})" for name in _PARITIES)
+    flipped = " + ".join(f"bit_count(a.sketch.{name} ^ b.sketch.{name})" for name in _PARITIES)
+    moved = " + ".join(f"abs(a.sketch.{name} - b.sketch.{name})" for name in _TALLIES)
     longer_by = "abs(a.length - b.length)"
-    close = F.expr(f"{longer_by} <= {edits} AND {flipped} + {longer_by} <= 2 * {edits}")
+    room = f"2 * {edits} - {longer_by}"
+    close = F.expr(f"{longer_by} <= {edits} AND {flipped} <= {room} AND {moved} <= {room}")
     pairs = left.alias("a").join(right.alias("b"), ["bucket", "block"]).where(wanted).where(close)
     return pairs.select(F.col("a.line").alias("a"), F.col("b.line").alias("b")).distinct()
 
 
 def _similar(pairs: DataFrame, spelt: DataFrame, match: LineMatch) -> DataFrame:
-    """The pairs with few enough edits. Only ``a`` can be the leader of a crowd."""
-    edits = f"int(greatest(length(x), length(y)) * {100 - match.percent}L DIV 100)"
+    """The pairs with few enough edits. Only ``a`` can be the leader of a crowd.
+
+    A comparison costs the product of the lengths, so long lines are first compared piece by piece.
+    If no piece takes more than its share of the edits, the whole lines need not be compared.
+    """
+    edits = f"int(greatest(x_length, y_length) * {100 - match.percent}L DIV 100)"
+    pieces = f"(x_length DIV {_PIECE_WORDS})"
+
+    def piece(line: str) -> str:
+        start, end = (f"int(({cut}) * {line}_length DIV {pieces})" for cut in ("n - 1", "n"))
+        return f"substring({line}, {start} + 1, {end} - {start})"
+
+    close = f"levenshtein({piece('x')}, {piece('y')}, int({edits} DIV {pieces})) >= 0"
+    piecewise = f"{pieces} > 1 AND forall(sequence(1, {pieces}), n -> {close})"
     return (
-        salted_join(pairs, spelt.toDF("a", "x"), ["a"], "inner")
-        .join(spelt.toDF("b", "y"), "b")
-        .where(f"levenshtein(x, y, {edits}) >= 0")
+        salted_join(pairs, spelt.toDF("a", "x", "x_length"), ["a"], "inner")
+        .join(spelt.toDF("b", "y", "y_length"), "b")
+        .where(f"({piecewise}) OR levenshtein(x, y, {edits}) >= 0")
         .select("a", "b")
     )
 
 
-def _line_numbers(lines: DataFrame) -> DataFrame:
-    """Per document ``key``, the ``numbers`` of the lines that first occur there.
+def _line_marks(lines: DataFrame) -> DataFrame:
+    """Per document ``key`` and ``page`` of 64 lines, ``bits`` for the lines that first occur there.
 
-    A task has few lines of any one document, so they are gathered only after the shuffle, and
-    under the key's hash, which sorts faster than the key.
+    A task has few lines of any one document, so they are gathered only after the shuffle.
     """
-    dealt = lines.select("first.*", F.xxhash64("first.key").alias("hash")).repartition("hash")
-    return dealt.groupBy("hash", "key").agg(F.collect_list("number").alias("numbers")).drop("hash")
+    dealt = lines.select("first.*").repartition("key")
+    page = F.shiftright("number", 6).alias("page")
+    return dealt.groupBy("key", page).agg(F.expr("bit_or(shiftleft(1L, number & 63)) AS bits"))
+
 
+def _document_marks(pages: DataFrame) -> DataFrame:
+    """Per ``key``, the ``marks`` of all its pages in order. A line's second mark undoes its first.
 
-def _words(line: str) -> Column:
-    """Naming a to z first spares most characters the lookup of their Unicode category."""
-    return F.regexp_extract_all(F.lower(line), F.lit(f"[a-z[{_WORD_CHARACTERS}]]+"), 0)
+    They are gathered under the key's hash, which sorts faster than the key.
+    """
+    by_page = F.map_from_entries(F.collect_list(F.struct("page", "bits")))
+    return (
+        pages.withColumn("hash", F.xxhash64("key"))
+        .repartition("hash")
+        .groupBy("hash", "key", "page")
+        .agg(F.bit_xor("bits").alias("bits"))
+        .groupBy("hash", "key")
+        .agg(by_page.alias("bits"), F.max("page").alias("last"))
+        .selectExpr("key", "transform(sequence(0, last), page -> coalesce(bits[page], 0)) AS marks")
+    )
+
+
+def _normalised(line: Column) -> Column:
+    """The line's lower-case words, with one space between them.
+
+    A match is dear, so each takes all the words up to the next punctuation. Listing the Latin
+    characters one by one spares them the lookup of their Unicode category.
+    """
+    spaced = F.when(line.contains("  "), F.regexp_replace(line, "  +", " ")).otherwise(line)
+    phrase = f"[{_WORD_CHARACTERS}][ {_LATIN_CHARACTERS}]*[ {_WORD_CHARACTERS}]*(?<! )"
+    return F.array_join(F.regexp_extract_all(F.lower(spaced), F.lit(phrase), 0), " ")

@@ -217,3 +217,47 @@ def test_runs_are_gathered_in_small_tasks_and_settings_are_restored(spark, monke
         assert spark.conf.getAll == before
     assert found == list(_expected(rows, LineMatch()))
     assert 50 * tasks[0] >= sum(map(len, {_words(text) for _, text in rows}))
+
+
+def test_lines_that_repeat_different_words_are_not_compared(spark, monkeypatch):
+    """Made-up spam. The lines share their runs, and each word comes an even number of times."""
+    compared, similar = [], fuzzy_lines._similar
+
+    def counting(pairs, *others):
+        compared.append(pairs.count())
+        return similar(pairs, *others)
+
+    monkeypatch.setattr(fuzzy_lines, "_similar", counting)
+    shares = [(a, b, 8 - a - b) for a, b in product(range(0, 9, 2), repeat=2) if a + b <= 8]
+    lines = ["buy " * 20 * a + "now " * 20 * b + "cheap " * 20 * c for a, b, c in shares]
+    found = dedup_lines(documents(spark, list(enumerate([*lines, lines[0] + "end"]))))
+    assert rows_of(found.where("n_removed > 0"), "doc_id") == [(len(lines),)]
+    assert sum(compared) <= 2
+
+
+def test_lines_are_normalised_to_their_words(spark):
+    """Made-up lines of letters, marks, digits, signs and spaces in several scripts."""
+    draw = random.Random(5)
+    alphabet = [*map(chr, range(256)), *" " * 80, *"ЖжİΩ中文٣\u0301\u2003’—𝒜😀" * 4]
+    lines = ["".join(draw.choices(alphabet, k=n % 40)) for n in range(2000)] + [" " * 50_000 + "a"]
+    normalised = fuzzy_lines._normalised(F.col("text"))
+    found = documents(spark, list(enumerate(lines))).select("doc_id", normalised)
+    assert rows_of(found) == [(n, " ".join(_words(line))) for n, line in enumerate(lines)]
+
+
+@pytest.mark.parametrize("line_bits", [17, 40])
+def test_lines_are_chosen_by_bitmaps_that_are_broadcast_while_small(spark, line_bits):
+    numbers = [0, 7, 8, 32_767, 32_768, *random.Random(6).sample(range(99_000, 2**17), 500)]
+    lines = spark.range(2**17).toDF("line")
+    found = fuzzy_lines._chosen_lines(lines, lines.where(F.col("line").isin(numbers)), line_bits)
+    assert ("Exchange hashpartitioning" in plan_of(found)) == (line_bits == 40)
+    assert rows_of(found) == [(number,) for number in sorted(numbers)]
+
+
+def test_documents_of_many_lines_keep_the_right_ones(spark):
+    """Made-up lines. Long stretches of the second document hold only copies or near copies."""
+    lines = [" ".join(f"w{n}x{place}" for place in range(5)) for n in range(200)]
+    copies = [*lines[:64], "new", "--", *lines[66:], *(f"{line} too" for line in lines), "end"]
+    rows = [(1, "\n".join(lines)), (2, "\n".join(copies + lines))]
+    found = rows_of(dedup_lines(documents(spark, rows)), "doc_id", "text", "n_removed")
+    assert found == [(*rows[0], 0), (2, "new\n--\nend", 598)]
